@@ -1,0 +1,64 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    A session on a single machine that names none gets a temporary folder. On a cluster that
+    would be a different folder on every machine, so there the setting is required.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="gaugebook-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def run_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once into the shared folder and continue from there.
+
+    This cuts the lineage of a loop, and lets several consumers share one expensive result. The
+    copy survives the loss of executors.
+    """
+    shared_folder(table.sparkSession)
+    return table.checkpoint()
+
+
+def scratch_table(table: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet.
+
+    That is smaller, can be read column by column, and tells the optimizer the true size. A
+    checkpoint keeps the old estimate, which a loop of self-joins would square on every pass.
+    """
+    spark = table.sparkSession
+    path = run_folder(spark, "scratch")
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``table`` cached for a block of actions. Lost partitions are computed again."""
+    table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()

@@ -53,7 +53,7 @@ def extreme_rows(
     Null values never match. Repeated rows repeat.
     """
     if not by:
-        return rows.where(F.col(value) == rows.agg(direction.extreme(value)).scalar())
+        return _overall_extreme_rows(rows, value, direction)
     extremes = materialize(rows.groupBy(*by).agg(direction.extreme(value).alias(value)))
     if fits_broadcast(extremes):
         holders = broadcast_join(rows, extremes, [*by, value], "left_semi")
@@ -119,6 +119,19 @@ def labelled_extremes(
     return fan_out(holders, labels, variants).where("_holds").drop("_holds")
 
 
+def _overall_extreme_rows(rows: DataFrame, value: str, direction: Direction) -> DataFrame:
+    """A filter on a scalar subquery: no join, and the scan skips what cannot hold the extreme.
+
+    Parquet, unlike Spark, puts -0.0 below 0.0. An extreme of zero therefore takes the sign that
+    lets both through.
+    """
+    is_max = direction is Direction.MAX
+    extreme = direction.extreme(value)
+    zero = F.lit(-0.0 if is_max else 0.0).cast(rows.schema[value].dataType)
+    bound = rows.agg(F.when(extreme == 0, zero).otherwise(extreme)).scalar()
+    return rows.where(F.col(value) >= bound if is_max else F.col(value) <= bound)
+
+
 def _contenders(
     rows: DataFrame, value: str, direction: Direction, by: Sequence[str], places: int
 ) -> DataFrame:

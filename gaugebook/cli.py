@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--store", required=True, help="folder for the load and the reports")
     stations = report.add_mutually_exclusive_group(required=True)
     stations.add_argument("--stations", nargs="+", help="the station names")
-    stations.add_argument("--catalog", help="text file or folder with one station name on each line")
+    stations.add_argument("--catalog", help="text file with one station name on each line")
     return parser
 
 

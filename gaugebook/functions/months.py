@@ -1,9 +1,5 @@
 """Calendar arithmetic on the integer ``year`` and ``month`` columns."""
 
-import operator
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +10,7 @@ ALL_MONTHS_MASK = 2**MONTHS_PER_YEAR - 1
 
 def is_calendar_month() -> Column:
     """True for months 1 to 12. Loads do not check ranges, so others do occur."""
-    return F.col("month").between(1, MONTHS_PER_YEAR)
+    return F.expr(f"month >= 1 AND month <= {MONTHS_PER_YEAR}")
 
 
 def each_month() -> Column:
@@ -24,7 +20,7 @@ def each_month() -> Column:
 
 def month_index() -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
-    return F.col("year").cast("bigint") * MONTHS_PER_YEAR + F.col("month") - 1
+    return F.expr(f"bigint(year) * {MONTHS_PER_YEAR} + month - 1")
 
 
 def year_of(index: Column) -> Column:
@@ -47,14 +43,13 @@ def month_mask(condition: Column | None = None) -> Column:
     return F.bit_or(bit if condition is None else F.when(condition, bit).otherwise(0))
 
 
-def by_month(aggregate: Callable[[Column], Column], column: str) -> Column:
-    """Aggregate: an array of twelve, holding ``aggregate`` of ``column`` for each month."""
-    month, value = F.col("month"), F.col(column)
-    numbers = range(1, MONTHS_PER_YEAR + 1)
-    return F.array(*[aggregate(F.when(month == number, value)) for number in numbers])
-
+def by_month(aggregate: str, column: str, months: int = MONTHS_PER_YEAR) -> Column:
+    """Aggregate: ``column`` as an array, holding the SQL function ``aggregate`` of each month.
 
-def twelve_month_total(column: str) -> Column:
-    """The sum of an array of twelve monthly values, or null if any of them is null."""
-    values = F.col(column)
-    return reduce(operator.add, [values[position] for position in range(MONTHS_PER_YEAR)])
+    With fewer ``months``, such as six, each group must lie within one such part of the year.
+    """
+    each = (
+        f"{aggregate}({column}) FILTER (WHERE month IN ({', '.join(map(str, numbers))}))"
+        for numbers in (range(first, MONTHS_PER_YEAR + 1, months) for first in range(1, months + 1))
+    )
+    return F.expr(f"array({', '.join(each)}) AS {column}")

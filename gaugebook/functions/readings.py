@@ -4,22 +4,20 @@ A *reading* is a finite value above the missing-value code. Anything else is *mi
 itself, values below it, null, NaN and the infinities.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gaugebook.schemas import MEASURES, MISSING_CODE
 
 
-def is_reading(measure: str) -> Column:
-    """True where ``measure`` holds a reading.
+def is_reading(*measures: str) -> Column:
+    """True where each of ``measures`` holds a reading.
 
     Spark orders NaN above infinity, so two plain comparisons cover every case, and both can be
     pushed into a Parquet scan.
     """
-    value = F.col(measure)
-    return (value > MISSING_CODE) & (value < math.inf)
+    checks = (f"{name} > {MISSING_CODE} AND {name} < double('infinity')" for name in measures)
+    return F.expr(" AND ".join(checks))
 
 
 def reading(measure: str) -> Column:
@@ -34,7 +32,7 @@ def readings(*measures: str) -> dict[str, Column]:
 
 def has_both_temps() -> Column:
     """True where the maximum and the minimum temperature are both readings."""
-    return is_reading("max_temp") & is_reading("min_temp")
+    return is_reading("max_temp", "min_temp")
 
 
 def midpoint_temp() -> Column:
@@ -42,4 +40,4 @@ def midpoint_temp() -> Column:
 
     The result keeps full double precision, which decides whether two midpoints tie.
     """
-    return F.when(has_both_temps(), (F.col("max_temp") + F.col("min_temp")) / 2)
+    return F.when(has_both_temps(), F.expr("(max_temp + min_temp) / 2"))

@@ -61,10 +61,11 @@ def _number(position: int, kind: str) -> str:
     spelling = r"[+-]?\d+" if kind == "INT" else r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
     return f"""CASE WHEN {token} = '---' THEN -99999
                     WHEN regexp_full_match({token}, '{spelling}')
-                     AND isfinite(TRY_CAST({token} AS {kind})) THEN TRY_CAST({token} AS {kind}) END"""
+                     AND isfinite(TRY_CAST({token} AS {kind}))
+                    THEN TRY_CAST({token} AS {kind}) END"""
 
 
-def judged(lines: str) -> str:
+def parsed(lines: str) -> str:
     """A subquery: the data lines with their values, and the ``reason`` if they are rejected."""
     return f"""(
         SELECT * REPLACE ({", ".join(f"nullif({m}, -99999) AS {m}" for m in MEASURES)})
@@ -82,7 +83,7 @@ def judged(lines: str) -> str:
 
 def accepted(lines: str) -> str:
     """A subquery: the data lines that give a record."""
-    return f"(SELECT * FROM {judged(lines)} WHERE reason IS NULL)"
+    return f"(SELECT * FROM {parsed(lines)} WHERE reason IS NULL)"
 
 
 def records_of(downloads: str) -> str:
@@ -97,6 +98,8 @@ CALENDAR_RECORDS = f"""(
     FROM {RECORDS} WHERE month BETWEEN 1 AND 12)"""
 DIRECTIONS = "(VALUES ('max', 1), ('min', -1)) directions(direction, sign)"
 SPAN_COLUMNS = """
-    floor(first_index / 12)::INT AS from_year, ((first_index % 12 + 12) % 12 + 1)::INT AS from_month,
-    floor(last_index / 12)::INT AS to_year, ((last_index % 12 + 12) % 12 + 1)::INT AS to_month,
+    floor(first_index / 12)::INT AS from_year,
+    ((first_index % 12 + 12) % 12 + 1)::INT AS from_month,
+    floor(last_index / 12)::INT AS to_year,
+    ((last_index % 12 + 12) % 12 + 1)::INT AS to_month,
     last_index - first_index + 1 AS months"""

@@ -11,8 +11,6 @@ The fields are year, month, maximum and minimum temperature, days of air frost,
 optionally, sunshine. Anything after them is a note.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -80,11 +78,8 @@ def tokens(line: Column) -> Column:
 
 
 def token_number(token: Column, kind: DataType) -> Column:
-    """The token as a finite number of type ``kind``, or null if it is not one.
+    """The token as a number of type ``kind``, or null if it is not one.
 
     The missing token reads as the missing-value code.
     """
-    number = token.try_cast(kind)
-    return F.when(token == MISSING_TOKEN, F.lit(MISSING_CODE).cast(kind)).when(
-        (number > -math.inf) & (number < math.inf), number
-    )
+    return F.when(token == MISSING_TOKEN, MISSING_CODE).otherwise(token.try_cast(kind))

@@ -1,7 +1,7 @@
 """Arithmetic on ``array<double>`` columns."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,14 @@ def squared_distance(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
-def elementwise(aggregate: Callable[[Column], Column], column: str, length: int) -> Column:
-    """Aggregate: the vector of ``aggregate`` over each position of a vector column."""
-    return F.array(*[aggregate(F.get(column, position)) for position in range(length)])
+def elementwise(template: str, length: int) -> Column:
+    """The array of a SQL expression for each position ``{i}``, such as ``avg(vector[{i}])``.
+
+    Unlike ``transform``, this may hold aggregates and windows, and it is compiled.
+    """
+    return F.expr(f"array({', '.join(template.format(i=i) for i in range(length))})")
+
+
+def sum_over(template: str, length: int) -> Column:
+    """The sum of a SQL expression over the positions ``{i}``, or null if any term is null."""
+    return F.expr(" + ".join(template.format(i=i) for i in range(length)))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.joins import join_strategy, lookup_join, rows_per_slice
+from gaugebook.operators.joins import Join, join_strategy, lookup_join, rows_per_slice
 from gaugebook.storage.workspace import materialize, scratch_table
 
 # Keeps floating-point error from clipping a value that lies exactly on the limit.
@@ -15,8 +15,10 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class SigmaClipper:
-    """In each pass, removes all rows more than ``sigmas`` sample standard deviations from the
-    mean of their group's remaining rows. Stops when nothing is removed, or after ``max_passes``.
+    """Removes outliers of ``value`` from each group ``by``, pass after pass.
+
+    A pass removes all rows more than ``sigmas`` sample standard deviations from the mean of their
+    group's remaining rows. A group is settled once a pass would remove nothing.
     """
 
     value: str
@@ -27,58 +29,71 @@ class SigmaClipper:
     def removed_rows(self, rows: DataFrame) -> DataFrame:
         """The rows that get removed, with the number of the pass as ``removed_in``.
 
-        One aggregation rules out the groups that lose nothing, which are most. Ordinary groups
-        then go through all passes behind a single shuffle. Groups too large for one task are
-        never gathered: each of their passes is another aggregation.
+        One aggregation rules out the groups that are settled from the start, which are most.
+        Ordinary groups then go through all passes behind a single shuffle. Groups too large for
+        one task are reduced to counts of their distinct values, and never gathered.
         """
-        groups = materialize(self._unsettled_groups(rows))
-        join = join_strategy(groups)
-        is_crowded = F.col("_rows") > rows_per_slice(rows.sparkSession)
+        stats = [aggregate.alias(name) for name, aggregate in self._stats().items()]
         unmarked = rows.withColumn("removed_in", F.lit(None).cast("int"))
+        groups = materialize(
+            unmarked.groupBy(*self.by)
+            .agg(F.count("*").alias("_rows"), *stats)
+            .where(self._is_unsettled())
+            .select(*self.by, (F.col("_rows") > rows_per_slice(rows.sparkSession)).alias("crowded"))
+        )
+        join, crowded = join_strategy(groups), groups.where("crowded")
 
-        def rows_of(chosen: Column) -> DataFrame:
-            return join(unmarked, groups.where(chosen), self.by, "left_semi")
-
-        marked = self._mark_in_windows(rows_of(~is_crowded))
-        if not groups.where(is_crowded).isEmpty():
-            crowded = scratch_table(rows_of(is_crowded))
-            marked = marked.unionByName(self._mark_by_aggregation(crowded))
-        return marked.where(F.isnotnull("removed_in")).select(*rows.columns, "removed_in")
+        ordinary_rows = join(unmarked, groups.where("NOT crowded"), self.by, "left_semi")
+        removed = self._clip_in_windows(ordinary_rows)
+        if not crowded.isEmpty():
+            values = self._clip_by_aggregation(join(unmarked, crowded, self.by, "left_semi"), join)
+            removed = removed.unionByName(lookup_join(rows, values, [*self.by, self.value]))
+        return removed.select(*unmarked.columns)
 
-    def _mark_in_windows(self, rows: DataFrame) -> DataFrame:
+    def _clip_in_windows(self, rows: DataFrame) -> DataFrame:
         group = Window.partitionBy(*self.by)
-        remaining = F.when(F.isnull("removed_in"), F.col(self.value))
-        stats = {"_mean": F.avg(remaining).over(group), "_sigma": F.stddev(remaining).over(group)}
+        stats = {name: aggregate.over(group) for name, aggregate in self._stats().items()}
         for number in range(1, self.max_passes + 1):
-            rows = self._mark(rows.withColumns(stats), number)
-        return rows
+            rows = self._apply_pass(rows.withColumns(stats), number)
+        return rows.where("removed_in IS NOT NULL")
+
+    def _clip_by_aggregation(self, rows: DataFrame, join: Join) -> DataFrame:
+        """The distinct values that each group loses, with their ``removed_in``."""
+        values = scratch_table(rows.groupBy(*self.by, self.value, "removed_in").count())
+        value, copies = F.col(self.value), F.when(F.isnull("removed_in"), F.col("count"))
+        mean = F.try_divide(F.sum(value * copies), F.sum(copies))
+        squares = F.sum((value - F.col("_mean")) ** 2 * copies)
+        sigma = F.sqrt(F.try_divide(squares, F.sum(copies) - 1))
+        stats = self._stats() | {"_mean": F.first("_mean"), "_sigma": sigma}
 
-    def _mark_by_aggregation(self, rows: DataFrame) -> DataFrame:
         for number in range(1, self.max_passes + 1):
-            stats = materialize(self._unsettled_groups(rows.where(F.isnull("removed_in"))))
-            if stats.isEmpty():
+            means = values.groupBy(*self.by).agg(mean.alias("_mean"))
+            groups = (
+                join(values, means, self.by, "inner")
+                .groupBy(*self.by)
+                .agg(*[aggregate.alias(name) for name, aggregate in stats.items()])
+            )
+            values = scratch_table(self._apply_pass(join(values, groups, self.by, "inner"), number))
+            if values.where("removed_in IS NULL").isEmpty():
                 break
-            rows = self._mark(lookup_join(rows, stats.drop("_rows"), self.by, "left"), number)
-        return rows
+        return values.where("removed_in IS NOT NULL").drop("count")
+
+    def _stats(self) -> dict[str, Column]:
+        remaining = F.when(F.isnull("removed_in"), F.col(self.value))
+        aggregates = {"_mean": F.avg, "_sigma": F.stddev, "_lowest": F.min, "_highest": F.max}
+        return {name: aggregate(remaining) for name, aggregate in aggregates.items()}
 
-    def _unsettled_groups(self, rows: DataFrame) -> DataFrame:
-        """The statistics of the groups that would lose a row in the next pass."""
+    def _apply_pass(self, rows: DataFrame, number: int) -> DataFrame:
+        """Mark the far rows, and let go of what remains of settled groups."""
+        removed_now = f"CASE WHEN {self._is_far(self.value)} THEN {number} END"
         return (
-            rows.groupBy(*self.by)
-            .agg(
-                F.count("*").alias("_rows"),
-                F.avg(self.value).alias("_mean"),
-                F.stddev(self.value).alias("_sigma"),
-                F.min(self.value).alias("_lowest"),
-                F.max(self.value).alias("_highest"),
-            )
-            .where(self._is_far("_lowest") | self._is_far("_highest"))
-            .drop("_lowest", "_highest")
+            rows.where(f"removed_in IS NOT NULL OR {self._is_unsettled()}")
+            .withColumn("removed_in", F.expr(f"coalesce(removed_in, {removed_now})"))
+            .drop("_mean", "_sigma", "_lowest", "_highest")
         )
 
-    def _mark(self, rows: DataFrame, number: int) -> DataFrame:
-        removed_in = F.coalesce("removed_in", F.when(self._is_far(self.value), number))
-        return rows.withColumn("removed_in", removed_in).drop("_mean", "_sigma")
+    def _is_unsettled(self) -> str:
+        return f"({self._is_far('_lowest')} OR {self._is_far('_highest')})"
 
-    def _is_far(self, column: str) -> Column:
-        return F.abs(F.col(column) - F.col("_mean")) > F.col("_sigma") * self.sigmas + _TOLERANCE
+    def _is_far(self, column: str) -> str:
+        return f"abs({column} - _mean) > {self.sigmas}D * _sigma + {_TOLERANCE}D"

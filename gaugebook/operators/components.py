@@ -2,9 +2,16 @@
 "Connected Components in MapReduce and Beyond" (2014).
 
 Even a long chain is done in about a logarithmic number of passes, and no step adds edges or lists
-a node's neighbors in one place.
+a node's neighbors in one place. Each task also flattens the links that it happens to hold, the way
+a combiner would, which saves passes at no cost in shuffles.
 """
 
+import sys
+from collections.abc import Iterable, Iterator
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +19,9 @@ from gaugebook.operators.joins import Join, join_strategy
 from gaugebook.operators.reshape import fan_out
 from gaugebook.storage.workspace import scratch_table
 
+# Tasks receive this module's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node, component`` for every node with an edge to another.
@@ -19,18 +29,46 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     A component is named after its smallest node.
     """
     # Throughout, an edge points from a node to a smaller one, its parent.
-    links = scratch_table(
+    links = _flatten_and_store(
         edges.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
         .distinct()
     )
     join = join_strategy(links)
     while not _only_stars(links):
-        links = scratch_table(_small_star(_large_star(links, join), join))
+        links = _flatten_and_store(_small_star(_large_star(links, join), join))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 
 
+def _flatten_and_store(links: DataFrame) -> DataFrame:
+    """Within each batch of links, link every node straight to the smallest one it reaches."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parents = _union_find(zip(batch["node"].to_pylist(), batch["parent"].to_pylist()))
+            yield pa.record_batch([list(parents), list(parents.values())], batch.schema)
+
+    return scratch_table(links.mapInArrow(flatten, links.schema))
+
+
+def _union_find(pairs: Iterable[tuple[Any, Any]]) -> dict[Any, Any]:
+    """The smallest node that each other node is connected to."""
+    parents = {}
+
+    def root(node: Any) -> Any:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for pair in pairs:
+        smaller, larger = sorted(map(root, pair))
+        if smaller != larger:
+            parents[larger] = smaller
+    return {node: root(node) for node in parents}
+
+
 def _smallest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 

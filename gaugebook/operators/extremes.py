@@ -6,6 +6,7 @@ and then matched against the rows where they lie.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,6 +46,32 @@ class Direction(Enum):
         return value > other if self is Direction.MAX else value < other
 
 
+@dataclass(frozen=True)
+class Extreme:
+    """The highest or the lowest value of one measure."""
+
+    measure: str
+    direction: Direction
+
+    @property
+    def name(self) -> str:
+        """The column that holds it, such as ``max_rain``."""
+        return f"{self.direction.value}_{self.measure}"
+
+    def aggregate(self) -> Column:
+        """Aggregate: the extreme, under its name."""
+        return self.direction.extreme(self.measure).alias(self.name)
+
+    def labels(self) -> dict[str, Column]:
+        """The ``measure`` and ``direction`` columns that stand for it in a result."""
+        return {"measure": F.lit(self.measure), "direction": F.lit(self.direction.value)}
+
+
+def both_extremes(*measures: str) -> list[Extreme]:
+    """The highest and the lowest of each measure."""
+    return [Extreme(measure, direction) for measure in measures for direction in Direction]
+
+
 def extreme_rows(
     rows: DataFrame, value: str, direction: Direction, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -86,37 +113,32 @@ def top_rows(
 
 
 def labelled_extremes(
-    rows: DataFrame,
-    measures: Sequence[str],
-    by: Sequence[str],
-    directions: Sequence[Direction] = tuple(Direction),
-    keep_missing: bool = False,
+    rows: DataFrame, extremes: Sequence[Extreme], by: Sequence[str], keep_missing: bool = False
 ) -> DataFrame:
     """The holders of several extremes of each group, found together in two passes.
 
-    The ``measures`` columns give way to ``measure``, ``direction`` and ``value``, and a row
-    appears once for each extreme that it holds. With ``keep_missing``, a group without any value
-    of a measure lists all its rows, with a null value.
+    The measures' columns give way to ``measure``, ``direction`` and ``value``, and a row appears
+    once for each extreme that it holds. With ``keep_missing``, a group without any value of a
+    measure lists all its rows, with a null value.
     """
-    extremes = {
-        f"_{direction.value}_{measure}": (measure, direction)
-        for measure in measures
-        for direction in directions
-    }
-    aggregates = [way.extreme(measure).alias(name) for name, (measure, way) in extremes.items()]
-    variants = [
-        {
-            "measure": F.lit(measure),
-            "direction": F.lit(direction.value),
-            "value": F.col(measure),
-            "_holds": F.equal_null(measure, name) if keep_missing else F.col(measure) == F.col(name),
-        }
-        for name, (measure, direction) in extremes.items()
-    ]
-    holds_any = F.greatest(F.lit(False), *[variant["_holds"] for variant in variants])
-    holders = with_group_stats(rows, by, *aggregates).where(holds_any)
-    labels = [column for column in rows.columns if column not in measures]
-    return fan_out(holders, labels, variants).where("_holds").drop("_holds")
+    compared = with_group_stats(rows, by, *[extreme.aggregate() for extreme in extremes])
+    return extreme_holders(compared, extremes, keep_missing)
+
+
+def extreme_holders(
+    compared: DataFrame, extremes: Sequence[Extreme], keep_missing: bool = False
+) -> DataFrame:
+    """:func:`labelled_extremes` for rows that already carry their group's extremes."""
+    equals = "<=>" if keep_missing else "="
+    holds = [f"{extreme.measure} {equals} {extreme.name}" for extreme in extremes]
+    variants = (
+        {**extreme.labels(), "value": F.col(extreme.measure), "_holds": F.expr(condition)}
+        for extreme, condition in zip(extremes, holds)
+    )
+    used = {column for extreme in extremes for column in (extreme.measure, extreme.name)}
+    others = [column for column in compared.columns if column not in used]
+    holders = compared.where(" OR ".join(holds))
+    return fan_out(holders, others, variants).where("_holds").drop("_holds")
 
 
 def _overall_extreme_rows(rows: DataFrame, value: str, direction: Direction) -> DataFrame:

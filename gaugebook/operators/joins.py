@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from gaugebook.storage.workspace import materialize
 
@@ -59,7 +59,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     limit = _parse_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     if limit < 0:
         return False
-    size = table.agg(F.sum(_size_in_bytes(F.struct("*"), table.schema))).first()[0]
+    row_size = " + ".join(_size_in_bytes(field.name, field.dataType) for field in table.schema)
+    ((size,),) = table.selectExpr(f"sum({_WORD_BYTES} + {row_size})").collect()
     return (size or 0) <= limit
 
 
@@ -109,19 +110,22 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _size_in_bytes(value: Column, kind: DataType) -> Column:
-    """The room a value takes in memory: one word, plus whatever it holds of variable length."""
-    word = F.lit(_WORD_BYTES)
+def _size_in_bytes(value: str, kind: DataType) -> str:
+    """SQL for the room a value takes in memory: one word, plus what it holds of variable length."""
     if isinstance(kind, StructType):
-        return sum((_size_in_bytes(value[field.name], field.dataType) for field in kind), word)
-    if isinstance(kind, ArrayType):
-        items = F.aggregate(
-            value, word, lambda total, item: total + _size_in_bytes(item, kind.elementType)
-        )
-        return F.coalesce(items, word)
-    if isinstance(kind, StringType | BinaryType):
-        return F.coalesce(F.octet_length(value) + word, word)
-    return word
+        content = " + ".join(_size_in_bytes(f"{value}.{f.name}", f.dataType) for f in kind)
+    elif isinstance(kind, ArrayType):
+        item = _size_in_bytes("item", kind.elementType)
+        summed = f"aggregate({value}, 0, (total, item) -> total + {item})"
+        content = f"array_size({value}) * {item}" if item.isdigit() else summed
+    elif isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _size_in_bytes(f"map_entries({value})", ArrayType(entry))
+    elif isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    else:
+        return str(_WORD_BYTES)
+    return f"{_WORD_BYTES} + coalesce({content}, 0)"
 
 
 def _parse_bytes(setting: str) -> int:

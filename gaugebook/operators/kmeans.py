@@ -28,7 +28,7 @@ def refine_clusters(
     All ``k`` clusters are used if there are that many distinct vectors. Each iteration is one
     aggregation to ``k`` rows, so ``points`` should be materialized.
     """
-    mean = elementwise(F.avg, "vector", dimensions).alias("mean")
+    mean = elementwise("avg(vector[{i}])", dimensions).alias("mean")
     clusters = points.groupBy(start.alias("cluster")).agg(mean).collect()
     cluster = start
     for _ in range(max_iterations if clusters else 0):

@@ -7,7 +7,7 @@ join, so neither is limited by the memory of one machine.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ _QUERIES_PER_STEP = 128
 
 
 def nearest_neighbors(
-    points: DataFrame, dimensions: int, k: int, slack: float = 1.0, box_size: int = 1024
+    points: DataFrame, dimensions: int, k: int, slack: float = 1.0, box_size: int = 4096
 ) -> DataFrame:
     """The ``k`` nearest others of each point: ``id, position, neighbor, distance``.
 
@@ -67,15 +67,16 @@ def _cut_into_boxes(
     Also returns, for each level, the boxes that were cut and the way to join to them.
     """
     boxed = scratch_table(points.withColumns({"box": _root_box(), "reach": F.lit(np.inf)}))
-    center = elementwise(F.avg, "vector", dimensions).alias("center")
-    sigmas = elementwise(F.stddev_pop, "vector", dimensions).alias("sigmas")
+    center = elementwise("avg(vector[{i}])", dimensions).alias("center")
+    sigmas = elementwise("stddev_pop(vector[{i}])", dimensions).alias("sigmas")
     middle, sigma = F.get("center", "axis"), F.get("sigmas", "axis")
     # By Markov's inequality, half of a box lies within twice its mean squared distance.
     mean_square = squared_distance(F.col("vector"), F.col("center")) + F.col("variance")
+    reach = F.least("reach", F.sqrt(2 * mean_square))
     part = F.size(F.filter("cuts", lambda cut: cut < F.get("vector", "axis")))
 
     levels = []
-    for _ in range(_MAX_LEVELS):
+    for _ in range(_MAX_LEVELS if boxed.count() > box_size else 0):
         crowded = materialize(
             boxed.groupBy("box")
             .agg(F.count("*").alias("points"), center, sigmas)
@@ -90,7 +91,7 @@ def _cut_into_boxes(
         levels.append((crowded.select("box", "axis", "cuts"), join))
         boxed = scratch_table(
             join(boxed, crowded, ["box"], "left")
-            .withColumns({"box": _sub_box(part), "reach": F.least("reach", F.sqrt(2 * mean_square))})
+            .withColumns({"box": _sub_box(part), "reach": reach})
             .select(*boxed.columns)
         )
     return boxed, levels
@@ -100,7 +101,7 @@ def _other_boxes_in_reach(
     at_home: DataFrame, levels: Sequence[tuple[DataFrame, Join]], wanted: int, slack: float
 ) -> DataFrame:
     """``box, vector`` for every box but its own that could hold a closer neighbor of a vector."""
-    farthest_found = F.get("found", wanted - 1)["distance"]
+    farthest_found = F.get(F.sort_array("found"), wanted - 1)["distance"]
     visits = at_home.select(
         "vector",
         F.col("box").alias("home"),
@@ -151,7 +152,7 @@ def _closest(at_home: DataFrame, elsewhere: DataFrame, wanted: int) -> DataFrame
 
 
 def _search(askers: DataFrame, boxed: DataFrame, wanted: int) -> DataFrame:
-    """Add ``found`` to each asker: the ``wanted`` closest points of its ``box``, nearest first."""
+    """Add ``found`` to each asker: the ``wanted`` closest points of its ``box``."""
     id_type = boxed.schema["id"].dataType.simpleString()
     found = f"found array<struct<distance: double, neighbor: {id_type}>>"
     members = boxed.select(*[F.col(name).alias(name) for name in ("box", "id", "vector")])
@@ -167,12 +168,9 @@ def _search(askers: DataFrame, boxed: DataFrame, wanted: int) -> DataFrame:
 
 def _search_box(askers: pa.Table, members: pa.Table, wanted: int) -> pa.Table:
     count = min(wanted, members.num_rows)
-    chosen = np.empty((askers.num_rows, count), dtype=np.int64)
-    distances = np.empty((askers.num_rows, count))
-    for rows, squares in _squared_distances(askers, members):
-        closest = np.argpartition(squares, range(count), axis=1)[:, :count]
-        chosen[rows] = closest
-        distances[rows] = np.sqrt(np.take_along_axis(squares, closest, axis=1))
+    chosen, distances = np.empty(0, dtype=np.int64), np.empty(0)
+    if askers.num_rows and count:
+        chosen, distances = _closest_rows(_matrix(askers), _matrix(members), count)
     points = pa.StructArray.from_arrays(
         [pa.array(distances.ravel()), members["id"].combine_chunks().take(chosen.ravel())],
         ["distance", "neighbor"],
@@ -181,14 +179,20 @@ def _search_box(askers: pa.Table, members: pa.Table, wanted: int) -> pa.Table:
     return askers.append_column("found", pa.ListArray.from_arrays(offsets, points))
 
 
-def _squared_distances(askers: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """The squared distances from a few askers at a time to all members."""
-    if askers.num_rows and members.num_rows:
-        asking, inside = _matrix(askers), _matrix(members)
-        for start in range(0, len(asking), _QUERIES_PER_STEP):
-            rows = slice(start, start + _QUERIES_PER_STEP)
-            differences = asking[rows, None, :] - inside[None, :, :]
-            yield rows, np.einsum("ijk,ijk->ij", differences, differences)
+def _closest_rows(asking: np.ndarray, inside: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """For each asking row, the positions and distances of the ``count`` closest rows inside.
+
+    They are picked by a matrix product, which is fast but cancels digits, and then measured anew.
+    """
+    middle = np.median(inside, axis=0)
+    centered = inside - middle
+    half_squares = (centered**2).sum(axis=1) / 2
+    chosen = np.empty((len(asking), count), dtype=np.int64)
+    for start in range(0, len(asking), _QUERIES_PER_STEP):
+        step = slice(start, start + _QUERIES_PER_STEP)
+        remoteness = half_squares - (asking[step] - middle) @ centered.T
+        chosen[step] = np.argpartition(remoteness, count - 1)[:, :count]
+    return chosen, np.linalg.norm(asking[:, None, :] - inside[chosen], axis=2)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

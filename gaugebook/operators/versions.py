@@ -58,6 +58,7 @@ def _seams(numbered: DataFrame, keys: Sequence[str], time: str, values: Sequence
     in_order = key.orderBy("_slice")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     after = key.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
+    opens_with_repeat = F.equal_null("opening", F.lag("closing").over(in_order))
     opening_time = F.when(F.col("_dropped") == 1, F.col("second")).otherwise(F.col("first"))
     return (
         numbered.where(is_first | is_last)
@@ -71,7 +72,7 @@ def _seams(numbered: DataFrame, keys: Sequence[str], time: str, values: Sequence
             F.min(time).alias("first"),
             F.min("valid_to").alias("second"),
         )
-        .withColumn("_dropped", F.equal_null("opening", F.lag("closing").over(in_order)).cast("int"))
+        .withColumn("_dropped", opens_with_repeat.cast("int"))
         .select(
             *keys,
             "_slice",

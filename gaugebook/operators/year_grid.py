@@ -6,52 +6,59 @@ lets each task fold its rows twelve to one before the shuffle, and a pooled stat
 remains of any station is one row for each calendar year, which is safe to give to a window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import by_month, each_month, is_calendar_month, month_mask
+from gaugebook.functions.months import by_month, is_calendar_month, month_mask
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
 
+MONTHS_PER_HALF = 6
 
-def year_grid(
-    observations: DataFrame, aggregate: Callable[[Column], Column], **values: Column
-) -> DataFrame:
+
+def year_grid(observations: DataFrame, aggregate: str, **values: Column) -> DataFrame:
     """One row for each station and year, from the rows with a calendar month.
 
-    Each of ``values`` becomes an array of twelve, holding ``aggregate`` over the rows of each
-    month, or null. ``present`` has a bit set for each month with any row.
+    Each of ``values`` becomes an array of twelve, holding the SQL function ``aggregate`` over the
+    rows of each month, or null. ``present`` has a bit set for each month with any row.
     """
     return (
         observations.where(is_calendar_month())
         .withColumns(values)
         .groupBy("station", "year")
-        .agg(
-            month_mask().alias("present"),
-            *[by_month(aggregate, name).alias(name) for name in values],
-        )
-    )
-
-
-def grid_months(grid: DataFrame, keep: Sequence[str], arrays: Sequence[str]) -> DataFrame:
-    """Unpack arrays of twelve into a row for each ``month`` in which any of them has a value."""
-    return (
-        grid.select(*keep, *arrays, each_month().alias("month"))
-        .select(*keep, "month", *[F.get(name, F.col("month") - 1).alias(name) for name in arrays])
-        .where(F.coalesce(*arrays).isNotNull())
+        .agg(month_mask().alias("present"), *[by_month(aggregate, name) for name in values])
     )
 
 
-def monthly_series(grid: DataFrame, *arrays: str) -> DataFrame:
-    """A grid unpacked to ``station, year, month`` rows, with each station in one partition.
+def half_year_grid(observations: DataFrame, aggregate: str, **values: Column) -> DataFrame:
+    """Like :func:`year_grid`, with arrays of six that start at ``first_month`` 1 or 7.
 
-    The grid is shuffled while still packed. Windows and aggregates by station, or by station and
-    month, then need no further shuffle.
+    Whole years of all five measures would take more than a hundred running totals, beyond which
+    Spark stops compiling an aggregation and runs it at half the speed.
     """
-    return grid_months(grid.repartition("station"), ["station", "year"], arrays)
+    first_month = F.when(F.col("month") <= MONTHS_PER_HALF, 1).otherwise(MONTHS_PER_HALF + 1)
+    halves = [by_month(aggregate, name, MONTHS_PER_HALF) for name in values]
+    return (
+        observations.where(is_calendar_month())
+        .withColumns(values)
+        .groupBy("station", "year", first_month.alias("first_month"))
+        .agg(month_mask().alias("present"), *halves)
+    )
 
 
 def temp_grid(observations: DataFrame) -> DataFrame:
     """The grid of ``temp``: each month's mean midpoint over the rows with both temperatures."""
-    return year_grid(observations.where(has_both_temps()), F.avg, temp=midpoint_temp())
+    return year_grid(observations.where(has_both_temps()), "avg", temp=midpoint_temp())
+
+
+def grid_months(
+    grid: DataFrame, keep: Sequence[str], arrays: Sequence[str], first_month: Column | int = 1
+) -> DataFrame:
+    """Unpack arrays of monthly values into a row for each ``month`` in which any has a value."""
+    return (
+        grid.select("*", F.posexplode_outer(arrays[0]).alias("_position", "_value"))
+        .withColumn("month", F.col("_position") + first_month)
+        .selectExpr(*keep, "month", *[f"{name}[_position] AS {name}" for name in arrays])
+        .dropna(how="all", subset=list(arrays))
+    )

@@ -36,7 +36,7 @@ def broken_records(observations: DataFrame, measures: Sequence[str] = RECORD_MEA
     )
     earlier_months = F.slice("monthly", 1, F.col("index"))
     return (
-        year_grid(observations, F.max, **readings(*measures))
+        year_grid(observations, "max", **readings(*measures))
         .unpivot(["station", "year"], list(measures), "measure", "monthly")
         .withColumn("peak", F.array_max("monthly"))
         .where(F.isnotnull("peak"))

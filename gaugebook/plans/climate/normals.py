@@ -4,11 +4,13 @@ Rows are averaged to one value for each month first, so every year and every sta
 same however often it was reported.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugebook.functions.months import MONTHS_PER_YEAR
 from gaugebook.functions.readings import readings
-from gaugebook.operators.year_grid import monthly_series, temp_grid, year_grid
+from gaugebook.functions.vectors import elementwise
+from gaugebook.operators.year_grid import grid_months, half_year_grid, temp_grid
 from gaugebook.registry import job
 from gaugebook.schemas import MEASURES
 from gaugebook.sources.tables import read_observations
@@ -24,9 +26,10 @@ def normals(observations: DataFrame, period: tuple[int, int] = BASE_PERIOD) -> D
         years = F.count(measure).cast("int").alias("years")
         return F.struct(years, F.avg(measure).alias("normal")).alias(measure)
 
-    grid = year_grid(observations.where(F.col("year").between(*period)), F.avg, **readings())
+    grid = half_year_grid(observations.where(F.col("year").between(*period)), "avg", **readings())
+    # Shuffled by station while still packed, so the months need no shuffle of their own.
     return (
-        monthly_series(grid, *MEASURES)
+        grid_months(grid.repartition("station"), ["station"], MEASURES, F.col("first_month"))
         .groupBy("station", "month")
         .agg(*map(normal, MEASURES))
         .unpivot(["station", "month"], list(MEASURES), "measure", "summary")
@@ -41,15 +44,11 @@ def temp_departures(
     min_years: int = MIN_YEARS_FOR_DEPARTURES,
 ) -> DataFrame:
     """Each month's ``departure`` from its station's normal, where that has ``min_years``."""
-    same_month = Window.partitionBy("station", "month")
-    base_temp = F.when(F.col("year").between(*period), F.col("temp"))
-    has_normal = F.count(base_temp).over(same_month) >= min_years
-    departure = F.when(has_normal, F.col("temp") - F.avg(base_temp).over(same_month))
-    return (
-        monthly_series(temp_grid(observations), "temp")
-        .withColumn("departure", departure)
-        .where(F.isnotnull("departure"))
-    )
+    base_temp = f"if(year BETWEEN {period[0]} AND {period[1]}, temp[{{i}}], NULL)"
+    years, normal = (f"{f}({base_temp}) OVER (PARTITION BY station)" for f in ("count", "avg"))
+    departure = f"if({years} >= {min_years}, temp[{{i}}] - {normal}, NULL)"
+    grid = temp_grid(observations).withColumn("departure", elementwise(departure, MONTHS_PER_YEAR))
+    return grid_months(grid, ["station", "year"], ["departure"])
 
 
 def network_anomaly(observations: DataFrame) -> DataFrame:

@@ -26,6 +26,16 @@ ROLLING_YEAR_RAIN = f"""
     WINDOW past_year AS (PARTITION BY station ORDER BY month_index RANGE 11 PRECEDING)
     QUALIFY count(rain) OVER past_year = 12"""
 
+STANDARDIZED_RAIN_INDEX = f"""
+    WITH totals AS ({ROLLING_YEAR_RAIN}),
+    fits AS (
+        SELECT station, month, avg(rain_12m) AS mean, mean * mean / var_samp(rain_12m) AS shape
+        FROM totals GROUP BY station, month
+        HAVING count(*) >= 20 AND mean > 0 AND stddev_samp(rain_12m) > 1e-6 * mean)
+    SELECT station, year, month, rain_12m,
+           (cbrt(rain_12m / mean) - 1 + 1 / (9 * shape)) * sqrt(9 * shape) AS rain_index
+    FROM totals JOIN fits USING (station, month)"""
+
 MONTHLY_NORMALS = f"""
     WITH base AS (SELECT * FROM {_monthly("avg")} WHERE year BETWEEN 1991 AND 2020)
     SELECT station, month, measure, count(*)::INT AS years, avg(value) AS normal
@@ -56,7 +66,8 @@ _LEVEL_ITERATIONS = ",".join(
 )
 NETWORK_MAY_SERIES = f"""
     WITH temps AS MATERIALIZED {_MAY_TEMPS},
-    levels_1 AS (SELECT year, count(*) AS stations, avg(midpoint) AS level FROM temps GROUP BY year),
+    levels_1 AS (
+        SELECT year, count(*) AS stations, avg(midpoint) AS level FROM temps GROUP BY year),
     {_LEVEL_ITERATIONS}
     SELECT year, stations, levels_1.level AS raw_mean, levels_10.level
     FROM levels_1 JOIN levels_10 USING (year)"""

@@ -4,42 +4,50 @@ A month's value is the mean of its readings. A total needs all twelve months: a
 never bridged or taken as zero.
 """
 
-import operator
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import MONTHS_PER_YEAR, each_month, twelve_month_total
+from gaugebook.functions.months import MONTHS_PER_YEAR, each_month
 from gaugebook.functions.readings import is_reading, readings
-from gaugebook.operators.year_grid import year_grid
+from gaugebook.functions.vectors import sum_over
+from gaugebook.operators.year_grid import MONTHS_PER_HALF, half_year_grid, year_grid
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 
+MIN_YEARS_FOR_INDEX = 20
+# A relative spread this small is floating-point error in a constant series.
+_NO_VARIATION = 1e-6
+
 
 def annual_summaries(observations: DataFrame) -> DataFrame:
     """For each station and year, its months with a row, mean temperatures and yearly totals."""
-    return year_grid(observations, F.avg, **readings()).select(
-        "station",
-        "year",
-        F.bit_count("present").alias("months"),
-        (twelve_month_total("max_temp") / MONTHS_PER_YEAR).alias("mean_max_temp"),
-        (twelve_month_total("min_temp") / MONTHS_PER_YEAR).alias("mean_min_temp"),
-        twelve_month_total("air_frost").alias("frost_days"),
-        twelve_month_total("rain").alias("total_rain"),
-        twelve_month_total("sun").alias("total_sun"),
+
+    def total(measure: str) -> Column:
+        half = sum_over(f"{measure}[{{i}}]", MONTHS_PER_HALF)
+        return F.when(F.count(half) == 2, F.sum(half))
+
+    return (
+        half_year_grid(observations, "avg", **readings())
+        .groupBy("station", "year")
+        .agg(
+            F.bit_count(F.bit_or("present")).alias("months"),
+            (total("max_temp") / MONTHS_PER_YEAR).alias("mean_max_temp"),
+            (total("min_temp") / MONTHS_PER_YEAR).alias("mean_min_temp"),
+            total("air_frost").alias("frost_days"),
+            total("rain").alias("total_rain"),
+            total("sun").alias("total_sun"),
+        )
     )
 
 
 def rolling_totals(observations: DataFrame, measure: str = "rain") -> DataFrame:
     """The total of ``measure`` over each month and the eleven before it, as ``<measure>_12m``."""
-    years = year_grid(observations.where(is_reading(measure)), F.avg, monthly=F.col(measure))
+    years = year_grid(observations.where(is_reading(measure)), "avg", monthly=F.col(measure))
     in_order = Window.partitionBy("station").orderBy("year")
     year_before = F.when(
         F.lag("year").over(in_order) + 1 == F.col("year"), F.lag("monthly").over(in_order)
     ).otherwise(F.array_repeat(F.lit(None), MONTHS_PER_YEAR))
-    two_years, month = F.col("two_years"), F.col("month")
-    total = reduce(operator.add, [two_years[month + step] for step in range(MONTHS_PER_YEAR)])
+    total = sum_over("two_years[month + {i}]", MONTHS_PER_YEAR)
     return (
         years.withColumn("two_years", F.concat(year_before, "monthly"))
         .withColumn("month", each_month())
@@ -48,6 +56,25 @@ def rolling_totals(observations: DataFrame, measure: str = "rain") -> DataFrame:
     )
 
 
+def rain_indexes(observations: DataFrame, min_years: int = MIN_YEARS_FOR_INDEX) -> DataFrame:
+    """Each twelve-month rain total with its standardized precipitation index, ``rain_index``.
+
+    The index is the total's place among the station's totals that end in the same calendar month,
+    as a standard normal score: -1.5 is a severe drought in any climate. A gamma distribution is
+    fitted by moments, and turned into a score by the Wilson-Hilferty cube root.
+    """
+    same_month = Window.partitionBy("station", "month")
+    mean, variation = F.col("mean"), F.try_divide("sigma", "mean")
+    score = (F.cbrt(F.col("rain_12m") / mean) - 1) * 3 / variation + variation / 3
+    stats = {"years": F.count, "mean": F.avg, "sigma": F.stddev}
+    return (
+        rolling_totals(observations, "rain")
+        .withColumns({name: stat("rain_12m").over(same_month) for name, stat in stats.items()})
+        .where((F.col("years") >= min_years) & (variation > _NO_VARIATION))
+        .select("station", "year", "month", "rain_12m", score.alias("rain_index"))
+    )
+
+
 @job
 def annual_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's yearly means and totals, null for a measure whose year is incomplete."""
@@ -58,3 +85,9 @@ def annual_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_year_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's running twelve-month rainfall, which shows wet and dry periods."""
     return rolling_totals(read_observations(spark, data_dir))
+
+
+@job
+def standardized_rain_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How dry or wet each station's last twelve months were, on a scale that fits any climate."""
+    return rain_indexes(read_observations(spark, data_dir))

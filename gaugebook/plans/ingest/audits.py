@@ -50,7 +50,7 @@ def closures(downloads: DataFrame) -> DataFrame:
 
     Only files that mention a closure are split into lines and parsed.
     """
-    mentions_closure = F.col("text").rlike(f"(?i){station_text.CLOSURE_NOTE}")
+    mentions_closure = F.lower("text").contains(station_text.CLOSURE_NOTE.lower())
     notes = F.transform(
         "lines",
         lambda line, index: (index >= F.col("units_line_no")) & station_text.is_closure_line(line),

@@ -57,7 +57,7 @@ def parsed_load(downloads: DataFrame, **labels: Column) -> Iterator[Tables]:
         tables = {
             "status": status_of(parsed),
             "records": parsed.where(is_accepted()),
-            "rejects": rejects_of(parsed),
+            "rejects": _quarantine(parsed),
         }
         yield {name: table.withColumns(labels) for name, table in tables.items()}
 
@@ -74,7 +74,7 @@ def load_delivered_lines(lines: DataFrame, path: str) -> TableStore:
     """Store the records and rejects of files delivered line by line, replacing any earlier load."""
     store = TableStore(lines.sparkSession, path, LINE_LOAD_TABLES)
     with cached(parse_lines(delivered_data_lines(lines))) as parsed:
-        store.overwrite({"records": parsed.where(is_accepted()), "rejects": rejects_of(parsed)})
+        store.overwrite({"records": parsed.where(is_accepted()), "rejects": _quarantine(parsed)})
     return store
 
 
@@ -106,6 +106,11 @@ def union_loads(loads: Mapping[str, DataFrame]) -> DataFrame:
     ).withColumns(readings())
 
 
+def _quarantine(parsed: DataFrame) -> DataFrame:
+    """The rejected lines, gathered into a few files rather than a tiny one for each task."""
+    return rejects_of(parsed).hint("rebalance")
+
+
 @job
 def ingest_station_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None

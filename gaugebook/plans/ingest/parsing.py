@@ -4,8 +4,11 @@ Whole texts are parsed where they are read, with no shuffle. Files too long for
 arrive as numbered lines instead; those are parsed without ever being put back together.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from gaugebook.functions import station_text
 from gaugebook.operators.joins import lookup_join
@@ -29,16 +32,6 @@ def is_readable() -> Column:
     return F.col("text").isNotNull() & F.col("error").isNull()
 
 
-def numbered_lines(downloads: DataFrame) -> DataFrame:
-    """Every line of every readable download, numbered from 1: ``station, line_no, line``."""
-    lines = F.posexplode(station_text.split_lines(F.col("text"))).alias("index", "line")
-    return (
-        downloads.where(is_readable())
-        .select("station", lines)
-        .select("station", (F.col("index") + 1).alias("line_no"), "line")
-    )
-
-
 def split_downloads(downloads: DataFrame) -> DataFrame:
     """One row for each download: ``station, error, lines, units_line_no``.
 
@@ -99,8 +92,9 @@ def delivered_data_lines(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the seven typed values to each data line, or the ``reason`` why it is rejected.
 
-    One bad token rejects the whole line. Ranges are not checked. ``line``, ``year_token`` and
-    ``month_token`` are kept on rejected lines only, which keeps the result small enough to cache.
+    One token that is not a finite number rejects the whole line. Ranges are not checked.
+    ``line``, ``year_token`` and ``month_token`` are kept on rejected lines only, which keeps the
+    result small enough to cache.
     """
     tokenized = with_columns_once(lines, tokens=station_text.tokens(F.col("line")))
     token = {name: F.get("tokens", position) for position, name in enumerate(LINE_VALUES)}
@@ -110,8 +104,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
     is_bad = (F.col("year") == MISSING_CODE) | (F.col("month") == MISSING_CODE)
-    for name in LINE_VALUES:
-        is_bad |= F.isnull(name) & F.isnotnull(token[name])
+    for field in LINE_FIELDS:
+        is_bad |= F.isnull(field.name) & F.isnotnull(token[field.name])
+        if field.dataType == DoubleType():
+            is_bad |= F.abs(field.name) >= math.inf
     reason = (
         F.when(F.isnull("line"), None)
         .when(F.isnull(token["rain"]), TOO_FEW_FIELDS)

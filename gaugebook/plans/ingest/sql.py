@@ -6,8 +6,8 @@ from gaugebook.functions.sql import (
     accepted,
     after_units,
     as_rows,
-    judged,
     lines_of,
+    parsed,
     readable,
     records_of,
     tokenized,
@@ -19,7 +19,7 @@ from gaugebook.schemas import MEASURES
 _FILE_LINES = lines_of("station_files")
 _NUMBERED_RECORD = RECORD_LIST.replace("station", "station, line_no")
 
-STATION_DATA_LINES = f"SELECT station, line_no, line FROM {judged(_FILE_LINES)}"
+STATION_DATA_LINES = f"SELECT station, line_no, line FROM {parsed(_FILE_LINES)}"
 
 STATION_LINE_TOKENS = f"""
     SELECT station, line_no, generate_subscripts(tokens, 1)::INT AS position,
@@ -28,7 +28,7 @@ STATION_LINE_TOKENS = f"""
 
 REJECTED_LINES = f"""
     SELECT station, line_no, tokens[1] AS year_token, tokens[2] AS month_token, reason, line
-    FROM {judged(_FILE_LINES)} WHERE reason IS NOT NULL"""
+    FROM {parsed(_FILE_LINES)} WHERE reason IS NOT NULL"""
 
 INGEST_STATION_FILES = f"SELECT * FROM {records_of('station_files')}"
 
@@ -39,7 +39,7 @@ NUMBERED_FILE_RECORDS = f"SELECT {_NUMBERED_RECORD} FROM {accepted(_FILE_LINES)}
 STATION_LOAD_STATUS = f"""
     WITH counts AS (
         SELECT station, count(*) - count(reason) AS good, count(reason) AS bad
-        FROM {judged(_FILE_LINES)} GROUP BY station)
+        FROM {parsed(_FILE_LINES)} GROUP BY station)
     SELECT station, f.text IS NOT NULL AND f.error IS NULL AS ok,
            coalesce(good, 0) AS n_rows, coalesce(bad, 0) AS n_rejected,
            CASE WHEN NOT ok THEN coalesce(f.error, '{NO_TEXT_ERROR}') END AS error

@@ -82,7 +82,7 @@ def require_all_loaded(status: DataFrame) -> None:
 
 
 def run_gate(catalog: DataFrame, stages: Mapping[str, DataFrame], path: str) -> TableStore:
-    """Judge a load after each of its successive downloads, without parsing any text.
+    """Assess a load after each of its successive downloads, without parsing any text.
 
     Stores ``verdicts``, with one row for each stage, and ``failed``, the stations still missing
     after each stage. ``released`` tells the reports from which stage to take each station's

@@ -30,8 +30,8 @@ def climate_types(observations: DataFrame, k: int = CLIMATE_TYPES) -> DataFrame:
     overall = (
         cycles.select(features.alias("features"), warmth.alias("warmth"))
         .agg(
-            elementwise(F.avg, "features", _FEATURES).alias("means"),
-            elementwise(F.stddev_pop, "features", _FEATURES).alias("sigmas"),
+            elementwise("avg(features[{i}])", _FEATURES).alias("means"),
+            elementwise("stddev_pop(features[{i}])", _FEATURES).alias("sigmas"),
             F.percentile_approx("warmth", [band / k for band in range(1, k + 1)]).alias("limits"),
         )
         .first()
@@ -57,7 +57,8 @@ def type_profiles(types: DataFrame) -> DataFrame:
     """For each cluster of :func:`climate_types`, its ``stations`` and its mean yearly cycles."""
     return types.groupBy("cluster").agg(
         F.count("*").alias("stations"),
-        *[elementwise(F.avg, cycle, MONTHS_PER_YEAR).alias(cycle) for cycle in ("temp", "rain")],
+        elementwise("avg(temp[{i}])", MONTHS_PER_YEAR).alias("temp"),
+        elementwise("avg(rain[{i}])", MONTHS_PER_YEAR).alias("rain"),
     )
 
 

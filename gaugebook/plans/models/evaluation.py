@@ -20,7 +20,9 @@ def held_out_errors(predictions: DataFrame, actual: str, predicted: str) -> Data
     )
 
 
-def publish_with_errors(predictions: DataFrame, actual: str, predicted: str, path: str) -> TableStore:
+def publish_with_errors(
+    predictions: DataFrame, actual: str, predicted: str, path: str
+) -> TableStore:
     """Store ``predictions`` together with their held-out ``errors``, which are also logged."""
     with cached(predictions):
         errors = held_out_errors(predictions, actual, predicted)

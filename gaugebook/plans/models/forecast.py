@@ -7,7 +7,7 @@ long series of the network show. One short series says too little about a trend
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.operators.year_grid import monthly_series, temp_grid
+from gaugebook.operators.year_grid import grid_months, temp_grid
 from gaugebook.plans.models.evaluation import publish_with_errors
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
@@ -52,7 +52,7 @@ def _fit_series(grid: DataFrame, first_held_out: int, held_out_years: int) -> Da
     usual = F.when(years >= MIN_YEARS_FOR_TRIMMING, trimmed_mean).otherwise(F.avg(known))
     held_out = [F.max(F.when(year == first_held_out + n, temp)) for n in range(held_out_years)]
     return (
-        monthly_series(grid, "temp")
+        grid_months(grid.repartition("station"), ["station", "year"], ["temp"])
         .groupBy("station", "month")
         .agg(
             F.avg(known).alias("baseline"),

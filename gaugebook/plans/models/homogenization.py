@@ -1,202 +1,87 @@
 """Finding and removing artificial jumps in temperature series.
 
-Moving a station or changing its thermometer shifts all its later values. Weather and climate are
-shared with similar stations and cancel out in the difference between two series, so a step that
-shows in most of a station's differences is its own. This follows the pairwise approach of Menne
-and Williams, "Homogenization of Temperature Series via Pairwise Comparisons" (2009).
+Moving a station or changing its thermometer shifts all its later values, while weather and climate
+are shared with similar stations. This follows the pairwise approach of Menne and Williams,
+"Homogenization of Temperature Series via Pairwise Comparisons" (2009).
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import MONTHS_PER_YEAR, by_month
+from gaugebook.functions.months import month_index, month_of, year_of
 from gaugebook.functions.vectors import array_sum
-from gaugebook.operators.joins import lookup_join
-from gaugebook.operators.neighbors import nearest_neighbors
-from gaugebook.operators.reshape import union_all, with_columns_once
-from gaugebook.operators.year_grid import grid_months, monthly_series, temp_grid
-from gaugebook.plans.models.similar_stations import SEARCH_SLACK, harmonics
+from gaugebook.operators.joins import join_strategy, lookup_join
+from gaugebook.operators.partner_series import StepTest
+from gaugebook.operators.year_grid import grid_months, temp_grid
+from gaugebook.plans.models.partners import departure_series, partner_pairs, with_partner_series
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 from gaugebook.storage.workspace import materialize
 
-# A month this many degrees from its usual value is taken for a keying error.
-_WILDEST_DEPARTURE = 8.0
-_MIN_MONTHS_PER_YEAR = 9
-# Partners must overlap in time: starting or ending this many years apart counts as one degree.
-_YEARS_PER_DEGREE = 2.0
-# For independent normal noise, sigma is this times the mean absolute year-to-year change.
-_SIGMA_PER_MEAN_CHANGE = 0.886
-# Series are reported in tenths of a degree, so their differences are never taken as noiseless.
-_LEAST_SIGMA = 0.02
-
-
-@dataclass(frozen=True)
-class BreakSearch:
-    """What counts as a jump, and how long to look for more.
-
-    A jump is measured against each of ``partners`` similar stations, between the means of up to
-    ``window_years`` before and after, with at least ``min_years_each_side``. It counts if
-    ``min_partners`` could measure it, and their median finds ``min_shift`` degrees and
-    ``min_score`` standard errors. Each pass corrects at most one jump of each station.
-    """
-
-    partners: int = 7
-    min_partners: int = 3
-    window_years: int = 10
-    min_years_each_side: int = 3
-    min_shift: float = 0.5
-    min_score: float = 4.0
-    max_passes: int = 5
 
+def find_breaks(grid: DataFrame, test: StepTest = StepTest(), passes: int = 2) -> DataFrame:
+    """``station, breaks`` for each station of a ``temp_grid`` that has any jump.
 
-def find_breaks(grid: DataFrame, search: BreakSearch = BreakSearch()) -> DataFrame:
-    """The jumps in a ``temp_grid``: ``station, year, shift, score, partners, found_in``.
-
-    From ``year`` on the station reads ``shift`` degrees more than before. ``found_in`` is the
-    pass. After each pass the series are corrected, and the corrected stations are compared again,
-    now with corrected partners, since a large jump can hide a smaller one.
-    """
-    stations = _yearly_departures(grid, min_years=2 * search.min_years_each_side)
-    pairs = materialize(_partners(stations, search.partners))
-    series = stations.select("station", "departures")
-    found = []
-    for number in range(1, search.max_passes + 1):
-        breaks = materialize(_clearest_breaks(_differences(pairs, series), search))
-        found.append(breaks.withColumn("found_in", F.lit(number)))
-        if breaks.isEmpty():
-            break
-        pairs = pairs.join(breaks, "station", "left_semi")
-        corrected = F.transform_values("departures", lambda year, value: value + _adjustment(year))
-        series = _with_breaks(stations, union_all(found)).select(
-            "station", corrected.alias("departures")
-        )
-        series = materialize(series)
-    return union_all(found)
-
-
-def homogenized_temps(observations: DataFrame, search: BreakSearch = BreakSearch()) -> DataFrame:
-    """Each station's monthly ``temp``, its ``adjustment`` and their sum, ``homogenized_temp``.
-
-    Earlier years are moved to the level of the latest, so new observations need no adjustment.
-    Stations too short or too isolated to be tested are left as they are.
+    The first pass compares raw series. A partner's own jump disturbs that, so each further pass
+    starts afresh for the stations that have such a partner, with the partners corrected.
     """
-    grid = materialize(temp_grid(observations))
-    years = _with_breaks(grid, find_breaks(grid, search))
-    adjusted = years.withColumn("adjustment", _adjustment(F.col("year")))
-    return grid_months(adjusted, ["station", "year", "adjustment"], ["temp"]).select(
-        "station",
-        "year",
-        "month",
-        "temp",
-        "adjustment",
-        (F.col("temp") + F.col("adjustment")).alias("homogenized_temp"),
-    )
+    series = departure_series(grid)
+    pairs = partner_pairs(series)
+    join = join_strategy(series)
+    steps = test.steps(F.col("series"), F.col("partner_series"))
 
+    def compare(chosen_pairs: DataFrame, partner_series: DataFrame) -> DataFrame:
+        stations = with_partner_series(series, chosen_pairs, partner_series, join)
+        return stations.select("station", steps.alias("breaks")).where(F.size("breaks") > 0)
 
-def _yearly_departures(grid: DataFrame, min_years: int) -> DataFrame:
-    """For each testable station, its usual ``cycle`` and a map from year to mean departure."""
-    years = F.col("years")
+    breaks = materialize(compare(pairs, series))
+    for _ in range(passes - 1):
+        jumpy = breaks.selectExpr("station AS partner")
+        disturbed = materialize(join(pairs, jumpy, ["partner"], "left_semi").select("station"))
+        again = compare(pairs.join(disturbed, "station", "left_semi"), _corrected(series, breaks))
+        breaks = materialize(breaks.join(disturbed, "station", "left_anti").unionByName(again))
+    return breaks
 
-    def median_of_month(position: Column) -> Column:
-        temps = F.sort_array(F.array_compact(F.transform(years, lambda y: y["temp"][position])))
-        return F.transform(F.array(temps), lambda t: F.get(t, (F.size(t) / 2).cast("int")))[0]
 
-    def departures_of_year(year: Column) -> Column:
-        departures = F.zip_with(year["temp"], "cycle", lambda temp, usual: temp - usual)
-        return F.filter(departures, lambda departure: F.abs(departure) <= _WILDEST_DEPARTURE)
+def list_breaks(breaks: DataFrame) -> DataFrame:
+    """One row for each jump: from ``year`` and ``month`` on, the station reads ``shift`` more.
 
-    by_year = F.map_from_arrays(years["year"], F.transform(years, departures_of_year))
-    full_years = F.map_filter(by_year, lambda _, months: F.size(months) >= _MIN_MONTHS_PER_YEAR)
-    # The list holds one entry for each calendar year, however many rows the station has.
-    stations = (
-        grid.groupBy("station")
-        .agg(F.collect_list(F.struct("year", "temp")).alias("years"))
-        .where(F.size(years) >= min_years)
-    )
-    cycle = F.transform(F.sequence(F.lit(0), F.lit(MONTHS_PER_YEAR - 1)), median_of_month)
-    means = F.transform_values(full_years, lambda _, months: array_sum(months) / F.size(months))
-    departures = with_columns_once(stations, cycle=cycle).select(
-        "station", "cycle", means.alias("departures")
-    )
-    return materialize(departures).where(
-        F.forall("cycle", F.isnotnull) & (F.size("departures") >= min_years)
+    ``score`` is the size of the jump in standard errors.
+    """
+    at = F.col("at")
+    return breaks.select("station", F.inline("breaks")).select(
+        "station", year_of(at).alias("year"), month_of(at).alias("month"), "shift", "score"
     )
 
 
-def _partners(stations: DataFrame, count: int) -> DataFrame:
-    """``station, partner``: the others most alike in yearly cycle and in period of operation."""
-    years = F.map_keys("departures")
-    period = F.array(F.array_min(years) / _YEARS_PER_DEGREE, F.array_max(years) / _YEARS_PER_DEGREE)
-    points = stations.select(
-        F.col("station").alias("id"), F.concat(harmonics(F.col("cycle")), period).alias("vector")
-    )
-    return nearest_neighbors(materialize(points), MONTHS_PER_YEAR + 2, count, SEARCH_SLACK).select(
-        F.col("id").alias("station"), F.col("neighbor").alias("partner")
-    )
-
+def homogenized_temps(observations: DataFrame, test: StepTest = StepTest()) -> DataFrame:
+    """Each station's monthly ``temp``, its ``adjustment`` and their sum, ``homogenized_temp``.
 
-def _differences(pairs: DataFrame, series: DataFrame) -> DataFrame:
-    """``station, partner, year, difference`` for the years that both of a pair have."""
-    compared = lookup_join(pairs, series.toDF("partner", "theirs"), ["partner"])
-    differences = F.map_zip_with("departures", "theirs", lambda _, own, theirs: own - theirs)
+    Earlier months are moved to the level of the latest, so new observations need no adjustment.
+    Stations too short or too isolated to be tested are left as they are.
+    """
+    grid = materialize(temp_grid(observations))
+    years = lookup_join(grid, find_breaks(grid, test), ["station"], "left")
     return (
-        compared.repartition("station")
-        .join(series, "station")
-        .select("station", "partner", F.explode(differences).alias("year", "difference"))
-        .where(F.isnotnull("difference"))
+        grid_months(years, ["station", "year", "breaks"], ["temp"])
+        .withColumn("adjustment", _adjustment(month_index()))
+        .withColumn("homogenized_temp", F.col("temp") + F.col("adjustment"))
+        .drop("breaks")
     )
 
 
-def _clearest_breaks(differences: DataFrame, search: BreakSearch) -> DataFrame:
-    """For each station that has any jump, the one that stands out most."""
-    pair = Window.partitionBy("station", "partner").orderBy("year")
-    whole = pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = pair.rowsBetween(-search.window_years, -1)
-    after = pair.rowsBetween(0, search.window_years - 1)
-
-    change = F.abs(F.col("difference") - F.lag("difference").over(pair))
-    sigma = F.greatest(F.avg("change").over(whole) * _SIGMA_PER_MEAN_CHANGE, F.lit(_LEAST_SIGMA))
-    standard_error = F.col("sigma") * F.sqrt(1 / F.col("years_before") + 1 / F.col("years_after"))
-    steps = (
-        differences.withColumn("change", change)
-        .withColumns(
-            {
-                "shift": F.avg("difference").over(after) - F.avg("difference").over(before),
-                "years_before": F.count("*").over(before),
-                "years_after": F.count("*").over(after),
-                "sigma": sigma,
-            }
-        )
-        .where(F.least("years_before", "years_after") >= search.min_years_each_side)
-    )
-    clearest = Window.partitionBy("station").orderBy(F.desc("score"), "year")
-    return (
-        steps.groupBy("station", "year")
-        .agg(
-            F.median("shift").alias("shift"),
-            F.abs(F.median(F.col("shift") / standard_error)).alias("score"),
-            F.count("*").cast("int").alias("partners"),
-        )
-        .where(F.col("partners") >= search.min_partners)
-        .where((F.abs("shift") >= search.min_shift) & (F.col("score") >= search.min_score))
-        .withColumn("place", F.row_number().over(clearest))
-        .where(F.col("place") == 1)
-        .drop("place")
+def _corrected(series: DataFrame, breaks: DataFrame) -> DataFrame:
+    own = F.col("series")
+    values = F.zip_with(own["times"], own["values"], lambda at, value: value + _adjustment(at))
+    corrected = own.withField("values", values.cast("array<float>"))
+    return series.join(breaks, "station", "left").select(
+        "station", F.when(F.isnull("breaks"), own).otherwise(corrected).alias("series")
     )
 
 
-def _with_breaks(rows: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Add each station's list of ``breaks``, at most one for each pass, to its few rows."""
-    listed = breaks.groupBy("station").agg(F.collect_list(F.struct("year", "shift")).alias("breaks"))
-    return rows.join(listed, "station", "left")
-
-
-def _adjustment(year: Column) -> Column:
-    """The sum of the shifts of the ``breaks`` that came after ``year``."""
-    later = F.filter("breaks", lambda jump: jump["year"] > year)
+def _adjustment(at: Column) -> Column:
+    """The sum of the shifts of the ``breaks`` that came after the month with index ``at``."""
+    later = F.filter("breaks", lambda jump: jump["at"] > at)
     return F.coalesce(array_sum(later["shift"]), F.lit(0.0))
 
 
@@ -208,5 +93,5 @@ def homogenize_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def temp_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The year, size and strength of each temperature jump, to check against station histories."""
-    return find_breaks(temp_grid(read_observations(spark, data_dir)))
+    """The month and size of each temperature jump, to check against station histories."""
+    return list_breaks(find_breaks(temp_grid(read_observations(spark, data_dir))))

@@ -8,13 +8,15 @@ from gaugebook.functions.months import MONTHS_PER_YEAR, by_month, is_calendar_mo
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
 from gaugebook.functions.vectors import dot, matrix_literal
 from gaugebook.operators.neighbors import nearest_neighbors
+from gaugebook.operators.reshape import with_columns_once
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 from gaugebook.storage.workspace import materialize
 
 SEARCH_SLACK = 1.5
 # Equal cycles can differ in their last bits, with the order in which their rows were summed.
-_SIGNIFICANT_DECIMALS = 9
+# Snapping coordinates to a fine grid makes them equal again.
+_STEPS_PER_DEGREE = 1e9
 
 
 def yearly_cycles(observations: DataFrame, **values: Column) -> DataFrame:
@@ -23,7 +25,7 @@ def yearly_cycles(observations: DataFrame, **values: Column) -> DataFrame:
         observations.where(is_calendar_month())
         .withColumns(values)
         .groupBy("station")
-        .agg(*[by_month(F.avg, name).alias(name) for name in values])
+        .agg(*[by_month("avg", name) for name in values])
         .where(F.forall(F.concat(*values), F.isnotnull))
     )
 
@@ -37,7 +39,9 @@ def harmonics(cycle: Column) -> Column:
     angles = 2 * np.pi * np.arange(MONTHS_PER_YEAR) / MONTHS_PER_YEAR
     waves = [np.cos(n * angles) for n in range(7)] + [np.sin(n * angles) for n in range(1, 6)]
     basis = matrix_literal([wave / np.linalg.norm(wave) for wave in waves])
-    return F.transform(basis, lambda wave: F.round(dot(cycle, wave), _SIGNIFICANT_DECIMALS))
+    return F.transform(
+        basis, lambda wave: F.rint(dot(cycle, wave) * _STEPS_PER_DEGREE) / _STEPS_PER_DEGREE
+    )
 
 
 def similar_stations(observations: DataFrame, k: int = 5, slack: float = SEARCH_SLACK) -> DataFrame:
@@ -46,9 +50,8 @@ def similar_stations(observations: DataFrame, k: int = 5, slack: float = SEARCH_
     ``distance`` is Euclidean over the twelve months. A ``slack`` of 1 makes the search exact.
     """
     cycles = yearly_cycles(observations.where(has_both_temps()), temp=midpoint_temp())
-    points = materialize(cycles).select(
-        F.col("station").alias("id"), harmonics(F.col("temp")).alias("vector")
-    )
+    points = with_columns_once(cycles, vector=harmonics(F.col("temp")))
+    points = points.selectExpr("station AS id", "vector")
     neighbors = nearest_neighbors(materialize(points), MONTHS_PER_YEAR, k, slack)
     return neighbors.withColumnRenamed("id", "station")
 

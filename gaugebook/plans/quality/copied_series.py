@@ -28,7 +28,7 @@ def copied_years(observations: DataFrame) -> DataFrame:
     # Adding zero turns a negative zero into the ordinary one.
     rain = F.col("rain") + 0.0
     years = materialize(
-        year_grid(observations.where(is_reading("rain")), F.max, rain=rain)
+        year_grid(observations.where(is_reading("rain")), "max", rain=rain)
         .where(F.col("present") == ALL_MONTHS_MASK)
         .where(F.size(F.array_distinct("rain")) >= MIN_DISTINCT_VALUES)
     )
@@ -53,3 +53,9 @@ def copy_groups(observations: DataFrame) -> DataFrame:
 def copied_series_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of stations that share copied years of rainfall, directly or through others."""
     return copy_groups(read_observations(spark, data_dir))
+
+
+@job
+def copied_station_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very years that stations share, so that each can be traced to its true owner."""
+    return copied_years(read_observations(spark, data_dir))

@@ -43,17 +43,24 @@ CLIPPED_TEMP_OUTLIERS = f"""
     {_CLIPPING_PASSES}
     SELECT * FROM pass_10 WHERE removed_in IS NOT NULL"""
 
+_RAIN_YEARS = f"""
+    SELECT station, year, list(rain ORDER BY month) AS rains
+    FROM (SELECT station, year, month, max(rain) AS rain FROM {CALENDAR_RECORDS} GROUP BY ALL)
+    GROUP BY station, year HAVING count(rain) = 12 AND count(DISTINCT rain) >= 6"""
+
+COPIED_STATION_YEARS = f"""
+    SELECT station, year, min(station) OVER alike AS first_station FROM ({_RAIN_YEARS})
+    WINDOW alike AS (PARTITION BY year, rains) QUALIFY count(*) OVER alike > 1"""
+
 COPIED_SERIES_GROUPS = f"""
-    WITH RECURSIVE years AS (
-        SELECT station, year, list(rain ORDER BY month) AS rains
-        FROM (SELECT station, year, month, max(rain) AS rain FROM {CALENDAR_RECORDS} GROUP BY ALL)
-        GROUP BY station, year HAVING count(rain) = 12 AND count(DISTINCT rain) >= 6),
+    WITH RECURSIVE years AS ({_RAIN_YEARS}),
     links AS MATERIALIZED (
         SELECT DISTINCT a.station, b.station AS other
         FROM years a JOIN years b USING (year, rains) WHERE a.station <> b.station),
     reached AS (
         SELECT station, other FROM links
         UNION
-        SELECT reached.station, links.other FROM reached JOIN links ON links.station = reached.other)
+        SELECT reached.station, links.other
+        FROM reached JOIN links ON links.station = reached.other)
     SELECT station, min(other) AS group_station, count(*) AS group_size
     FROM reached GROUP BY station"""

@@ -39,7 +39,7 @@ def split_by_rules(observations: DataFrame) -> dict[str, DataFrame]:
     broken = F.array_compact(F.array(*[F.when(breaks, rule) for rule, breaks in checks.items()]))
     return {
         "clean": observations.where(~breaks_any),
-        "quarantine": observations.where(breaks_any).withColumn("rules", broken),
+        "quarantine": observations.where(breaks_any).withColumn("rules", broken).hint("rebalance"),
     }
 
 

@@ -3,7 +3,7 @@
 Every row counts here, including repeats, impossible months and rows without any reading.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.operators.extremes import Direction, extreme_rows
@@ -13,10 +13,13 @@ from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 
 
-def station_coverage(observations: DataFrame) -> DataFrame:
-    """Each station's first year, ``online_since``, and its number of records, ``measures``."""
+def station_coverage(observations: DataFrame, *more: Column) -> DataFrame:
+    """Each station's first year, ``online_since``, and its number of records, ``measures``.
+
+    ``more`` are further aggregates to compute in the same pass.
+    """
     return observations.groupBy("station").agg(
-        F.min("year").alias("online_since"), F.count("*").alias("measures")
+        F.min("year").alias("online_since"), F.count("*").alias("measures"), *more
     )
 
 

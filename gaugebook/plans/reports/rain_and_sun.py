@@ -9,7 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook.functions.readings import is_reading, readings
-from gaugebook.operators.extremes import Direction, extreme_rows, labelled_extremes, top_rows
+from gaugebook.operators.extremes import (
+    Direction,
+    Extreme,
+    both_extremes,
+    extreme_rows,
+    labelled_extremes,
+    top_rows,
+)
 from gaugebook.plans.reports.ordering import sort_by_station
 from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH
@@ -36,16 +43,15 @@ def top_months(
 
 def maxima_or_all_rows(observations: DataFrame) -> DataFrame:
     """Each station's wettest and sunniest months, or all its rows if it has no such reading."""
-    return labelled_extremes(
-        _rain_and_sun(observations), RAIN_AND_SUN, PER_STATION, [Direction.MAX], keep_missing=True
-    ).select("measure", *STATION_MONTH, "value")
+    maxima = [Extreme(measure, Direction.MAX) for measure in RAIN_AND_SUN]
+    holders = labelled_extremes(_rain_and_sun(observations), maxima, PER_STATION, keep_missing=True)
+    return holders.select("measure", *STATION_MONTH, "value")
 
 
 def extremes_by_year(observations: DataFrame) -> DataFrame:
     """The records that hold each year's highest and lowest rain and sunshine over all stations."""
-    return labelled_extremes(_rain_and_sun(observations), RAIN_AND_SUN, by=["year"]).select(
-        "year", "measure", "direction", "station", "month", "value"
-    )
+    holders = labelled_extremes(_rain_and_sun(observations), both_extremes(*RAIN_AND_SUN), ["year"])
+    return holders.select("year", "measure", "direction", "station", "month", "value")
 
 
 def _months_with(observations: DataFrame, measure: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The thirteen standard reports, computed together.
 
-Run one by one they would scan the records some twenty times. Together they need two small
-intermediate tables: each station's coverage, and the rows that hold one of its six records.
+Run one by one they would scan the records some twenty times. Together they scan them twice: for
+each station's coverage and six extremes, and for the rows that hold one of those.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
-from gaugebook.operators.extremes import Direction, extreme_rows, labelled_extremes
+from gaugebook.operators.extremes import Direction, both_extremes, extreme_holders, extreme_rows
+from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import union_all
 from gaugebook.plans.reports.coverage import most_records, station_coverage
 from gaugebook.plans.reports.ordering import sort_by_station
@@ -77,19 +78,20 @@ def standard_reports(observations: DataFrame) -> dict[str, DataFrame]:
     The records are read before this returns, so the reports agree with each other whenever they
     are used.
     """
-    records = conform(observations, OBSERVATIONS)
-    coverage = materialize(station_coverage(records))
-    holders = materialize(
-        labelled_extremes(reported_values(records), REPORTED_MEASURES, by=["station"])
-    )
+    values = reported_values(conform(observations, OBSERVATIONS))
+    extremes = both_extremes(*REPORTED_MEASURES)
+    stations = materialize(station_coverage(values, *[each.aggregate() for each in extremes]))
+    coverage = stations.select("station", "online_since", "measures")
+    compared = lookup_join(values, stations.drop("online_since", "measures"), ["station"])
+    holders = materialize(extreme_holders(compared, extremes).hint("rebalance"))
 
     def holding(measure: str, direction: Direction) -> DataFrame:
-        wanted = (F.col("measure") == measure) & (F.col("direction") == direction.value)
-        return holders.where(wanted).select(*STATION_MONTH, F.col("value").alias(measure))
+        wanted = holders.where(f"measure = '{measure}' AND direction = '{direction.value}'")
+        return wanted.selectExpr(*STATION_MONTH, f"value AS {measure}")
 
     def may_years(direction: Direction) -> DataFrame:
-        temp = F.col("may_temp").alias("average_temp")
-        return holding("may_temp", direction).select("station", "year", temp).distinct()
+        years = holding("may_temp", direction).drop("month").distinct()
+        return years.withColumnRenamed("may_temp", "average_temp")
 
     reports = {
         "station_measure_counts": coverage.select("station", "measures"),
@@ -114,10 +116,10 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
     def stacked(name: str, rows: DataFrame) -> DataFrame:
         source = {_STACKED_NAMES.get(column, column): column for column in rows.columns}
         values = [
-            F.expr(f"CAST({source.get(column, 'NULL')} AS {kind}) AS {column}")
+            f"CAST({source.get(column, 'NULL')} AS {kind}) AS {column}"
             for column, kind in _STACKED_TYPES.items()
         ]
-        return rows.select(F.lit(name).alias("report"), "station", *values)
+        return rows.selectExpr(f"'{name}' AS report", "station", *values)
 
     return union_all(stacked(name, rows) for name, rows in reports.items())
 

@@ -101,7 +101,8 @@ OBSERVATIONS_WITH_STATION_COUNT = """
     SELECT *, count(*) OVER (PARTITION BY station) AS measures FROM observations"""
 
 NETWORK_SIZE_BY_YEAR = """
-    WITH lives AS (SELECT min(year) AS opened, max(year) AS closed FROM observations GROUP BY station)
+    WITH lives AS (
+        SELECT min(year) AS opened, max(year) AS closed FROM observations GROUP BY station)
     SELECT year, reporting,
            (SELECT count(*) FROM lives WHERE opened = year) AS started,
            (SELECT count(*) FROM lives WHERE closed = year) AS ended,
@@ -124,7 +125,8 @@ STATION_COMPLETENESS = f"""
 STATION_COVERAGE_GAPS = f"""
     SELECT station, {SPAN_COLUMNS}
     FROM (SELECT station, month_index + 1 AS first_index,
-                 lead(month_index) OVER (PARTITION BY station ORDER BY month_index) - 1 AS last_index
+                 lead(month_index) OVER (PARTITION BY station ORDER BY month_index) - 1
+                   AS last_index
           FROM {CALENDAR_RECORDS})
     WHERE last_index >= first_index"""
 

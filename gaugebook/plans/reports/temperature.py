@@ -4,12 +4,14 @@ Rows compete one by one: several rows for the same month are not averaged, and t
 if their midpoints are exactly equal.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import MAY, is_calendar_month
+from gaugebook.functions.months import MAY, MONTHS_PER_YEAR, by_month, is_calendar_month
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
-from gaugebook.operators.extremes import Direction, extreme_rows, labelled_extremes
+from gaugebook.functions.vectors import elementwise
+from gaugebook.operators.extremes import Direction, extreme_rows
+from gaugebook.operators.year_grid import grid_months
 from gaugebook.plans.reports.ordering import sort_by_station
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
@@ -51,16 +53,22 @@ def record_years_tally(observations: DataFrame, month: int = MAY) -> DataFrame:
 
 def temp_records_by_month(observations: DataFrame) -> DataFrame:
     """The distinct warmest and coldest years of every station and calendar month."""
-    midpoints = observations.where(is_calendar_month() & has_both_temps()).select(
-        "station", "month", "year", midpoint_temp().alias("temp")
-    )
-    kind = F.when(F.col("direction") == Direction.MAX.value, "warmest").otherwise("coldest")
-    return (
-        labelled_extremes(midpoints, ["temp"], by=["station", "month"])
-        .select("station", "month", kind.alias("kind"), "year", "value")
-        .withColumnRenamed("value", "average_temp")
-        .distinct()
+    kinds = {"warmest": "max", "coldest": "min"}
+
+    def only_records(kind: str) -> Column:
+        record = f"{kinds[kind]}({kind}[{{i}}]) OVER (PARTITION BY station)"
+        return elementwise(f"if({kind}[{{i}}] = {record}, {kind}[{{i}}], NULL)", MONTHS_PER_YEAR)
+
+    years = (
+        observations.where(is_calendar_month() & has_both_temps())
+        .withColumns(dict.fromkeys(kinds, midpoint_temp()))
+        .groupBy("station", "year")
+        .agg(*[by_month(aggregate, kind) for kind, aggregate in kinds.items()])
+        .withColumns({kind: only_records(kind) for kind in kinds})
+        .unpivot(["station", "year"], list(kinds), "kind", "average_temp")
     )
+    records = grid_months(years, ["station", "kind", "year"], ["average_temp"])
+    return records.select("station", "month", "kind", "year", "average_temp")
 
 
 @job

@@ -77,7 +77,8 @@ def revisions(updates: DataFrame) -> DataFrame:
 
     An issue that repeats the measures of the one before it makes no new version.
     """
-    history = version_history(updates.withColumns(readings()), STATION_MONTH, *ISSUE_ORDER, MEASURES)
+    issues = updates.withColumns(readings())
+    history = version_history(issues, STATION_MONTH, *ISSUE_ORDER, MEASURES)
     return history.withColumnRenamed("issued_at", "valid_from").select(*REVISIONS.names)
 
 

@@ -54,7 +54,8 @@ OBSERVATION_REVISION_HISTORY = f"""
                 OVER (PARTITION BY station, year, month ORDER BY issued_at, update_id))
     SELECT station, year, month, (row_number() OVER issues)::INT AS version, update_id,
            issued_at AS valid_from, lead(issued_at) OVER issues AS valid_to, {MEASURE_LIST}
-    FROM changes WINDOW issues AS (PARTITION BY station, year, month ORDER BY issued_at, update_id)"""
+    FROM changes
+    WINDOW issues AS (PARTITION BY station, year, month ORDER BY issued_at, update_id)"""
 
 REFRESH_STATION_RECORDS = f"""
     WITH merged AS ({UPSERT_OBSERVATION_UPDATES})

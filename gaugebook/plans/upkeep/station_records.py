@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from gaugebook.functions.readings import readings
-from gaugebook.operators.extremes import Direction
+from gaugebook.operators.extremes import both_extremes
 from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import fan_out, union_all
 from gaugebook.plans.upkeep.corrections import latest_issues
@@ -20,11 +20,7 @@ from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.storage.stores import KeyedStore
 from gaugebook.storage.workspace import materialize, run_folder
 
-EXTREMES = {
-    f"{direction.value}_{measure}": (measure, direction)
-    for measure in RAIN_AND_SUN
-    for direction in Direction
-}
+EXTREMES = {extreme.name: extreme for extreme in both_extremes(*RAIN_AND_SUN)}
 STATION_EXTREMES = extended(
     CATALOG,
     **{name: DoubleType() for name in EXTREMES},
@@ -79,13 +75,13 @@ def _as_candidates(records: DataFrame) -> DataFrame:
     value, month = readings(*RAIN_AND_SUN), _month_key()
     return records.select(
         "station",
-        *[value[measure].alias(name) for name, (measure, _) in EXTREMES.items()],
+        *[value[extreme.measure].alias(name) for name, extreme in EXTREMES.items()],
         *[month.alias(f"{name}_month") for name in EXTREMES],
     )
 
 
 def _best_of_station(candidates: DataFrame) -> DataFrame:
-    directions = {name: direction for name, (_, direction) in EXTREMES.items()}
+    directions = {name: extreme.direction for name, extreme in EXTREMES.items()}
     return candidates.groupBy("station").agg(
         *[way.extreme(name).alias(name) for name, way in directions.items()],
         *[way.holder(f"{n}_month", n).alias(f"{n}_month") for n, way in directions.items()],
@@ -94,13 +90,8 @@ def _best_of_station(candidates: DataFrame) -> DataFrame:
 
 def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
     comparisons = (
-        {
-            "measure": F.lit(measure),
-            "direction": F.lit(direction.value),
-            "old_value": F.col(f"old.{name}"),
-            "new_value": F.col(f"new.{name}"),
-        }
-        for name, (measure, direction) in EXTREMES.items()
+        {**extreme.labels(), "old_value": F.col(f"old.{name}"), "new_value": F.col(f"new.{name}")}
+        for name, extreme in EXTREMES.items()
     )
     both = new.alias("new").join(old.alias("old"), "station", "left")
     return fan_out(both, ["station"], comparisons).where(~F.equal_null("old_value", "new_value"))

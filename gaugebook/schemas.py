@@ -79,4 +79,14 @@ def conform(table: DataFrame, schema: StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatchError("; ".join(problems))
-    return table.select(*schema.names)
+    return table if table.columns == schema.names else table.select(*schema.names)
+
+
+def enforce(table: DataFrame, schema: StructType) -> DataFrame:
+    """:func:`conform`, and fail the job that reads the result on a null in a required column."""
+
+    def checked(field: StructField) -> str:
+        refusal = f"raise_error('{field.name} must not be null')"
+        return field.name if field.nullable else f"coalesce({field.name}, {refusal}) {field.name}"
+
+    return conform(table, schema).selectExpr(*map(checked, schema))

@@ -25,6 +25,7 @@ STATION_PLACEHOLDER = "{station}"
 
 _URL_SCHEMES = ("http", "https", "ftp", "file")
 _RETRIED_STATUS_CODES = (408, 429, 500, 502, 503, 504)
+_LASTING_FAILURES = (FileNotFoundError, IsADirectoryError, PermissionError, ValueError)
 _FILES_PER_BATCH = 256
 
 
@@ -83,8 +84,7 @@ def _may_pass(failure: BaseException | str) -> bool:
         return failure.code in _RETRIED_STATUS_CODES
     if isinstance(failure, urllib.error.URLError):
         return _may_pass(failure.reason)
-    lasting = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError, ValueError)
-    return isinstance(failure, BaseException) and not isinstance(failure, lasting)
+    return isinstance(failure, BaseException) and not isinstance(failure, _LASTING_FAILURES)
 
 
 def fetch_downloads(catalog: DataFrame, site: StationSite, tasks: int | None = None) -> DataFrame:

@@ -5,24 +5,70 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugebook.functions.station_text import split_lines
+from gaugebook.operators.joins import lookup_join
 from gaugebook.storage.filesystem import any_match, create_marker, escape_glob
+from gaugebook.storage.workspace import materialize, scratch_table
 
 FILE_SUFFIX = "data.txt"
+MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
 
 def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files as downloads: ``station, text, error``. Empty files give no row."""
-    files = spark.read.text(escape_glob(folder), wholetext=True, pathGlobFilter=f"*{FILE_SUFFIX}")
-    return files.select(
+    return _scan(spark, folder, whole_files=True).select(
         _station_of_file().alias("station"),
         F.col("value").alias("text"),
         F.lit(None).cast("string").alias("error"),
     )
 
 
+def read_station_lines(
+    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The lines of the folder's files, of any size, numbered from 1: ``station, line_no, line``.
+
+    Ordinary files are read whole, which numbers their lines without a shuffle. Larger ones are
+    read in blocks by many tasks; they lose a byte order mark, if they start with one.
+    """
+    is_large = F.col("_metadata.file_size") > max_whole_file_bytes
+    station = _station_of_file().alias("station")
+    lines = (
+        _scan(spark, folder, whole_files=True)
+        .where(~is_large)
+        .select(station, "value")
+        .select("station", F.posexplode(split_lines(F.col("value"))).alias("index", "line"))
+        .selectExpr("station", "index + 1L AS line_no", "line")
+    )
+    large = _scan(spark, folder, whole_files=False).where(is_large)
+    if large.isEmpty():
+        return lines
+    block = F.col("_metadata.file_block_start").alias("block")
+    return lines.unionByName(_number_lines(large.select(station, block, "value")))
+
+
+def _scan(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
+    pattern = f"*{FILE_SUFFIX}"
+    return spark.read.text(escape_glob(folder), wholetext=whole_files, pathGlobFilter=pattern)
+
+
+def _number_lines(scanned: DataFrame) -> DataFrame:
+    """Number lines by their place in their block, plus the lines of the blocks before it."""
+    lines = scratch_table(scanned.withColumn("place", F.monotonically_increasing_id()))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("station").orderBy("block"))
+    blocks = (
+        lines.groupBy("station", "block")
+        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
+        .select("station", "block", (lines_so_far - F.col("last_place")).alias("offset"))
+    )
+    return lookup_join(lines, materialize(blocks), ["station", "block"]).selectExpr(
+        "station", "place + offset AS line_no", "value AS line"
+    )
+
+
 def _station_of_file() -> Column:
     """The station that the scanned file is named after. Spark reports names percent-encoded."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

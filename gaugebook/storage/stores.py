@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import empty_table, union_all
-from gaugebook.schemas import conform
+from gaugebook.schemas import conform, enforce
 from gaugebook.storage import filesystem
 from gaugebook.storage.workspace import materialize
 
@@ -34,6 +34,10 @@ _CHANGE_MARKER = "_COMMITTED_CHANGE"
 _CONCURRENT_WRITES = 8
 
 
+class ConcurrentWriteError(RuntimeError):
+    """A store changed while a commit to it was being written."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """One finished write: a folder with a Parquet table for each name in the store."""
@@ -101,8 +105,9 @@ class TableStore:
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def _commit(self, tables: Tables, marker: str) -> Commit:
-        checked = {name: conform(tables[name], schema) for name, schema in self.schemas.items()}
-        folder = f"{self.path}/commit-{self.next_number():08d}-{uuid.uuid4().hex[:12]}"
+        checked = {name: enforce(tables[name], schema) for name, schema in self.schemas.items()}
+        number = self.next_number()
+        folder = f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:12]}"
 
         def write(name: str) -> None:
             checked[name].write.parquet(f"{folder}/{name}")
@@ -113,6 +118,8 @@ class TableStore:
             ]
         for finished in writes:
             finished.result()
+        if self.next_number() != number:
+            raise ConcurrentWriteError(f"Another writer committed to {self.path} in the meantime")
         filesystem.create_marker(self.spark, f"{folder}/{marker}")
         return Commit.of_marker(f"{folder}/{marker}")
 

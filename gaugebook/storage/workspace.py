@@ -56,9 +56,13 @@ def scratch_table(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``table`` cached for a block of actions. Lost partitions are computed again."""
+    """Keep ``table`` cached for a block of actions. Lost partitions are computed again.
+
+    The cache is filled first, or concurrent actions would hold cores just to wait for each other.
+    """
     table.persist()
     try:
+        table.count()
         yield table
     finally:
         table.unpersist()

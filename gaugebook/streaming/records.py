@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from gaugebook.functions.readings import readings
-from gaugebook.operators.extremes import Direction, labelled_extremes
+from gaugebook.operators.extremes import Direction, both_extremes, labelled_extremes
 from gaugebook.operators.joins import join_strategy, lookup_join
 from gaugebook.operators.reshape import fan_out
-from gaugebook.plans.upkeep.station_records import EXTREMES, station_extremes
 from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH, required
 from gaugebook.sources.tables import read_observations, read_stream
@@ -16,6 +15,7 @@ from gaugebook.storage.stores import KeyedStore, TableStore
 from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
 
+EXTREMES = both_extremes(*RAIN_AND_SUN)
 EXTREME_KEYS = ["station", "measure", "direction"]
 EXTREME_HOLDERS = StructType(
     required(station=StringType(), measure=StringType(), direction=StringType())
@@ -37,7 +37,7 @@ def live_extremes(updates: DataFrame, path: str) -> StoredStream:
     store = KeyedStore(updates.sparkSession, path, {"holders": EXTREME_HOLDERS}, EXTREME_KEYS)
 
     def challenge(batch: DataFrame) -> None:
-        holders = labelled_extremes(batch, RAIN_AND_SUN, by=["station"])
+        holders = labelled_extremes(batch, EXTREMES, by=["station"])
         if store.commits():
             holders = _contested_extremes(store.read("holders"), materialize(holders))
         store.upsert({"holders": holders.distinct()})
@@ -52,17 +52,17 @@ def record_alerts(updates: DataFrame, observations: DataFrame, path: str) -> Sto
     again raises no second alert.
     """
     store = TableStore(updates.sparkSession, path, {"alerts": ALERTS})
-    records = materialize(station_extremes(observations).select("station", *EXTREMES))
+    archive = observations.withColumns(readings(*RAIN_AND_SUN))
+    records = materialize(archive.groupBy("station").agg(*[each.aggregate() for each in EXTREMES]))
     join = join_strategy(records)
     checks = [
         {
-            "measure": F.lit(measure),
-            "direction": F.lit(direction.value),
-            "value": F.col(measure),
-            "stored_record": F.col(name),
-            "beaten": direction.beats(F.col(measure), F.col(name)),
+            **extreme.labels(),
+            "value": F.col(extreme.measure),
+            "stored_record": F.col(extreme.name),
+            "beaten": extreme.direction.beats(F.col(extreme.measure), F.col(extreme.name)),
         }
-        for name, (measure, direction) in EXTREMES.items()
+        for extreme in EXTREMES
     ]
 
     def raise_alerts(batch: DataFrame) -> None:
@@ -117,4 +117,5 @@ def stream_record_alerts(
     """Raise an alert whenever an arriving update beats its station's archived extreme."""
     updates = read_stream(spark, data_dir, "observation_updates")
     path = output_dir or run_folder(spark, "alerts")
-    return record_alerts(updates, read_observations(spark, data_dir), path).catch_up().read("alerts")
+    stream = record_alerts(updates, read_observations(spark, data_dir), path)
+    return stream.catch_up().read("alerts")

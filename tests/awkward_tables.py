@@ -11,6 +11,7 @@ from pathlib import Path
 from tests.support import UNITS_LINE, record, write_table
 
 MISSING = (None, -99999.0, -100000.0, math.nan, math.inf, -math.inf)
+MISSING_COUNTS = (None, -99999, -100000)
 NAMES = ("ash", "Ash", "ash ", "", "åsen", "ｚne", "\U0001d4cfed", "birch", "cedar", "pool")
 
 AWKWARD_LINES = (
@@ -58,7 +59,7 @@ def _values(rng: random.Random, missing_share: float) -> tuple:
     return (
         measure(0.2, 0.3, 12.0, 12.5, 13.0, 14.0) if rng.random() < 0.97 else rng.expovariate(0.01),
         measure(-0.0, 0.0, 0.1, 4.0, 13.0),
-        rng.choice((None, -99999, -100000)) if rng.random() < missing_share else rng.randint(-1, 33),
+        rng.choice(MISSING_COUNTS) if rng.random() < missing_share else rng.randint(-1, 33),
         measure(-0.0, 0.0, 5.0, 12.5, 29.9, 30.0, 64.0, 80.0, 80.1, 120.5),
         measure(-3.0, 0.0, 50.0, 200.0),
     )
@@ -75,7 +76,7 @@ def observations(rng: random.Random) -> list[tuple]:
     # A chain of stations in which each shares a year with the next, across year zero.
     for link in range(9):
         for name in (f"chain{link * 7 % 10}", f"chain{(link + 1) * 7 % 10}"):
-            rows += [record(name, link - 4, m, rain=float(m + link), air_frost=m) for m in range(1, 13)]
+            rows += [record(name, link - 4, m, rain=m + link, air_frost=m) for m in range(1, 13)]
     rows += [record("blank", 1999, month) for month in (1, 1, 5)]
     rows += [record("far", 2**31 - 1, month, 1.0, 0.0, 2**31 - 1, 1.0, 1.0) for month in (1, 2, 12)]
     rows += [record("far", 2**31 - 2, month, air_frost=2**31 - 1) for month in (12, -(2**31))]
@@ -86,7 +87,7 @@ def observations(rng: random.Random) -> list[tuple]:
 
 def updates(rng: random.Random) -> list[tuple]:
     start, pause = datetime(2024, 3, 31, 1, 30), timedelta(days=45)
-    moments = [start + step * pause + timedelta(microseconds=t) for step in range(9) for t in (0, 1)]
+    moments = [start + n * pause + timedelta(microseconds=t) for n in range(9) for t in (0, 1)]
     rows = []
     for update_id in rng.sample(range(10_000), 600):
         name = rng.choices((*NAMES, "blank", "newcomer"), (*[1] * 9, 90, 1, 1))[0]

@@ -101,7 +101,8 @@ def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
 def _nearly_equal(left: tuple, right: tuple) -> bool:
     def same(a: object, b: object) -> bool:
         if isinstance(a, float) and isinstance(b, float):
-            return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-9) or math.isnan(a) and math.isnan(b)
+            both_nan = math.isnan(a) and math.isnan(b)
+            return both_nan or math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-9)
         return a == b
 
     return all(same(a, b) for a, b in zip(left, right, strict=True))

@@ -5,12 +5,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.functions.readings import midpoint_temp
 from gaugebook.functions.sql import CALENDAR_RECORDS
 from gaugebook.operators.year_grid import temp_grid
 from gaugebook.plans.climate import sketches
-from gaugebook.plans.models import climate_types, forecast, homogenization, sunshine
+from gaugebook.plans.models import climate_types, forecast, gap_filling, homogenization, sunshine
 from gaugebook.plans.models.similar_stations import approx_similar_stations
-from gaugebook.schemas import OBSERVATIONS
+from gaugebook.schemas import OBSERVATIONS, STATION_MONTH
 from gaugebook.sources.tables import read_observations
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_rows, database, record, rows_of, table
@@ -93,10 +94,12 @@ def test_climate_types_are_settled_and_tighter_than_bands(spark, data_dir, recor
         means = np.array([features[labels == label].mean(axis=0) for label in range(6)])
         return ((features[:, None] - means[None]) ** 2).sum(axis=2)
 
-    everyone = np.arange(len(raw))
+    def spread(labels):
+        return squares(labels)[np.arange(len(raw)), labels].sum()
+
     assert len(found) == len(raw) and set(clusters) == set(range(6))
     assert (squares(clusters).argmin(axis=1) == clusters).mean() >= 0.98
-    assert squares(clusters)[everyone, clusters].sum() <= squares(bands)[everyone, bands].sum() + 1e-9
+    assert spread(clusters) <= spread(bands) + 1e-9
     for profile in stored(tmp_path, "profiles").itertuples():
         members = raw[clusters == profile.cluster]
         assert profile.stations == len(members)
@@ -152,25 +155,51 @@ def test_no_sunshine_is_estimated_without_training_rows(spark):
     assert sunshine.sunshine_estimates(table(spark, rows, OBSERVATIONS)).isEmpty()
 
 
-def test_planted_jumps_are_found_and_shared_warming_is_kept(spark):
+def test_hidden_months_are_filled_better_than_by_the_usual_value(spark, data_root):
+    observations = read_observations(spark, str(data_root / "sf0.01"))
+    is_hidden = F.expr("pmod(xxhash64(station, year, month), 25) = 0")
+    temps = observations.groupBy(*STATION_MONTH).agg(F.avg(midpoint_temp()).alias("temp"))
+    usual = temps.where(~is_hidden).groupBy("station", "month").agg(F.median("temp").alias("usual"))
+    hidden = temps.where(is_hidden).join(usual, ["station", "month"]).toPandas().dropna()
+
+    filled = gap_filling.temp_gap_estimates(observations.where(~is_hidden)).toPandas().merge(hidden)
+
+    assert len(filled) > 0.85 * len(hidden)
+    errors = filled[["estimate", "usual"]].sub(filled.temp, axis=0).abs().mean()
+    assert errors.estimate < 0.85 * errors.usual
+
+
+def test_planted_jumps_are_found_and_shared_warming_is_kept(spark, either_size):
     rng = np.random.default_rng(6)
-    years = np.arange(1960, 2020)
-    jumps = {("s0", 1980): 1.5, ("s1", 1975): -2.0, ("s1", 2000): 1.0, ("s2", 1980): -1.2}
-    weather = rng.normal(size=(60, 12)) + 2.0 * (years >= 1990)[:, None] + 8 * np.sin(np.arange(12) / 2)
+    months = np.arange(1960 * 12, 2020 * 12)
+    jumps = [
+        ("s0", 1980, 7, 1.5),
+        ("s1", 1975, 1, -2.0),
+        ("s1", 2000, 11, 1.4),
+        ("s2", 1980, 3, -1.6),
+    ]
+    shared_warming = 2.0 * (months >= 1990 * 12)
+    weather = rng.normal(size=len(months)) + shared_warming + 8 * np.sin(months % 12 / 2)
     rows = [record("brief", 2000, 1, 5.0, 1.0), record("s3", 1970, 6, 900.0, 1.0)]
+    truth = {}
     for station in (f"s{n}" for n in range(14)):
-        temps = weather + rng.normal(10, 1) + rng.normal(0, 0.5, weather.shape)
-        for (jumper, year), shift in jumps.items():
-            temps[years >= year] += shift * (jumper == station)
-        rows += [record(station, 1960 + y, m + 1, t + 3, t - 3) for (y, m), t in np.ndenumerate(temps)]
+        truth[station] = weather + rng.normal(10, 1) + rng.normal(0, 0.4, len(months))
+        temps = truth[station].copy()
+        for jumper, year, month, shift in jumps:
+            temps[months < year * 12 + month - 1] -= shift * (jumper == station)
+        rows += [record(station, m // 12, m % 12 + 1, t + 3, t - 3) for m, t in zip(months, temps)]
     observations = table(spark, rows, OBSERVATIONS)
 
-    breaks = homogenization.find_breaks(temp_grid(observations)).collect()
-    assert {(row.station, row.year): row.shift for row in breaks} == pytest.approx(jumps, abs=0.25)
+    breaks = homogenization.list_breaks(homogenization.find_breaks(temp_grid(observations)))
+    for found, (station, year, month, shift) in zip(sorted(breaks.collect()), jumps, strict=True):
+        assert found.station == station and found.shift == pytest.approx(shift, abs=0.25)
+        assert found.year * 12 + found.month == pytest.approx(year * 12 + month, abs=1)
 
-    adjusted = homogenization.homogenized_temps(observations).toPandas()
+    adjusted = homogenization.homogenized_temps(observations).orderBy("year", "month").toPandas()
     assert len(adjusted) == 14 * 720 + 1
     assert np.allclose(adjusted.homogenized_temp, adjusted.temp + adjusted.adjustment)
-    for (station, year), adjustment in adjusted.groupby(["station", "year"]).adjustment.mean().items():
-        later = sum(shift for (name, at), shift in jumps.items() if name == station and at > year)
-        assert adjustment == pytest.approx(later, abs=0.3 if later else 0)
+    for station, series in adjusted.groupby("station"):
+        if station in ("s0", "s1", "s2"):
+            assert np.abs(series.homogenized_temp - truth[station]).mean() < 0.1
+        else:
+            assert (series.adjustment == 0).all()

@@ -2,6 +2,8 @@
 
 import importlib
 import importlib.util
+import itertools
+import math
 
 import pytest
 
@@ -62,3 +64,9 @@ def test_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", ESTIMATING_JOBS)
 def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
     assert JOBS[name](spark, str(empty_dir)).collect() == []
+
+
+@pytest.mark.parametrize("name", ESTIMATING_JOBS)
+def test_estimates_from_awkward_tables_are_finite(spark, awkward_dir, as_if_huge, name):
+    values = itertools.chain.from_iterable(JOBS[name](spark, str(awkward_dir)).collect())
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))

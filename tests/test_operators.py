@@ -32,7 +32,8 @@ def test_salting_does_not_change_a_join(spark, as_if_huge, how):
     keys = ["hot"] * 500 + ["unmatched"] * 200 + [None] * 100 + ["a", "b", "c"]
     rows = table(spark, [(key, n % 7) for n, key in enumerate(keys)], "key string, n int")
     lookup = table(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4)], "key string, value int")
-    assert_same_rows(salted_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+    plain = rows_of(rows.join(lookup, "key", how))
+    assert_same_rows(salted_join(rows, lookup, ["key"], how), plain)
 
 
 @pytest.mark.parametrize("content", ["id", "0"], ids=["distinct rows", "exact copies"])

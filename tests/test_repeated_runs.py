@@ -124,7 +124,7 @@ def test_refreshed_extremes_equal_a_full_recomputation(spark, data_root, tmp_pat
     store.overwrite({"extremes": station_records.station_extremes(merged.read("observations"))})
     values = ["station", *station_records.EXTREMES]
 
-    for batch in (updates.where("year(issued_at) <= 2024"), updates.where("year(issued_at) > 2024")):
+    for batch in map(updates.where, ["year(issued_at) <= 2024", "year(issued_at) > 2024"]):
         station_records.refresh_extremes(store, merged.read("observations"), batch)
         corrections.merge_updates(merged, batch)
         recomputed = station_records.station_extremes(merged.read("observations"))

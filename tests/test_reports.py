@@ -1,5 +1,6 @@
 """The thirteen reports on four tiny station files, made up so that the answers can be read off."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from gaugebook.plans.reports.temperature import extreme_years
 from gaugebook.registry import all_jobs
 from gaugebook.schemas import CATALOG, DOWNLOADS, OBSERVATIONS, SchemaMismatchError
 from gaugebook.storage.stores import TableStore
-from tests.support import assert_same_rows, record, rows_of, station_text, table
+from tests.support import assert_same_rows, record, rows_of, settings, station_text, table
 
 FILES = {
     "alpha": station_text(
@@ -81,7 +82,8 @@ def test_one_missing_station_holds_back_every_report(spark, tmp_path):
 
 def test_a_second_run_replaces_the_reports(spark, tmp_path):
     for station in ("old", "new"):
-        store = publish_reports(table(spark, [record(station, 2000, 1)], OBSERVATIONS), str(tmp_path))
+        observations = table(spark, [record(station, 2000, 1)], OBSERVATIONS)
+        store = publish_reports(observations, str(tmp_path))
     assert_same_rows(store.read("station_measure_counts"), [("new", 1)])
 
 
@@ -120,3 +122,11 @@ def test_both_zeros_tie_when_stored_in_separate_files(spark, tmp_path, direction
 def test_sorted_reports_come_in_code_point_order(spark, data_root, name):
     stations = [row[0] for row in rows_of(all_jobs()[name](spark, str(data_root / "sf0.01")))]
     assert len(stations) > 100 and stations == sorted(stations)
+
+
+def test_sorted_reports_are_stored_in_order(spark, data_root, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        all_jobs()["archive_report_run"](spark, str(data_root / "sf0.01"), str(tmp_path))
+    parts = sorted(tmp_path.glob("commit-*/min_sun_per_station/part-*"))
+    stations = [name for part in parts for name in pq.read_table(part)["station"].to_pylist()]
+    assert len(parts) > 1 and stations == sorted(stations)

@@ -1,6 +1,7 @@
 """Station folders and downloads. The addresses and server answers are made up for the tests."""
 
 import io
+import random
 import urllib.error
 import urllib.request
 from unittest.mock import Mock
@@ -10,8 +11,8 @@ from pyspark.errors import PySparkException
 
 from gaugebook.schemas import CATALOG
 from gaugebook.sources.fetch import StationSite, fetch_downloads
-from gaugebook.sources.folder import read_station_folder, write_station_folder
-from tests.support import assert_same_rows, table
+from gaugebook.sources.folder import read_station_folder, read_station_lines, write_station_folder
+from tests.support import assert_same_rows, settings, table
 
 TEXTS = {
     "ash": "﻿Åsen ☃\r\n  padded \t\rlast",
@@ -46,9 +47,27 @@ def test_a_folder_gives_back_exactly_what_was_written(spark, folder):
     assert_same_rows(read_station_folder(spark, str(folder)), expected)
 
 
+@pytest.mark.parametrize("max_whole_file_bytes", [100, 10**6])
+def test_lines_are_numbered_across_blocks(spark, folder, either_size, max_whole_file_bytes):
+    pieces = random.Random(8).choices(["\r", "\n", "\r\n", "å", "1", "2", " "], k=5000)
+    (folder / "pooldata.txt").write_bytes("".join(pieces).encode())
+    expected = [
+        (station, line_no, line.decode())
+        for station in [*TEXTS, "pool"]
+        for line_no, line in enumerate((folder / f"{station}data.txt").read_bytes().splitlines(), 1)
+    ]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 300}):
+        assert_same_rows(read_station_lines(spark, str(folder), max_whole_file_bytes), expected)
+
+
+def test_an_empty_folder_has_no_lines(spark, tmp_path):
+    assert_same_rows(read_station_lines(spark, str(tmp_path)), [])
+
+
 def test_existing_station_files_are_not_overwritten(spark, folder):
+    texts = table(spark, [("ash", "")], "station string, text string")
     with pytest.raises(FileExistsError):
-        write_station_folder(table(spark, [("ash", "")], "station string, text string"), str(folder))
+        write_station_folder(texts, str(folder))
 
 
 def test_a_station_name_cannot_leave_the_folder(spark, tmp_path):
@@ -62,7 +81,8 @@ def test_a_failed_fetch_fails_only_its_own_station(spark, folder):
     downloads = fetch_downloads(catalog, StationSite(folder.as_uri() + "/{station}data.txt"))
     (folder / "ashdata.txt").write_text("changed after the download")
 
-    assert_same_rows(downloads.where("fetched"), [(s, True, text, None) for s, text in TEXTS.items()])
+    expected = [(station, True, text, None) for station, text in TEXTS.items()]
+    assert_same_rows(downloads.where("fetched"), expected)
     (failed,) = downloads.where("NOT fetched").collect()
     assert (failed.station, failed.text) == ("absent", None) and "No such file" in failed.error
 

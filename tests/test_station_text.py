@@ -12,7 +12,6 @@ from gaugebook.plans.ingest.parsing import (
     data_lines,
     delivered_data_lines,
     download_records,
-    numbered_lines,
     parse_downloads,
     rejects_of,
 )
@@ -57,6 +56,14 @@ def downloads_of(spark, texts):
     return table(spark, [(f"s{n}", text, None) for n, text in enumerate(texts)], DOWNLOADS)
 
 
+def plain_lines(texts):
+    return [
+        (f"s{n}", line_no, line.decode())
+        for n, text in enumerate(texts)
+        for line_no, line in enumerate(text.encode().splitlines(), 1)
+    ]
+
+
 def plain_tokens(line):
     trimmed = line.strip("".join(map(chr, range(0x21))))
     tokens = [token.replace("#", "").replace("*", "") for token in re.split(" +|,", trimmed)]
@@ -89,10 +96,10 @@ def test_the_partial_text_of_a_failed_download_is_not_read(spark):
 
 
 def test_delivered_lines_give_the_same_data_as_whole_texts(spark, either_size):
-    downloads = downloads_of(spark, [station_text(*ACCEPTED, *IGNORED, *REJECTED) * 5, "no units"])
-    twice_and_backwards = rows_of(numbered_lines(downloads))[::-1] * 2
-    delivered = delivered_data_lines(table(spark, twice_and_backwards, NUMBERED_LINES))
-    assert_same_rows(delivered, rows_of(data_lines(downloads)))
+    files = [station_text(*ACCEPTED, *IGNORED, *REJECTED) * 5, "no units"]
+    twice_and_backwards = table(spark, plain_lines(files)[::-1] * 2, NUMBERED_LINES)
+    expected = rows_of(data_lines(downloads_of(spark, files)))
+    assert_same_rows(delivered_data_lines(twice_and_backwards), expected)
 
 
 @many_at_once
@@ -111,9 +118,6 @@ def test_tokens_and_units_lines_follow_the_plain_rules(spark, samples):
 @many_at_once
 @given(st.lists(texts, min_size=100, max_size=200))
 def test_lines_end_only_at_cr_and_lf(spark, samples):
-    expected = [
-        (f"s{n}", line_no, line.decode())
-        for n, text in enumerate(samples)
-        for line_no, line in enumerate(text.encode().splitlines(), 1)
-    ]
-    assert_same_rows(numbered_lines(downloads_of(spark, samples)), expected)
+    found = downloads_of(spark, samples).select("text", text_format.split_lines(F.col("text")))
+    for text, split in rows_of(found):
+        assert split == [line for _, _, line in plain_lines([text])]

@@ -5,15 +5,14 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructType
 
-from gaugebook.schemas import SchemaMismatchError, optional
-from gaugebook.storage.stores import KeyedStore, TableStore
+from gaugebook.schemas import SchemaMismatchError, required
+from gaugebook.storage.stores import ConcurrentWriteError, KeyedStore, TableStore
 from gaugebook.storage.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.support import assert_same_rows, table
 
-PAIRS = StructType(optional(key=StringType(), value=IntegerType()))
+PAIRS = StructType(required(key=StringType(), value=IntegerType()))
 SCHEMAS = {"heads": PAIRS, "details": PAIRS}
 
 
@@ -39,15 +38,22 @@ def test_append_adds_and_overwrite_replaces(spark, tmp_path):
 def test_a_write_that_fails_halfway_changes_nothing(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), SCHEMAS)
     store.overwrite(tables(spark, [("a", 1)]))
-    failing = spark.range(1).select(F.raise_error("lost").cast("string"), F.lit(0)).toDF(*PAIRS.names)
 
-    with pytest.raises(PySparkException):
-        store.overwrite(tables(spark, [("b", 2)]) | {"details": failing})
+    with pytest.raises(PySparkException, match="key must not be null"):
+        store.overwrite(tables(spark, [("b", 2)], [(None, 2)]))
 
     assert_same_rows(store.read("heads"), [("a", 1)])
     assert store.next_number() == 1 and len(store.unused_folders()) == 1
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path), SCHEMAS)
+    monkeypatch.setattr(store, "next_number", Mock(side_effect=[0, 1]))
+    with pytest.raises(ConcurrentWriteError):
+        store.append(tables(spark, [("a", 1)]))
+    assert store.commits() == []
+
+
 def test_a_table_of_another_shape_is_refused(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), SCHEMAS)
     with pytest.raises(SchemaMismatchError):

@@ -41,7 +41,7 @@ def on_day(station, day):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
+def test_stops_around_a_commit_lose_and_double_nothing(spark, tmp_path, monkeypatch, name):
     rng = random.Random(7)
     write_table(tmp_path, "observations", awkward_tables.observations(rng))
     updates, (downloads, _) = awkward_tables.updates(rng), awkward_tables.downloads(rng)
@@ -71,7 +71,7 @@ def test_a_late_update_corrects_a_silence(spark, tmp_path):
     def silent_days(*updates):
         deliver(tmp_path, "observation_updates", updates)
         rows = stream_station_silences(spark, str(tmp_path), f"{tmp_path}/store").collect()
-        return {(s, (since - START).days, until and (until - START).days) for s, since, until in rows}
+        return {(s, (since - START).days, end and (end - START).days) for s, since, end in rows}
 
     assert silent_days(on_day("ash", 0), on_day("birch", 45)) == set()
     assert silent_days(on_day("birch", 46)) == {("ash", 0, None)}

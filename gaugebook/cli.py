@@ -45,7 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument(
         "--template",
         required=True,
-        type=StationSite,
+        type=_site,
         dest="site",
         metavar="ADDRESS",
         help="address of a station's file, with {station} in place of its name",
@@ -57,6 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _site(template: str) -> StationSite:
+    try:
+        return StationSite(template)
+    except ValueError as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
+
+
 def _session() -> SparkSession:
     """A session with the settings of ``spark-submit`` or Spark's defaults, and no web page."""
     return SparkSession.builder.appName("gaugebook").config("spark.ui.enabled", False).getOrCreate()

@@ -27,7 +27,7 @@ _LINE_AND_ENDING = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n)?"
 
 # Padding is every character up to the space, tabs and other control characters included.
 _PADDING = r"[\x00-\x20]"
-_PADDING_CHARACTERS = "".join(map(chr, range(0x21)))
+_PADDING_IN_SQL = f"string(X'{bytes(range(0x21)).hex()}')"
 
 # A line whose second token is "degC". Written as one anchored pattern, because it is tried on
 # every line and nearly always fails within the first few characters.
@@ -58,23 +58,23 @@ def carries_data(line: Column) -> Column:
     return ~line.rlike(_BLANK_OR_CLOSURE_LINE)
 
 
-def _comma_separated(line: Column) -> Column:
-    return F.regexp_replace(F.trim(line, F.lit(_PADDING_CHARACTERS)), " +", ",")
+def _comma_separated(column: str) -> str:
+    return f"regexp_replace(btrim({column}, {_PADDING_IN_SQL}), ' +', ',')"
 
 
-def flagged_tokens(line: Column) -> Column:
-    """The line's tokens with their flags still on, at the same positions as :func:`tokens`."""
-    return F.split(_comma_separated(line), ",")
+def flagged_tokens(column: str) -> Column:
+    """The tokens of a line with their flags still on, at the same positions as :func:`tokens`."""
+    return F.split(F.expr(_comma_separated(column)), ",")
 
 
-def tokens(line: Column) -> Column:
-    """The line's tokens without flags, or null if it has none.
+def tokens(column: str) -> Column:
+    """The tokens of a line without flags, or null if it has none.
 
     A run of spaces or a single comma separates tokens; a tab does not. Empty tokens, such as
     the one a lone flag leaves, are dropped at the end of the line and kept elsewhere.
     """
-    unflagged = F.replace(F.replace(_comma_separated(line), F.lit(STAR_FLAG)), F.lit(HASH_FLAG))
-    return F.split(F.nullif(F.rtrim(unflagged, F.lit(",")), F.lit("")), ",")
+    unflagged = f"replace(replace({_comma_separated(column)}, '{STAR_FLAG}'), '{HASH_FLAG}')"
+    return F.split(F.expr(f"nullif(trim(TRAILING ',' FROM {unflagged}), '')"), ",")
 
 
 def token_number(token: Column, kind: DataType) -> Column:

@@ -1,7 +1,7 @@
 """Lloyd's k-means, started from a grouping that the caller supplies.
 
-MLlib's k-means starts from random centers. Starting from a meaningful grouping gives the same
-clusters on every run, and they are never looser than that grouping.
+MLlib's k-means starts from random centers, which a few wild points can capture. Starting from a
+meaningful grouping needs no luck, and the clusters are never looser than that grouping.
 """
 
 from collections.abc import Sequence

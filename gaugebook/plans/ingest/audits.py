@@ -26,7 +26,7 @@ def flag_counts(downloads: DataFrame) -> DataFrame:
     line = F.col("line")
     has_flag = line.contains(station_text.STAR_FLAG) | line.contains(station_text.HASH_FLAG)
     lines = data_lines(downloads).withColumn(
-        "flagged_tokens", F.when(has_flag, station_text.flagged_tokens(line))
+        "flagged_tokens", F.when(has_flag, station_text.flagged_tokens("line"))
     )
 
     def counts(measure: str) -> Column:

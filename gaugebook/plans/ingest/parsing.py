@@ -96,7 +96,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``line``, ``year_token`` and ``month_token`` are kept on rejected lines only, which keeps the
     result small enough to cache.
     """
-    tokenized = with_columns_once(lines, tokens=station_text.tokens(F.col("line")))
+    tokenized = with_columns_once(lines, tokens=station_text.tokens("line"))
     token = {name: F.get("tokens", position) for position, name in enumerate(LINE_VALUES)}
     typed = with_columns_once(
         tokenized,
@@ -150,7 +150,7 @@ def download_records(downloads: DataFrame) -> DataFrame:
 
 def line_tokens(lines: DataFrame) -> DataFrame:
     """One row for each token of each distinct line, with its ``position`` from 1."""
-    tokens = F.posexplode(station_text.tokens(F.col("line"))).alias("index", "token")
+    tokens = F.posexplode(station_text.tokens("line")).alias("index", "token")
     return (
         lines.distinct()
         .select("station", "line_no", tokens)

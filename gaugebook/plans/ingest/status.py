@@ -46,15 +46,16 @@ def catalog_downloads(catalog: DataFrame, first: DataFrame, *retries: DataFrame)
     """Exactly one download for each catalog station: its first readable one, or else its last.
 
     A station that was never downloaded has neither text nor error. Every table holds a station at
-    most once, so these joins have no hot keys.
+    most once, so these joins have no hot keys. Texts are never broadcast: they compress so well
+    that their stored size says little.
     """
-    chosen = catalog.select("station").join(first, "station", "left")
+    chosen = catalog.select("station").join(first.hint("merge"), "station", "left")
     for retry in retries:
         later = retry.select("station", F.struct("text", "error").alias("retry"))
         keep = is_readable() | F.isnull("retry")
         best = F.when(keep, F.struct("text", "error")).otherwise(F.col("retry"))
         chosen = (
-            chosen.join(later, "station", "left")
+            chosen.join(later.hint("merge"), "station", "left")
             .select("station", best.alias("best"))
             .select("station", "best.*")
         )

@@ -18,6 +18,8 @@ MIN_YEARS_FOR_TREND = 30
 MIN_YEARS_FOR_TRIMMING = 4
 # The trend counts half once this many series bear it out: ten stations' twelve months.
 _SERIES_FOR_HALF_TRUST = 120
+_STEEPEST_TREND = 0.5
+_TREND_DECIMALS = 4
 
 
 def temp_forecasts(observations: DataFrame, held_out_years: int = HELD_OUT_YEARS) -> DataFrame:
@@ -66,8 +68,12 @@ def _fit_series(grid: DataFrame, first_held_out: int, held_out_years: int) -> Da
 
 
 def _network_trend(series: DataFrame) -> float:
-    """Degrees per year: the median trend of the long series, damped if there are few of them."""
-    median, count = series.agg(F.percentile_approx("trend", 0.5), F.count("trend")).first()
+    """Degrees per year: the median trend of the long series, damped if there are few of them.
+
+    Trends are put on a finite grid first, which bounds the memory that an exact median takes.
+    """
+    trends = series.where(F.abs("trend") <= _STEEPEST_TREND)
+    median, count = trends.agg(F.median(F.round("trend", _TREND_DECIMALS)), F.count("*")).first()
     return (median or 0.0) * count / (count + _SERIES_FOR_HALF_TRUST)
 
 

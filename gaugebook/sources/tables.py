@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugebook import schemas
-from gaugebook.storage.filesystem import escape_glob
+from gaugebook.storage.filesystem import any_match, escape_glob
 
 TABLE_SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
@@ -49,6 +49,8 @@ def read_stream(
     """A table as a stream of its files, present and future, under its declared schema."""
     # A stream reads a folder or a pattern; the braces make a pattern that also fits a lone file.
     pattern = f"{escape_glob(data_dir.rstrip('/'))}/{{{name}.parquet}}"
+    if not any_match(spark, pattern):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     return (
         spark.readStream.schema(TABLE_SCHEMAS[name])
         .option("maxFilesPerTrigger", files_per_batch)

@@ -1,83 +1,107 @@
 """Running aggregates of the update feed.
 
-The feed delivers some updates twice and others months late. Deliveries are told apart by
-``update_id``, and there is no watermark, so the result never depends on the order of arrival.
+The feed delivers some updates twice and others months late. Repeats are recognized by Spark's
+state, and there is no watermark, so the result never depends on the order of arrival.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.functions.months import MONTHS_PER_YEAR, month_index
+from gaugebook.operators.reshape import fan_out
 from gaugebook.plans.upkeep.corrections import latest_issues
 from gaugebook.registry import job
 from gaugebook.schemas import MEASURES, STATION_MONTH
 from gaugebook.sources.tables import read_stream
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import run_folder
+from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
 
 BACKDATED_MONTHS = 2
-_SENDER_SALTS = 1024
 
 
-def live_coverage(updates: DataFrame, path: str) -> StoredStream:
-    """Keep ``coverage``: each station's distinct updates, first year and time of last issue."""
-    coverage = (
-        updates.select("update_id", "station", "year", "issued_at")
-        .dropDuplicates(["update_id"])
-        .groupBy("station")
-        .agg(
-            F.count("*").alias("measures"),
-            F.min("year").alias("online_since"),
-            F.max("issued_at").alias("last_issued_at"),
-        )
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives (update mode).
+
+    ``dropDuplicates`` on a stream would shuffle every copy of a row to the same task. An
+    aggregation combines them first. A row is new if all its copies are from the current batch.
+    """
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(is_new.alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
     )
-    return _stored(coverage, path, "coverage", ["station"])
 
 
-def live_observations(updates: DataFrame, path: str) -> StoredStream:
-    """Keep ``latest``: the latest issue of each station-month, whenever it arrived."""
-    latest = latest_issues(updates).select(*STATION_MONTH, "update_id", "issued_at", *MEASURES)
-    return _stored(latest, path, "latest", list(STATION_MONTH))
+def live_coverage(updates: DataFrame, path: str) -> StoredStream:
+    """Keep ``coverage``: each station's distinct updates, first year and time of last issue."""
+    new_updates = first_deliveries(updates.select("update_id", "station", "year", "issued_at"))
+    contributions = new_updates.selectExpr(
+        "station", "1L AS measures", "year AS online_since", "issued_at AS last_issued_at"
+    )
+    combiners = {"measures": F.sum, "online_since": F.min, "last_issued_at": F.max}
+    return _running_totals(contributions, "station", combiners, path, "coverage")
 
 
 def live_daily_volume(updates: DataFrame, path: str) -> StoredStream:
     """Keep ``days``: the updates, sending stations and backdated updates of each day of issue.
 
-    A stream cannot count distinct values, and a set of stations for each day would grow without
-    bound. So first sightings of an update and of a sender each become a row, and those are counted.
+    A set of stations for each day would grow without bound. So each update stands for two facts,
+    that it exists and that its station sent something that day, and new facts are counted.
     """
     month_of_issue = F.year("issued_at") * MONTHS_PER_YEAR + F.month("issued_at") - 1
-    issues = updates.select(
-        "update_id",
-        "station",
-        F.col("issued_at").cast("date").alias("issue_date"),
-        (month_of_issue - month_index() >= BACKDATED_MONTHS).alias("is_backdated"),
-    )
-    new_updates = issues.drop("station").dropDuplicates(["update_id"])
-    # Deduplicating a stream combines nothing before its shuffle, so a busy sender is salted.
-    new_senders = (
-        issues.withColumn("salt", F.pmod(F.xxhash64("update_id"), F.lit(_SENDER_SALTS)))
-        .select("issue_date", "station", "salt")
-        .dropDuplicates()
-        .select("issue_date", "station")
-        .dropDuplicates()
+    is_backdated = month_of_issue - month_index() >= BACKDATED_MONTHS
+    facts = fan_out(
+        updates.withColumn("issue_date", F.col("issued_at").cast("date")),
+        ["issue_date"],
+        [
+            {"update_id": F.col("update_id"), "sender": F.lit(None), "backdated": is_backdated},
+            {"update_id": F.lit(None), "sender": F.col("station"), "backdated": F.lit(False)},
+        ],
     )
-    days = (
-        new_updates.unionByName(new_senders, allowMissingColumns=True)
-        .groupBy("issue_date")
-        .agg(
-            F.count("update_id").alias("updates"),
-            F.count("station").alias("stations"),
-            F.count_if("is_backdated").alias("backdated"),
-        )
+    contributions = first_deliveries(facts).selectExpr(
+        "issue_date",
+        "bigint(update_id IS NOT NULL) AS updates",
+        "bigint(sender IS NOT NULL) AS stations",
+        "bigint(backdated) AS backdated",
     )
-    return _stored(days, path, "days", ["issue_date"])
+    combiners = {"updates": F.sum, "stations": F.sum, "backdated": F.sum}
+    return _running_totals(contributions, "issue_date", combiners, path, "days")
 
 
-def _stored(aggregate: DataFrame, path: str, name: str, keys: list[str]) -> StoredStream:
-    store = KeyedStore(aggregate.sparkSession, path, {name: aggregate.schema}, keys)
-    return StoredStream.of_aggregate(aggregate, store)
+def live_observations(updates: DataFrame, path: str) -> StoredStream:
+    """Keep ``latest``: the latest issue of each station-month, whenever it arrived."""
+    latest = latest_issues(updates).select(*STATION_MONTH, "update_id", "issued_at", *MEASURES)
+    store = KeyedStore(updates.sparkSession, path, {"latest": latest.schema}, STATION_MONTH)
+    return StoredStream(latest, store, lambda changed: store.upsert({"latest": changed}), "update")
+
+
+def _running_totals(
+    contributions: DataFrame,
+    key: str,
+    combiners: dict[str, Callable[[str], Column]],
+    path: str,
+    name: str,
+) -> StoredStream:
+    """Fold a stream of contributions into one stored row for each key, column by column."""
+    store = KeyedStore(contributions.sparkSession, path, {name: contributions.schema}, [key])
+
+    def combined(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(*[how(total).alias(total) for total, how in combiners.items()])
+
+    def add(batch: DataFrame) -> None:
+        totals = combined(batch)
+        if store.commits():
+            totals = materialize(totals)
+            totals = combined(totals.unionByName(store.read(name).join(totals, key, "left_semi")))
+        store.upsert({name: totals})
+
+    return StoredStream(contributions, store, add, "update")
 
 
 @job

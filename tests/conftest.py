@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
 from tests.support import settings
 
+_QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -15,6 +17,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny queries, which never repay the JVM's slow compiler.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER_ONLY)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -42,3 +42,9 @@ def test_report_shows_all_thirteen(report_command, tmp_path, capsys):
 def test_report_names_the_stations_that_failed(report_command, capsys, caplog):
     assert main([*report_command, "--stations", "ash", "birch"]) == 1
     assert "birch" in caplog.text and capsys.readouterr().out == ""
+
+
+def test_report_explains_a_template_without_a_place_for_the_name(capsys):
+    with pytest.raises(SystemExit):
+        main(["report", "--template", "file:///data.txt", "--store", "x", "--stations", "ash"])
+    assert "must contain {station}" in capsys.readouterr().err

@@ -107,7 +107,7 @@ def test_delivered_lines_give_the_same_data_as_whole_texts(spark, either_size):
 def test_tokens_and_units_lines_follow_the_plain_rules(spark, samples):
     line = F.col("line")
     found = table(spark, [(sample,) for sample in samples], "line string").select(
-        line, text_format.tokens(line), text_format.is_units_line(line)
+        line, text_format.tokens("line"), text_format.is_units_line(line)
     )
     for sample, tokens, is_units in rows_of(found):
         expected = plain_tokens(sample)

@@ -104,3 +104,24 @@ def test_a_store_that_does_not_match_its_checkpoint_is_refused(spark, tmp_path):
 
     with pytest.raises(StreamingQueryException, match="checkpoint is at batch 0"):
         stream.catch_up()
+
+
+def test_a_stream_of_a_table_that_does_not_exist_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table observation_updates"):
+        read_stream(spark, str(tmp_path), "observation_updates")
+
+
+def test_totals_survive_many_batches_and_the_folding_of_their_changes(spark, tmp_path):
+    updates = awkward_tables.updates(random.Random(9))
+    for batch in range(4):
+        deliver(tmp_path, "observation_updates", updates[batch::4])
+    stream = live_coverage(
+        read_stream(spark, str(tmp_path), "observation_updates", files_per_batch=1),
+        f"{tmp_path}/store",
+    )
+    stream.store.max_changes = 1
+
+    store = stream.catch_up()
+
+    assert [commit.number for commit in store.commits()] == [2, 3]
+    assert_matches_sql(store.read("coverage"), tmp_path, sql.STREAM_STATION_COVERAGE)

@@ -4,8 +4,7 @@ A load parses its text once and commits its records together with its quarantine
 lines, so the two always agree and a stop in mid-run stores neither.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +34,7 @@ from gaugebook.schemas import (
 )
 from gaugebook.sources.tables import read_for_parsing, read_observations, read_table
 from gaugebook.storage.stores import Tables, TableStore
-from gaugebook.storage.workspace import cached, run_folder
+from gaugebook.storage.workspace import run_folder, scratch_table
 
 LOAD_TABLES = {"status": LOAD_STATUS, "records": OBSERVATIONS, "rejects": REJECTED_LINES}
 RESUMABLE_LOAD_TABLES = {
@@ -47,34 +46,27 @@ LINE_LOAD_TABLES = {
 }
 
 
-@contextmanager
-def parsed_load(downloads: DataFrame, **labels: Column) -> Iterator[Tables]:
+def load_tables(downloads: DataFrame, **labels: Column) -> Tables:
     """The ``status``, ``records`` and ``rejects`` of some downloads, sharing a single parse.
 
     ``labels`` are added as columns to all three.
     """
-    with cached(parse_downloads(downloads)) as parsed:
-        tables = {
-            "status": status_of(parsed),
-            "records": parsed.where(is_accepted()),
-            "rejects": _quarantine(parsed),
-        }
-        yield {name: table.withColumns(labels) for name, table in tables.items()}
+    parsed = scratch_table(parse_downloads(downloads))
+    tables = {"status": status_of(parsed), **_records_and_rejects(parsed)}
+    return {name: table.withColumns(labels) for name, table in tables.items()}
 
 
 def load_downloads(downloads: DataFrame, path: str) -> TableStore:
     """Store the status, records and rejects of ``downloads``, replacing any earlier load."""
     store = TableStore(downloads.sparkSession, path, LOAD_TABLES)
-    with parsed_load(downloads) as tables:
-        store.overwrite(tables)
+    store.overwrite(load_tables(downloads))
     return store
 
 
 def load_delivered_lines(lines: DataFrame, path: str) -> TableStore:
     """Store the records and rejects of files delivered line by line, replacing any earlier load."""
     store = TableStore(lines.sparkSession, path, LINE_LOAD_TABLES)
-    with cached(parse_lines(delivered_data_lines(lines))) as parsed:
-        store.overwrite({"records": parsed.where(is_accepted()), "rejects": _quarantine(parsed)})
+    store.overwrite(_records_and_rejects(scratch_table(parse_lines(delivered_data_lines(lines)))))
     return store
 
 
@@ -88,10 +80,10 @@ def load_missing_stations(catalog: DataFrame, downloads: DataFrame, path: str) -
     history = store.read("status")
     missing = catalog.join(history.where("ok"), "station", "left_anti")
     this_run = F.lit(store.next_number() + 1)
-    with parsed_load(catalog_downloads(missing, downloads), load_run=this_run) as tables:
-        outcomes = tables["status"].select("station", "error")
-        if not outcomes.subtract(history.select("station", "error")).isEmpty():
-            store.append(tables)
+    tables = load_tables(catalog_downloads(missing, downloads), load_run=this_run)
+    news = tables["status"].select("station", "error").subtract(history.select("station", "error"))
+    if not news.isEmpty():
+        store.append(tables)
     return store
 
 
@@ -106,9 +98,9 @@ def union_loads(loads: Mapping[str, DataFrame]) -> DataFrame:
     ).withColumns(readings())
 
 
-def _quarantine(parsed: DataFrame) -> DataFrame:
-    """The rejected lines, gathered into a few files rather than a tiny one for each task."""
-    return rejects_of(parsed).hint("rebalance")
+def _records_and_rejects(parsed: DataFrame) -> Tables:
+    """Rejects are rare, so they are gathered into a few files rather than one for each task."""
+    return {"records": parsed.where(is_accepted()), "rejects": rejects_of(parsed).hint("rebalance")}
 
 
 @job

@@ -94,7 +94,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     One token that is not a finite number rejects the whole line. Ranges are not checked.
     ``line``, ``year_token`` and ``month_token`` are kept on rejected lines only, which keeps the
-    result small enough to cache.
+    result far smaller than the text.
     """
     tokenized = with_columns_once(lines, tokens=station_text.tokens("line"))
     token = {name: F.get("tokens", position) for position, name in enumerate(LINE_VALUES)}

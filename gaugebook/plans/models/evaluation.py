@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.storage.stores import TableStore, publish
-from gaugebook.storage.workspace import cached
+from gaugebook.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -24,9 +24,9 @@ def publish_with_errors(
     predictions: DataFrame, actual: str, predicted: str, path: str
 ) -> TableStore:
     """Store ``predictions`` together with their held-out ``errors``, which are also logged."""
-    with cached(predictions):
-        errors = held_out_errors(predictions, actual, predicted)
-        store = publish({"predictions": predictions.drop("baseline"), "errors": errors}, path)
+    predictions = materialize(predictions)
+    errors = held_out_errors(predictions, actual, predicted)
+    store = publish({"predictions": predictions.drop("baseline"), "errors": errors}, path)
     if logger.isEnabledFor(logging.INFO):
         logger.info("Held-out errors of %s: %s", predicted, store.read("errors").first().asDict())
     return store

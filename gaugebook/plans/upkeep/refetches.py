@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from gaugebook.plans.ingest.loads import LOAD_TABLES, parsed_load
+from gaugebook.plans.ingest.loads import LOAD_TABLES, load_tables
 from gaugebook.plans.ingest.parsing import download_records, is_readable
 from gaugebook.registry import job
 from gaugebook.schemas import RECORD_COLUMNS, extended
@@ -28,8 +28,7 @@ def replace_stations(store: KeyedStore, downloads: DataFrame, refreshed: bool =
     A file that is now empty leaves its station without records. A failed download changes
     nothing. ``refreshed`` is stored on the new rows.
     """
-    with parsed_load(downloads.where(is_readable()), refreshed=F.lit(refreshed)) as tables:
-        store.upsert(tables)
+    store.upsert(load_tables(downloads.where(is_readable()), refreshed=F.lit(refreshed)))
 
 
 def record_differences(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,11 +59,24 @@ def scratch_table(table: DataFrame) -> DataFrame:
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep ``table`` cached for a block of actions. Lost partitions are computed again.
 
-    The cache is filled first, or concurrent actions would hold cores just to wait for each other.
+    Unlike a checkpoint, a cache remembers how its rows are partitioned and sorted.
     """
-    table.persist()
+    with default_setting(table.sparkSession, _COALESCE_CACHE_SETTING, "true"):
+        table.persist()
     try:
-        table.count()
         yield table
     finally:
         table.unpersist()
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructType
 
-from gaugebook.plans.ingest.loads import LOAD_TABLES, parsed_load
+from gaugebook.plans.ingest.loads import LOAD_TABLES, load_tables
 from gaugebook.plans.ingest.parsing import LINE_FIELDS
 from gaugebook.registry import job
 from gaugebook.schemas import CATALOG, required
@@ -22,8 +22,7 @@ def continuous_load(downloads: DataFrame, path: str) -> StoredStream:
     store = TableStore(downloads.sparkSession, path, STREAMED_LOAD_TABLES)
 
     def append(arrived: DataFrame) -> None:
-        with parsed_load(spread_over_cores(arrived)) as tables:
-            store.append(tables)
+        store.append(load_tables(spread_over_cores(arrived)))
 
     return StoredStream(downloads, store, append)
 

@@ -16,7 +16,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import optional, required
 from gaugebook.sources.tables import read_stream
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import cached, run_folder
+from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
 
 LONGEST_PAUSE = timedelta(days=45)
@@ -43,11 +43,13 @@ def live_activity(
         arrived = batch.groupBy("station", period).agg(
             F.min("issued_at").alias("first"), F.max("issued_at").alias("last")
         )
-        with cached(arrived.select("station", "first", "last")) as new_spans:
-            known_spans = store.read("activity").join(new_spans, "station", "left_semi")
-            spans = known_spans.drop("resumed").unionByName(new_spans)
-            merged = merge_spans(spans, ["station"], F.lit(longest_pause))
-            store.upsert({"activity": merged.withColumn("resumed", resumed)})
+        spans = arrived.select("station", "first", "last")
+        if store.commits():
+            spans = materialize(spans)
+            known_spans = store.read("activity").join(spans, "station", "left_semi")
+            spans = spans.unionByName(known_spans.drop("resumed"))
+        merged = merge_spans(spans, ["station"], F.lit(longest_pause))
+        store.upsert({"activity": merged.withColumn("resumed", resumed)})
 
     return StoredStream(updates.select("station", "issued_at"), store, merge)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.storage.stores import TableStore
+from gaugebook.storage.workspace import default_setting
 
 _STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,14 +40,8 @@ class StoredStream:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        settings = self.rows.sparkSession.conf
-        if settings.get(_STATE_PROVIDER_SETTING, None):
+        with default_setting(self.rows.sparkSession, _STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER):
             return writer.start()
-        settings.set(_STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER)
-        try:
-            return writer.start()
-        finally:
-            settings.unset(_STATE_PROVIDER_SETTING)
 
     def catch_up(self) -> TableStore:
         """Process everything that has arrived since the last stop, then stop again."""

@@ -1,9 +1,9 @@
-"""The command line: list the jobs, run one, or go from a publisher's site to the reports."""
+"""The command line: get station files, report on them, and list or run the jobs."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,15 @@ from gaugebook.plans.ingest.status import IncompleteLoadError
 from gaugebook.plans.reports.report_set import REPORTS
 from gaugebook.plans.reports.runs import load_and_report
 from gaugebook.registry import Job, all_jobs
-from gaugebook.schemas import CATALOG
+from gaugebook.schemas import CATALOG, DOWNLOADS
 from gaugebook.sources.fetch import StationSite, fetch_downloads
+from gaugebook.sources.folder import read_station_lines, write_station_folder
 
 logger = logging.getLogger(__name__)
 
+EXIT_INCOMPLETE_LOAD = 1
+EXIT_USAGE = 2
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -30,19 +34,37 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gaugebook", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
+    def add_command(name: str, command: Callable[..., int]) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    report = add_command("report", _report)
+    _add_site_arguments(report)
+    report.add_argument("--store", required=True, help="folder for the load and the reports")
+
+    fetch = add_command("fetch", _fetch)
+    _add_site_arguments(fetch)
+    fetch.add_argument("--result", required=True, help="new folder for the table")
+    fetch.add_argument("--mirror", help="new folder for the texts as files")
 
-    run = commands.add_parser("run", help="run one job on a folder of tables")
-    run.set_defaults(command=_run_job)
+    scan = add_command("scan", _scan)
+    scan.add_argument("--folder", required=True, help="folder of <station>data.txt files")
+    scan.add_argument("--result", required=True, help="new folder for the table")
+
+    add_command("list", _list_jobs)
+
+    run = add_command("run", _run_job)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--store", help="where a job that stores tables keeps them between runs")
     run.add_argument("--result", help="new folder for the result as Parquet, instead of showing it")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    return parser
 
-    report = commands.add_parser("report", help="download, load and report on a list of stations")
-    report.set_defaults(command=_report)
-    report.add_argument(
+
+def _add_site_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
         "--template",
         required=True,
         type=_site,
@@ -50,40 +72,56 @@ def _parser() -> argparse.ArgumentParser:
         metavar="ADDRESS",
         help="address of a station's file, with {station} in place of its name",
     )
-    report.add_argument("--store", required=True, help="folder for the load and the reports")
-    stations = report.add_mutually_exclusive_group(required=True)
+    stations = command.add_mutually_exclusive_group(required=True)
     stations.add_argument("--stations", nargs="+", help="the station names")
     stations.add_argument("--catalog", help="text file with one station name on each line")
-    return parser
 
 
-def _site(template: str) -> StationSite:
+def _report(options: argparse.Namespace) -> int:
+    """Download and load the stations' files, then write and show the thirteen reports."""
+    catalog = _catalog(options)
     try:
-        return StationSite(template)
-    except ValueError as problem:
-        raise argparse.ArgumentTypeError(str(problem)) from problem
+        store = load_and_report(catalog, fetch_downloads(catalog, options.site), path=options.store)
+    except IncompleteLoadError as failure:
+        logger.error("No reports were written: %s", failure)
+        return EXIT_INCOMPLETE_LOAD
+    for name, rows in store.read_all().items():
+        print(name)
+        REPORTS[name].preview(rows).show(REPORTS[name].preview_rows, truncate=False)
+    logger.info("The whole reports are in %s", store.commits()[-1].folder)
+    return 0
 
 
-def _session() -> SparkSession:
-    """A session with the settings of ``spark-submit`` or Spark's defaults, and no web page."""
-    return SparkSession.builder.appName("gaugebook").config("spark.ui.enabled", False).getOrCreate()
+def _fetch(options: argparse.Namespace) -> int:
+    """Download the stations' files into a table, with failures recorded in it."""
+    downloads = fetch_downloads(_catalog(options), options.site)
+    downloads.select(*DOWNLOADS.names).write.parquet(options.result)
+    if options.mirror:
+        write_station_folder(downloads.where("fetched"), options.mirror)
+    if failures := downloads.where("NOT fetched").count():
+        logger.warning("%d download(s) failed; see the table's error column", failures)
+    return 0
 
 
-def _stores_tables(job: Job) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
+def _scan(options: argparse.Namespace) -> int:
+    """Read a folder of station files into a table of numbered lines."""
+    read_station_lines(_session(), options.folder).write.parquet(options.result)
+    return 0
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
+    """List the jobs."""
     for name, job in all_jobs().items():
         print(f"{name:32} {inspect.getdoc(job)}{' [--store]' if _stores_tables(job) else ''}")
     return 0
 
 
 def _run_job(options: argparse.Namespace) -> int:
+    """Run one job on a folder of tables."""
     job = all_jobs()[options.job]
     if options.store and not _stores_tables(job):
         logger.error("%s stores no tables; use --result to keep its rows", options.job)
-        return 2
+        return EXIT_USAGE
     result = job(_session(), options.data, *([options.store] if options.store else []))
     if options.result:
         result.write.parquet(options.result)
@@ -92,23 +130,25 @@ def _run_job(options: argparse.Namespace) -> int:
     return 0
 
 
-def _report(options: argparse.Namespace) -> int:
-    catalog = _catalog(_session(), options)
+def _site(template: str) -> StationSite:
     try:
-        store = load_and_report(catalog, fetch_downloads(catalog, options.site), path=options.store)
-    except IncompleteLoadError as failure:
-        logger.error("No reports were written: %s", failure)
-        return 1
-    for name, rows in store.read_all().items():
-        print(name)
-        REPORTS[name].preview(rows).show(REPORTS[name].preview_rows, truncate=False)
-    logger.info("The whole reports are in %s", store.commits()[-1].folder)
-    return 0
+        return StationSite(template)
+    except ValueError as problem:
+        raise argparse.ArgumentTypeError(str(problem)) from problem
 
 
-def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _catalog(options: argparse.Namespace) -> DataFrame:
     if options.stations:
-        names = spark.createDataFrame([(name,) for name in options.stations], CATALOG)
+        names = _session().createDataFrame([(name,) for name in options.stations], CATALOG)
     else:
-        names = spark.read.text(options.catalog).select(F.trim("value").alias("station"))
+        names = _session().read.text(options.catalog).select(F.trim("value").alias("station"))
     return names.where(F.col("station") != "").distinct()
+
+
+def _session() -> SparkSession:
+    """A session with the settings of ``spark-submit`` or Spark's defaults, and no web page."""
+    return SparkSession.builder.appName("gaugebook").config("spark.ui.enabled", False).getOrCreate()
+
+
+def _stores_tables(job: Job) -> bool:
+    return "output_dir" in inspect.signature(job).parameters

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.operators.joins import Join, join_strategy, lookup_join, rows_per_slice
-from gaugebook.storage.workspace import materialize, scratch_table
+from gaugebook.workspace import materialize, scratch_table
 
 # Keeps floating-point error from clipping a value that lies exactly on the limit.
 _TOLERANCE = 1e-9

@@ -2,25 +2,22 @@
 
 Ranking each group in a window would gather its tied rows in one task, and ties such as months
 without rain are many. So extremes are aggregated first, which shuffles one row for each group,
-and then matched against the rows where they lie.
+and then matched against the rows: where they lie if the extremes can be broadcast, and otherwise
+after each task has thrown out the rows that it can already see are beaten.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.joins import (
-    broadcast_join,
-    fits_broadcast,
-    lookup_join,
-    salted_join,
-    with_group_stats,
-)
+from gaugebook.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
 from gaugebook.operators.reshape import fan_out
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 
 class Direction(Enum):
@@ -90,6 +87,17 @@ def extreme_rows(
     return holders.select(*rows.columns)
 
 
+def extremes_of_small_groups(
+    rows: DataFrame, value: str, direction: Direction, by: Sequence[str]
+) -> DataFrame:
+    """:func:`extreme_rows` in a single pass, for groups of bounded size and values never null.
+
+    A station's rows are such a group once they are aggregated by year or month.
+    """
+    rank = F.rank().over(Window.partitionBy(*by).orderBy(direction.best_first(value)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def top_rows(
     rows: DataFrame, value: str, direction: Direction, by: Sequence[str], places: int
 ) -> DataFrame:
@@ -121,22 +129,32 @@ def labelled_extremes(
     once for each extreme that it holds. With ``keep_missing``, a group without any value of a
     measure lists all its rows, with a null value.
     """
-    compared = with_group_stats(rows, by, *[extreme.aggregate() for extreme in extremes])
-    return extreme_holders(compared, extremes, keep_missing)
+    summary = materialize(rows.groupBy(*by).agg(*[extreme.aggregate() for extreme in extremes]))
+    return extreme_holders(rows, summary, extremes, by, keep_missing)
 
 
 def extreme_holders(
-    compared: DataFrame, extremes: Sequence[Extreme], keep_missing: bool = False
+    rows: DataFrame,
+    summary: DataFrame,
+    extremes: Sequence[Extreme],
+    by: Sequence[str],
+    keep_missing: bool = False,
 ) -> DataFrame:
-    """:func:`labelled_extremes` for rows that already carry their group's extremes."""
+    """:func:`labelled_extremes`, given a materialized ``summary`` with each group's extremes."""
+    summary = summary.select(*by, *[extreme.name for extreme in extremes])
+    if fits_broadcast(summary):
+        compared = broadcast_join(rows, summary, by, "inner")
+    else:
+        leaders = _batch_leaders(rows, extremes, by, keep_missing)
+        compared = salted_join(leaders, summary, by, "inner")
+
     equals = "<=>" if keep_missing else "="
     holds = [f"{extreme.measure} {equals} {extreme.name}" for extreme in extremes]
     variants = (
         {**extreme.labels(), "value": F.col(extreme.measure), "_holds": F.expr(condition)}
         for extreme, condition in zip(extremes, holds)
     )
-    used = {column for extreme in extremes for column in (extreme.measure, extreme.name)}
-    others = [column for column in compared.columns if column not in used]
+    others = [name for name in rows.columns if all(name != each.measure for each in extremes)]
     holders = compared.where(" OR ".join(holds))
     return fan_out(holders, others, variants).where("_holds").drop("_holds")
 
@@ -170,3 +188,25 @@ def _contenders(
         .where(F.col("_rank") <= places)
         .select(*rows.columns)
     )
+
+
+def _batch_leaders(
+    rows: DataFrame, extremes: Sequence[Extreme], by: Sequence[str], keep_missing: bool
+) -> DataFrame:
+    """The rows that hold any of their group's extremes within their own Arrow batch.
+
+    This is :func:`_contenders` for several extremes, for which Spark would need a sort each.
+    """
+    tests = [(extreme.measure, extreme.direction.value) for extreme in extremes]
+
+    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.to_pandas(strings_to_categorical=True)
+            groups = values.groupby(list(by), sort=False, observed=True)
+            leads = np.zeros(batch.num_rows, dtype=bool)
+            for measure, direction in tests:
+                best = groups[measure].transform(direction)
+                leads |= ((values[measure] == best) | (keep_missing & best.isna())).to_numpy()
+            yield batch.filter(leads)
+
+    return materialize(rows.mapInArrow(leaders, rows.schema))

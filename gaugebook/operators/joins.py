@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
+SALT = "_salt"
 ROWS_PER_SLICE_SETTING = "spark.gaugebook.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 200_000
 
@@ -70,7 +71,15 @@ def broadcast_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that cuts each hot key into slices and copies its lookup rows to each.
+    """A shuffle join in which no task gets all the rows of a hot key."""
+    salted_rows, copied_lookup = salt_hot_keys(rows, lookup, on)
+    return salted_rows.join(copied_lookup.hint("merge"), [*on, SALT], how).drop(SALT)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``SALT`` column that cuts each hot key into slices, and copy its lookup rows to each.
 
     A row's slice follows from its content and its input partition. So even exact copies spread
     out, and a task that is run again sends every row to the same place as before.
@@ -80,15 +89,15 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str)
     salted_rows = (
         rows.withColumn("_spread", F.xxhash64("*", F.spark_partition_id()))
         .join(hot, list(on), "left")
-        .withColumn("_salt", F.pmod("_spread", slices))
+        .withColumn(SALT, F.pmod("_spread", slices))
         .drop("_spread", "_slices")
     )
     copied_lookup = (
         lookup.join(hot, list(on), "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
+        .withColumn(SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
         .drop("_slices")
     )
-    return salted_rows.join(copied_lookup.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted_rows, copied_lookup
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.vectors import dot, elementwise, squared_distance
-from gaugebook.operators.joins import Join, join_strategy, lookup_join
-from gaugebook.storage.workspace import materialize, scratch_table
+from gaugebook.operators.joins import SALT, Join, join_strategy, lookup_join, salt_hot_keys
+from gaugebook.workspace import materialize, scratch_table
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,11 +45,12 @@ def nearest_neighbors(
     boxed, levels = _cut_into_boxes(findable, dimensions, max(box_size, 2 * wanted))
 
     askers = boxed.where(F.col("copy") == 1).select("box", "vector", "reach")
-    at_home = materialize(_search(askers, boxed, wanted))
+    at_home = materialize(_search(askers, boxed, ["box"], wanted))
     found = at_home.select("vector", "found")
     if levels:
         visits = _other_boxes_in_reach(at_home, levels, wanted, slack)
-        found = _closest(found, _search(visits, boxed, wanted).select("vector", "found"), wanted)
+        elsewhere = _search(*salt_hot_keys(visits, boxed, ["box"]), ["box", SALT], wanted)
+        found = _closest(found.unionByName(elsewhere.select("vector", "found")), wanted)
 
     others = F.filter("found", lambda other: other["neighbor"] != F.col("id"))
     return (
@@ -138,12 +139,11 @@ def _sub_box(part: Column) -> Column:
     return F.when(F.isnull("cuts"), F.col("box")).otherwise(F.xxhash64("box", part))
 
 
-def _closest(at_home: DataFrame, elsewhere: DataFrame, wanted: int) -> DataFrame:
+def _closest(found: DataFrame, wanted: int) -> DataFrame:
     """For each vector, the closest of the points found in all the boxes that it visited."""
     place = F.row_number().over(Window.partitionBy("vector").orderBy("point"))
     return materialize(
-        at_home.unionByName(elsewhere)
-        .select("vector", F.explode("found").alias("point"))
+        found.select("vector", F.explode("found").alias("point"))
         .withColumn("place", place)
         .where(F.col("place") <= wanted)
         .groupBy("vector")
@@ -151,14 +151,15 @@ def _closest(at_home: DataFrame, elsewhere: DataFrame, wanted: int) -> DataFrame
     )
 
 
-def _search(askers: DataFrame, boxed: DataFrame, wanted: int) -> DataFrame:
+def _search(askers: DataFrame, boxed: DataFrame, by: Sequence[str], wanted: int) -> DataFrame:
     """Add ``found`` to each asker: the ``wanted`` closest points of its ``box``."""
     id_type = boxed.schema["id"].dataType.simpleString()
     found = f"found array<struct<distance: double, neighbor: {id_type}>>"
-    members = boxed.select(*[F.col(name).alias(name) for name in ("box", "id", "vector")])
+    # Both sides stem from the same table; the aliases let Spark tell their columns apart.
+    members = boxed.select(*[F.col(name).alias(name) for name in (*by, "id", "vector")])
     return (
-        askers.groupBy("box")
-        .cogroup(members.groupBy("box"))
+        askers.groupBy(*by)
+        .cogroup(members.groupBy(*by))
         .applyInArrow(
             lambda asking, inside: _search_box(asking, inside, wanted),
             f"{askers.schema.toNullable().toDDL()}, {found}",

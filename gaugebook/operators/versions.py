@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugebook.operators.joins import lookup_join
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 
 def version_history(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.months import ALL_MONTHS_MASK, is_calendar_month, month_mask
 from gaugebook.functions.readings import is_reading, readings
+from gaugebook.operators.extremes import Direction, extremes_of_small_groups
 from gaugebook.operators.reshape import fan_out
 from gaugebook.operators.spans import describe_span, month_runs
 from gaugebook.operators.year_grid import year_grid
@@ -120,15 +121,6 @@ def return_levels(
     return fan_out(fits, ["station"], levels)
 
 
-def _greatest_of_station(events: DataFrame, size: str) -> DataFrame:
-    """The events that tie for their station's greatest ``size``.
-
-    The calendar bounds how many events a station has, so a window is safe here.
-    """
-    rank = F.rank().over(Window.partitionBy("station").orderBy(F.desc(size)))
-    return events.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
-
-
 @job
 def record_breaking_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each station's heat, rain and sunshine records were broken over time."""
@@ -138,13 +130,15 @@ def record_breaking_months(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def frostiest_winters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's winter or winters with the most days of air frost."""
-    return _greatest_of_station(winter_frost(read_observations(spark, data_dir)), "frost_days")
+    winters = winter_frost(read_observations(spark, data_dir))
+    return extremes_of_small_groups(winters, "frost_days", Direction.MAX, by=["station"])
 
 
 @job
 def longest_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's longest run or runs of consecutive months with under 30 mm of rain."""
-    return _greatest_of_station(dry_spells(read_observations(spark, data_dir)), "months")
+    spells = dry_spells(read_observations(spark, data_dir))
+    return extremes_of_small_groups(spells, "months", Direction.MAX, by=["station"])
 
 
 @job

@@ -16,7 +16,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import STATION_MONTH, required
 from gaugebook.sources.tables import read_observations
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import run_folder
+from gaugebook.workspace import run_folder
 
 QUANTILE_MEASURES = ("max_temp", "min_temp", "rain", "sun")
 PERCENTILES = (1, 10, 50, 90, 99)

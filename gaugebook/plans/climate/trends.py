@@ -8,7 +8,7 @@ from gaugebook.operators.joins import join_strategy
 from gaugebook.plans.reports.temperature import month_midpoints
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import cached, materialize
+from gaugebook.workspace import cached, materialize
 
 MIN_YEARS_FOR_TREND = 10
 YEARS_PER_DECADE = 10

@@ -34,7 +34,7 @@ from gaugebook.schemas import (
 )
 from gaugebook.sources.tables import read_for_parsing, read_observations, read_table
 from gaugebook.storage.stores import Tables, TableStore
-from gaugebook.storage.workspace import run_folder, scratch_table
+from gaugebook.workspace import run_folder, scratch_table
 
 LOAD_TABLES = {"status": LOAD_STATUS, "records": OBSERVATIONS, "rejects": REJECTED_LINES}
 RESUMABLE_LOAD_TABLES = {

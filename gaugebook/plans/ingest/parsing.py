@@ -16,7 +16,7 @@ from gaugebook.operators.reshape import with_columns_once
 from gaugebook.registry import job
 from gaugebook.schemas import MISSING_CODE, OBSERVATIONS, RECORD_COLUMNS, REJECTED_LINES
 from gaugebook.sources.tables import read_for_parsing, read_table
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"

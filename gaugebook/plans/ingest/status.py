@@ -17,7 +17,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import LOAD_STATUS, required
 from gaugebook.sources.tables import read_for_parsing, read_table
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 logger = logging.getLogger(__name__)
 
@@ -76,10 +76,15 @@ def status_of(parsed: DataFrame) -> DataFrame:
 
 
 def require_all_loaded(status: DataFrame) -> None:
-    """Raise :class:`IncompleteLoadError` unless every station in ``status`` has loaded."""
-    failed = status.where(~F.col("ok"))
-    if not failed.isEmpty():
-        raise IncompleteLoadError(failed)
+    """Log the totals of a load, and raise :class:`IncompleteLoadError` if any station failed."""
+    loaded, stations, records, rejected = status.agg(
+        F.count_if("ok"), F.count("*"), F.sum("n_rows"), F.sum("n_rejected")
+    ).first()
+    logger.info("Loaded %d of %d stations, with %d records", loaded, stations, records or 0)
+    if rejected:
+        logger.warning("%d line(s) were rejected, and are listed in the load's rejects", rejected)
+    if loaded < stations:
+        raise IncompleteLoadError(status.where("NOT ok"))
 
 
 def run_gate(catalog: DataFrame, stages: Mapping[str, DataFrame], path: str) -> TableStore:
@@ -122,6 +127,12 @@ def run_gate(catalog: DataFrame, stages: Mapping[str, DataFrame], path: str) ->
     return store
 
 
+def released_downloads(gate: TableStore, stages: Mapping[str, DataFrame]) -> DataFrame:
+    """The downloads that :func:`run_gate` released: one for each catalog station, or none."""
+    staged = union_all(rows.withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
+    return staged.join(gate.read("released"), ["station", "stage"], "left_semi").drop("stage")
+
+
 @job
 def station_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog station's file loads, and how many lines it gives and loses."""

@@ -11,7 +11,7 @@ from gaugebook.plans.models.similar_stations import yearly_cycles
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 from gaugebook.storage.stores import publish
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 CLIMATE_TYPES = 6
 _FEATURES = 2 * MONTHS_PER_YEAR

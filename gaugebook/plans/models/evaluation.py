@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugebook.storage.stores import TableStore, publish
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 logger = logging.getLogger(__name__)
 

@@ -11,7 +11,7 @@ from gaugebook.operators.year_grid import grid_months, temp_grid
 from gaugebook.plans.models.evaluation import publish_with_errors
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 HELD_OUT_YEARS = 5
 MIN_YEARS_FOR_TREND = 30

@@ -16,7 +16,7 @@ from gaugebook.operators.year_grid import grid_months, temp_grid
 from gaugebook.plans.models.partners import departure_series, partner_pairs, with_partner_series
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 
 def find_breaks(grid: DataFrame, test: StepTest = StepTest(), passes: int = 2) -> DataFrame:

@@ -9,7 +9,7 @@ from gaugebook.operators.joins import Join
 from gaugebook.operators.neighbors import nearest_neighbors
 from gaugebook.operators.reshape import with_columns_once
 from gaugebook.plans.models.similar_stations import SEARCH_SLACK, harmonics
-from gaugebook.storage.workspace import materialize, scratch_table
+from gaugebook.workspace import materialize, scratch_table
 
 PARTNERS = 7
 MIN_YEARS = 4

@@ -11,7 +11,7 @@ from gaugebook.operators.neighbors import nearest_neighbors
 from gaugebook.operators.reshape import with_columns_once
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 SEARCH_SLACK = 1.5
 # Equal cycles can differ in their last bits, with the order in which their rows were summed.

@@ -15,7 +15,7 @@ from gaugebook.plans.models.evaluation import publish_with_errors
 from gaugebook.registry import job
 from gaugebook.schemas import STATION_MONTH
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 HELD_OUT_EVERY_YEARS = 5
 BASELINE_FEATURES = ("max_temp", "min_temp", "rain")

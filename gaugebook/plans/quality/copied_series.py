@@ -13,7 +13,7 @@ from gaugebook.operators.joins import lookup_join, with_group_stats
 from gaugebook.operators.year_grid import year_grid
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 # With fewer distinct values, as in a desert year, two stations could agree by chance.
 MIN_DISTINCT_VALUES = 6

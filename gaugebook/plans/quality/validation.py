@@ -10,7 +10,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import OBSERVATIONS, STATION_MONTH, extended
 from gaugebook.sources.tables import read_observations
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import run_folder
+from gaugebook.workspace import run_folder
 
 MOST_DAYS_IN_MONTH = 31
 VALIDATION_TABLES = {

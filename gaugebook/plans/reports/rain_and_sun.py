@@ -21,7 +21,7 @@ from gaugebook.plans.reports.ordering import sort_by_station
 from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH
 from gaugebook.sources.tables import read_observations
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 PER_STATION = ("station",)
 

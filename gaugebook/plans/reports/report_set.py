@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructType
 
 from gaugebook.operators.extremes import Direction, both_extremes, extreme_holders, extreme_rows
-from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import union_all
 from gaugebook.plans.reports.coverage import most_records, station_coverage
 from gaugebook.plans.reports.ordering import sort_by_station
 from gaugebook.plans.reports.ranges import REPORTED_MEASURES, reported_values
 from gaugebook.schemas import OBSERVATIONS, RAIN_AND_SUN, STATION_MONTH, conform, required
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize, scratch_table
 
 
 @dataclass(frozen=True)
@@ -82,8 +81,9 @@ def standard_reports(observations: DataFrame) -> dict[str, DataFrame]:
     extremes = both_extremes(*REPORTED_MEASURES)
     stations = materialize(station_coverage(values, *[each.aggregate() for each in extremes]))
     coverage = stations.select("station", "online_since", "measures")
-    compared = lookup_join(values, stations.drop("online_since", "measures"), ["station"])
-    holders = materialize(extreme_holders(compared, extremes).hint("rebalance"))
+    holders = scratch_table(
+        extreme_holders(values, stations, extremes, by=["station"]).hint("rebalance")
+    )
 
     def holding(measure: str, direction: Direction) -> DataFrame:
         wanted = holders.where(f"measure = '{measure}' AND direction = '{direction.value}'")

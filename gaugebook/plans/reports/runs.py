@@ -26,7 +26,7 @@ from gaugebook.sources.tables import (
     read_table,
 )
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import run_folder
+from gaugebook.workspace import run_folder
 
 logger = logging.getLogger(__name__)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.months import MAY, MONTHS_PER_YEAR, by_month, is_calendar_month
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
 from gaugebook.functions.vectors import elementwise
-from gaugebook.operators.extremes import Direction, extreme_rows
+from gaugebook.operators.extremes import Direction, extremes_of_small_groups
 from gaugebook.operators.year_grid import grid_months
 from gaugebook.plans.reports.ordering import sort_by_station
 from gaugebook.registry import job
@@ -26,8 +26,12 @@ def month_midpoints(observations: DataFrame, month: int = MAY) -> DataFrame:
 
 def extreme_years(observations: DataFrame, direction: Direction, month: int = MAY) -> DataFrame:
     """The distinct years with each station's highest or lowest midpoint in ``month``."""
-    holders = extreme_rows(month_midpoints(observations, month), "temp", direction, ["station"])
-    return holders.withColumnRenamed("temp", "average_temp").distinct()
+    years = (
+        month_midpoints(observations, month)
+        .groupBy("station", "year")
+        .agg(direction.extreme("temp").alias("average_temp"))
+    )
+    return extremes_of_small_groups(years, "average_temp", direction, by=["station"])
 
 
 def record_years_tally(observations: DataFrame, month: int = MAY) -> DataFrame:

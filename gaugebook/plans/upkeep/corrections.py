@@ -14,7 +14,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import MEASURES, OBSERVATIONS, STATION_MONTH, extended, optional, required
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.storage.stores import KeyedStore, TableStore
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 ISSUE_ORDER = ("issued_at", "update_id")
 MERGED_OBSERVATIONS = extended(OBSERVATIONS, update_id=LongType(), issued_at=TimestampNTZType())

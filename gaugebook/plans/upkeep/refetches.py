@@ -10,7 +10,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import RECORD_COLUMNS, extended
 from gaugebook.sources.tables import read_for_parsing
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 REFRESHABLE_TABLES = {
     name: extended(schema, refreshed=BooleanType()) for name, schema in LOAD_TABLES.items()

@@ -18,7 +18,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import CATALOG, RAIN_AND_SUN, STATION_MONTH, extended
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder
 
 EXTREMES = {extreme.name: extreme for extreme in both_extremes(*RAIN_AND_SUN)}
 STATION_EXTREMES = extended(

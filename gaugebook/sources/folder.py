@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.station_text import split_lines
 from gaugebook.operators.joins import lookup_join
-from gaugebook.storage.filesystem import any_match, create_marker, escape_glob
-from gaugebook.storage.workspace import materialize, scratch_table
+from gaugebook.storage.filesystem import any_match, create_marker, escape_glob, full_address
+from gaugebook.workspace import materialize, scratch_table
 
 FILE_SUFFIX = "data.txt"
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
@@ -78,15 +78,16 @@ def _station_of_file() -> Column:
 def write_station_folder(texts: DataFrame, folder: str) -> int:
     """Write each ``(station, text)`` row to a file, unchanged, and return how many there were.
 
-    The executors write, so ``folder`` must be an absolute path on storage they share. It must
-    hold no station files yet. A file gets its name only when it is whole, which makes repeated
-    and interrupted tasks harmless.
+    The executors write, so ``folder`` must be on storage they share. It must hold no station
+    files yet. A file gets its name only when it is whole, which makes repeated and interrupted
+    tasks harmless.
     """
     if any_match(texts.sparkSession, f"{escape_glob(folder)}/*{FILE_SUFFIX}"):
         raise FileExistsError(f"{folder} already holds station files")
+    address = full_address(texts.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = pyarrow.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        filesystem, root = pyarrow.fs.FileSystem.from_uri(address)
         filesystem.create_dir(root)
         unfinished = f"{root}/_writing-{uuid.uuid4().hex}"
         for batch in batches:

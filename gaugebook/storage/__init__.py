@@ -1 +1 @@
-"""Where results go: shared scratch space and Parquet tables that change all at once."""
+"""Where results go: groups of Parquet tables that change all at once."""

@@ -21,6 +21,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return len(_matches(spark, pattern)) > 0
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark would resolve it, as an absolute, percent-encoded URI."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears all at once, on object stores too."""
     filesystem, location = _resolve(spark, path)

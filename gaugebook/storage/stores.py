@@ -25,7 +25,7 @@ from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import empty_table, union_all
 from gaugebook.schemas import conform, enforce
 from gaugebook.storage import filesystem
-from gaugebook.storage.workspace import materialize
+from gaugebook.workspace import materialize
 
 Tables = Mapping[str, DataFrame]
 

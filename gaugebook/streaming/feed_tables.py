@@ -16,8 +16,8 @@ from gaugebook.registry import job
 from gaugebook.schemas import MEASURES, STATION_MONTH
 from gaugebook.sources.tables import read_stream
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
+from gaugebook.workspace import materialize, run_folder
 
 BACKDATED_MONTHS = 2
 

@@ -9,8 +9,8 @@ from gaugebook.registry import job
 from gaugebook.schemas import CATALOG, required
 from gaugebook.sources.tables import read_stream, spread_over_cores
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import run_folder
 from gaugebook.streaming.stored_stream import StoredStream
+from gaugebook.workspace import run_folder
 
 STREAMED_LOAD_TABLES = LOAD_TABLES | {
     "records": StructType(CATALOG.fields + required(line_no=IntegerType()) + LINE_FIELDS)

@@ -12,8 +12,8 @@ from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH, required
 from gaugebook.sources.tables import read_observations, read_stream
 from gaugebook.storage.stores import KeyedStore, TableStore
-from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
+from gaugebook.workspace import materialize, run_folder
 
 EXTREMES = both_extremes(*RAIN_AND_SUN)
 EXTREME_KEYS = ["station", "measure", "direction"]

@@ -16,8 +16,8 @@ from gaugebook.registry import job
 from gaugebook.schemas import optional, required
 from gaugebook.sources.tables import read_stream
 from gaugebook.storage.stores import KeyedStore
-from gaugebook.storage.workspace import materialize, run_folder
 from gaugebook.streaming.stored_stream import StoredStream
+from gaugebook.workspace import materialize, run_folder
 
 LONGEST_PAUSE = timedelta(days=45)
 ACTIVITY = StructType(
@@ -34,9 +34,9 @@ def live_activity(
     Each has its ``first`` and ``last`` issue, and when the station ``resumed`` after it, if it did.
     """
     store = KeyedStore(updates.sparkSession, path, {"activity": ACTIVITY}, keys=["station"])
-    # No silence fits inside a period of that length, so only its first and last issue matter.
+    # No silence fits inside a period of half that length, so only its first and last issue matter.
     seconds = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "issued_at")
-    period = F.floor(seconds / longest_pause.total_seconds())
+    period = F.floor(seconds / (longest_pause.total_seconds() / 2))
     resumed = F.lead("first").over(Window.partitionBy("station").orderBy("first"))
 
     def merge(batch: DataFrame) -> None:

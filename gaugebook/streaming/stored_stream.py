@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.storage.stores import TableStore
-from gaugebook.storage.workspace import default_setting
+from gaugebook.workspace import default_setting
 
 _STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -48,3 +48,15 @@ def test_report_explains_a_template_without_a_place_for_the_name(capsys):
     with pytest.raises(SystemExit):
         main(["report", "--template", "file:///data.txt", "--store", "x", "--stations", "ash"])
     assert "must contain {station}" in capsys.readouterr().err
+
+
+def test_fetch_and_scan_make_input_tables(spark, report_command, tmp_path):
+    site = report_command[1:3] + ["--stations", "ash", "birch"]
+    files, lines = (f"{tmp_path}/station_{kind}.parquet" for kind in ("files", "lines"))
+
+    assert main(["fetch", *site, "--result", files, "--mirror", f"{tmp_path}/mirror"]) == 0
+    assert main(["scan", "--folder", f"{tmp_path}/mirror", "--result", lines]) == 0
+
+    assert spark.read.parquet(files).count() == 2
+    for name in ("ingest_station_files", "ingest_numbered_lines"):
+        assert [row.rain for row in all_jobs()[name](spark, str(tmp_path)).collect()] == [10.5]

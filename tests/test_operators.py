@@ -44,12 +44,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, content):
         assert largest_partition_share(salted_join(rows, lookup, ["key"], "inner")) < 0.3
 
 
-def test_broadcasting_depends_on_the_measured_size(spark):
-    names = spark.range(1000).selectExpr("repeat('x', 1000) AS name")
-    vectors = spark.range(1000).selectExpr("array_repeat(1D, 125) AS vector")
+@pytest.mark.parametrize(
+    "kilobyte", ["repeat('x', 1000)", "array_repeat(1D, 125)", "map(1, array(repeat('x', 1000)))"]
+)
+def test_broadcasting_depends_on_the_measured_size(spark, kilobyte):
+    megabyte = spark.range(1000).selectExpr(f"{kilobyte} AS value")
     for threshold, fits in (("2m", True), ("512KB", False), ("-1", False)):
         with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            assert fits_broadcast(names) == fits_broadcast(vectors) == fits
+            assert fits_broadcast(megabyte) == fits
 
 
 @pytest.mark.parametrize("direction", Direction)

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from gaugebook.plans.ingest.loads import load_downloads, load_missing_stations
-from gaugebook.plans.ingest.status import run_gate
+from gaugebook.plans.ingest.status import released_downloads, run_gate
 from gaugebook.plans.quality.validation import validate
 from gaugebook.plans.upkeep import corrections, refetches, station_records
 from gaugebook.schemas import CATALOG, DOWNLOADS, OBSERVATIONS, UPDATES
@@ -78,8 +78,13 @@ def test_the_gate_releases_only_a_complete_load(catalog, first, later, tmp_path)
     assert_same_rows(held["failed"], [("first", "birch"), ("first", "cedar"), ("retried", "cedar")])
     assert_same_rows(held["released"], [])
 
-    released = run_gate(catalog.where("station != 'cedar'"), stages, str(tmp_path)).read("released")
+    gate = run_gate(catalog.where("station != 'cedar'"), stages, str(tmp_path))
+    released = gate.read("released")
     assert_same_rows(released, [("first", "ash"), ("first", "empty"), ("retried", "birch")])
+    assert_same_rows(
+        released_downloads(gate, stages),
+        [("ash", text_of(1, 2), None), ("empty", "", None), ("birch", text_of(4), None)],
+    )
 
 
 def test_refetched_stations_are_replaced_whole(spark, first, later, tmp_path, monkeypatch):

@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from gaugebook.schemas import SchemaMismatchError, required
 from gaugebook.storage.stores import ConcurrentWriteError, KeyedStore, TableStore
-from gaugebook.storage.workspace import CHECKPOINT_SETTING, shared_folder
+from gaugebook.workspace import CHECKPOINT_SETTING, shared_folder
 from tests.support import assert_same_rows, table
 
 PAIRS = StructType(required(key=StringType(), value=IntegerType()))

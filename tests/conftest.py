@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 _QUICK_COMPILER_ONLY = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -39,13 +38,12 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths meant for huge ones: no broadcasts, and hot keys split."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SLICE_SETTING: 40}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 
 @pytest.fixture(params=["small", "huge"])
 def either_size(request: pytest.FixtureRequest) -> None:
-    """Run a test on both paths."""
+    """Run a test on the paths for small tables, and again on those for huge ones."""
     if request.param == "huge":
         request.getfixturevalue("as_if_huge")

@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
 from gaugebook.sources.tables import TABLE_SCHEMAS
 
 UNITS_LINE = "              degC    degC    days      mm   hours"
 
+# Makes small tables take the paths meant for huge ones: no broadcasts, and hot keys split.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": -1, ROWS_PER_SLICE_SETTING: 40}
+
 
 def record(station, year, month, max_temp=None, min_temp=None, air_frost=None, rain=None, sun=None):
     return (station, year, month, max_temp, min_temp, air_frost, rain, sun)
@@ -52,8 +56,7 @@ def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns
-    return list(zip(*(column.to_pylist() for column in columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(result).columns)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -65,10 +68,10 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: Path, sql: str) -> None:
     """Same column names, types and rows as the SQL gives."""
     expected = pa.table(database(data_dir).sql(sql))
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     types = [[(field.name, field.type) for field in side.schema] for side in (actual, expected)]
     assert types[0] == types[1], f"found {types[0]}, wanted {types[1]}"
     assert_same_rows(rows_of(actual), rows_of(expected))
@@ -93,6 +96,10 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

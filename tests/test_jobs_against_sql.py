@@ -4,15 +4,25 @@ import importlib
 import importlib.util
 import itertools
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gaugebook.registry import all_jobs
 from gaugebook.sources.tables import TABLE_SCHEMAS
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, settings, write_table
+from tests.support import AS_IF_HUGE, assert_matches_sql, rows_of, write_table
 
 JOBS = all_jobs()
+SUMMER_TIME = {"spark.sql.session.timeZone": "Europe/London"}
+
+# Each scenario names its tables and its session settings.
+SCENARIOS = {
+    "sample": ("sample", {}),
+    "awkward": ("awkward", SUMMER_TIME),
+    "awkward_as_if_huge": ("awkward", SUMMER_TIME | AS_IF_HUGE),
+    "empty": ("empty", {}),
+}
 
 
 def stated_sql(name: str) -> str | None:
@@ -27,46 +37,48 @@ ESTIMATING_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(data_dir)
-    return data_dir
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    data_dir = tmp_path_factory.mktemp("empty")
+def data_dirs(data_root, tmp_path_factory):
+    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
+    write_awkward_tables(awkward)
     for name in TABLE_SCHEMAS:
-        write_table(data_dir, name, [])
-    return data_dir
-
+        write_table(empty, name, [])
+    folders = {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
+    return {scenario: folders[tables] for scenario, (tables, _) in SCENARIOS.items()}
 
-def check(spark, name, data_dir):
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), data_dir, stated_sql(name))
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dirs):
+    """Run the selected cases a few at a time, since one small job leaves most cores idle."""
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_sample_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
+    def run(scenario, name):
+        session = spark.newSession()
+        for key, value in SCENARIOS[scenario][1].items():
+            session.conf.set(key, value)
+        return JOBS[name](session, str(data_dirs[scenario])).toArrow()
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_awkward_tables(spark, awkward_dir, either_size, name):
-    with settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
-        check(spark, name, awkward_dir)
+    selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    pool = ThreadPoolExecutor(4)
+    runs = {(case["scenario"], case["name"]): pool.submit(run, **case) for case in selected}
+    yield lambda scenario, name: runs[scenario, name].result()
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("scenario", SCENARIOS)
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_job_agrees_with_its_sql(result_of, data_dirs, name, scenario):
+    result = result_of(scenario, name)
+    assert_matches_sql(result, data_dirs[scenario], stated_sql(name))
+    assert result.num_rows or scenario == "empty", "the tables do not exercise this job"
 
 
+@pytest.mark.parametrize("scenario", ["empty"])
 @pytest.mark.parametrize("name", ESTIMATING_JOBS)
-def test_nothing_is_estimated_from_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, str(empty_dir)).collect() == []
+def test_nothing_is_estimated_from_nothing(result_of, name, scenario):
+    assert result_of(scenario, name).num_rows == 0
 
 
+@pytest.mark.parametrize("scenario", ["awkward_as_if_huge"])
 @pytest.mark.parametrize("name", ESTIMATING_JOBS)
-def test_estimates_from_awkward_tables_are_finite(spark, awkward_dir, as_if_huge, name):
-    values = itertools.chain.from_iterable(JOBS[name](spark, str(awkward_dir)).collect())
+def test_estimates_are_finite(result_of, name, scenario):
+    values = itertools.chain.from_iterable(rows_of(result_of(scenario, name)))
     assert all(math.isfinite(value) for value in values if isinstance(value, float))

@@ -1,7 +1,8 @@
 """Turning station text into typed records and rejected lines.
 
-Whole texts are parsed where they are read, with no shuffle. Files too long for one row can
-arrive as numbered lines instead; those are parsed without ever being put back together.
+Whole texts are parsed where they are read, with no shuffle. A text is a single value, so it cannot
+be much larger than an ordinary input partition. Files of any greater length arrive as numbered
+lines instead, and are parsed without ever being put back together.
 """
 
 import math

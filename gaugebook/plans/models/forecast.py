@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.operators.year_grid import grid_months, temp_grid
-from gaugebook.plans.models.evaluation import publish_with_errors
+from gaugebook.plans.models.evaluation import held_out_errors, publish_with_errors
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 from gaugebook.workspace import materialize, run_folder
@@ -26,17 +26,27 @@ def temp_forecasts(observations: DataFrame, held_out_years: int = HELD_OUT_YEARS
     """Learn from all but the latest ``held_out_years``, and give a ``forecast`` for those.
 
     There is one row for each held-out month whose station had that calendar month before, with
-    the observed ``temp`` and, as ``baseline``, the plain mean of the earlier years.
+    the observed ``temp`` and, as ``baseline``, the plain mean of the earlier years. The model is
+    first tried on the last training years; unless it beats the baseline there, that is used.
     """
     grid = materialize(temp_grid(observations))
     first_held_out = (grid.agg(F.max("year")).first()[0] or 0) - held_out_years + 1
-    series = materialize(_fit_series(grid, first_held_out, held_out_years))
+    trial = _forecast_from(grid, first_held_out - held_out_years, held_out_years)
+    errors = held_out_errors(trial, "temp", "forecast").first()
+    forecasts = _forecast_from(grid, first_held_out, held_out_years)
+    if errors.held_out and errors.model_error < errors.baseline_error:
+        return forecasts
+    return forecasts.withColumn("forecast", F.col("baseline"))
 
+
+def _forecast_from(grid: DataFrame, first_year: int, years: int) -> DataFrame:
+    """Forecast ``years`` years, starting with ``first_year``, from the years before them."""
+    series = materialize(_fit_series(grid, first_year, years))
     warming = (F.col("year") - F.col("middle_year")) * _network_trend(series)
     return (
         series.select("*", F.posexplode("held_out").alias("years_on", "temp"))
         .where(F.isnotnull("temp"))
-        .withColumn("year", (F.col("years_on") + first_held_out).cast("int"))
+        .withColumn("year", (F.col("years_on") + first_year).cast("int"))
         .withColumn("forecast", F.col("usual") + warming)
         .select("station", "year", "month", "temp", "forecast", "baseline")
     )

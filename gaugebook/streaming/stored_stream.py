@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.storage.stores import TableStore
-from gaugebook.workspace import default_setting
+from gaugebook.workspace import default_settings
 
-_STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, with each batch saving only its own changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -40,7 +46,7 @@ class StoredStream:
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        with default_setting(self.rows.sparkSession, _STATE_PROVIDER_SETTING, _ROCKSDB_PROVIDER):
+        with default_settings(self.rows.sparkSession, _STATE_SETTINGS):
             return writer.start()
 
     def catch_up(self) -> TableStore:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
     Unlike a checkpoint, a cache remembers how its rows are partitioned and sorted.
     """
-    with default_setting(table.sparkSession, _COALESCE_CACHE_SETTING, "true"):
+    with default_settings(table.sparkSession, {_COALESCE_CACHE_SETTING: "true"}):
         table.persist()
     try:
         yield table
@@ -70,13 +70,13 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for the length of a block, unless the session has chosen one."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give a value to the settings that the session has left open."""
+    left_open = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in left_open:
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        for key in left_open:
+            spark.conf.unset(key)

@@ -136,6 +136,19 @@ def test_forecast_is_no_worse_than_the_mean(spark, data_dir, records):
     assert error <= 1.05 * (expected.baseline - expected.midpoint).abs().mean()
 
 
+@pytest.mark.parametrize(("last_year", "expected"), [(2019, 15.9), (9999, 12.9)])
+def test_warming_is_carried_forward_only_if_that_held_up_in_a_trial(spark, last_year, expected):
+    years = [*range(1960, 2019), last_year]
+    rows = [
+        record(f"s{station}", year, month, 10 + age / 10, 10 + age / 10)
+        for station, month in np.ndindex(100, 13)
+        for age, year in enumerate(years)
+    ]
+    forecasts = forecast.temp_forecasts(table(spark, rows, OBSERVATIONS))
+    latest = forecasts.where(f"year = {last_year}").first()
+    assert latest.forecast == pytest.approx(expected, abs=0.3)
+
+
 def test_held_out_values_do_not_reach_the_models(spark, data_root):
     observations = read_observations(spark, str(data_root / "sf0.001"))
 

@@ -59,7 +59,7 @@ def carries_data(line: Column) -> Column:
 
 
 def _comma_separated(column: str) -> str:
-    return f"regexp_replace(btrim({column}, {_PADDING_IN_SQL}), ' +', ',')"
+    return f"regexp_replace(btrim({column}, {_PADDING_IN_SQL}), ' ++', ',')"
 
 
 def flagged_tokens(column: str) -> Column:

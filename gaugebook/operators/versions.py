@@ -48,7 +48,7 @@ def version_history(
 
 
 def _seams(numbered: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
-    """How to correct each slice of the keys that have several.
+    """How to correct each slice of the keys that may have several: those that open a slice.
 
     ``_dropped`` is 1 if the slice opens by repeating the end of the one before.
     ``_earlier_versions`` counts the versions before it, and ``_next_time`` starts the next after.
@@ -60,10 +60,10 @@ def _seams(numbered: DataFrame, keys: Sequence[str], time: str, values: Sequence
     after = key.orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     opens_with_repeat = F.equal_null("opening", F.lag("closing").over(in_order))
     opening_time = F.when(F.col("_dropped") == 1, F.col("second")).otherwise(F.col("first"))
+    opening_keys = numbered.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("key"))
     return (
-        numbered.where(is_first | is_last)
-        .withColumn("straddles", F.min("_slice").over(key) < F.max("_slice").over(key))
-        .where("straddles")
+        lookup_join(numbered, materialize(opening_keys.select("key.*")), keys, "left_semi")
+        .where(is_first | is_last)
         .groupBy(*keys, "_slice")
         .agg(
             F.max(F.when(is_first, F.struct(*values))).alias("opening"),

@@ -8,10 +8,10 @@ remains of any station is one row for each calendar year, which is safe to give
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import by_month, is_calendar_month, month_mask
+from gaugebook.functions.months import MONTHS_PER_YEAR, by_month, is_calendar_month, month_mask
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
 
 MONTHS_PER_HALF = 6
@@ -52,6 +52,18 @@ def temp_grid(observations: DataFrame) -> DataFrame:
     return year_grid(observations.where(has_both_temps()), "avg", temp=midpoint_temp())
 
 
+def with_year_before(grid: DataFrame, *arrays: str) -> DataFrame:
+    """Extend each array of a year grid to 24: the months of the year before, then its own."""
+    in_order = Window.partitionBy("station").orderBy("year")
+    follows = F.lag("year").over(in_order) + 1 == F.col("year")
+    no_year = F.array_repeat(F.lit(None), MONTHS_PER_YEAR)
+
+    def two_years(name: str) -> Column:
+        return F.concat(F.when(follows, F.lag(name).over(in_order)).otherwise(no_year), name)
+
+    return grid.withColumns({name: two_years(name) for name in arrays})
+
+
 def grid_months(
     grid: DataFrame, keep: Sequence[str], arrays: Sequence[str], first_month: Column | int = 1
 ) -> DataFrame:

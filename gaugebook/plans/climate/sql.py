@@ -21,6 +21,14 @@ ANNUAL_STATION_SUMMARY = f"""
            CASE WHEN count(sun) = 12 THEN sum(sun) END AS total_sun
     FROM {_monthly("avg")} GROUP BY station, year"""
 
+SEASONAL_STATION_SUMMARY = f"""
+    SELECT station, max(year) AS year, ['DJF', 'MAM', 'JJA', 'SON'][min(month) // 3 + 1] AS season,
+           CASE WHEN count(midpoint) = 3 THEN avg(midpoint) END AS mean_temp,
+           CASE WHEN count(rain) = 3 THEN sum(rain) END AS total_rain,
+           CASE WHEN count(sun) = 3 THEN sum(sun) END AS total_sun
+    FROM {_monthly("avg")} GROUP BY station, floor((month_index + 1) / 3)
+    HAVING 3 IN (count(midpoint), count(rain), count(sun))"""
+
 ROLLING_YEAR_RAIN = f"""
     SELECT station, year, month, sum(rain) OVER past_year AS rain_12m FROM {_monthly("avg")}
     WINDOW past_year AS (PARTITION BY station ORDER BY month_index RANGE 11 PRECEDING)

@@ -1,19 +1,27 @@
-"""Means and totals over twelve months.
+"""Means and totals over years and seasons.
 
-A month's value is the mean of its readings. A total needs all twelve months: a missing one is
+A month's value is the mean of its readings. A total needs all its months: a missing one is
 never bridged or taken as zero.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import MONTHS_PER_YEAR, each_month
-from gaugebook.functions.readings import is_reading, readings
+from gaugebook.functions.months import MONTHS_PER_YEAR, each_month, is_calendar_month
+from gaugebook.functions.readings import is_reading, midpoint_temp, readings
 from gaugebook.functions.vectors import sum_over
-from gaugebook.operators.year_grid import MONTHS_PER_HALF, half_year_grid, year_grid
+from gaugebook.operators.reshape import fan_out
+from gaugebook.operators.year_grid import (
+    MONTHS_PER_HALF,
+    half_year_grid,
+    with_year_before,
+    year_grid,
+)
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
 
+SEASONS = ("DJF", "MAM", "JJA", "SON")
+MONTHS_PER_SEASON = 3
 MIN_YEARS_FOR_INDEX = 20
 # A relative spread this small is floating-point error in a constant series.
 _NO_VARIATION = 1e-6
@@ -40,16 +48,42 @@ def annual_summaries(observations: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_summaries(observations: DataFrame) -> DataFrame:
+    """For each station and season, its mean midpoint temperature and its totals of rain and sun.
+
+    Seasons are named by the initials of their months. December counts towards the next year. A
+    season with none of the three complete is left out.
+    """
+    from_december = observations.where(is_calendar_month()).withColumns(
+        {"year": F.expr("year + bigint(month = 12)"), "month": F.expr("month % 12 + 1")}
+    )
+    years = year_grid(from_december, "avg", temp=midpoint_temp(), **readings("rain", "sun"))
+
+    def total(array: str, season: int) -> Column:
+        return sum_over(f"{array}[{season * MONTHS_PER_SEASON} + {{i}}]", MONTHS_PER_SEASON)
+
+    seasons = (
+        {
+            "season": F.lit(name),
+            "mean_temp": total("temp", season) / MONTHS_PER_SEASON,
+            "total_rain": total("rain", season),
+            "total_sun": total("sun", season),
+        }
+        for season, name in enumerate(SEASONS)
+    )
+    return (
+        fan_out(years, ["station", "year"], seasons)
+        .dropna(how="all", subset=["mean_temp", "total_rain", "total_sun"])
+        .withColumn("year", F.col("year").cast("int"))
+    )
+
+
 def rolling_totals(observations: DataFrame, measure: str = "rain") -> DataFrame:
     """The total of ``measure`` over each month and the eleven before it, as ``<measure>_12m``."""
     years = year_grid(observations.where(is_reading(measure)), "avg", monthly=F.col(measure))
-    in_order = Window.partitionBy("station").orderBy("year")
-    year_before = F.when(
-        F.lag("year").over(in_order) + 1 == F.col("year"), F.lag("monthly").over(in_order)
-    ).otherwise(F.array_repeat(F.lit(None), MONTHS_PER_YEAR))
-    total = sum_over("two_years[month + {i}]", MONTHS_PER_YEAR)
+    total = sum_over("monthly[month + {i}]", MONTHS_PER_YEAR)
     return (
-        years.withColumn("two_years", F.concat(year_before, "monthly"))
+        with_year_before(years, "monthly")
         .withColumn("month", each_month())
         .select("station", "year", "month", total.alias(f"{measure}_12m"))
         .dropna()
@@ -81,6 +115,12 @@ def annual_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_summaries(read_observations(spark, data_dir))
 
 
+@job
+def seasonal_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's mean temperature and total rain and sunshine for every complete season."""
+    return seasonal_summaries(read_observations(spark, data_dir))
+
+
 @job
 def rolling_year_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's running twelve-month rainfall, which shows wet and dry periods."""

@@ -1,6 +1,6 @@
 """The results of the quality jobs, stated in DuckDB SQL over the same tables."""
 
-from gaugebook.functions.sql import CALENDAR_RECORDS, MEASURE_LIST, RECORDS, as_rows
+from gaugebook.functions.sql import CALENDAR_RECORDS, MEASURE_LIST, RECORDS, SPAN_COLUMNS, as_rows
 
 MISSING_TO_NULL = f"SELECT * FROM {RECORDS}"
 
@@ -43,6 +43,19 @@ CLIPPED_TEMP_OUTLIERS = f"""
     {_CLIPPING_PASSES}
     SELECT * FROM pass_10 WHERE removed_in IS NOT NULL"""
 
+STUCK_VALUE_RUNS = f"""
+    WITH months AS (
+        SELECT station, measure, month_index, max(value) AS value
+        FROM {as_rows(CALENDAR_RECORDS, "max_temp", "min_temp", "rain", "sun")} GROUP BY ALL),
+    runs AS (
+        SELECT station, measure, value,
+               min(month_index) AS first_index, max(month_index) AS last_index
+        FROM (SELECT *, row_number() OVER (PARTITION BY station, measure, value
+                                           ORDER BY month_index) AS place
+              FROM months WHERE value <> 0)
+        GROUP BY station, measure, value, month_index - place HAVING count(*) >= 3)
+    SELECT station, measure, value, {SPAN_COLUMNS} FROM runs"""
+
 _RAIN_YEARS = f"""
     SELECT station, year, list(rain ORDER BY month) AS rains
     FROM (SELECT station, year, month, max(rain) AS rain FROM {CALENDAR_RECORDS} GROUP BY ALL)

@@ -9,6 +9,7 @@ from gaugebook.functions.sql import (
     as_rows,
     readable,
     records_of,
+    with_nulls,
 )
 
 
@@ -41,6 +42,19 @@ REFETCH_DIFFERENCES = f"""
       AND station IN (SELECT station FROM {readable("station_refetches")})
     GROUP BY {RECORD_LIST} HAVING copies_before <> copies_after"""
 
+LOAD_ARCHIVE_OVERLAP = f"""
+    WITH loaded AS MATERIALIZED {with_nulls(records_of("station_files"))},
+    unmatched AS (SELECT * FROM loaded EXCEPT SELECT * FROM {RECORDS}),
+    months AS (
+        SELECT DISTINCT station, year, month,
+               (station, year, month) IN (SELECT (station, year, month) FROM observations) AS known,
+               (station, year, month) IN (SELECT (station, year, month) FROM unmatched) AS differs
+        FROM loaded)
+    SELECT station, count(*) FILTER (NOT known) AS new_months,
+           count(*) FILTER (known AND NOT differs) AS confirmed_months,
+           count(*) FILTER (known AND differs) AS contradicted_months
+    FROM months GROUP BY station"""
+
 UPSERT_OBSERVATION_UPDATES = f"""
     SELECT {RECORD_LIST}, update_id FROM ({LATEST_ISSUES})
     UNION ALL

@@ -77,6 +77,8 @@ def observations(rng: random.Random) -> list[tuple]:
     for link in range(9):
         for name in (f"chain{link * 7 % 10}", f"chain{(link + 1) * 7 % 10}"):
             rows += [record(name, link - 4, m, rain=m + link, air_frost=m) for m in range(1, 13)]
+    rows += [record("ash", 2000, month, 5.0, 1.0, 3, 40.0, 50.0) for month in (3, 4)]
+    rows += [record("ash", 2000, month, 5.0, 1.0, 3, 40.0, -99999.0) for month in (1, 5)]
     rows += [record("blank", 1999, month) for month in (1, 1, 5)]
     rows += [record("far", 2**31 - 1, month, 1.0, 0.0, 2**31 - 1, 1.0, 1.0) for month in (1, 2, 12)]
     rows += [record("far", 2**31 - 2, month, air_frost=2**31 - 1) for month in (12, -(2**31))]

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.months import MAY
 from gaugebook.functions.readings import midpoint_temp, reading
-from gaugebook.operators.extremes import Direction
+from gaugebook.operators.extremes import Direction, Extreme
 from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH
 from gaugebook.sources.tables import read_observations
 
 REPORTED_MEASURES = (*RAIN_AND_SUN, "may_temp")
 STATION_RECORDS = {
-    "max_rain": ("rain", Direction.MAX),
-    "min_rain": ("rain", Direction.MIN),
-    "max_sun": ("sun", Direction.MAX),
-    "min_sun": ("sun", Direction.MIN),
-    "warmest_may": ("may_temp", Direction.MAX),
-    "coldest_may": ("may_temp", Direction.MIN),
+    "max_rain": Extreme("rain", Direction.MAX),
+    "min_rain": Extreme("rain", Direction.MIN),
+    "max_sun": Extreme("sun", Direction.MAX),
+    "min_sun": Extreme("sun", Direction.MIN),
+    "warmest_may": Extreme("may_temp", Direction.MAX),
+    "coldest_may": Extreme("may_temp", Direction.MIN),
 }
 
 
@@ -64,15 +64,15 @@ def fact_sheets(observations: DataFrame) -> DataFrame:
         .groupBy("station", "year")
         .agg(
             F.count("*").alias("measures"),
-            *[way.extreme(measure).alias(name) for name, (measure, way) in STATION_RECORDS.items()],
+            *[extreme.aggregate().alias(name) for name, extreme in STATION_RECORDS.items()],
         )
     )
     records = []
-    for name, (_, direction) in STATION_RECORDS.items():
-        merit = F.col(name) if direction is Direction.MAX else F.negate(name)
+    for name, extreme in STATION_RECORDS.items():
+        merit = F.col(name) if extreme.direction is Direction.MAX else F.negate(name)
         best_then_latest = F.when(F.isnotnull(name), F.struct(merit, "year"))
         records += [
-            direction.extreme(name).alias(name),
+            extreme.direction.extreme(name).alias(name),
             F.max_by("year", best_then_latest).alias(f"{name}_year"),
         ]
     return years.groupBy("station").agg(

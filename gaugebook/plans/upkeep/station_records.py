@@ -52,12 +52,9 @@ def refresh_extremes(store: KeyedStore, observations: DataFrame, updates: DataFr
         .groupBy("station")
         .agg((F.count_if(F.array_contains(holders, _month_key())) > 0).alias("lost_holder"))
     )
-    shaken = updated_stations.where("lost_holder")
-    history = lookup_join(observations, shaken, ["station"], "left_semi")
-    corrected = materialize(issues.select(*STATION_MONTH).join(shaken, "station", "left_semi"))
     candidates = [
-        stored.join(updated_stations.where(~F.col("lost_holder")), "station", "left_semi"),
-        _as_candidates(lookup_join(history, corrected, STATION_MONTH, "left_anti")),
+        stored.join(updated_stations.where("NOT lost_holder"), "station", "left_semi"),
+        _as_candidates(_uncorrected(observations, updated_stations.where("lost_holder"), issues)),
         _as_candidates(issues),
     ]
     refreshed = materialize(_best_of_station(union_all(candidates)))
@@ -65,6 +62,13 @@ def refresh_extremes(store: KeyedStore, observations: DataFrame, updates: DataFr
     return _changes(stored, refreshed)
 
 
+def _uncorrected(observations: DataFrame, stations: DataFrame, issues: DataFrame) -> DataFrame:
+    """The observations of ``stations`` that none of ``issues`` replaces."""
+    history = lookup_join(observations, stations, ["station"], "left_semi")
+    corrected = materialize(issues.select(*STATION_MONTH).join(stations, "station", "left_semi"))
+    return lookup_join(history, corrected, STATION_MONTH, "left_anti")
+
+
 def _month_key() -> Column:
     """Year and month as one number, distinct for any two pairs of 32-bit integers."""
     return F.shiftleft(F.col("year").cast("bigint"), 32) + F.col("month")

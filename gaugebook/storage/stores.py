@@ -149,7 +149,18 @@ class KeyedStore(TableStore):
         commits = self.commits()
         if len(commits) <= self.max_changes:
             return self.append(tables)
-        layers = [*self._layers(commits), {name: materialize(tables[name]) for name in tables}]
+        change = {name: materialize(table) for name, table in tables.items()}
+        return self._fold([*self._layers(commits), change])
+
+    def compact(self) -> Commit:
+        """Fold the changes into a full copy now, so that readers no longer join against them.
+
+        Worth doing after a change too large to broadcast. Not for the store of a stream, which
+        must make every commit itself.
+        """
+        return self._fold(self._layers(self.commits()))
+
+    def _fold(self, layers: Sequence[Tables]) -> Commit:
         return self.overwrite({name: self._newest_rows(name, layers) for name in self.schemas})
 
     def _current_rows(self, name: str, commits: Sequence[Commit]) -> DataFrame:

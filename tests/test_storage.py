@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from gaugebook.schemas import SchemaMismatchError, required
 from gaugebook.storage.stores import ConcurrentWriteError, KeyedStore, TableStore
-from gaugebook.workspace import CHECKPOINT_SETTING, shared_folder
+from gaugebook.workspace import CHECKPOINT_SETTING, default_settings, shared_folder
 from tests.support import assert_same_rows, table
 
 PAIRS = StructType(required(key=StringType(), value=IntegerType()))
@@ -73,6 +73,22 @@ def test_a_change_replaces_its_keys_in_every_table(spark, tmp_path, either_size,
     assert len(store.commits()) <= max_changes + 1 and store.next_number() == 4
 
 
+def test_compacting_keeps_the_content_in_a_single_commit(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), SCHEMAS, ["key"])
+    store.upsert(tables(spark, [("a", 0), ("b", 0)]))
+    store.upsert(tables(spark, [("a", 1)]))
+
+    assert [store.compact().number] == [commit.number for commit in store.commits()]
+    assert_same_rows(store.read("heads"), [("a", 1), ("b", 0)])
+
+
+def test_default_settings_give_way_to_the_session_and_leave_no_trace(spark):
+    chosen, left_open = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with default_settings(spark, {chosen: "3", left_open: "5"}):
+        assert (spark.conf.get(chosen), spark.conf.get(left_open)) == ("8", "5")
+    assert spark.conf.get(left_open, None) is None
+
+
 def session_on(master, settings):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return SimpleNamespace(sparkContext=context, conf=settings)

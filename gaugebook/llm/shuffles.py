@@ -7,8 +7,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugebook.llm.arrays import matrix_rows, offsets_of
 from gaugebook.workspace import scratch_table
@@ -16,8 +17,6 @@ from gaugebook.workspace import scratch_table
 BROADCAST_IDS_SETTING = "spark.gaugebook.maxBroadcastIds"
 DEFAULT_BROADCAST_IDS = 4_000_000
 
-# monotonically_increasing_id() holds the partition above these bits, and the row within it below.
-_ROW_BITS = 33
 _VALUES_PER_ROW = 32
 
 
@@ -47,25 +46,36 @@ def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return documents.join(ids.hint("broadcast" if fits else "shuffle_hash"), "doc_id", how)
 
 
-def with_positions(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``position``, each row's number from 0 in the given order, without a global window.
+def with_positions(
+    rows: DataFrame, order: Sequence[str], counted: Column | None = None
+) -> DataFrame:
+    """Add ``position``: how many rows, or ``counted`` rows, come before in the given order.
 
-    Rows are range-partitioned, numbered within their partition and stored, so that the numbers
-    stand whatever is lost later. Choosing the ranges reads ``rows`` an extra time.
+    There is no global window. Rows are range-partitioned, numbered within their range and stored,
+    so that the numbers stand whatever is lost later. Choosing the ranges reads ``rows`` once more.
     """
-    numbered = scratch_table(
+    ranged = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumn("position", F.monotonically_increasing_id())
-    ).withColumn("_range", F.shiftright("position", _ROW_BITS))
-    sizes = numbered.groupBy("_range").count().toArrow().sort_by("_range")
-    ranges = sizes["_range"].to_numpy()
-    shifts = offsets_of(sizes["count"].to_numpy())[:-1] - (ranges << _ROW_BITS)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_step", (F.lit(1) if counted is None else counted).cast("long"))
+    )
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for batch in batches:
+            positions = so_far + offsets_of(batch["_step"].to_numpy())
+            so_far = positions[-1]
+            yield batch.append_column("position", pa.array(positions[:-1]))
+
+    schema = StructType([*ranged.schema, StructField("position", LongType())])
+    numbered = scratch_table(ranged.mapInArrow(number, schema))
+    sizes = numbered.groupBy("_range").agg(F.sum("_step").alias("size")).toArrow().sort_by("_range")
     one_row_per_range = rows.sparkSession.createDataFrame(
-        pa.table({"_range": ranges, "_shift": shifts})
+        pa.table({"_range": sizes["_range"], "_start": offsets_of(sizes["size"].to_numpy())[:-1]})
     )
     return numbered.join(F.broadcast(one_row_per_range), "_range").select(
-        *rows.columns, (F.col("position") + F.col("_shift")).alias("position")
+        *rows.columns, (F.col("_start") + F.col("position")).alias("position")
     )
 
 

@@ -44,7 +44,7 @@ class Settings:
     sample_rows: int = 50_000
     cell_rows: int = 256
     max_codes: int = 4096
-    slice_rows: int = 2048
+    slice_rows: int = 1024
 
 
 def embedding_groups(embeddings: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -7,6 +7,7 @@ them. So the work and the plan are bounded by the capacity, however many pieces
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 Lengths = tuple[int, ...]
@@ -70,21 +71,43 @@ class _Stock:
 def plan_layouts(counts: Mapping[int, int], capacity: int) -> list[Layout]:
     """Layouts that hold ``counts[length]`` pieces of each length in few sequences.
 
-    A piece over half the capacity needs a sequence of its own anyway, so the gaps beside those
-    are served first: by exact complements, then by best fit. The pieces left over are combined
-    into exactly full sequences, and the last of them are again placed by best fit.
+    Exact fills waste nothing, but can use up the short pieces and strand the middling ones. Where
+    that happens depends on the histogram, so a few orders of the same steps are tried, until one
+    needs no more sequences than the tokens themselves.
     """
-    stock = _Stock(counts)
-    layouts = [
-        stock.take((length,), stock.counts[length])
-        for length in stock.longest_first()
-        if 2 * length > capacity
-    ]
-    for size in _COMPLEMENT_SIZES:
-        layouts = [part for layout in layouts for part in _close(layout, stock, capacity, size)]
-    layouts = _best_fit(layouts, stock, capacity, may_open=False)
+    fewest_possible = -(-sum(length * count for length, count in counts.items()) // capacity)
+    plans = []
+    for tiers, pairs_first in product((1, 2), (True, False)):
+        plans.append(_plan(_Stock(counts), capacity, tiers, pairs_first))
+        if _sequences(plans[-1]) == fewest_possible:
+            break
+    return min(plans, key=_sequences)
+
+
+def _sequences(layouts: list[Layout]) -> int:
+    return sum(layout.copies for layout in layouts)
+
+
+def _plan(stock: _Stock, capacity: int, tiers: int, pairs_first: bool) -> list[Layout]:
+    """Long pieces open sequences, exact complements close them, and best fit places the residue.
+
+    The pieces over a half of the capacity open sequences first, and with two ``tiers`` then those
+    over a third. With ``pairs_first``, an exact pair or triple goes before a single piece that
+    merely fits. The pieces left after that are combined into exactly full sequences.
+    """
+
+    def closed(layouts: list[Layout], sizes: Lengths) -> list[Layout]:
+        for size in sizes:
+            layouts = [part for layout in layouts for part in _close(layout, stock, capacity, size)]
+        return layouts
+
+    layouts = []
+    for tier in range(1, tiers + 1):
+        layouts = _best_fit(layouts, stock, capacity, longer_than=capacity // (tier + 1))
+        layouts = closed(layouts, _COMPLEMENT_SIZES if pairs_first else (1,))
+        layouts = _best_fit(layouts, stock, capacity, may_open=False)
     layouts += _full_layouts(stock, capacity)
-    return _best_fit(layouts, stock, capacity, may_open=True)
+    return _best_fit(layouts, stock, capacity)
 
 
 def _close(layout: Layout, stock: _Stock, capacity: int, size: int) -> Iterator[Layout]:
@@ -119,7 +142,9 @@ def _completed(longest: int, stock: _Stock, capacity: int) -> Lengths:
         lengths += (filler,)
 
 
-def _best_fit(layouts: list[Layout], stock: _Stock, capacity: int, may_open: bool) -> list[Layout]:
+def _best_fit(
+    layouts: list[Layout], stock: _Stock, capacity: int, longer_than: int = 0, may_open: bool = True
+) -> list[Layout]:
     """Put each piece, longest first, in the tightest gap that takes it."""
 
     def gap(layout: Layout) -> int:
@@ -127,7 +152,7 @@ def _best_fit(layouts: list[Layout], stock: _Stock, capacity: int, may_open: boo
 
     layouts = sorted(layouts, key=gap)
     for length in stock.longest_first():
-        while left := stock.counts[length]:
+        while length > longer_than and (left := stock.counts[length]):
             place = bisect_left(layouts, length, key=gap)
             if place == len(layouts) and not may_open:
                 break

@@ -3,22 +3,30 @@
 Ranking each group in a window would gather its tied rows in one task, and ties such as months
 without rain are many. So extremes are aggregated first, which shuffles one row for each group,
 and then matched against the rows: where they lie if the extremes can be broadcast, and otherwise
-after each task has thrown out the rows that it can already see are beaten.
+in a shuffle that splits hot groups. Every step stays in the JVM.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.operators.joins import broadcast_join, fits_broadcast, lookup_join, salted_join
+from gaugebook.operators.joins import (
+    ARCHIVE_ALLOWANCE,
+    broadcast_join,
+    broadcast_limit,
+    fits_broadcast,
+    lookup_join,
+    salted_join,
+)
 from gaugebook.operators.reshape import fan_out
 from gaugebook.workspace import materialize
 
+# Beyond this many times the broadcast limit, a table is unlikely to have extremes within it.
+_SIZE_PER_SUMMARY = 100
+
 
 class Direction(Enum):
     """Which end of the scale an extreme lies at."""
@@ -78,13 +86,16 @@ def extreme_rows(
     """
     if not by:
         return _overall_extreme_rows(rows, value, direction)
-    extremes = materialize(rows.groupBy(*by).agg(direction.extreme(value).alias(value)))
-    if fits_broadcast(extremes):
-        holders = broadcast_join(rows, extremes, [*by, value], "left_semi")
-    else:
-        contenders = _contenders(rows, value, direction, by, places=1)
-        holders = salted_join(contenders, extremes, [*by, value], "left_semi")
-    return holders.select(*rows.columns)
+    if _may_have_few_groups(rows):
+        extremes = materialize(rows.groupBy(*by).agg(direction.extreme(value).alias(value)))
+        if fits_broadcast(extremes, ARCHIVE_ALLOWANCE):
+            return broadcast_join(rows, extremes, [*by, value], "left_semi").select(*rows.columns)
+
+    # One scan. A partition's contenders for a group all tie, so they win or lose together.
+    contenders, local_group = _contenders(rows, value, direction, by, places=1), [*by, "_partition"]
+    local_extremes = contenders.groupBy(*local_group).agg(direction.extreme(value).alias(value))
+    winners = extremes_of_small_groups(local_extremes, value, direction, by)
+    return contenders.join(winners.hint("merge"), local_group, "left_semi").select(*rows.columns)
 
 
 def extremes_of_small_groups(
@@ -142,11 +153,10 @@ def extreme_holders(
 ) -> DataFrame:
     """:func:`labelled_extremes`, given a materialized ``summary`` with each group's extremes."""
     summary = summary.select(*by, *[extreme.name for extreme in extremes])
-    if fits_broadcast(summary):
+    if fits_broadcast(summary, ARCHIVE_ALLOWANCE):
         compared = broadcast_join(rows, summary, by, "inner")
     else:
-        leaders = _batch_leaders(rows, extremes, by, keep_missing)
-        compared = salted_join(leaders, summary, by, "inner")
+        compared = salted_join(rows, summary, by, "inner", method="shuffle_hash")
 
     equals = "<=>" if keep_missing else "="
     holds = [f"{extreme.measure} {equals} {extreme.name}" for extreme in extremes]
@@ -172,10 +182,16 @@ def _overall_extreme_rows(rows: DataFrame, value: str, direction: Direction) ->
     return rows.where(F.col(value) >= bound if is_max else F.col(value) <= bound)
 
 
+def _may_have_few_groups(rows: DataFrame) -> bool:
+    """A guess from the optimizer's size estimate, which decides only what is tried first."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _SIZE_PER_SUMMARY * ARCHIVE_ALLOWANCE * broadcast_limit(rows.sparkSession)
+
+
 def _contenders(
     rows: DataFrame, value: str, direction: Direction, by: Sequence[str], places: int
 ) -> DataFrame:
-    """The rows that lead their group within their own input partition.
+    """The rows that lead their group within their own input ``_partition``.
 
     No other row can lead the whole group. Spark applies the rank limit before the shuffle, so
     only these few rows move, and a hot group stays split by partition.
@@ -186,27 +202,5 @@ def _contenders(
         .withColumn("_partition", F.spark_partition_id())
         .withColumn("_rank", F.rank().over(local_order))
         .where(F.col("_rank") <= places)
-        .select(*rows.columns)
+        .drop("_rank")
     )
-
-
-def _batch_leaders(
-    rows: DataFrame, extremes: Sequence[Extreme], by: Sequence[str], keep_missing: bool
-) -> DataFrame:
-    """The rows that hold any of their group's extremes within their own Arrow batch.
-
-    This is :func:`_contenders` for several extremes, for which Spark would need a sort each.
-    """
-    tests = [(extreme.measure, extreme.direction.value) for extreme in extremes]
-
-    def leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.to_pandas(strings_to_categorical=True)
-            groups = values.groupby(list(by), sort=False, observed=True)
-            leads = np.zeros(batch.num_rows, dtype=bool)
-            for measure, direction in tests:
-                best = groups[measure].transform(direction)
-                leads |= ((values[measure] == best) | (keep_missing & best.isna())).to_numpy()
-            yield batch.filter(leads)
-
-    return materialize(rows.mapInArrow(leaders, rows.schema))

@@ -20,6 +20,10 @@ SALT = "_salt"
 ROWS_PER_SLICE_SETTING = "spark.gaugebook.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 200_000
 
+# The session's threshold leaves room for wrong estimates. A table that has been measured may be
+# this many times larger, 100 MB by default, where that spares the whole archive a shuffle.
+ARCHIVE_ALLOWANCE = 10
+
 # At most this many keys are salted, which bounds the broadcast list of them. Any other key holds
 # less than a ten-thousandth of the rows, and is joined without salt.
 MAX_HOT_KEYS = 10_000
@@ -55,9 +59,14 @@ def join_strategy(largest_lookup: DataFrame) -> Join:
     return broadcast_join if fits_broadcast(largest_lookup) else salted_join
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the measured size of ``table`` is within the session's broadcast threshold."""
-    limit = _parse_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are off."""
+    return _parse_bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+
+
+def fits_broadcast(table: DataFrame, allowance: int = 1) -> bool:
+    """Whether the measured size of ``table`` is within ``allowance`` times the session's limit."""
+    limit = allowance * broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
     row_size = " + ".join(_size_in_bytes(field.name, field.dataType) for field in table.schema)
@@ -70,10 +79,15 @@ def broadcast_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: s
     return rows.join(F.broadcast(lookup), list(on), how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which no task gets all the rows of a hot key."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, method: str = "merge"
+) -> DataFrame:
+    """A shuffle join in which no task gets all the rows of a hot key.
+
+    The ``method`` ``shuffle_hash`` spares ``rows`` a sort, if ``lookup`` is tiny beside them.
+    """
     salted_rows, copied_lookup = salt_hot_keys(rows, lookup, on)
-    return salted_rows.join(copied_lookup.hint("merge"), [*on, SALT], how).drop(SALT)
+    return salted_rows.join(copied_lookup.hint(method), [*on, SALT], how).drop(SALT)
 
 
 def salt_hot_keys(

@@ -1,6 +1,6 @@
 """Loading station text into stored tables.
 
-A load parses its text once and commits its records together with its quarantine of rejected
+A load parses and writes its records once, and commits them together with its quarantine of rejected
 lines, so the two always agree and a stop in mid-run stores neither.
 """
 
@@ -20,6 +20,7 @@ from gaugebook.plans.ingest.parsing import (
     parse_downloads,
     parse_lines,
     rejects_of,
+    split_downloads,
 )
 from gaugebook.plans.ingest.status import catalog_downloads, status_of
 from gaugebook.registry import job
@@ -33,8 +34,8 @@ from gaugebook.schemas import (
     required,
 )
 from gaugebook.sources.tables import read_for_parsing, read_observations, read_table
-from gaugebook.storage.stores import Tables, TableStore
-from gaugebook.workspace import run_folder, scratch_table
+from gaugebook.storage.stores import Split, Tables, TableStore
+from gaugebook.workspace import run_folder
 
 LOAD_TABLES = {"status": LOAD_STATUS, "records": OBSERVATIONS, "rejects": REJECTED_LINES}
 RESUMABLE_LOAD_TABLES = {
@@ -46,14 +47,17 @@ LINE_LOAD_TABLES = {
 }
 
 
-def load_tables(downloads: DataFrame, **labels: Column) -> Tables:
-    """The ``status``, ``records`` and ``rejects`` of some downloads, sharing a single parse.
+def load_tables(downloads: DataFrame, **labels: Column) -> Split:
+    """The ``status``, ``records`` and ``rejects`` of some downloads, parsed and written once.
 
     ``labels`` are added as columns to all three.
     """
-    parsed = scratch_table(parse_downloads(downloads))
-    tables = {"status": status_of(parsed), **_records_and_rejects(parsed)}
-    return {name: table.withColumns(labels) for name, table in tables.items()}
+
+    def others(parsed: DataFrame) -> Tables:
+        tables = {"status": status_of(parsed), **_quarantine(parsed)}
+        return {name: table.withColumns(labels) for name, table in tables.items()}
+
+    return Split(parse_downloads(downloads).withColumns(labels), "records", is_accepted(), others)
 
 
 def load_downloads(downloads: DataFrame, path: str) -> TableStore:
@@ -66,7 +70,8 @@ def load_downloads(downloads: DataFrame, path: str) -> TableStore:
 def load_delivered_lines(lines: DataFrame, path: str) -> TableStore:
     """Store the records and rejects of files delivered line by line, replacing any earlier load."""
     store = TableStore(lines.sparkSession, path, LINE_LOAD_TABLES)
-    store.overwrite(_records_and_rejects(scratch_table(parse_lines(delivered_data_lines(lines)))))
+    parsed = parse_lines(delivered_data_lines(lines))
+    store.overwrite(Split(parsed, "records", is_accepted(), _quarantine))
     return store
 
 
@@ -78,12 +83,10 @@ def load_missing_stations(catalog: DataFrame, downloads: DataFrame, path: str) -
     """
     store = TableStore(catalog.sparkSession, path, RESUMABLE_LOAD_TABLES)
     history = store.read("status")
-    missing = catalog.join(history.where("ok"), "station", "left_anti")
-    this_run = F.lit(store.next_number() + 1)
-    tables = load_tables(catalog_downloads(missing, downloads), load_run=this_run)
-    news = tables["status"].select("station", "error").subtract(history.select("station", "error"))
-    if not news.isEmpty():
-        store.append(tables)
+    attempts = catalog_downloads(catalog.join(history.where("ok"), "station", "anti"), downloads)
+    outcomes = split_downloads(attempts).select("station", "error")
+    if not outcomes.subtract(history.select("station", "error")).isEmpty():
+        store.append(load_tables(attempts, load_run=F.lit(store.next_number() + 1)))
     return store
 
 
@@ -98,9 +101,9 @@ def union_loads(loads: Mapping[str, DataFrame]) -> DataFrame:
     ).withColumns(readings())
 
 
-def _records_and_rejects(parsed: DataFrame) -> Tables:
+def _quarantine(parsed: DataFrame) -> Tables:
     """Rejects are rare, so they are gathered into a few files rather than one for each task."""
-    return {"records": parsed.where(is_accepted()), "rejects": rejects_of(parsed).hint("rebalance")}
+    return {"rejects": rejects_of(parsed).hint("rebalance")}
 
 
 @job
@@ -127,8 +130,8 @@ def resume_failed_load(
 ) -> DataFrame:
     """Load the first download, then take only the stations still missing from the retries."""
     path = output_dir or run_folder(spark, "resumed-load")
-    catalog = read_for_parsing(spark, data_dir, "station_catalog")
-    load_missing_stations(catalog, read_table(spark, data_dir, "station_files"), path)
+    catalog = read_table(spark, data_dir, "station_catalog")
+    load_missing_stations(catalog, read_for_parsing(spark, data_dir, "station_files"), path)
     retries = read_table(spark, data_dir, "station_refetches")
     return load_missing_stations(catalog, retries, path).read("records")
 

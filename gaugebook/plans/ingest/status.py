@@ -5,16 +5,17 @@ reports run on a complete load or not at all.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
+from gaugebook.operators.joins import ARCHIVE_ALLOWANCE, broadcast_limit
 from gaugebook.operators.reshape import fan_out, union_all
-from gaugebook.plans.ingest.parsing import is_accepted, is_readable, parse_downloads
+from gaugebook.plans.ingest.parsing import NO_TEXT_ERROR, is_accepted, is_readable, parse_downloads
 from gaugebook.registry import job
-from gaugebook.schemas import LOAD_STATUS, required
+from gaugebook.schemas import DOWNLOADS, LOAD_STATUS, required
 from gaugebook.sources.tables import read_for_parsing, read_table
 from gaugebook.storage.stores import TableStore
 from gaugebook.workspace import materialize, run_folder
@@ -22,6 +23,7 @@ from gaugebook.workspace import materialize, run_folder
 logger = logging.getLogger(__name__)
 
 _STATIONS_NAMED_IN_MESSAGE = 20
+_BYTES_PER_ROW = 16
 _STATIONS_BY_STAGE = StructType(required(stage=StringType(), station=StringType()))
 GATE_TABLES = {
     "verdicts": StructType(
@@ -42,24 +44,62 @@ class IncompleteLoadError(RuntimeError):
         super().__init__(f"{failed.count()} station(s) did not load, starting with: {reasons}")
 
 
-def catalog_downloads(catalog: DataFrame, first: DataFrame, *retries: DataFrame) -> DataFrame:
-    """Exactly one download for each catalog station: its first readable one, or else its last.
+def catalog_downloads(catalog: DataFrame, *downloads: DataFrame) -> DataFrame:
+    """Exactly one row for each catalog station: its first readable download, or its last error.
 
-    A station that was never downloaded has neither text nor error. Every table holds a station at
-    most once, so these joins have no hot keys. Texts are never broadcast: they compress so well
-    that their stored size says little.
+    A station that was never downloaded has neither text nor error. The choice is made on the
+    names alone, and the texts are then filtered where they lie. Every table holds a station at
+    most once, so there are no hot keys.
     """
-    chosen = catalog.select("station").join(first.hint("merge"), "station", "left")
-    for retry in retries:
-        later = retry.select("station", F.struct("text", "error").alias("retry"))
-        keep = is_readable() | F.isnull("retry")
-        best = F.when(keep, F.struct("text", "error")).otherwise(F.col("retry"))
-        chosen = (
-            chosen.join(later.hint("merge"), "station", "left")
-            .select("station", best.alias("best"))
-            .select("station", "best.*")
-        )
-    return chosen.select("station", "text", "error")
+    attempts = union_all(
+        table.select("station", F.lit(number).alias("source"), is_readable().alias("ok"), "error")
+        for number, table in enumerate(downloads)
+    )
+    outcomes = attempts.groupBy("station").agg(
+        F.collect_list(F.when(F.col("ok"), F.col("source"))).alias("readable_in"),
+        F.max_by("error", "source").alias("error"),
+    )
+    stations = materialize(
+        catalog.select("station", F.lit(True).alias("listed"))
+        .join(outcomes, "station", "full")
+        .withColumn("chosen", F.when(F.col("listed"), F.array_min("readable_in")))
+    )
+    failed = stations.where("listed AND chosen IS NULL").withColumn("text", F.lit(None))
+    parts = [*_chosen_texts(downloads, stations), failed]
+    return union_all(part.select(*DOWNLOADS.names) for part in parts)
+
+
+def _chosen_texts(downloads: Sequence[DataFrame], stations: DataFrame) -> Iterator[DataFrame]:
+    """Filter each table by the names it should give or by those it should not, whichever are fewer.
+
+    Of a first download nearly all are wanted, and of a retry few or nearly all, so that list is
+    short. Only if even it is too long to broadcast are the texts shuffled.
+    """
+    sides = []
+    for number in range(len(downloads)):
+        wanted = F.col("chosen").eqNullSafe(number)
+        sides.append({"semi": wanted, "anti": F.array_contains("readable_in", number) & ~wanted})
+    name_bytes = F.octet_length("station") + _BYTES_PER_ROW
+    sizes = stations.agg(
+        *[
+            F.struct(*[F.sum(F.when(rows, name_bytes)).alias(how) for how, rows in both.items()])
+            for both in sides
+        ]
+    ).first()
+    limit = ARCHIVE_ALLOWANCE * broadcast_limit(stations.sparkSession)
+    for table, both, size in zip(downloads, sides, sizes):
+        least, how = min((size[how] or 0, how) for how in both)
+        names = stations.where(both[how]).select("station")
+        method = "broadcast" if least <= limit else "shuffle_hash"
+        yield table.where(is_readable()).join(names.hint(method), "station", how)
+
+
+def catalog_status(catalog: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The load status of each catalog station. Only the counts are shuffled, never the texts."""
+    loaded = status_of(parse_downloads(downloads))
+    counted = catalog.select("station").join(loaded, "station", "left")
+    error = F.when(F.isnull("ok"), NO_TEXT_ERROR).otherwise(F.col("error"))
+    return counted.withColumn("error", error).fillna({"ok": False, "n_rows": 0, "n_rejected": 0})
 
 
 def status_of(parsed: DataFrame) -> DataFrame:
@@ -136,11 +176,8 @@ def released_downloads(gate: TableStore, stages: Mapping[str, DataFrame]) -> Dat
 @job
 def station_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog station's file loads, and how many lines it gives and loses."""
-    downloads = catalog_downloads(
-        read_for_parsing(spark, data_dir, "station_catalog"),
-        read_table(spark, data_dir, "station_files"),
-    )
-    return status_of(parse_downloads(downloads))
+    catalog = read_table(spark, data_dir, "station_catalog")
+    return catalog_status(catalog, read_for_parsing(spark, data_dir, "station_files"))
 
 
 @job

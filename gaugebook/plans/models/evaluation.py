@@ -5,28 +5,38 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugebook.storage.stores import TableStore, publish
-from gaugebook.workspace import materialize
+from gaugebook.storage.stores import Split, TableStore
 
 logger = logging.getLogger(__name__)
 
 
-def held_out_errors(predictions: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """One row: the mean absolute errors of ``predicted`` and ``baseline``, where both are known."""
+def held_out_errors(predictions: DataFrame, actual: str, predicted: str, *notes: str) -> DataFrame:
+    """One row: the mean absolute errors of ``predicted`` and ``baseline``, where both are known.
+
+    ``notes`` name constant columns to repeat beside them.
+    """
     return predictions.agg(
         F.count(actual).alias("held_out"),
         F.avg(F.abs(F.col(predicted) - F.col(actual))).alias("model_error"),
         F.avg(F.abs(F.col("baseline") - F.col(actual))).alias("baseline_error"),
+        *[F.max(note).alias(note) for note in notes],
     )
 
 
 def publish_with_errors(
-    predictions: DataFrame, actual: str, predicted: str, path: str
+    predictions: DataFrame, actual: str, predicted: str, path: str, *notes: str
 ) -> TableStore:
     """Store ``predictions`` together with their held-out ``errors``, which are also logged."""
-    predictions = materialize(predictions)
-    errors = held_out_errors(predictions, actual, predicted)
-    store = publish({"predictions": predictions.drop("baseline"), "errors": errors}, path)
+
+    def errors(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"errors": held_out_errors(rows, actual, predicted, *notes)}
+
+    schemas = {
+        "predictions": predictions.drop("baseline", *notes).schema,
+        "errors": errors(predictions)["errors"].schema,
+    }
+    store = TableStore(predictions.sparkSession, path, schemas)
+    store.overwrite(Split(predictions, "predictions", F.lit(True), errors))
     if logger.isEnabledFor(logging.INFO):
         logger.info("Held-out errors of %s: %s", predicted, store.read("errors").first().asDict())
     return store

@@ -28,6 +28,7 @@ def temp_forecasts(observations: DataFrame, held_out_years: int = HELD_OUT_YEARS
     There is one row for each held-out month whose station had that calendar month before, with
     the observed ``temp`` and, as ``baseline``, the plain mean of the earlier years. The model is
     first tried on the last training years; unless it beats the baseline there, that is used.
+    ``model`` says which it was: ``warming`` or ``baseline``.
     """
     grid = materialize(temp_grid(observations))
     first_held_out = (grid.agg(F.max("year")).first()[0] or 0) - held_out_years + 1
@@ -35,8 +36,8 @@ def temp_forecasts(observations: DataFrame, held_out_years: int = HELD_OUT_YEARS
     errors = held_out_errors(trial, "temp", "forecast").first()
     forecasts = _forecast_from(grid, first_held_out, held_out_years)
     if errors.held_out and errors.model_error < errors.baseline_error:
-        return forecasts
-    return forecasts.withColumn("forecast", F.col("baseline"))
+        return forecasts.withColumn("model", F.lit("warming"))
+    return forecasts.withColumns({"forecast": F.col("baseline"), "model": F.lit("baseline")})
 
 
 def _forecast_from(grid: DataFrame, first_year: int, years: int) -> DataFrame:
@@ -94,4 +95,4 @@ def forecast_monthly_temps(
     """Forecast the latest five years from the earlier ones, and store how well that does."""
     forecasts = temp_forecasts(read_observations(spark, data_dir))
     path = output_dir or run_folder(spark, "forecast")
-    return publish_with_errors(forecasts, "temp", "forecast", path).read("predictions")
+    return publish_with_errors(forecasts, "temp", "forecast", path, "model").read("predictions")

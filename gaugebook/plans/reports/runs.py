@@ -63,8 +63,8 @@ def station_report_run(
     """From catalog and station texts to written reports; no rows if any station fails to load."""
     try:
         reports = load_and_report(
-            read_for_parsing(spark, data_dir, "station_catalog"),
-            read_table(spark, data_dir, "station_files"),
+            read_table(spark, data_dir, "station_catalog"),
+            read_for_parsing(spark, data_dir, "station_files"),
             read_table(spark, data_dir, "station_refetches"),
             path=output_dir or run_folder(spark, "report-run"),
         ).read_all()

@@ -27,6 +27,18 @@ def full_address(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears all at once, on object stores too."""
     filesystem, location = _resolve(spark, path)

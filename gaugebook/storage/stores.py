@@ -4,34 +4,36 @@ Overwriting a Parquet folder in place leaves nothing usable if the job stops hal
 appending twice doubles rows. So each change is written to a folder of its own, and counts only
 once a marker file has been put next to its tables::
 
-    <path>/commit-00000000-<token>/{records/, rejects/, status/, _COMMITTED_FULL}
-    <path>/commit-00000001-<token>/{records/, rejects/, status/, _COMMITTED_CHANGE}
+    <path>/commit-00000000/<token>/{table=records/, table=status/, _COMMITTED_SINCE_0}
+    <path>/commit-00000001/<token>/{table=records/, table=status/, _COMMITTED_SINCE_1}
 
-The current content is the last full commit and the changes after it. Nothing is ever deleted, so
-readers are never disturbed. A store takes one writer at a time.
+A commit supersedes all those since the number in its marker: none for a change, every one for a
+full copy. Nothing is ever deleted, so readers are never disturbed. A store takes one writer at a
+time.
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.operators.joins import lookup_join
+from gaugebook.operators.joins import join_strategy, lookup_join
 from gaugebook.operators.reshape import empty_table, union_all
 from gaugebook.schemas import conform, enforce
 from gaugebook.storage import filesystem
-from gaugebook.workspace import materialize
+from gaugebook.workspace import default_settings, materialize
 
 Tables = Mapping[str, DataFrame]
 
-_FULL_MARKER = "_COMMITTED_FULL"
-_CHANGE_MARKER = "_COMMITTED_CHANGE"
+_MARKER = "_COMMITTED_SINCE_"
 _CONCURRENT_WRITES = 8
+# A task that may keep both files of a split open need not sort its rows.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -43,13 +45,27 @@ class Commit:
     """One finished write: a folder with a Parquet table for each name in the store."""
 
     number: int
+    since: int
     folder: str
-    full: bool
 
     @classmethod
     def of_marker(cls, marker_path: str) -> "Commit":
-        folder, _, marker = marker_path.rpartition("/")
-        return cls(int(folder.split("-")[-2]), folder, marker == _FULL_MARKER)
+        folder, _, since = marker_path.rpartition(f"/{_MARKER}")
+        return cls(int(folder.split("/")[-2].removeprefix("commit-")), int(since), folder)
+
+
+@dataclass(frozen=True)
+class Split:
+    """Tables that stem from costly ``rows``, which are computed and written only once.
+
+    Those that meet ``condition`` are the table ``name``. ``others`` derives the remaining tables
+    from all the rows as written.
+    """
+
+    rows: DataFrame
+    name: str
+    condition: Column
+    others: Callable[[DataFrame], Tables]
 
 
 class TableStore:
@@ -59,13 +75,20 @@ class TableStore:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schemas = dict(schemas)
+        self._known: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The commits that make up the current content, oldest first."""
-        pattern = f"{filesystem.escape_glob(self.path)}/commit-*/_COMMITTED_*"
-        found = [Commit.of_marker(marker) for marker in filesystem.glob(self.spark, pattern)]
-        last_full = max((index for index, commit in enumerate(found) if commit.full), default=0)
-        return found[last_full:]
+        """The commits that make up the current content, oldest first.
+
+        The whole history is listed only once. Later calls look on from the last known number.
+        """
+        if not self._known:
+            self._discover("*")
+        else:
+            number = self._known[-1].number
+            while self._discover(f"{number:08d}"):
+                number += 1
+        return list(self._known)
 
     def next_number(self) -> int:
         """The number that the next commit takes."""
@@ -74,43 +97,71 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of one table. Later commits do not affect the result."""
-        return self._current_rows(name, self.commits())
+        return self._current_rows([name], self.commits())[name]
 
     def read_all(self) -> dict[str, DataFrame]:
         """The current rows of every table, all as of the same commit."""
-        commits = self.commits()
-        return {name: self._current_rows(name, commits) for name in self.schemas}
+        return self._current_rows(list(self.schemas), self.commits())
 
-    def append(self, tables: Tables) -> Commit:
+    def append(self, tables: Tables | Split) -> Commit:
         """Add rows to every table."""
-        return self._commit(tables, _CHANGE_MARKER)
+        number = self.next_number()
+        return self._commit(tables, number, since=number, expected_next=number)
 
-    def overwrite(self, tables: Tables) -> Commit:
+    def overwrite(self, tables: Tables | Split) -> Commit:
         """Replace the content of every table."""
-        return self._commit(tables, _FULL_MARKER)
+        number = self.next_number()
+        return self._commit(tables, number, since=0, expected_next=number)
+
+    def compact(self) -> None:
+        """Fold the content into a single commit. That takes no number, so a stream can resume."""
+        self._fold(self.commits())
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned commits, which a retention job may remove between writes."""
         in_use = {commit.folder for commit in self.commits()}
-        folders = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/commit-*")
+        folders = filesystem.glob(self.spark, f"{filesystem.escape_glob(self.path)}/commit-*/*")
         return [folder for folder in folders if folder not in in_use]
 
-    def _current_rows(self, name: str, commits: Sequence[Commit]) -> DataFrame:
-        return self._read(name, commits)
+    def _discover(self, numbers: str) -> bool:
+        pattern = f"{filesystem.escape_glob(self.path)}/commit-{numbers}/*/{_MARKER}*"
+        found = set(map(Commit.of_marker, filesystem.glob(self.spark, pattern)))
+        current = []
+        for commit in sorted({*found, *self._known}, key=lambda c: (c.number, -c.since, c.folder)):
+            while current and current[-1].number >= commit.since:
+                current.pop()
+            current.append(commit)
+        self._known = current
+        return bool(found)
+
+    def _current_rows(
+        self, names: Sequence[str], commits: Sequence[Commit]
+    ) -> dict[str, DataFrame]:
+        return {name: self._read(name, commits) for name in names}
 
     def _read(self, name: str, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             return empty_table(self.spark, self.schemas[name])
-        paths = [f"{filesystem.escape_glob(commit.folder)}/{name}" for commit in commits]
+        paths = [f"{filesystem.escape_glob(commit.folder)}/table={name}" for commit in commits]
         return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
-    def _commit(self, tables: Tables, marker: str) -> Commit:
-        checked = {name: enforce(tables[name], schema) for name, schema in self.schemas.items()}
-        number = self.next_number()
-        folder = f"{self.path}/commit-{number:08d}-{uuid.uuid4().hex[:12]}"
+    def _fold(self, latest: Sequence[Commit]) -> None:
+        if len(latest) > 1:
+            tables, number = self._current_rows(list(self.schemas), latest), latest[-1].number
+            self._commit(tables, number, since=latest[0].since, expected_next=number + 1)
+
+    def _commit(
+        self, tables: Tables | Split, number: int, since: int, expected_next: int
+    ) -> Commit:
+        folder = f"{self.path}/commit-{number:08d}/{uuid.uuid4().hex[:12]}"
+        names = list(self.schemas)
+        if isinstance(tables, Split):
+            names.remove(tables.name)
+            tables = self._write_split(tables, folder)
+        checked = {name: enforce(tables[name], self.schemas[name]) for name in names}
 
         def write(name: str) -> None:
-            checked[name].write.parquet(f"{folder}/{name}")
+            checked[name].write.parquet(f"{folder}/table={name}")
 
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             writes = [
@@ -118,18 +169,28 @@ class TableStore:
             ]
         for finished in writes:
             finished.result()
-        if self.next_number() != number:
+        if self.next_number() != expected_next:
             raise ConcurrentWriteError(f"Another writer committed to {self.path} in the meantime")
-        filesystem.create_marker(self.spark, f"{folder}/{marker}")
-        return Commit.of_marker(f"{folder}/{marker}")
+        filesystem.create_marker(self.spark, f"{folder}/{_MARKER}{since}")
+        return Commit(number, since, folder)
+
+    def _write_split(self, split: Split, folder: str) -> Tables:
+        conform(split.rows, self.schemas[split.name])
+        table = F.when(split.condition, split.name).otherwise("remainder")
+        with default_settings(split.rows.sparkSession, _UNSORTED_SPLIT):
+            split.rows.withColumn("table", table).write.partitionBy("table").parquet(folder)
+        written = self.spark.read.schema(split.rows.schema).parquet(filesystem.escape_glob(folder))
+        filesystem.create_folder(self.spark, f"{folder}/table={split.name}")
+        return split.others(written.drop("table"))
 
 
 class KeyedStore(TableStore):
     """A store in which a change replaces all earlier rows of the keys that it holds.
 
     The first table of ``schemas`` says which keys a change holds, so a key can lose its rows in
-    the other tables. A change writes only its own rows, whatever the size of the store; replaced
-    rows are left out when reading, and for good once ``max_changes`` changes have piled up.
+    the other tables. A change writes only its own rows, and replaced rows are left out when
+    reading. Once more than ``max_changes`` changes have piled up, the latest are folded into one.
+    An older commit joins them only if it is not much larger, so a row is seldom rewritten.
     """
 
     def __init__(
@@ -138,58 +199,58 @@ class KeyedStore(TableStore):
         path: str,
         schemas: Mapping[str, StructType],
         keys: Sequence[str],
-        max_changes: int = 16,
+        max_changes: int = 8,
     ):
         super().__init__(spark, path, schemas)
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def upsert(self, tables: Tables) -> Commit:
+    def upsert(self, tables: Tables | Split) -> Commit:
         """Replace the rows of the keys in ``tables``, adding those that are new."""
-        commits = self.commits()
-        if len(commits) <= self.max_changes:
-            return self.append(tables)
-        change = {name: materialize(table) for name, table in tables.items()}
-        return self._fold([*self._layers(commits), change])
-
-    def compact(self) -> Commit:
-        """Fold the changes into a full copy now, so that readers no longer join against them.
-
-        Worth doing after a change too large to broadcast. Not for the store of a stream, which
-        must make every commit itself.
-        """
-        return self._fold(self._layers(self.commits()))
-
-    def _fold(self, layers: Sequence[Tables]) -> Commit:
-        return self.overwrite({name: self._newest_rows(name, layers) for name in self.schemas})
-
-    def _current_rows(self, name: str, commits: Sequence[Commit]) -> DataFrame:
-        return self._newest_rows(name, self._layers(commits))
-
-    def _layers(self, commits: Sequence[Commit]) -> list[Tables]:
-        return [{name: self._read(name, [commit]) for name in self.schemas} for commit in commits]
-
-    def _newest_rows(self, name: str, layers: Sequence[Tables]) -> DataFrame:
-        """For each key, the rows of the last layer that holds it."""
-        if len(layers) < 2:
-            return layers[0][name] if layers else self._read(name, [])
+        commit, commits = self.append(tables), self.commits()
+        if len(commits) > self.max_changes + 1:
+            sizes = [filesystem.total_bytes(self.spark, each.folder) for each in commits]
+            first = len(commits) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self._fold(commits[first:])
+        return commit
+
+    def read_keys(self, wanted: DataFrame) -> dict[str, DataFrame]:
+        """The current rows of the keys in ``wanted``. Other rows are dropped as they are read."""
+        keys = materialize(wanted.select(*self.keys).distinct())
+        join = join_strategy(keys)
+        return self._current_rows(
+            list(self.schemas), self.commits(), lambda rows: join(rows, keys, self.keys, "semi")
+        )
 
-        def stacked(table: str, start: int) -> DataFrame:
-            return union_all(
-                conform(layer[table], self.schemas[table]).withColumn("layer", F.lit(number))
-                for number, layer in enumerate(layers[start:], start)
+    def _current_rows(
+        self,
+        names: Sequence[str],
+        commits: Sequence[Commit],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> dict[str, DataFrame]:
+        """For each key, the rows of the last commit that holds it."""
+        if len(commits) < 2:
+            return {name: narrow(self._read(name, commits)) for name in names}
+
+        def stacked(name: str, start: int) -> DataFrame:
+            layers = enumerate(commits[start:], start)
+            return narrow(
+                union_all(self._read(name, [c]).withColumn("layer", F.lit(n)) for n, c in layers)
             )
 
-        changed_keys = (
+        changed_keys = materialize(
             stacked(next(iter(self.schemas)), start=1)
             .groupBy(*self.keys)
             .agg(F.max("layer").alias("newest_layer"))
         )
-        return (
-            lookup_join(stacked(name, start=0), materialize(changed_keys), self.keys, "left")
+        return {
+            name: lookup_join(stacked(name, start=0), changed_keys, self.keys, "left")
             .where(F.col("layer") == F.coalesce("newest_layer", F.lit(0)))
             .select(*self.schemas[name].names)
-        )
+            for name in names
+        }
 
 
 def publish(tables: Tables, path: str) -> TableStore:

@@ -98,7 +98,7 @@ def _running_totals(
         totals = combined(batch)
         if store.commits():
             totals = materialize(totals)
-            totals = combined(totals.unionByName(store.read(name).join(totals, key, "left_semi")))
+            totals = combined(totals.unionByName(store.read_keys(totals)[name]))
         store.upsert({name: totals})
 
     return StoredStream(contributions, store, add, "update")

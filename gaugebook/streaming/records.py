@@ -12,6 +12,7 @@ from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, STATION_MONTH, required
 from gaugebook.sources.tables import read_observations, read_stream
 from gaugebook.storage.stores import KeyedStore, TableStore
+from gaugebook.streaming.feed_tables import first_deliveries
 from gaugebook.streaming.stored_stream import StoredStream
 from gaugebook.workspace import materialize, run_folder
 
@@ -32,14 +33,15 @@ def live_extremes(updates: DataFrame, path: str) -> StoredStream:
     """Keep ``holders``: every update that holds one of its station's four extremes.
 
     Any number of updates can tie, so they are kept as rows of the stored table rather than in a
-    state value. Each batch's own extremes challenge the stored ones.
+    state value. Each batch's own extremes challenge the stored ones of the same stations.
     """
     store = KeyedStore(updates.sparkSession, path, {"holders": EXTREME_HOLDERS}, EXTREME_KEYS)
 
     def challenge(batch: DataFrame) -> None:
         holders = labelled_extremes(batch, EXTREMES, by=["station"])
         if store.commits():
-            holders = _contested_extremes(store.read("holders"), materialize(holders))
+            holders = materialize(holders)
+            holders = _contested_extremes(materialize(store.read_keys(holders)["holders"]), holders)
         store.upsert({"holders": holders.distinct()})
 
     return StoredStream(_rain_and_sun(updates), store, challenge)
@@ -49,7 +51,7 @@ def record_alerts(updates: DataFrame, observations: DataFrame, path: str) -> Sto
     """Append to ``alerts`` each update that beats its station's extreme in ``observations``.
 
     The extremes are those of the archive; updates never move them. An update that is delivered
-    again raises no second alert.
+    again is recognized by the stream's state, so earlier alerts are never read.
     """
     store = TableStore(updates.sparkSession, path, {"alerts": ALERTS})
     archive = observations.withColumns(readings(*RAIN_AND_SUN))
@@ -66,12 +68,11 @@ def record_alerts(updates: DataFrame, observations: DataFrame, path: str) -> Sto
     ]
 
     def raise_alerts(batch: DataFrame) -> None:
-        compared = join(batch, records, ["station"], "inner")
-        alerts = fan_out(compared, ["update_id", *STATION_MONTH], checks).where("beaten").distinct()
-        unseen = alerts.join(store.read("alerts"), ["update_id", "measure"], "left_anti")
-        store.append({"alerts": unseen})
+        compared = join(materialize(batch), records, ["station"], "inner")
+        alerts = fan_out(compared, ["update_id", *STATION_MONTH], checks).where("beaten")
+        store.append({"alerts": alerts.hint("rebalance")})
 
-    return StoredStream(_rain_and_sun(updates), store, raise_alerts)
+    return StoredStream(first_deliveries(_rain_and_sun(updates)), store, raise_alerts, "update")
 
 
 def _rain_and_sun(updates: DataFrame) -> DataFrame:

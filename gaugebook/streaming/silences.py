@@ -46,8 +46,7 @@ def live_activity(
         spans = arrived.select("station", "first", "last")
         if store.commits():
             spans = materialize(spans)
-            known_spans = store.read("activity").join(spans, "station", "left_semi")
-            spans = spans.unionByName(known_spans.drop("resumed"))
+            spans = spans.unionByName(store.read_keys(spans)["activity"].drop("resumed"))
         merged = merge_spans(spans, ["station"], F.lit(longest_pause))
         store.upsert({"activity": merged.withColumn("resumed", resumed)})
 

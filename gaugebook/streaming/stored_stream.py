@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugebook.storage.stores import TableStore
-from gaugebook.workspace import default_settings
+from gaugebook.workspace import default_settings, short_lived_results
 
 # State on disk, with each batch saving only its own changes.
 _STATE_SETTINGS = {
@@ -57,7 +57,8 @@ class StoredStream:
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         expected = self.store.next_number()
         if number == expected:
-            self.commit(batch)
+            with short_lived_results():
+                self.commit(batch)
         elif number == expected - 1:
             # Stored before the stop. It still has to run, for Spark to rebuild its state.
             batch.write.format("noop").mode("append").save()

@@ -3,13 +3,16 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _COALESCE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
+_short_lived: ContextVar[ExitStack | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -37,8 +40,10 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute ``table`` once into the shared folder and continue from there.
 
     This cuts the lineage of a loop, and lets several consumers share one expensive result. The
-    copy survives the loss of executors.
+    copy survives the loss of executors. Within :func:`short_lived_results`, it is cached instead.
     """
+    if (caches := _short_lived.get()) is not None:
+        return caches.enter_context(cached(table))
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -69,6 +74,18 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """Let what a block materializes last only as long as the block, and leave no files.
+
+    This suits a batch of a stream: its lineage is short, so what a lost executor held is cheap to
+    compute again, while a checkpoint for every batch would pile up without end.
+    """
+    with ExitStack() as caches:
+        caches.callback(_short_lived.reset, _short_lived.set(caches))
+        yield
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """For the length of a block, give a value to the settings that the session has left open."""

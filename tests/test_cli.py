@@ -25,7 +25,7 @@ def test_run_writes_a_result(spark, data_root, tmp_path):
     command = ["run", "load_gate", "--data", str(data_root / "sf0.001")]
     assert main([*command, "--store", f"{tmp_path}/gate", "--result", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
-    assert list(tmp_path.glob("gate/commit-*/failed"))
+    assert list(tmp_path.glob("gate/commit-*/*/table=failed"))
 
 
 def test_run_refuses_a_store_for_a_job_without_one(tmp_path):

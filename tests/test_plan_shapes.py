@@ -4,8 +4,17 @@ import re
 
 import pytest
 
+from gaugebook.plans.ingest.status import catalog_downloads, catalog_status
 from gaugebook.registry import all_jobs
-from tests.support import physical_plan
+from gaugebook.sources.tables import read_table
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    executed_plans,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 WITHOUT_SHUFFLE = [
     "may_midpoint_temps",
@@ -70,3 +79,28 @@ def test_only_the_hot_key_list_is_broadcast_when_the_summary_is_too_large(plan_o
     assert re.search(r"SortMergeJoin \[station#\d+, _salt", plan)
     broadcast_scans = re.findall(r"BroadcastExchange.*?Scan ([^\n]*)", plan, re.DOTALL)
     assert broadcast_scans and all("_slices" in scan for scan in broadcast_scans)
+
+
+@pytest.mark.parametrize("name", ["archive_report_run", "station_maxima_keep_missing"])
+def test_reports_on_huge_archives_stay_in_the_jvm_and_keep_all_ties(spark, data_root, name):
+    job, data_dir = all_jobs()[name], str(data_root / "sf0.001")
+    with settings(spark, AS_IF_HUGE), executed_plans(spark) as plans:
+        rows = rows_of(job(spark, data_dir))
+    assert plans and not any(re.search(r"EvalPython|InPandas|InArrow", plan) for plan in plans)
+    assert_same_rows(job(spark, data_dir), rows)
+
+
+def test_a_huge_archive_is_scanned_once_for_one_extreme(spark, data_root, as_if_huge):
+    with executed_plans(spark) as plans:
+        rows_of(all_jobs()["max_rain_per_station"](spark, str(data_root / "sf0.001")))
+    assert len(plans) == 2 and "".join(plans).count("ReadSchema") == 1
+
+
+@pytest.mark.parametrize("match", [catalog_downloads, catalog_status])
+def test_no_text_is_shuffled_to_match_the_catalog(spark, data_root, match):
+    data_dir = str(data_root / "sf0.001")
+    tables = [read_table(spark, data_dir, name) for name in ("station_catalog", "station_files")]
+    with executed_plans(spark) as plans:
+        rows_of(match(*tables))
+    exchanged = re.findall(r"Exchange\nInput \[\d+\]: (.*)", "".join(plans))
+    assert exchanged and not any(re.search(r"\b(text|lines?)#", columns) for columns in exchanged)

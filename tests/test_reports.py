@@ -127,6 +127,6 @@ def test_sorted_reports_come_in_code_point_order(spark, data_root, name):
 def test_sorted_reports_are_stored_in_order(spark, data_root, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         all_jobs()["archive_report_run"](spark, str(data_root / "sf0.01"), str(tmp_path))
-    parts = sorted(tmp_path.glob("commit-*/min_sun_per_station/part-*"))
+    parts = sorted(tmp_path.glob("commit-*/*/table=min_sun_per_station/part-*"))
     stations = [name for part in parts for name in pq.read_table(part)["station"].to_pylist()]
     assert len(parts) > 1 and stations == sorted(stations)

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import IntegerType, StringType, StructType
 
 from gaugebook.schemas import SchemaMismatchError, required
+from gaugebook.storage import filesystem
 from gaugebook.storage.stores import ConcurrentWriteError, KeyedStore, TableStore
 from gaugebook.workspace import CHECKPOINT_SETTING, default_settings, shared_folder
 from tests.support import assert_same_rows, table
@@ -78,8 +79,37 @@ def test_compacting_keeps_the_content_in_a_single_commit(spark, tmp_path):
     store.upsert(tables(spark, [("a", 0), ("b", 0)]))
     store.upsert(tables(spark, [("a", 1)]))
 
-    assert [store.compact().number] == [commit.number for commit in store.commits()]
-    assert_same_rows(store.read("heads"), [("a", 1), ("b", 0)])
+    store.compact()
+
+    for reader in (store, KeyedStore(spark, str(tmp_path), SCHEMAS, ["key"])):
+        assert [(commit.since, commit.number) for commit in reader.commits()] == [(0, 1)]
+        assert_same_rows(reader.read("heads"), [("a", 1), ("b", 0)])
+
+
+def test_small_changes_are_folded_into_each_other_and_not_into_a_large_base(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), SCHEMAS, ["key"], max_changes=1)
+    base = spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value")
+    store.upsert({"heads": base, "details": base})
+    for key in "123":
+        store.upsert(tables(spark, [(key, -1)]))
+
+    assert [(commit.since, commit.number) for commit in store.commits()] == [(0, 0), (1, 3)]
+    current = store.read_keys(table(spark, [("1",), ("3",), ("4",)], "key string"))
+    assert_same_rows(current["heads"], [("1", -1), ("3", -1), ("4", 4)])
+    assert_same_rows(current["details"], [("4", 4)])
+
+
+def test_the_whole_history_is_listed_only_once(spark, tmp_path, monkeypatch):
+    store, other = (TableStore(spark, str(tmp_path), {}) for _ in range(2))
+    for _ in range(5):
+        other.append({})
+    assert store.next_number() == 5
+    other.append({})
+    monkeypatch.setattr(filesystem, "glob", Mock(wraps=filesystem.glob))
+
+    assert store.next_number() == 6
+    listed = [call.args[1].split("/")[-3] for call in filesystem.glob.call_args_list]
+    assert listed == ["commit-00000004", "commit-00000005", "commit-00000006"]
 
 
 def test_default_settings_give_way_to_the_session_and_leave_no_trace(spark):

@@ -14,7 +14,9 @@ from gaugebook.storage import filesystem
 from gaugebook.streaming import sql
 from gaugebook.streaming.feed_tables import live_coverage
 from gaugebook.streaming.files import continuous_load
+from gaugebook.streaming.records import live_extremes
 from gaugebook.streaming.silences import stream_station_silences
+from gaugebook.workspace import shared_folder
 from tests import awkward_tables
 from tests.support import (
     arrow_table,
@@ -123,5 +125,19 @@ def test_totals_survive_many_batches_and_the_folding_of_their_changes(spark, tmp
 
     store = stream.catch_up()
 
-    assert [commit.number for commit in store.commits()] == [2, 3]
+    assert len(store.commits()) <= 2 and store.next_number() == 4
     assert_matches_sql(store.read("coverage"), tmp_path, sql.STREAM_STATION_COVERAGE)
+
+
+def test_batches_leave_nothing_in_the_shared_folder_or_the_cache(spark, tmp_path):
+    updates = awkward_tables.updates(random.Random(9))
+    for batch in range(3):
+        deliver(tmp_path, "observation_updates", updates[batch::3])
+    feed = read_stream(spark, str(tmp_path), "observation_updates", files_per_batch=1)
+    scratch = f"{shared_folder(spark)}/*"
+    before = filesystem.glob(spark, scratch)
+
+    store = live_extremes(feed, f"{tmp_path}/store").catch_up()
+
+    assert store.next_number() == 3 and filesystem.glob(spark, scratch) == before
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

@@ -1,5 +1,6 @@
 """Folders that hold one UTF-8 text file, ``<station>data.txt``, for each station."""
 
+import codecs
 import uuid
 from collections.abc import Iterator
 
@@ -18,12 +19,17 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
 
 def read_station_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's files as downloads: ``station, text, error``. Empty files give no row."""
-    return _scan(spark, folder, whole_files=True).select(
-        _station_of_file().alias("station"),
-        F.col("value").alias("text"),
-        F.lit(None).cast("string").alias("error"),
+    """The folder's files, empty ones included, as downloads: ``station, text, error``."""
+    scan = _scan(spark, folder, whole_files=True)
+    texts = scan.select(_station_of(F.col("_metadata.file_name")), F.col("value").alias("text"))
+    # Spark lists empty files but does not read them. Scanning only names opens no file.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    filled = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter=f"*{FILE_SUFFIX}")
+    empty = listed.select(_station_of(F.substring_index("path", "/", -1))).subtract(
+        filled.select(_station_of(F.col("_metadata.file_name")))
     )
+    files = texts.unionByName(empty.withColumn("text", F.lit("")))
+    return files.withColumn("error", F.lit(None).cast("string"))
 
 
 def read_station_lines(
@@ -32,10 +38,10 @@ def read_station_lines(
     """The lines of the folder's files, of any size, numbered from 1: ``station, line_no, line``.
 
     Ordinary files are read whole, which numbers their lines without a shuffle. Larger ones are
-    read in blocks by many tasks; they lose a byte order mark, if they start with one.
+    read in blocks by many tasks, with the same result.
     """
     is_large = F.col("_metadata.file_size") > max_whole_file_bytes
-    station = _station_of_file().alias("station")
+    station = _station_of(F.col("_metadata.file_name"))
     lines = (
         _scan(spark, folder, whole_files=True)
         .where(~is_large)
@@ -47,7 +53,8 @@ def read_station_lines(
     if large.isEmpty():
         return lines
     block = F.col("_metadata.file_block_start").alias("block")
-    return lines.unionByName(_number_lines(large.select(station, block, "value")))
+    path = F.col("_metadata.file_path").alias("path")
+    return lines.unionByName(_number_lines(large.select(station, block, path, "value")))
 
 
 def _scan(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
@@ -56,23 +63,41 @@ def _scan(spark: SparkSession, folder: str, whole_files: bool) -> DataFrame:
 
 
 def _number_lines(scanned: DataFrame) -> DataFrame:
-    """Number lines by their place in their block, plus the lines of the blocks before it."""
+    """Number lines by their place in their block, plus the lines of the blocks before it.
+
+    The line reader drops a byte order mark, so each file's first bytes are read to put it back.
+    """
+
+    @F.arrow_udf("string")
+    def byte_order_mark(paths: pa.Array) -> pa.Array:
+        def read_mark(address: str) -> str:
+            filesystem, path = pyarrow.fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+            with filesystem.open_input_file(path) as file:
+                return "\ufeff" if file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else ""
+
+        return pa.array([path and read_mark(path) for path in paths.to_pylist()], pa.string())
+
     lines = scratch_table(scanned.withColumn("place", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("station").orderBy("block"))
     blocks = (
-        lines.groupBy("station", "block")
+        lines.groupBy("station", "block", "path")
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select("station", "block", (lines_so_far - F.col("last_place")).alias("offset"))
+        .select(
+            "station",
+            "block",
+            (lines_so_far - F.col("last_place")).alias("offset"),
+            byte_order_mark(F.when(F.col("block") == 0, F.col("path"))).alias("mark"),
+        )
     )
-    return lookup_join(lines, materialize(blocks), ["station", "block"]).selectExpr(
-        "station", "place + offset AS line_no", "value AS line"
+    return lookup_join(lines.drop("path"), materialize(blocks), ["station", "block"]).selectExpr(
+        "station", "place + offset AS line_no", "if(line_no = 1, mark || value, value) AS line"
     )
 
 
-def _station_of_file() -> Column:
-    """The station that the scanned file is named after. Spark reports names percent-encoded."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return F.left(name, F.length(name) - len(FILE_SUFFIX))
+def _station_of(file_name: Column) -> Column:
+    """The station that a file is named after. Spark reports names percent-encoded."""
+    name = F.url_decode(F.replace(file_name, F.lit("+"), F.lit("%2B")))
+    return F.left(name, F.length(name) - len(FILE_SUFFIX)).alias("station")
 
 
 def write_station_folder(texts: DataFrame, folder: str) -> int:

@@ -9,6 +9,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import PySparkException
 
+from gaugebook.plans.ingest.loads import load_downloads
+from gaugebook.plans.ingest.status import catalog_downloads, require_all_loaded
 from gaugebook.schemas import CATALOG
 from gaugebook.sources.fetch import StationSite, fetch_downloads
 from gaugebook.sources.folder import read_station_folder, read_station_lines, write_station_folder
@@ -43,11 +45,19 @@ def refusal(code):
 
 def test_a_folder_gives_back_exactly_what_was_written(spark, folder):
     (folder / "notes.md").write_text("not a station")
-    expected = [(station, text, None) for station, text in TEXTS.items() if text]
+    expected = [(station, text, None) for station, text in TEXTS.items()]
     assert_same_rows(read_station_folder(spark, str(folder)), expected)
 
 
-@pytest.mark.parametrize("max_whole_file_bytes", [100, 10**6])
+def test_an_empty_file_loads_without_records(spark, folder, tmp_path):
+    catalog = table(spark, [("empty",)], CATALOG)
+    downloads = catalog_downloads(catalog, read_station_folder(spark, str(folder)))
+    status = load_downloads(downloads, f"{tmp_path}/load").read("status")
+    require_all_loaded(status)
+    assert_same_rows(status, [("empty", True, 0, 0, None)])
+
+
+@pytest.mark.parametrize("max_whole_file_bytes", [0, 100, 10**6])
 def test_lines_are_numbered_across_blocks(spark, folder, either_size, max_whole_file_bytes):
     pieces = random.Random(8).choices(["\r", "\n", "\r\n", "å", "1", "2", " "], k=5000)
     (folder / "pooldata.txt").write_bytes("".join(pieces).encode())

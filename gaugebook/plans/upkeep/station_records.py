@@ -2,22 +2,23 @@
 
 A correction can lower a maximum as well as raise it. So each extreme is stored with one month that
 holds it. As long as that month is not corrected the extreme stands or is beaten, and the station's
-history is not needed.
+history is not needed. Otherwise it is worked out again from the archive and all issues applied so
+far, which are committed together with the extremes and the list of what changed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from gaugebook.functions.readings import readings
 from gaugebook.operators.extremes import both_extremes
 from gaugebook.operators.joins import lookup_join
 from gaugebook.operators.reshape import fan_out, union_all
-from gaugebook.plans.upkeep.corrections import latest_issues
+from gaugebook.plans.upkeep.corrections import ISSUE_ORDER, latest_issues
 from gaugebook.registry import job
-from gaugebook.schemas import CATALOG, RAIN_AND_SUN, STATION_MONTH, extended
+from gaugebook.schemas import CATALOG, RAIN_AND_SUN, STATION_MONTH, UPDATES, extended
 from gaugebook.sources.tables import read_observations, read_table
-from gaugebook.storage.stores import KeyedStore
+from gaugebook.storage.stores import KeyedStore, Tables
 from gaugebook.workspace import materialize, run_folder
 
 EXTREMES = {extreme.name: extreme for extreme in both_extremes(*RAIN_AND_SUN)}
@@ -26,11 +27,21 @@ STATION_EXTREMES = extended(
     **{name: DoubleType() for name in EXTREMES},
     **{f"{name}_month": LongType() for name in EXTREMES},
 )
+APPLIED_ISSUES = StructType([UPDATES[name] for name in STATION_MONTH + ISSUE_ORDER + RAIN_AND_SUN])
+CHANGES = extended(
+    CATALOG,
+    measure=StringType(),
+    direction=StringType(),
+    old_value=DoubleType(),
+    new_value=DoubleType(),
+    refresh=IntegerType(),
+)
 
 
 def extremes_store(spark: SparkSession, path: str) -> KeyedStore:
-    """A table ``extremes`` with one row for each station."""
-    return KeyedStore(spark, path, {"extremes": STATION_EXTREMES}, keys=["station"])
+    """Each station's ``extremes``, the ``issues`` applied to them, and their ``changes`` so far."""
+    schemas = {"extremes": STATION_EXTREMES, "issues": APPLIED_ISSUES, "changes": CHANGES}
+    return KeyedStore(spark, path, schemas, keys=["station"])
 
 
 def station_extremes(observations: DataFrame) -> DataFrame:
@@ -38,28 +49,47 @@ def station_extremes(observations: DataFrame) -> DataFrame:
     return _best_of_station(_as_candidates(observations))
 
 
-def refresh_extremes(store: KeyedStore, observations: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply a batch of updates to the stored extremes, and return those that changed.
+def refresh_extremes(store: KeyedStore, archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply a batch of updates to the stored extremes, and return the latest refresh's changes.
 
-    ``observations`` are the rows that the stored extremes describe. They are aggregated only for
-    stations where a month that holds an extreme was corrected.
+    ``archive`` is the same, uncorrected table every time; an empty store starts from its extremes.
+    Issues no newer than one applied before are ignored, so batches may come twice or in any order.
+    A batch with nothing new commits nothing, and gives the changes of the refresh before it again.
     """
-    stored = store.read("extremes")
-    issues = materialize(latest_issues(updates).select(*STATION_MONTH, *RAIN_AND_SUN))
+    if not store.commits():
+        store.overwrite(store.read_all() | {"extremes": station_extremes(archive)})
+    arrived = materialize(latest_issues(updates).select(*APPLIED_ISSUES.names))
+    issue = F.struct(*ISSUE_ORDER)
+    applied = store.read_keys(arrived)["issues"].select(*STATION_MONTH, issue.alias("applied"))
+    fresh = materialize(
+        arrived.join(applied, list(STATION_MONTH), "left")
+        .where(F.isnull("applied") | (issue > F.col("applied")))
+        .drop("applied")
+    )
+    if not fresh.isEmpty():
+        store.upsert(_refreshed(store.read_keys(fresh), archive, fresh, store.next_number()))
+    return store.read("changes").where(F.col("refresh") == store.next_number() - 1).drop("refresh")
+
+
+def _refreshed(stored: Tables, archive: DataFrame, fresh: DataFrame, refresh: int) -> Tables:
+    """The new content of the store for the stations that have ``fresh`` issues."""
+    standing = stored["issues"].join(fresh, list(STATION_MONTH), "left_anti")
+    issues = materialize(standing.unionByName(fresh))
     holders = F.array(*[f"{name}_month" for name in EXTREMES])
-    updated_stations = materialize(
-        issues.join(stored, "station")
+    stations = materialize(
+        fresh.join(stored["extremes"], "station")
         .groupBy("station")
         .agg((F.count_if(F.array_contains(holders, _month_key())) > 0).alias("lost_holder"))
     )
     candidates = [
-        stored.join(updated_stations.where("NOT lost_holder"), "station", "left_semi"),
-        _as_candidates(_uncorrected(observations, updated_stations.where("lost_holder"), issues)),
+        stored["extremes"].join(stations.where("NOT lost_holder"), "station", "left_semi"),
+        _as_candidates(_uncorrected(archive, stations.where("lost_holder"), issues)),
         _as_candidates(issues),
     ]
-    refreshed = materialize(_best_of_station(union_all(candidates)))
-    store.upsert({"extremes": refreshed})
-    return _changes(stored, refreshed)
+    extremes = materialize(_best_of_station(union_all(candidates)))
+    changes = _changes(stored["extremes"], extremes).withColumn("refresh", F.lit(refresh))
+    all_changes = stored["changes"].unionByName(changes)
+    return {"extremes": extremes, "issues": issues, "changes": all_changes}
 
 
 def _uncorrected(observations: DataFrame, stations: DataFrame, issues: DataFrame) -> DataFrame:
@@ -106,8 +136,8 @@ def refresh_station_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored extremes of the archive up to date with the feed, and list the changes."""
-    observations = read_observations(spark, data_dir)
-    store = extremes_store(spark, output_dir or run_folder(spark, "extremes"))
-    if not store.commits():
-        store.overwrite({"extremes": station_extremes(observations)})
-    return refresh_extremes(store, observations, read_table(spark, data_dir, "observation_updates"))
+    return refresh_extremes(
+        extremes_store(spark, output_dir or run_folder(spark, "extremes")),
+        read_observations(spark, data_dir),
+        read_table(spark, data_dir, "observation_updates"),
+    )

@@ -5,6 +5,7 @@ The download errors are made up for the tests.
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugebook.plans.ingest.loads import load_downloads, load_missing_stations
@@ -14,8 +15,9 @@ from gaugebook.plans.upkeep import corrections, refetches, station_records
 from gaugebook.schemas import CATALOG, DOWNLOADS, OBSERVATIONS, UPDATES
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.storage import filesystem
+from gaugebook.workspace import shared_folder
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_rows, record, rows_of, station_text, table
+from tests.support import assert_same_rows, record, rows_of, station_text, table, write_table
 
 
 def text_of(*years):
@@ -122,20 +124,54 @@ def test_an_older_issue_never_overwrites_a_newer_one(spark, tmp_path):
 
 def test_refreshed_extremes_equal_a_full_recomputation(spark, data_root, tmp_path):
     data_dir = str(data_root / "sf0.01")
+    archive = read_observations(spark, data_dir)
     updates = read_table(spark, data_dir, "observation_updates")
     merged = corrections.observation_store(spark, f"{tmp_path}/observations")
-    corrections.store_observations(merged, read_observations(spark, data_dir))
+    corrections.store_observations(merged, archive)
     store = station_records.extremes_store(spark, f"{tmp_path}/extremes")
-    store.overwrite({"extremes": station_records.station_extremes(merged.read("observations"))})
     values = ["station", *station_records.EXTREMES]
 
-    for batch in map(updates.where, ["year(issued_at) <= 2024", "year(issued_at) > 2024"]):
-        station_records.refresh_extremes(store, merged.read("observations"), batch)
+    for batch in map(updates.where, ["update_id % 2 = 0", "update_id % 2 != 0"]):
+        station_records.refresh_extremes(store, archive, batch)
         corrections.merge_updates(merged, batch)
         recomputed = station_records.station_extremes(merged.read("observations"))
         assert_same_rows(store.read("extremes").select(values), rows_of(recomputed.select(values)))
 
 
+def test_a_withdrawn_extreme_stays_withdrawn_and_no_change_is_lost(spark, tmp_path, monkeypatch):
+    archive = [record("ash", 2000, month, rain=rain) for month, rain in enumerate([100, 50, 10], 1)]
+    write_table(tmp_path, "observations", archive)
+    create_marker = filesystem.create_marker
+
+    def stop_after_commit(*arguments):
+        create_marker(*arguments)
+        raise InterruptedError
+
+    def correct(month, rain):
+        issue = (month, datetime(2024, 1, month), *record("ash", 2000, month, rain=rain))
+        write_table(tmp_path, "observation_updates", [issue])
+        return station_records.refresh_station_records(spark, str(tmp_path), f"{tmp_path}/store")
+
+    assert_same_rows(correct(1, 20), [("ash", "rain", "max", 100.0, 50.0)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(filesystem, "create_marker", stop_after_commit)
+        correct(2, 30)
+
+    assert_same_rows(correct(2, 30), [("ash", "rain", "max", 50.0, 30.0)])
+    history = station_records.extremes_store(spark, f"{tmp_path}/store").read("changes")
+    assert_same_rows(history.select("refresh", "new_value"), [(1, 50.0), (2, 30.0)])
+
+
+def test_a_load_writes_each_record_once(spark, first, tmp_path):
+    scratch = f"{shared_folder(spark)}/*"
+    before = filesystem.glob(spark, scratch)
+    load_downloads(first, str(tmp_path))
+
+    files = map(pq.read_table, tmp_path.rglob("*.parquet"))
+    years = [rows["year"].drop_null() for rows in files if "year" in rows.column_names]
+    assert sum(map(len, years)) == 2 and filesystem.glob(spark, scratch) == before
+
+
 def test_every_row_is_either_clean_or_quarantined(spark, tmp_path):
     write_awkward_tables(tmp_path)
     observations = read_observations(spark, str(tmp_path))

@@ -4,6 +4,7 @@ MLlib's k-means starts from random centers, which a few wild points can capture.
 meaningful grouping needs no luck, and the clusters are never looser than that grouping.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugebook.functions.vectors import elementwise, matrix_literal, squared_distance
 
+logger = logging.getLogger(__name__)
+
 Vector = Sequence[float]
 
 
@@ -24,14 +27,17 @@ def refine_clusters(
 ) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1`` to points with a ``vector``, improving on ``start``.
 
-    Iterates until ``settled_share`` of the points are nearest to the mean of their own cluster.
-    All ``k`` clusters are used if there are that many distinct vectors. Each iteration is one
-    aggregation to ``k`` rows, so ``points`` should be materialized.
+    Iterates until ``settled_share`` of the points are nearest to the mean of their own cluster,
+    and warns if that takes over ``max_iterations``. All ``k`` clusters are used if there are that
+    many distinct vectors. Each iteration is one aggregation to ``k`` rows, so ``points`` should be
+    materialized.
     """
     mean = elementwise("avg(vector[{i}])", dimensions).alias("mean")
     clusters = points.groupBy(start.alias("cluster")).agg(mean).collect()
     cluster = start
-    for _ in range(max_iterations if clusters else 0):
+    if not clusters:
+        return points.withColumn("cluster", cluster)
+    for _ in range(max_iterations):
         means = [row.mean for row in sorted(clusters)]
         centers = _fill_empty_clusters(points, means, k)
         nearest = _nearest(centers)
@@ -49,6 +55,8 @@ def refine_clusters(
         if len(centers) == len(means) and stayed >= settled_share:
             break
         cluster = nearest
+    else:
+        logger.warning("The clusters had not settled after %d iterations", max_iterations)
     return points.withColumn("cluster", cluster)
 
 

@@ -22,20 +22,24 @@ from gaugebook.workspace import materialize, scratch_table
 # Tasks receive this module's code with their closure, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BOX_SIZE = 4096
+
 # A box is cut at these many standard deviations from its mean: the quartiles of a bell curve.
 _CUT_SIGMAS = (-0.674, 0.0, 0.674)
 _MAX_LEVELS = 64
 _QUERIES_PER_STEP = 128
+_ROUNDING = 1e-12
 
 
 def nearest_neighbors(
-    points: DataFrame, dimensions: int, k: int, slack: float = 1.0, box_size: int = 4096
+    points: DataFrame, dimensions: int, k: int, slack: float = 1.0, box_size: int = BOX_SIZE
 ) -> DataFrame:
     """The ``k`` nearest others of each point: ``id, position, neighbor, distance``.
 
     ``points`` has a unique ``id`` and a ``vector``. Distances are Euclidean and always true. With
-    ``slack`` 1 the neighbors are exact. A larger slack skips boxes that could bring a neighbor at
-    most that many times closer, which saves most visits and rarely changes the answer.
+    ``slack`` 1 the neighbors are exact, and ties go to the smaller id. A larger slack skips boxes
+    that could bring a neighbor at most that many times closer, which saves most visits and rarely
+    changes the answer.
     """
     # Equal vectors share one search, for k + 1 points, since one of those may be the asker itself.
     # Copies beyond the first k + 1 could only ever tie with them, and need not be found.
@@ -77,7 +81,9 @@ def _cut_into_boxes(
     part = F.size(F.filter("cuts", lambda cut: cut < F.get("vector", "axis")))
 
     levels = []
-    for _ in range(_MAX_LEVELS if boxed.count() > box_size else 0):
+    if boxed.count() <= box_size:
+        return boxed, levels
+    while True:
         crowded = materialize(
             boxed.groupBy("box")
             .agg(F.count("*").alias("points"), center, sigmas)
@@ -87,7 +93,9 @@ def _cut_into_boxes(
             .withColumn("variance", dot(F.col("sigmas"), F.col("sigmas")))
         )
         if crowded.isEmpty():
-            break
+            return boxed, levels
+        if len(levels) == _MAX_LEVELS:
+            raise RuntimeError(f"{_MAX_LEVELS} cuts left a box with more than {box_size} points")
         join = join_strategy(crowded)
         levels.append((crowded.select("box", "axis", "cuts"), join))
         boxed = scratch_table(
@@ -95,7 +103,6 @@ def _cut_into_boxes(
             .withColumns({"box": _sub_box(part), "reach": reach})
             .select(*boxed.columns)
         )
-    return boxed, levels
 
 
 def _other_boxes_in_reach(
@@ -168,7 +175,7 @@ def _search(askers: DataFrame, boxed: DataFrame, by: Sequence[str], wanted: int)
 
 
 def _search_box(askers: pa.Table, members: pa.Table, wanted: int) -> pa.Table:
-    count = min(wanted, members.num_rows)
+    count, members = min(wanted, members.num_rows), members.sort_by("id")
     chosen, distances = np.empty(0, dtype=np.int64), np.empty(0)
     if askers.num_rows and count:
         chosen, distances = _closest_rows(_matrix(askers), _matrix(members), count)
@@ -183,17 +190,25 @@ def _search_box(askers: pa.Table, members: pa.Table, wanted: int) -> pa.Table:
 def _closest_rows(asking: np.ndarray, inside: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """For each asking row, the positions and distances of the ``count`` closest rows inside.
 
-    They are picked by a matrix product, which is fast but cancels digits, and then measured anew.
+    A matrix product is fast but cancels digits, so it only draws up a shortlist with room for its
+    error. Those rows are measured anew, and ties go to the earlier one.
     """
     middle = np.median(inside, axis=0)
     centered = inside - middle
     half_squares = (centered**2).sum(axis=1) / 2
-    chosen = np.empty((len(asking), count), dtype=np.int64)
+    chosen, distances = [], []
     for start in range(0, len(asking), _QUERIES_PER_STEP):
-        step = slice(start, start + _QUERIES_PER_STEP)
-        remoteness = half_squares - (asking[step] - middle) @ centered.T
-        chosen[step] = np.argpartition(remoteness, count - 1)[:, :count]
-    return chosen, np.linalg.norm(asking[:, None, :] - inside[chosen], axis=2)
+        queries = asking[start : start + _QUERIES_PER_STEP]
+        remoteness = half_squares - (queries - middle) @ centered.T
+        bound = np.partition(remoteness, count - 1)[:, count - 1]
+        bound += _ROUNDING * (np.abs(bound) + ((queries - middle) ** 2).sum(axis=1))
+        query, row = np.nonzero(~(remoteness > bound[:, None]))
+        distance = np.linalg.norm(queries[query] - inside[row], axis=1)
+        firsts = np.searchsorted(query, np.arange(len(queries)))
+        closest = np.lexsort([distance, query])[firsts[:, None] + np.arange(count)]
+        chosen.append(row[closest])
+        distances.append(distance[closest])
+    return np.concatenate(chosen), np.concatenate(distances)
 
 
 def _matrix(table: pa.Table) -> np.ndarray:

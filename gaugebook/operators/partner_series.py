@@ -7,7 +7,6 @@ optimizer does not run them again for each filter on their result.
 """
 
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,29 +43,35 @@ class StepTest:
     least_sigma: float = 0.05
 
     def steps(self, series: Column, partners: Column) -> Column:
-        """The steps of ``series``: from time ``at`` on, it is higher by ``shift``."""
+        """The steps of ``series``: from time ``at`` on, it is higher by ``shift``.
+
+        Null, rather than empty, if there is no time at which enough partners could measure one.
+        """
         step = pa.struct({"at": pa.int64(), "shift": pa.float64(), "score": pa.float64()})
 
         @F.arrow_udf("array<struct<at: bigint, shift: double, score: double>>")
         def find(owns: pa.Array, others: pa.Array) -> pa.Array:
-            found = [list(self._find(*_align(*pair))) for pair in zip(owns, others)]
+            found = [self._find(*_align(*pair)) for pair in zip(owns, others)]
             return pa.array(found, pa.list_(step))
 
         return find.asNondeterministic()(series, partners)
 
-    def _find(self, times: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> Iterator[tuple]:
+    def _find(self, times: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> list[tuple] | None:
         """Take the clearest step, level it out and look again, since it may have hidden others."""
         times, differences = times[~np.isnan(own)], (own - theirs)[:, ~np.isnan(own)]
-        is_open = np.ones(len(times), dtype=bool)
+        is_open, found = np.ones(len(times), dtype=bool), []
         while is_open.any():
             shift, score = self._measure(differences)
+            if np.isnan(score).all():
+                break
             score[np.isnan(score) | ~is_open | (np.abs(shift) < self.min_shift)] = 0
             best = int(score.argmax())
             if score[best] < self.min_score:
-                return
-            yield times[best], shift[best], score[best]
+                return found
+            found.append((times[best], shift[best], score[best]))
             differences[:, best:] -= shift[best]
             is_open[max(best - self.min_each_side, 0) : best + self.min_each_side] = False
+        return found or None
 
     def _measure(self, differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For a step at each time, the median shift and score, or NaN with too few partners."""
@@ -83,31 +88,35 @@ class StepTest:
         return _median(shift, self.min_partners), np.abs(_median(score, self.min_partners))
 
 
-def hole_estimates(series: Column, partners: Column, min_partners: int) -> Column:
-    """A ``value`` for each time ``at`` which ``series`` is null, between its first and last value.
+def estimates_at(times: Column, series: Column, partners: Column, min_partners: int) -> Column:
+    """For each of ``times``, as ``at``: the ``value`` that ``series`` should have had then.
 
     It is the median of the ``partners`` that have one then, each moved by its mean difference
-    from the series.
+    from the series, or null if they are fewer than ``min_partners``.
     """
     hole = pa.struct({"at": pa.int64(), "value": pa.float64(), "partners": pa.int32()})
 
-    def estimate(times: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> list[tuple]:
-        guesses = theirs + _row_means(own - theirs)[:, None]
-        values, counts = _median(guesses, min_partners), (~np.isnan(guesses)).sum(axis=0)
-        seen = np.cumsum(~np.isnan(own))
-        wanted = np.isnan(own) & (seen > 0) & (seen < seen[-1]) & (counts >= min_partners)
-        return list(zip(times[wanted], values[wanted], counts[wanted]))
+    def estimate(wanted: pa.ListScalar, own: pa.StructScalar, others: pa.ListScalar) -> list[tuple]:
+        _, values, theirs = _align(own, others)
+        at = np.sort(wanted.values.to_numpy())
+        guesses = _values_at(at, others) + _row_means(values - theirs)[:, None]
+        return list(zip(at, _median(guesses, min_partners), (~np.isnan(guesses)).sum(axis=0)))
 
     @F.arrow_udf("array<struct<at: bigint, value: double, partners: int>>")
-    def fill(owns: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([estimate(*_align(*pair)) for pair in zip(owns, others)], pa.list_(hole))
+    def fill(wanted: pa.Array, owns: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array(list(map(estimate, wanted, owns, others)), pa.list_(hole), from_pandas=True)
 
-    return fill.asNondeterministic()(series, partners)
+    return fill.asNondeterministic()(times, series, partners)
 
 
 def _align(own: pa.StructScalar, partners: pa.ListScalar) -> tuple[np.ndarray, ...]:
-    """A series' times and values, and a row of each partner's values at those times, or NaN."""
+    """A series' times and values, and a row of each partner's values at those times."""
     times = own["times"].values.to_numpy()
+    return times, own["values"].values.to_numpy(zero_copy_only=False), _values_at(times, partners)
+
+
+def _values_at(times: np.ndarray, partners: pa.ListScalar) -> np.ndarray:
+    """A row for each partner, with its values at the ascending ``times``, or NaN."""
     time_lists, value_lists = partners.values.flatten()
     their_times = time_lists.flatten().to_numpy()
     their_values = value_lists.flatten().to_numpy(zero_copy_only=False)
@@ -116,7 +125,7 @@ def _align(own: pa.StructScalar, partners: pa.ListScalar) -> tuple[np.ndarray, .
     is_shared = times.searchsorted(their_times, side="right") > columns
     theirs = np.full((len(partners), len(times)), np.nan)
     theirs[rows[is_shared], columns[is_shared]] = their_values[is_shared]
-    return times, own["values"].values.to_numpy(zero_copy_only=False), theirs
+    return theirs
 
 
 def _row_means(values: np.ndarray) -> np.ndarray:

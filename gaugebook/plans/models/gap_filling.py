@@ -1,49 +1,105 @@
 """Estimating the months that a temperature series lacks, from what similar stations saw.
 
-One missing month is enough to cost a station its yearly mean, so filling short holes recovers many
-years. Whole missing years are left alone.
+One missing month is enough to cost a station its yearly mean, so filling holes recovers many years.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import month_of, year_of
+from gaugebook.functions.months import MONTHS_PER_YEAR, month_index, month_of, year_of
 from gaugebook.operators.joins import lookup_join
-from gaugebook.operators.partner_series import hole_estimates
-from gaugebook.operators.year_grid import temp_grid
-from gaugebook.plans.models.partners import departure_series, partner_pairs, with_partner_series
+from gaugebook.operators.partner_series import estimates_at
+from gaugebook.operators.spans import month_runs
+from gaugebook.operators.year_grid import grid_months, temp_grid
+from gaugebook.plans.models.partners import (
+    departure_series,
+    is_plausible,
+    partner_pairs,
+    with_partner_series,
+)
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
+from gaugebook.workspace import scratch_table
 
 MIN_PARTNERS = 3
+# A gap longer than any station has existed comes from a mistyped year.
+LONGEST_GAP_MONTHS = 300 * MONTHS_PER_YEAR
+
+LONG_GAP = "long_gap"
+SHORT_SERIES = "short_series"
+FEW_PARTNERS = "few_partners"
 
 
 def temp_gap_estimates(observations: DataFrame, min_partners: int = MIN_PARTNERS) -> DataFrame:
-    """An ``estimate`` of the midpoint temperature for each hole in a station's series.
+    """A row for each hole in a station's temperatures, with an ``estimate`` or a ``reason``.
+
+    A hole is a month between the station's first and last that has no temperature, or any month
+    with a grossly wrong one, which is then given as ``replaces``. It is filled with the station's
+    usual value plus the departure that its ``partners`` saw that month.
 
-    A hole is a month between the station's first and last that has no temperature, or a grossly
-    wrong one. It is filled with the station's usual value plus the departure that its
-    ``partners`` saw that month, if enough of them saw it.
+    The estimate is null if too few of them saw it (``few_partners``), or if the station has too
+    little data for a usual value (``short_series``). A gap of over 300 years is a single row for
+    its first month (``long_gap``); ``months`` is its length, and 1 on every other row.
     """
-    series = departure_series(temp_grid(observations))
-    holed = series.where(F.exists("series.values", F.isnull))
-    pairs = partner_pairs(series).join(holed, "station", "left_semi")
-    holes = hole_estimates(F.col("series"), F.col("partner_series"), min_partners)
+    grid = scratch_table(temp_grid(observations))
+    series = departure_series(grid)
+    cycles = series.select("station", "cycle")
+    holes = scratch_table(_gaps(grid).unionByName(_wild_months(grid, cycles), True))
+    wanted = holes.where("months = 1").groupBy("station").agg(F.collect_list("at").alias("wanted"))
+    pairs = partner_pairs(series).join(wanted, "station", "left_semi")
+    found = estimates_at(F.col("wanted"), F.col("series"), F.col("partner_series"), min_partners)
+    departures = (
+        with_partner_series(series.join(wanted, "station"), pairs, series, lookup_join)
+        .select("station", found.alias("found"))
+        .select("station", F.inline("found"))
+    )
+
     at = F.col("at")
+    reason = (
+        F.when(F.col("months") > 1, LONG_GAP)
+        .when(F.isnull("cycle"), SHORT_SERIES)
+        .when(F.isnull("value"), FEW_PARTNERS)
+    )
     return (
-        with_partner_series(holed, pairs, series, lookup_join)
-        .select("station", "cycle", holes.alias("holes"))
-        .select("station", "cycle", F.inline("holes"))
+        holes.join(cycles, "station", "left")
+        .join(departures, ["station", "at"], "left")
         .select(
             "station",
             year_of(at).alias("year"),
             month_of(at).alias("month"),
+            "months",
             (F.element_at("cycle", month_of(at)) + F.col("value")).alias("estimate"),
-            "partners",
+            F.zeroifnull("partners").alias("partners"),
+            "replaces",
+            reason.alias("reason"),
         )
     )
 
 
+def _gaps(grid: DataFrame) -> DataFrame:
+    """``station, at, months`` for what lies between the runs of months that have a temperature."""
+    next_run = F.lead("first").over(Window.partitionBy("station").orderBy("first"))
+    last, length = F.col("last"), F.col("length")
+    return (
+        month_runs(grid, "present")
+        .withColumn("length", next_run - last - 1)
+        .where(length > 0)
+        .withColumn("months", F.when(length > LONGEST_GAP_MONTHS, length).otherwise(1))
+        .withColumn("at", F.explode(F.sequence(last + 1, last + length, F.col("months"))))
+        .select("station", "at", "months")
+    )
+
+
+def _wild_months(grid: DataFrame, cycles: DataFrame) -> DataFrame:
+    months = grid_months(grid.join(cycles, "station"), ["station", "year", "cycle"], ["temp"])
+    return months.where(~is_plausible(F.col("temp"), F.element_at("cycle", F.col("month")))).select(
+        "station",
+        month_index().alias("at"),
+        F.lit(1).alias("months"),
+        F.col("temp").alias("replaces"),
+    )
+
+
 @job
 def fill_temp_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the missing months of each station's temperature series from similar stations."""

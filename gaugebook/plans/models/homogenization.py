@@ -1,10 +1,12 @@
 """Finding and removing artificial jumps in temperature series.
 
-Moving a station or changing its thermometer shifts all its later values, while weather and climate
-are shared with similar stations. This follows the pairwise approach of Menne and Williams,
+Moving a station or changing its thermometer shifts all its later values, while warm and cold
+spells are shared with similar stations. This follows the pairwise approach of Menne and Williams,
 "Homogenization of Temperature Series via Pairwise Comparisons" (2009).
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,22 @@ from gaugebook.operators.year_grid import grid_months, temp_grid
 from gaugebook.plans.models.partners import departure_series, partner_pairs, with_partner_series
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
-from gaugebook.workspace import materialize
+from gaugebook.workspace import materialize, scratch_table
+
+logger = logging.getLogger(__name__)
 
+MAX_PASSES = 12
 
-def find_breaks(grid: DataFrame, test: StepTest = StepTest(), passes: int = 2) -> DataFrame:
-    """``station, breaks`` for each station of a ``temp_grid`` that has any jump.
+
+def find_breaks(
+    grid: DataFrame, test: StepTest = StepTest(), max_passes: int = MAX_PASSES
+) -> DataFrame:
+    """``station, breaks`` for each station of a ``temp_grid`` that could be tested.
 
     The first pass compares raw series. A partner's own jump disturbs that, so each further pass
-    starts afresh for the stations that have such a partner, with the partners corrected.
+    starts afresh, with the partners corrected, for the stations of which a partner has shown more
+    jumps than ever before. The search has settled when there is none; two stations that only hand
+    one jump back and forth do not keep it going. It warns if it stops at ``max_passes`` instead.
     """
     series = departure_series(grid)
     pairs = partner_pairs(series)
@@ -32,15 +42,27 @@ def find_breaks(grid: DataFrame, test: StepTest = StepTest(), passes: int = 2) -
 
     def compare(chosen_pairs: DataFrame, partner_series: DataFrame) -> DataFrame:
         stations = with_partner_series(series, chosen_pairs, partner_series, join)
-        return stations.select("station", steps.alias("breaks")).where(F.size("breaks") > 0)
-
-    breaks = materialize(compare(pairs, series))
-    for _ in range(passes - 1):
-        jumpy = breaks.selectExpr("station AS partner")
-        disturbed = materialize(join(pairs, jumpy, ["partner"], "left_semi").select("station"))
-        again = compare(pairs.join(disturbed, "station", "left_semi"), _corrected(series, breaks))
-        breaks = materialize(breaks.join(disturbed, "station", "left_anti").unionByName(again))
-    return breaks
+        return stations.select("station", steps.alias("breaks")).where(F.isnotnull("breaks"))
+
+    found = scratch_table(compare(pairs, series).withColumn("most_before", F.lit(0)))
+    has_news = F.size("breaks") > F.col("most_before")
+    passes = 1
+    while unsettled := found.where(has_news).count():
+        if passes == max_passes:
+            logger.warning("%d station(s) still showed new jumps in pass %d", unsettled, passes)
+            break
+        jumpy = found.where(has_news).selectExpr("station AS partner")
+        disturbed = join(pairs, jumpy, ["partner"], "left_semi").select("station")
+        again = compare(pairs.join(disturbed, "station", "left_semi"), _corrected(series, found))
+        found = scratch_table(
+            found.join(again.withColumnRenamed("breaks", "anew"), "station", "left").select(
+                "station",
+                F.coalesce("anew", "breaks").alias("breaks"),
+                F.greatest("most_before", F.size("breaks")).alias("most_before"),
+            )
+        )
+        passes += 1
+    return found.drop("most_before")
 
 
 def list_breaks(breaks: DataFrame) -> DataFrame:
@@ -58,7 +80,7 @@ def homogenized_temps(observations: DataFrame, test: StepTest = StepTest()) -> D
     """Each station's monthly ``temp``, its ``adjustment`` and their sum, ``homogenized_temp``.
 
     Earlier months are moved to the level of the latest, so new observations need no adjustment.
-    Stations too short or too isolated to be tested are left as they are.
+    Stations too short or too isolated to be ``tested`` are left as they are.
     """
     grid = materialize(temp_grid(observations))
     years = lookup_join(grid, find_breaks(grid, test), ["station"], "left")
@@ -66,6 +88,7 @@ def homogenized_temps(observations: DataFrame, test: StepTest = StepTest()) -> D
         grid_months(years, ["station", "year", "breaks"], ["temp"])
         .withColumn("adjustment", _adjustment(month_index()))
         .withColumn("homogenized_temp", F.col("temp") + F.col("adjustment"))
+        .withColumn("tested", F.isnotnull("breaks"))
         .drop("breaks")
     )
 
@@ -75,7 +98,7 @@ def _corrected(series: DataFrame, breaks: DataFrame) -> DataFrame:
     values = F.zip_with(own["times"], own["values"], lambda at, value: value + _adjustment(at))
     corrected = own.withField("values", values.cast("array<float>"))
     return series.join(breaks, "station", "left").select(
-        "station", F.when(F.isnull("breaks"), own).otherwise(corrected).alias("series")
+        "station", F.when(F.size("breaks") > 0, corrected).otherwise(own).alias("series")
     )
 
 

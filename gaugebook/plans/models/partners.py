@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gaugebook.functions.months import MONTHS_PER_YEAR
 from gaugebook.functions.vectors import elementwise
 from gaugebook.operators.joins import Join
-from gaugebook.operators.neighbors import nearest_neighbors
+from gaugebook.operators.neighbors import BOX_SIZE, nearest_neighbors
 from gaugebook.operators.reshape import with_columns_once
-from gaugebook.plans.models.similar_stations import SEARCH_SLACK, harmonics
+from gaugebook.plans.models.similar_stations import harmonics
 from gaugebook.workspace import materialize, scratch_table
 
 PARTNERS = 7
@@ -19,6 +19,11 @@ WILDEST_DEPARTURE = 8.0
 _MONTHS_PER_DEGREE = 24
 
 
+def is_plausible(temp: Column, usual: Column) -> Column:
+    """False for a temperature so far from the usual one that it must be wrong."""
+    return F.abs(temp - usual) <= WILDEST_DEPARTURE
+
+
 def departure_series(grid: DataFrame) -> DataFrame:
     """One row for each station of a ``temp_grid`` that has a few years and all calendar months.
 
@@ -37,7 +42,7 @@ def departure_series(grid: DataFrame) -> DataFrame:
     cycle = F.transform(F.transform(by_month, lambda temps: F.sort_array(temps)), _middle)
 
     def departure(temp: Column, usual: Column) -> Column:
-        return F.when(F.abs(temp - usual) <= WILDEST_DEPARTURE, temp - usual).cast("float")
+        return F.when(is_plausible(temp, usual), temp - usual).cast("float")
 
     values = F.transform("years.temp", lambda temps: F.zip_with(temps, "cycle", departure))
     series = F.struct(F.flatten("years.times").alias("times"), F.flatten(values).alias("values"))
@@ -48,12 +53,18 @@ def departure_series(grid: DataFrame) -> DataFrame:
     )
 
 
-def partner_pairs(series: DataFrame, partners: int = PARTNERS) -> DataFrame:
-    """``station, partner``: the others most alike in yearly cycle and in period of operation."""
+def partner_pairs(
+    series: DataFrame, partners: int = PARTNERS, box_size: int = BOX_SIZE
+) -> DataFrame:
+    """``station, partner``: the others most alike in yearly cycle and in period of operation.
+
+    The search is exact, so the partners do not depend on how many boxes it takes.
+    """
     period = [end("series.times") / _MONTHS_PER_DEGREE for end in (F.array_min, F.array_max)]
     vector = F.concat(harmonics(F.col("cycle")), F.array(*period))
     points = materialize(series.select(F.col("station").alias("id"), vector.alias("vector")))
-    neighbors = nearest_neighbors(points, MONTHS_PER_YEAR + len(period), partners, SEARCH_SLACK)
+    dimensions = MONTHS_PER_YEAR + len(period)
+    neighbors = nearest_neighbors(points, dimensions, partners, slack=1, box_size=box_size)
     return materialize(neighbors.selectExpr("id AS station", "neighbor AS partner"))
 
 

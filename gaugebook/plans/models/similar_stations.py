@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.months import MONTHS_PER_YEAR, by_month, is_calendar_month
 from gaugebook.functions.readings import has_both_temps, midpoint_temp
 from gaugebook.functions.vectors import dot, matrix_literal
-from gaugebook.operators.neighbors import nearest_neighbors
+from gaugebook.operators.neighbors import BOX_SIZE, nearest_neighbors
 from gaugebook.operators.reshape import with_columns_once
 from gaugebook.registry import job
 from gaugebook.sources.tables import read_observations
@@ -44,7 +44,9 @@ def harmonics(cycle: Column) -> Column:
     )
 
 
-def similar_stations(observations: DataFrame, k: int = 5, slack: float = SEARCH_SLACK) -> DataFrame:
+def similar_stations(
+    observations: DataFrame, k: int = 5, slack: float = SEARCH_SLACK, box_size: int = BOX_SIZE
+) -> DataFrame:
     """For each station, the ``k`` others with the closest cycle of mean midpoint temperature.
 
     ``distance`` is Euclidean over the twelve months. A ``slack`` of 1 makes the search exact.
@@ -52,7 +54,7 @@ def similar_stations(observations: DataFrame, k: int = 5, slack: float = SEARCH_
     cycles = yearly_cycles(observations.where(has_both_temps()), temp=midpoint_temp())
     points = with_columns_once(cycles, vector=harmonics(F.col("temp")))
     points = points.selectExpr("station AS id", "vector")
-    neighbors = nearest_neighbors(materialize(points), MONTHS_PER_YEAR, k, slack)
+    neighbors = nearest_neighbors(materialize(points), MONTHS_PER_YEAR, k, slack, box_size)
     return neighbors.withColumnRenamed("id", "station")
 
 

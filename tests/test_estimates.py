@@ -10,17 +10,18 @@ from gaugebook.functions.sql import CALENDAR_RECORDS
 from gaugebook.operators.year_grid import temp_grid
 from gaugebook.plans.climate import sketches
 from gaugebook.plans.models import climate_types, forecast, gap_filling, homogenization, sunshine
-from gaugebook.plans.models.similar_stations import approx_similar_stations
+from gaugebook.plans.models.partners import departure_series, partner_pairs
+from gaugebook.plans.models.similar_stations import approx_similar_stations, similar_stations
 from gaugebook.schemas import OBSERVATIONS, STATION_MONTH
 from gaugebook.sources.tables import read_observations
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_rows, database, record, rows_of, table
+from tests.support import assert_same_rows, database, record, rows_of, table, write_table
 
 
 @pytest.fixture(scope="module", params=["awkward", "sf0.001", "sf0.01", "sf0.1"])
-def data_dir(request, data_root, tmp_path_factory):
+def data_dir(request, tmp_path_factory):
     if request.param != "awkward":
-        return data_root / request.param
+        return request.getfixturevalue("data_root") / request.param
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return folder
@@ -36,7 +37,7 @@ def cycles(records, column):
 
 
 def stored(folder, name):
-    (path,) = folder.glob(f"commit-*/{name}")
+    (path,) = folder.glob(f"commit-*/*/table={name}")
     return pd.read_parquet(path)
 
 
@@ -131,22 +132,28 @@ def test_forecast_is_no_worse_than_the_mean(spark, data_dir, records):
 
     found = forecast.temp_forecasts(read_observations(spark, str(data_dir)).where("year < 3000"))
 
-    assert_same_rows(found.drop("forecast"), expected.itertuples(index=False, name=None))
+    assert_same_rows(found.drop("forecast", "model"), expected.itertuples(index=False, name=None))
     (error,) = found.agg(F.avg(F.abs(F.col("forecast") - F.col("temp")))).first()
     assert error <= 1.05 * (expected.baseline - expected.midpoint).abs().mean()
 
 
-@pytest.mark.parametrize(("last_year", "expected"), [(2019, 15.9), (9999, 12.9)])
-def test_warming_is_carried_forward_only_if_that_held_up_in_a_trial(spark, last_year, expected):
+@pytest.mark.parametrize(
+    ("last_year", "expected", "model"), [(2019, 15.9, "warming"), (9999, 12.9, "baseline")]
+)
+def test_warming_is_carried_forward_only_if_that_held_up_in_a_trial(
+    spark, tmp_path, last_year, expected, model
+):
     years = [*range(1960, 2019), last_year]
     rows = [
         record(f"s{station}", year, month, 10 + age / 10, 10 + age / 10)
         for station, month in np.ndindex(100, 13)
         for age, year in enumerate(years)
     ]
-    forecasts = forecast.temp_forecasts(table(spark, rows, OBSERVATIONS))
+    write_table(tmp_path, "observations", rows)
+    forecasts = forecast.forecast_monthly_temps(spark, str(tmp_path), f"{tmp_path}/store")
     latest = forecasts.where(f"year = {last_year}").first()
     assert latest.forecast == pytest.approx(expected, abs=0.3)
+    assert list(stored(tmp_path / "store", "errors").model) == [model]
 
 
 def test_held_out_values_do_not_reach_the_models(spark, data_root):
@@ -177,12 +184,55 @@ def test_hidden_months_are_filled_better_than_by_the_usual_value(spark, data_roo
 
     filled = gap_filling.temp_gap_estimates(observations.where(~is_hidden)).toPandas().merge(hidden)
 
+    filled = filled.dropna(subset="estimate")
     assert len(filled) > 0.85 * len(hidden)
     errors = filled[["estimate", "usual"]].sub(filled.temp, axis=0).abs().mean()
     assert errors.estimate < 0.85 * errors.usual
 
 
-def test_planted_jumps_are_found_and_shared_warming_is_kept(spark, either_size):
+def test_every_hole_gets_a_row_with_an_estimate_or_a_reason(spark):
+    def temp(station, year, month):
+        return station + month + year % 3
+
+    hidden = {(2003, month) for month in range(1, 13)} | {(2005, 6)}
+    rows = [
+        record(f"s{station}", year, month, *[float(temp(station, year, month))] * 2)
+        for station in range(5)
+        for year in range(2000, 2010)
+        for month in range(1, 13)
+        if (year, month) != (2007, 2) and not (station == 0 and (year, month) in hidden)
+    ]
+    # A keying error in one of the warm years, where it leaves the median as it is.
+    rows.append(record("s1", 2006, 4, 193.0, 193.0))
+    rows += [record("brief", *when, 5.0, 1.0) for when in [(2000, 1), (2000, 3), (2_000_000, 1)]]
+
+    holes = gap_filling.temp_gap_estimates(table(spark, rows, OBSERVATIONS))
+
+    expected = [
+        *[("s0", *when, 1, float(temp(0, *when)), 4, None, None) for when in hidden],
+        *[(f"s{station}", 2007, 2, 1, None, 0, None, "few_partners") for station in range(5)],
+        ("s1", 2006, 4, 1, 7.0, 4, 100.0, None),
+        ("brief", 2000, 2, 1, None, 0, None, "short_series"),
+        ("brief", 2000, 4, 1_998_000 * 12 - 3, None, 0, None, "long_gap"),
+    ]
+    for found, wanted in zip(sorted(rows_of(holes)), sorted(expected), strict=True):
+        assert found == pytest.approx(wanted, abs=0.01)
+
+
+def test_partners_are_the_same_with_one_box_and_with_many(spark, data_root):
+    series = departure_series(temp_grid(read_observations(spark, str(data_root / "sf0.01"))))
+    assert_same_rows(partner_pairs(series, box_size=32), rows_of(partner_pairs(series)))
+
+
+def test_similar_stations_keep_their_recall_over_many_boxes(spark, data_root):
+    observations = read_observations(spark, str(data_root / "sf0.1"))
+    exact = similar_stations(observations, slack=1).toPandas()
+    found = similar_stations(observations, box_size=64).toPandas()
+    assert len(found) == len(exact)
+    assert len(found.merge(exact, on=["station", "neighbor"])) >= 0.95 * len(exact)
+
+
+def test_planted_jumps_are_found_and_shared_warming_is_kept(spark, either_size, caplog):
     rng = np.random.default_rng(6)
     months = np.arange(1960 * 12, 2020 * 12)
     jumps = [
@@ -192,11 +242,11 @@ def test_planted_jumps_are_found_and_shared_warming_is_kept(spark, either_size):
         ("s2", 1980, 3, -1.6),
     ]
     shared_warming = 2.0 * (months >= 1990 * 12)
-    weather = rng.normal(size=len(months)) + shared_warming + 8 * np.sin(months % 12 / 2)
+    in_common = rng.normal(size=len(months)) + shared_warming + 8 * np.sin(months % 12 / 2)
     rows = [record("brief", 2000, 1, 5.0, 1.0), record("s3", 1970, 6, 900.0, 1.0)]
     truth = {}
     for station in (f"s{n}" for n in range(14)):
-        truth[station] = weather + rng.normal(10, 1) + rng.normal(0, 0.4, len(months))
+        truth[station] = in_common + rng.normal(10, 1) + rng.normal(0, 0.4, len(months))
         temps = truth[station].copy()
         for jumper, year, month, shift in jumps:
             temps[months < year * 12 + month - 1] -= shift * (jumper == station)
@@ -207,9 +257,13 @@ def test_planted_jumps_are_found_and_shared_warming_is_kept(spark, either_size):
     for found, (station, year, month, shift) in zip(sorted(breaks.collect()), jumps, strict=True):
         assert found.station == station and found.shift == pytest.approx(shift, abs=0.25)
         assert found.year * 12 + found.month == pytest.approx(year * 12 + month, abs=1)
+    assert "new jumps" not in caplog.text
+    homogenization.find_breaks(temp_grid(observations), max_passes=1)
+    assert "new jumps" in caplog.text
 
     adjusted = homogenization.homogenized_temps(observations).orderBy("year", "month").toPandas()
     assert len(adjusted) == 14 * 720 + 1
+    assert list(adjusted.tested) == list(adjusted.station != "brief")
     assert np.allclose(adjusted.homogenized_temp, adjusted.temp + adjusted.adjustment)
     for station, series in adjusted.groupby("station"):
         if station in ("s0", "s1", "s2"):

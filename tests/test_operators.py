@@ -143,6 +143,12 @@ def test_kmeans_fills_the_clusters_that_its_start_left_empty(spark, distinct):
     assert len(pairs) == distinct and {cluster for _, cluster in pairs} == set(range(distinct))
 
 
+def test_kmeans_warns_if_it_stops_before_settling(spark, caplog):
+    points = table(spark, [(n, [float(n)]) for n in range(40)], POINTS)
+    refine_clusters(points, F.col("id") % 2, k=2, dimensions=1, max_iterations=1)
+    assert "had not settled" in caplog.text
+
+
 def test_least_squares_with_shared_slopes_and_a_constant_column(spark):
     rng = np.random.default_rng(5)
     group, x = np.arange(200) % 2, rng.normal(size=200)

@@ -53,8 +53,17 @@ STUCK_VALUE_RUNS = f"""
         FROM (SELECT *, row_number() OVER (PARTITION BY station, measure, value
                                            ORDER BY month_index) AS place
               FROM months WHERE value <> 0)
-        GROUP BY station, measure, value, month_index - place HAVING count(*) >= 3)
-    SELECT station, measure, value, {SPAN_COLUMNS} FROM runs"""
+        GROUP BY station, measure, value, month_index - place HAVING count(*) >= 3),
+    habits AS (
+        SELECT a.station, a.measure, count(b.value) AS pairs,
+               count(*) FILTER (a.value = b.value) AS repeats
+        FROM months a JOIN months b
+             ON (b.station, b.measure, b.month_index) = (a.station, a.measure, a.month_index - 1)
+        WHERE a.value <> 0 GROUP BY ALL)
+    SELECT station, measure, value, {SPAN_COLUMNS},
+           pairs * pow((repeats - months + 2) / (pairs - months + 3), months - 1)
+             AS expected_by_chance
+    FROM runs JOIN habits USING (station, measure)"""
 
 _RAIN_YEARS = f"""
     SELECT station, year, list(rain ORDER BY month) AS rains

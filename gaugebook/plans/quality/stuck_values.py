@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugebook.functions.months import MONTHS_PER_YEAR, each_month, month_index
@@ -26,25 +26,37 @@ def stuck_runs(
 
     A month counts with its highest reading. Zero is never suspect, since droughts and polar
     nights do last.
+
+    Most short runs are coincidence. ``expected_by_chance`` is how many runs this long the series
+    would show anyway, given how often its other months repeat the one before. Look at the runs
+    with the smallest values first.
     """
     grid = with_year_before(year_grid(observations, "max", **readings(*measures)), *measures)
-    place = F.col("month") + MONTHS_PER_YEAR
-    value, previous = F.element_at("two_years", place), F.element_at("two_years", place - 1)
+    own, before = (F.slice("two_years", MONTHS_PER_YEAR + n, MONTHS_PER_YEAR) for n in (1, 0))
+    whole_series = Window.partitionBy("station", "measure")
     repeats = (
         grid.unpivot(["station", "year"], list(measures), "measure", "two_years")
+        .withColumn("same", F.zip_with(own, before, lambda a, b: F.when(a != 0, a == b)))
+        .withColumn("pairs", F.sum(F.size(F.array_compact("same"))).over(whole_series))
+        .withColumn("repeats", F.sum(F.size(F.filter("same", lambda s: s))).over(whole_series))
         .withColumn("month", each_month())
-        .where((value == previous) & (value != 0))
-        .withColumns({"value": value, "first": month_index() - 1, "last": month_index()})
+        .where(F.element_at("same", F.col("month")))
+        .withColumn("value", F.element_at(own, F.col("month")))
+        .withColumns({"first": month_index() - 1, "last": month_index()})
     )
-    series = ["station", "measure", "value"]
+    run = ["station", "measure", "value"]
+    in_run = F.col("last") - F.col("first")
+    # Laplace's rule of succession, on the pairs of months outside the run.
+    repeat_rate = (F.col("repeats") - in_run + 1) / (F.col("pairs") - in_run + 2)
+    expected = (F.col("pairs") * F.pow(repeat_rate, in_run)).alias("expected_by_chance")
     return (
-        merge_spans(repeats, series, max_step=F.lit(0))
-        .select(*series, *describe_span(F.col("first"), F.col("last")))
+        merge_spans(repeats, [*run, "pairs", "repeats"], max_step=F.lit(0))
+        .select(*run, *describe_span(F.col("first"), F.col("last")), expected)
         .where(F.col("months") >= min_months)
     )
 
 
 @job
 def stuck_value_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of three or more months with the very same reading, which is rarely the weather."""
+    """Runs of three or more months with the very same reading, and how likely each is by chance."""
     return stuck_runs(read_observations(spark, data_dir))

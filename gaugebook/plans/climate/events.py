@@ -1,4 +1,4 @@
-"""Unusual weather at each station: broken records, hard winters, droughts and deluges."""
+"""Unusual events at each station: broken records, hard winters, droughts and deluges."""
 
 import math
 from collections.abc import Sequence

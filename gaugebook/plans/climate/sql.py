@@ -1,6 +1,7 @@
 """The results of the exact climate jobs, stated in DuckDB SQL over the same tables."""
 
 from gaugebook.functions.sql import CALENDAR_RECORDS, SPAN_COLUMNS, as_rows
+from gaugebook.plans.upkeep.sql import UPSERT_OBSERVATION_UPDATES
 from gaugebook.schemas import MEASURES
 
 
@@ -110,3 +111,22 @@ RAIN_RETURN_LEVELS = f"""
           GROUP BY station, year HAVING count(rain) = 12),
          (VALUES (10), (50), (100)) periods(return_period)
     GROUP BY station, return_period HAVING count(*) >= 10"""
+
+MONTHLY_CLIMATE_BULLETIN = f"""
+    WITH merged AS (
+        SELECT *, (max_temp + min_temp) / 2 AS temp FROM ({UPSERT_OBSERVATION_UPDATES})
+        WHERE month BETWEEN 1 AND 12),
+    months AS MATERIALIZED (
+        SELECT station, year, month, measure, avg(value) AS value, count(update_id) > 0 AS updated
+        FROM {as_rows("merged", "rain", "sun", "temp")} WHERE value IS NOT NULL GROUP BY ALL)
+    SELECT station, own.year, month, measure, own.value,
+           if(count(*) FILTER (other.year BETWEEN 1991 AND 2020) >= 10,
+              avg(other.value) FILTER (other.year BETWEEN 1991 AND 2020), NULL) AS normal,
+           own.value - normal AS departure,
+           (count(*) FILTER (other.year < own.year))::INT AS earlier_years,
+           (1 + count(*) FILTER (other.year < own.year AND other.value - own.value > 1e-9))::INT
+             AS high_rank,
+           (1 + count(*) FILTER (other.year < own.year AND own.value - other.value > 1e-9))::INT
+             AS low_rank
+    FROM months own JOIN months other USING (station, month, measure)
+    WHERE own.updated GROUP BY station, own.year, month, measure, own.value"""

@@ -6,7 +6,9 @@ from gaugebook.functions.sql import (
     RECORD_LIST,
     RECORDS,
     UPDATES,
+    accepted,
     as_rows,
+    lines_of,
     readable,
     records_of,
     with_nulls,
@@ -77,3 +79,29 @@ REFRESH_STATION_RECORDS = f"""
     FROM {station_extremes(RECORDS)} earlier
          FULL JOIN {station_extremes("merged")} later USING (station, measure, direction)
     WHERE old_value IS DISTINCT FROM new_value"""
+
+_NEWEST_FILES = f"""(
+    SELECT * FROM {readable("station_refetches")}
+    UNION ALL
+    SELECT * FROM station_files ANTI JOIN {readable("station_refetches")} USING (station))"""
+
+CONSOLIDATE_STATION_ARCHIVE = f"""
+    WITH offers AS (
+        SELECT *, 'update' AS source, 1 AS preference FROM {UPDATES}
+        UNION ALL BY NAME
+        SELECT {RECORD_LIST}, line_no, 'file' AS source, 2 AS preference
+        FROM {accepted(lines_of(_NEWEST_FILES))}
+        UNION ALL BY NAME
+        SELECT {RECORD_LIST}, line_no, 'lines' AS source, 3 AS preference
+        FROM {accepted("station_lines")}
+        UNION ALL BY NAME
+        SELECT *, 'archive' AS source, 4 AS preference FROM {RECORDS})
+    SELECT {RECORD_LIST}, source, count(*) OVER rivals AS candidates,
+           count(DISTINCT ({MEASURE_LIST})) OVER rivals > 1 AS disputed
+    FROM offers WHERE month BETWEEN 1 AND 12
+    WINDOW rivals AS (PARTITION BY station, year, month)
+    QUALIFY row_number() OVER (
+        rivals ORDER BY preference, issued_at DESC, update_id DESC, line_no DESC,
+                        list_count([{MEASURE_LIST}]) DESC,
+                        max_temp DESC NULLS LAST, min_temp DESC NULLS LAST,
+                        air_frost DESC NULLS LAST, rain DESC NULLS LAST, sun DESC NULLS LAST) = 1"""

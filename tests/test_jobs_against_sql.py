@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 import itertools
 import math
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -37,13 +38,15 @@ ESTIMATING_JOBS = [name for name in JOBS if name not in EXACT_JOBS]
 
 
 @pytest.fixture(scope="module")
-def data_dirs(data_root, tmp_path_factory):
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    write_awkward_tables(awkward)
+def data_dirs(request, tmp_path_factory):
+    """The tables of each scenario, but for the sample's if there are no samples."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    write_awkward_tables(folders["awkward"])
     for name in TABLE_SCHEMAS:
-        write_table(empty, name, [])
-    folders = {"sample": data_root / "sf0.01", "awkward": awkward, "empty": empty}
-    return {scenario: folders[tables] for scenario, (tables, _) in SCENARIOS.items()}
+        write_table(folders["empty"], name, [])
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = request.getfixturevalue("data_root") / "sf0.01"
+    return {name: folders[tables] for name, (tables, _) in SCENARIOS.items() if tables in folders}
 
 
 @pytest.fixture(scope="module")
@@ -56,10 +59,16 @@ def result_of(request, spark, data_dirs):
             session.conf.set(key, value)
         return JOBS[name](session, str(data_dirs[scenario])).toArrow()
 
+    def result(scenario, name):
+        if scenario not in data_dirs:
+            pytest.skip("set TEST_DATA_DIR to compare on the sample as well")
+        return runs[scenario, name].result()
+
     selected = [test.callspec.params for test in request.session.items if test.path == request.path]
+    runnable = [case for case in selected if case["scenario"] in data_dirs]
     pool = ThreadPoolExecutor(4)
-    runs = {(case["scenario"], case["name"]): pool.submit(run, **case) for case in selected}
-    yield lambda scenario, name: runs[scenario, name].result()
+    runs = {(case["scenario"], case["name"]): pool.submit(run, **case) for case in runnable}
+    yield result
     pool.shutdown(cancel_futures=True)
 
 

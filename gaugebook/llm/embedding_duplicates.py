@@ -148,7 +148,8 @@ def _tiles(visits: DataFrame, slice_rows: int) -> DataFrame:
 
     def slices(count: str, on_this_side: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("cell", "vec_id"), F.col(count)))
-        return F.explode(F.when(on_this_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+        every = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(on_this_side, own).otherwise(every))
 
     return (
         lookup_join(visits, scratch_table(crowded), ["cell"], "left")

@@ -46,7 +46,7 @@ _DRAW_RANGE = 1 << 40
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """``columns`` maps each hash bucket to its column of ``weights``; unseen ones share the first."""
+    """``columns`` gives each hash bucket its column of ``weights``; unseen ones share column 0."""
 
     languages: list[str]
     idf: np.ndarray
@@ -92,7 +92,8 @@ def count_ngrams(texts: pa.Array) -> SparseRows:
     keys = np.sort(np.concatenate(keys))
     bounds = run_bounds(keys)
     distinct = keys[bounds[:-1]].astype(np.int64)
-    return SparseRows(len(texts), distinct >> _BUCKET_BITS, distinct & _BUCKETS - 1, np.diff(bounds))
+    row, bucket = distinct >> _BUCKET_BITS, distinct & (_BUCKETS - 1)
+    return SparseRows(len(texts), row, bucket, np.diff(bounds))
 
 
 def train_language_classifier(

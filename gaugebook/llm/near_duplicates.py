@@ -148,7 +148,7 @@ def _sliced(members: DataFrame, group: Sequence[str], settings: Settings) -> Dat
 
 
 def _paired_tiles(members: DataFrame, leading: Column) -> DataFrame:
-    """A tile for every two slices of which one is among the ``leading`` first, or for a lone one."""
+    """A tile for any two slices of which one is among the ``leading`` first, or for a lone one."""
     own, other = F.col("slice"), F.col("other")
     partners = F.when(own < leading, F.col("slices")).otherwise(leading)
     return (

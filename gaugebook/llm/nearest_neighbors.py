@@ -74,8 +74,10 @@ class _Hits(NamedTuple):
 
     def as_lists(self) -> pa.RecordBatch:
         bounds = run_bounds(self.query_id)
-        lists = {"vec_ids": list_array(self.vec_id, bounds), "scores": list_array(self.score, bounds)}
-        return pa.record_batch({"query_id": self.query_id[bounds[:-1]]} | lists)
+        ids, scores = list_array(self.vec_id, bounds), list_array(self.score, bounds)
+        return pa.record_batch(
+            {"query_id": self.query_id[bounds[:-1]], "vec_ids": ids, "scores": scores}
+        )
 
     def as_ranking(self) -> pa.RecordBatch:
         ranks = {"query_id": self.query_id, "rank": self.places().astype(np.int32) + 1}
@@ -139,7 +141,7 @@ def _stacked(candidates: Vectors, queries: Vectors) -> DataFrame:
 
 
 def _places_on_curves(candidates: Vectors, queries: Vectors, settings: Settings) -> DataFrame:
-    """``curve, is_query, vec_id, place``, where ``place`` counts the candidates that come before."""
+    """``curve, is_query, vec_id, place``, where ``place`` counts the candidates before it."""
     spark, dimension = candidates.table.sparkSession, candidates.dimension
     length = F.aggregate("embedding", F.lit(0.0), lambda so_far, x: F.hypot(so_far, x))
     longest, n_candidates = candidates.table.agg(F.max(length), F.count("*")).first()

@@ -172,7 +172,8 @@ class PieceTransducer:
             inside = ~is_joint[start]
             total = np.where(inside, distance[start], 0) + self._weights[piece]
             if self._filter:
-                pairs = np.flatnonzero(inside & (came_by[start] != _FALLBACK) & (piece != _FALLBACK))
+                are_pieces = (came_by[start] != _FALLBACK) & (piece != _FALLBACK)
+                pairs = np.flatnonzero(inside & are_pieces)
                 total[pairs[~self._filter.allows(came_by[start[pairs]], piece[pairs])]] = inf
             np.minimum.at(distance, end, total)
             best = total == distance[end]

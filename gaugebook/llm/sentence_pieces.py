@@ -157,7 +157,7 @@ def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def _check_supported(model: "sentencepiece_model_pb2.ModelProto") -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
     obstacles = {
-        "is neither byte-pair nor unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
+        "is not byte-pair or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "has no byte fallback": not trainer.byte_fallback,
         "rewrites characters": bool(normalizer.precompiled_charsmap),
         "removes spaces": normalizer.remove_extra_whitespaces,

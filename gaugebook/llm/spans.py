@@ -22,9 +22,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(partial: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(
-            partial, lambda item, at: combine(item, F.coalesce(F.get(partial, at - reach), F.lit(0)))
-        )
+
+        def with_earlier(item: Column, at: Column) -> Column:
+            return F.when(at >= reach, combine(item, partial[at - reach])).otherwise(item)
+
+        return F.transform(partial, with_earlier)
 
     def scan(items: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
@@ -64,7 +66,8 @@ def span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
     """
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))

@@ -25,8 +25,8 @@ class SparseRows(NamedTuple):
     def between(self, first: int, end: int) -> "SparseRows":
         """The rows from ``first`` up to ``end``."""
         entries = slice(*np.searchsorted(self.row, [first, end]))
-        n_rows = min(end, self.n_rows) - first
-        return SparseRows(n_rows, self.row[entries] - first, self.column[entries], self.value[entries])
+        row, column, value = self.row[entries], self.column[entries], self.value[entries]
+        return SparseRows(min(end, self.n_rows) - first, row - first, column, value)
 
 
 @dataclass(frozen=True)

@@ -85,7 +85,8 @@ class TokenFile:
     def __init__(self, file: BinaryIO):
         self._file = file
         trailer_at = file.seek(0, 2) - TRAILER.itemsize
-        if trailer_at < 0 or (trailer := self._records(trailer_at, TRAILER, 1)[0])["magic"] != MAGIC:
+        trailer = self._records(trailer_at, TRAILER, 1)[0] if trailer_at >= 0 else None
+        if trailer is None or trailer["magic"] != MAGIC:
             raise ValueError("Not a complete token file")
         self.bits = int(trailer["bits"])
         table_at = trailer_at - trailer["n_blocks"] * BLOCK.itemsize

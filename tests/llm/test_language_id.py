@@ -62,7 +62,8 @@ def test_odd_rows_and_whole_texts(spark):
 
     assert classifier.languages == ["de", "en", "fr"] and len(found) == len(rows)
     assert all(0 <= score <= 1 for *_, score in found)
-    assert {(i, score) for i, lang, score in found if lang == "und"} == {(i, 0) for i in (0, 1, 2, 5)}
+    undetermined = {doc_id: score for doc_id, lang, score in found if lang == "und"}
+    assert undetermined == {0: 0, 1: 0, 2: 0, 5: 0}
     assert {(20, "de"), (21, "fr")} <= {row[:2] for row in found}
     kept = keep_identified(table.where("doc_id >= 20 OR doc_id < 3"), classifier)
     assert kept.columns == table.columns

@@ -35,12 +35,14 @@ def counted_scores(rows, training_rows):
     mass = counts.total() + 0.5 * (len(counts) + 1)
     for doc_id, text in rows:
         seen = [counts[token] for token in tokens(text)]
-        yield doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((c + 0.5) / mass) for c in seen)
+        base_score = sum(math.log10((count + 0.5) / mass) for count in seen)
+        yield doc_id, len(seen), sum(map(bool, seen)), base_score
 
 
 def test_the_probabilities_of_all_sequences_add_up_to_one():
     sequences = np.array(list(itertools.product(range(N_SYMBOLS), repeat=3)))
-    scores = NETWORK.log_likelihoods(PARAMETERS, sequences.ravel(), offsets_of([3] * len(sequences)))
+    offsets = offsets_of([3] * len(sequences))
+    scores = NETWORK.log_likelihoods(PARAMETERS, sequences.ravel(), offsets)
     assert np.exp(scores).sum() == pytest.approx(1)
 
 

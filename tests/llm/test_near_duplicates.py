@@ -37,7 +37,8 @@ def is_similar(a, b, threshold):
 def brute_force_groups(rows, threshold):
     sets = {doc_id: shingles(text) for doc_id, text in rows if doc_id is not None}
     pairs = itertools.combinations(sets, 2)
-    group_of = components(sets, ((a, b) for a, b in pairs if is_similar(sets[a], sets[b], threshold)))
+    links = [(a, b) for a, b in pairs if is_similar(sets[a], sets[b], threshold)]
+    group_of = components(sets, links)
     return [(i, len(shingles(text)), group_of.get(i), group_of.get(i) == i) for i, text in rows]
 
 

@@ -24,7 +24,8 @@ def test_the_curve_visits_every_cell_in_single_steps(axes, bits):
 
 def test_narrow_windows_reach_the_recall_among_clusters_and_copies(spark, as_if_huge, caplog):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(60, 24))[rng.integers(60, size=3000)] + rng.normal(0, 0.3, (3000, 24))
+    centers = rng.normal(size=(60, 24))
+    vectors = centers[rng.integers(60, size=3000)] + rng.normal(0, 0.3, (3000, 24))
     vectors[::3] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     table = embeddings(spark, enumerate(vectors.tolist()))

@@ -58,7 +58,9 @@ def test_sequences_hold_every_piece_of_odd_rows_at_its_offset(spark, tokenizer_d
     pieces = rows_of(packed)
     sequences = {number: ids for number, ids, _ in rows_of(assemble_sequences(packed))}
     expected = [(i, *piece) for i, text in rows for piece in pieces_of(encode(text), 32)]
-    assert_same_rows([row[:5] for row in pieces], [(*row[:4], id_bytes(row[4])) for row in expected])
+    assert_same_rows(
+        [row[:5] for row in pieces], [(*place, id_bytes(ids)) for *place, ids in expected]
+    )
     for *_, ids, sequence_id, offset in pieces:
         assert sequences[sequence_id][4 * offset :].startswith(ids)
     sizes = list(map(len, sequences.values()))

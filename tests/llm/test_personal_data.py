@@ -1,4 +1,4 @@
-"""Personal data against plain Python patterns. Every address and number is made up for the tests."""
+"""Personal data against plain patterns. Every address and number is made up for the tests."""
 
 import hashlib
 import random
@@ -65,7 +65,8 @@ def test_long_runs_and_many_matches_take_neither_the_stack_nor_quadratic_time(sp
     runs = ["1" * 200_000, "a" * 200_000 + "@", "1 " * 100_000, "+1" + "(" * 200_000]
     texts = [f"{run}; 1.2.3.4" for run in runs] + ["a@b" + ".c" * 100_000, "é a@b.c" * 5000]
     *after_runs, (email,), emails = found_spans(spark, texts)
-    assert [[span[:2] for span in spans] for spans in after_runs] == [[("ip", len(r) + 2)] for r in runs]
+    for run, spans in zip(runs, after_runs, strict=True):
+        assert [span[:2] for span in spans] == [("ip", len(run) + 2)]
     assert email[:3] == ("email", 0, 200_003)
     assert [span[1] for span in emails] == list(range(2, 35_000, 7))
 

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows
 OTHER_COLUMNS = ", lang string, source string, n_chars long"
 
 
-def test_clean_documents_are_packed_and_the_rest_is_dropped_or_masked(spark, tmp_path, tokenizer_dir):
+def test_clean_documents_are_packed_and_others_dropped_or_masked(spark, tmp_path, tokenizer_dir):
     rng = random.Random(0)
     languages = list(SYLLABLES) * 30
     clean = [(i, prose(rng, 120, lang), lang, "web", None) for i, lang in enumerate(languages)]
@@ -23,7 +23,7 @@ def test_clean_documents_are_packed_and_the_rest_is_dropped_or_masked(spark, tmp
         (100, clean[1][1], "de", "web", 0),
         (101, clean[2][1] + " ou", "fr", "web", 0),
         (102, f"{leaky} password = hunter2hunter2", "en", "web", 0),
-        *[(103 + n, text, None, "web", 0) for n, text in enumerate([None, "", "12 34", "кириллица"])],
+        *[(i, text, None, "web", 0) for i, text in enumerate([None, "", "1 2", "кириллица"], 103)],
     ]
     documents(spark, clean + dirty, OTHER_COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
 

@@ -14,8 +14,9 @@ from gaugebook.llm.secret_scan import default_scanner, find_secrets, redact_secr
 from tests.llm.corpus import documents, odd_rows, sample_texts
 from tests.support import assert_same_rows
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 BASE_RULES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (ASSIGNMENT, 2, 8),
     "access": ("AKIA[A-Z0-9]+", 0, 16),
     "hex": ("[0-9a-f]+", 0, 32),
 }

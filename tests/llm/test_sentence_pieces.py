@@ -82,7 +82,8 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer_dir, library):
     assert_same_rows(encoded, [*expected, (99, library.encode("a b"), False)])
 
     id_lists = [row[:2] for row in expected] + [(97, None), (98, [None, -1, 32_000])]
-    decoded = decode_documents(table(spark, id_lists, "doc_id long, ids array<int>").coalesce(1), codec)
+    stored = table(spark, id_lists, "doc_id long, ids array<int>").coalesce(1)
+    decoded = decode_documents(stored, codec)
     texts = [(doc_id, text or "") for doc_id, text in rows]
     assert_same_rows(decoded, [*texts, (97, ""), (98, library.decode([0, 0, 0]))])
     assert decode_documents(encode_documents(documents(spark, []), codec), codec).isEmpty()

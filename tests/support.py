@@ -46,13 +46,11 @@ def write_table(data_dir: Path, name: str, rows: Iterable[Sequence]) -> None:
 
 
 def database(data_dir: Path) -> duckdb.DuckDBPyConnection:
-    """DuckDB with a view for each station table in ``data_dir``."""
+    """DuckDB with a view for each table in ``data_dir``."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = data_dir / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in data_dir.glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -4,7 +4,6 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
@@ -72,13 +71,6 @@ def sample_texts(data_dir: Path) -> dict[int, str]:
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
 
-def sql_rows(data_dir: Path, sql: str) -> list[tuple]:
-    connection = duckdb.connect()
-    for name in ("documents", "embeddings"):
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection.sql(sql).fetchall()
-
-
 def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The smallest node that each one reaches, by merging sets."""
     group_of = {node: {node} for node in nodes}

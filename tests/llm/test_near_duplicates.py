@@ -21,8 +21,8 @@ from gaugebook.llm.near_duplicates import (
 from gaugebook.llm.shingles import band_width, shingle_sets, similar_pairs, similarity_sketches
 from gaugebook.llm.shuffles import BROADCAST_IDS_SETTING
 from gaugebook.llm.sql import NEAR_DUPLICATE_GROUPS
-from tests.llm.corpus import components, documents, odd_rows, sql_rows, tricky_texts
-from tests.support import assert_same_rows, settings
+from tests.llm.corpus import components, documents, odd_rows, tricky_texts
+from tests.support import assert_same_rows, database, settings
 
 
 def shingles(text, width=5):
@@ -107,6 +107,6 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_the_sample_agrees_with_its_sql(spark, data_root):
-    expected = sql_rows(data_root / "sf0.001", NEAR_DUPLICATE_GROUPS)
+    expected = database(data_root / "sf0.001").sql(NEAR_DUPLICATE_GROUPS).fetchall()
     assert not all(kept for *_, kept in expected)
     assert_same_rows(group_near_duplicates(spark, f"{data_root}/sf0.001"), expected)

@@ -10,8 +10,8 @@ import pytest
 from gaugebook.llm.hilbert import hilbert_keys
 from gaugebook.llm.nearest_neighbors import Settings, nearest_neighbors, search_embeddings
 from gaugebook.llm.sql import LARGEST_INNER_PRODUCTS
-from tests.llm.corpus import embeddings, sql_rows
-from tests.support import assert_same_rows
+from tests.llm.corpus import embeddings
+from tests.support import assert_same_rows, database
 
 
 @pytest.mark.parametrize(("axes", "bits"), [(1, 4), (2, 4), (3, 3), (5, 2)])
@@ -62,5 +62,5 @@ def test_no_candidates_give_no_rows(spark, rows):
 
 
 def test_a_sample_that_fits_one_block_is_searched_exactly(spark, data_root):
-    expected = sql_rows(data_root / "sf0.001", LARGEST_INNER_PRODUCTS)
+    expected = database(data_root / "sf0.001").sql(LARGEST_INNER_PRODUCTS).fetchall()
     assert_same_rows(search_embeddings(spark, f"{data_root}/sf0.001"), expected)

@@ -39,7 +39,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 # Small enough that a chunk's row numbers fit in the bits of a 32-bit key above the bucket.
 _CHUNK_BYTES = 1 << 18
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+# One sampled text in this many is held back, but none of a language with too few to spare.
 _CALIBRATION_SHARE = 5
+_MIN_TEXTS_TO_SPARE = 10
 _TRAINING_SHARDS = 8
 _DRAW_RANGE = 1 << 40
 
@@ -177,15 +179,16 @@ def _balanced_sample(labelled: DataFrame, sizes: dict[str, int], sample_rows: in
     """``label, text, held_back``, stored in random order. Copies of a text are drawn only once."""
     languages = sorted(sizes)
     label = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
-    shares = F.lit([sample_rows / len(sizes) / sizes[language] for language in languages])
+    size = F.lit([sizes[language] for language in languages])[F.col("label")]
     draw, shuffled = F.pmod(F.xxhash64("text"), F.lit(_DRAW_RANGE)), F.xxhash64("label", "text")
+    held_back = (shuffled % _CALIBRATION_SHARE == 0) & (size >= _MIN_TEXTS_TO_SPARE)
     return scratch_table(
         labelled.select(label.alias("label"), "text")
-        .where(draw < shares[F.col("label")] * _DRAW_RANGE)
+        .where(draw < sample_rows / len(sizes) / size * _DRAW_RANGE)
         .distinct()
         .repartition(_TRAINING_SHARDS, "text")
         .sortWithinPartitions(shuffled)
-        .withColumn("held_back", shuffled % _CALIBRATION_SHARE == 0)
+        .withColumn("held_back", held_back)
     )
 
 

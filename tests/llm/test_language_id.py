@@ -70,6 +70,12 @@ def test_odd_rows_and_whole_texts(spark):
     assert_same_rows(kept.select("doc_id"), [(20,), (21,)])
 
 
+def test_a_single_text_of_each_language_is_enough_to_keep_it(spark):
+    rows = [(n, prose(random.Random(n), 60, lang), lang) for n, lang in enumerate(SYLLABLES)]
+    table = documents(spark, rows, ", lang string")
+    assert keep_identified(table, train_language_classifier(table)).count() == len(rows)
+
+
 def test_without_labels_nothing_is_identified_and_little_is_rejected(spark):
     table = documents(spark, [(1, "some text", None), (2, None, "en")], ", lang string")
     classifier = train_language_classifier(table)

@@ -80,16 +80,15 @@ class PieceCodec:
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._scores)), ids, self._unknown_id)
-        is_visible = pc.binary_length(self._surface_array).to_numpy() > 0
-        visible = np.append(np.flatnonzero(is_visible[ids]), len(ids))
+        is_visible = pc.binary_length(self._surface_array).to_numpy()[ids] > 0
+        visible = np.append(np.flatnonzero(is_visible), len(ids))
         firsts = visible[np.searchsorted(visible, offsets[:-1])]
         ids[firsts[firsts < offsets[1:]]] += len(self._scores)
         data, piece_offsets = flat_bytes(self._surface_array.take(ids))
-        encoded = binary_array(data, piece_offsets[offsets])
-        try:
-            return encoded.cast(pa.string())
-        except pa.ArrowInvalid:
-            return pa.array(map(_replace_stray_bytes, encoded.to_pylist()), pa.string())
+        # Fallback bytes do not combine into a character across a control id.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        data, cut_offsets = flat_bytes(_as_text(binary_array(data, piece_offsets[cuts])))
+        return binary_array(data, cut_offsets[np.searchsorted(cuts, offsets)]).view(pa.string())
 
     def _transduce(self, texts: pa.Array) -> pa.ListArray:
         parts = [self._transducer.transduce(texts[r]) for r in chunk_slices(texts, _LATTICE_BYTES)]
@@ -171,5 +170,10 @@ def _check_supported(model: "sentencepiece_model_pb2.ModelProto") -> None:
         raise ValueError(f"Unsupported SentencePiece model: it {' and '.join(found)}")
 
 
-def _replace_stray_bytes(data: bytes) -> str:
-    return re.sub(r"[\udc80-\udcff]", "\ufffd", data.decode(errors="surrogateescape"))
+def _as_text(encoded: pa.Array) -> pa.Array:
+    """UTF-8 byte strings as text, with U+FFFD for each byte that is not part of a character."""
+    try:
+        return encoded.cast(pa.string())
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in encoded.to_pylist())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\ufffd", text) for text in escaped])

@@ -1,5 +1,6 @@
 """The transducer against the sentencepiece library."""
 
+import itertools
 import random
 
 import pyarrow as pa
@@ -53,6 +54,14 @@ def test_any_ids_decode_as_in_the_library(codec, library, id_lists):
     assert decoded.to_pylist() == [library.decode(ids) for ids in id_lists]
 
 
+def test_all_short_mixes_of_spaces_bytes_and_control_ids_decode_alike(codec, library):
+    pieces = ["<unk>", "<s>", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>", "<0x96>", "<0x81>"]
+    ids = library.piece_to_id(pieces)
+    id_lists = [list(mix) for size in range(5) for mix in itertools.product(ids, repeat=size)]
+    decoded = codec.decode(pa.array(id_lists, ID_LISTS))
+    assert decoded.to_pylist() == [library.decode(mix) for mix in id_lists]
+
+
 def test_scores_alone_decide_in_a_unigram_model(model, tmp_path):
     rng = random.Random(0)
     model.trainer_spec.model_type = model.trainer_spec.UNIGRAM

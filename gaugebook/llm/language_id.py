@@ -24,7 +24,7 @@ from gaugebook.llm.arrays import (
 )
 from gaugebook.llm.shuffles import mix_parameters, share, sum_over_tasks
 from gaugebook.llm.sparse_softmax import Ftrl, SparseRows, fit_temperature, softmax
-from gaugebook.llm.tables import in_fold, read_documents, whole_text
+from gaugebook.llm.tables import bound_batches, in_fold, read_documents, whole_text
 from gaugebook.workspace import scratch_table
 
 UNDETERMINED = "und"
@@ -110,6 +110,7 @@ def train_language_classifier(
     average, with an equal allowance for every language. Without any labelled row, the classifier
     knows no language. More than ``MAX_LANGUAGES`` raise ``ValueError``.
     """
+    bound_batches(documents.sparkSession)
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string").alias("lang"), whole_text(F.col("text")).alias("text")
     )
@@ -224,6 +225,7 @@ def _calibrate(held_back: DataFrame, trained: LanguageClassifier) -> LanguageCla
 
 
 def _prediction(documents: DataFrame, classifier: LanguageClassifier) -> Column:
+    bound_batches(documents.sparkSession)
     shared = share(documents.sparkSession, classifier)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 from gaugebook.llm.arrays import flat_bytes, list_array, offsets_of, run_bounds, text_chunks
 from gaugebook.llm.gru import Network
 from gaugebook.llm.shuffles import mix_parameters, share
-from gaugebook.llm.tables import id_and_text, in_fold, read_documents
+from gaugebook.llm.tables import in_fold, read_documents, texts_for_python
 from gaugebook.workspace import scratch_table
 
 SMOOTHING = 0.5
 
 _BEGINNINGS = 251
 _MAX_LISTED_BYTES = 64
-_CHUNK_BYTES = 10 << 20
+_CHUNK_BYTES = 8 << 20
 _PARTIAL_SCORES = (
     "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
     "word string, rows array<long>"
@@ -105,7 +105,7 @@ def train_language_model(documents: DataFrame, settings: Settings = Settings())
 
     Without any rows, the model finds all symbols equally likely.
     """
-    texts = id_and_text(documents)
+    texts = texts_for_python(documents)
     word_counts = scratch_table(_count_words(texts))
     vocabulary = _choose_vocabulary(word_counts, settings)
     network = Network(vocabulary.symbol_masses, settings.hidden_size)
@@ -142,7 +142,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield from _score_chunk(chunk, *shared.value).to_batches()
 
     # A task writes both kinds of partial scores together, so they agree on the row numbers.
-    rows = id_and_text(documents).withColumn("row", F.monotonically_increasing_id())
+    rows = texts_for_python(documents).withColumn("row", F.monotonically_increasing_id())
     partial = scratch_table(rows.mapInArrow(score, _PARTIAL_SCORES))
     credit = F.log10(1 + F.col("count") / SMOOTHING)
     unlisted = (

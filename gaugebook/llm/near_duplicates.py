@@ -30,7 +30,7 @@ from gaugebook.llm.shingles import (
     similarity_sketches,
 )
 from gaugebook.llm.shuffles import join_ids
-from gaugebook.llm.tables import id_and_text, read_documents
+from gaugebook.llm.tables import read_documents, texts_for_python
 from gaugebook.operators.joins import lookup_join
 from gaugebook.workspace import scratch_table
 
@@ -62,7 +62,7 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
     A text that is null or has no words links with nothing. So does a row with a null id, which is
     kept, with a null component. Rows with the same id count as one document.
     """
-    texts = id_and_text(documents)
+    texts = texts_for_python(documents)
     sketches = scratch_table(_sketch(texts, settings))
     members = _sliced(scratch_table(_neighborhoods(sketches)), ["pivot"], settings)
     is_crowded = F.col("slices") > settings.max_paired_slices

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gaugebook.llm.arrays import binary_array, expand, offsets_of, text_chunks
 from gaugebook.llm.packing_plan import Layout, plan_layouts
 from gaugebook.llm.shuffles import share, with_positions
-from gaugebook.llm.tables import id_and_text, read_documents
+from gaugebook.llm.tables import read_documents, texts_for_python
 from gaugebook.llm.tokenization import CHUNK_BYTES, DocumentEncoder, vocabulary_path
 from gaugebook.workspace import scratch_table
 
@@ -52,7 +52,7 @@ def cut_pieces(documents: DataFrame, encoder: DocumentEncoder, capacity: int) ->
             )
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
-    return id_and_text(documents).mapInArrow(cut, schema)
+    return texts_for_python(documents).mapInArrow(cut, schema)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

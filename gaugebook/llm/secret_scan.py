@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm.shuffles import share
 from gaugebook.llm.spans import redact, span_report
-from gaugebook.llm.tables import read_documents, whole_text
+from gaugebook.llm.tables import bound_batches, read_documents, whole_text
 from gaugebook.llm.tokenization import vocabulary_path
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -167,6 +167,7 @@ def secrets_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _secret_spans(documents: DataFrame, scanner: SecretScanner) -> Column:
+    bound_batches(documents.sparkSession)
     shared = share(documents.sparkSession, scanner)
 
     @F.arrow_udf(_SPANS)

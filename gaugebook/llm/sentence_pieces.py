@@ -25,7 +25,7 @@ from gaugebook.llm.arrays import (
 )
 from gaugebook.llm.piece_transducer import PieceTransducer
 from gaugebook.llm.shuffles import share
-from gaugebook.llm.tables import id_and_text, read_documents
+from gaugebook.llm.tables import read_documents, texts_for_python
 from gaugebook.llm.tokenization import CHUNK_BYTES, ID_LISTS, WordMemo, vocabulary_path, word_starts
 
 MODEL = "piece_bpe_32k.model"
@@ -125,7 +125,7 @@ def encode_documents(documents: DataFrame, codec: PieceCodec) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids, "lossless": lossless})
 
     schema = "doc_id long, ids array<int>, lossless boolean"
-    return id_and_text(documents).mapInArrow(encode, schema)
+    return texts_for_python(documents).mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, codec: PieceCodec) -> DataFrame:

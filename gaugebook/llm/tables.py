@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from gaugebook.storage.filesystem import escape_glob
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = 6 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, text, lang, source, n_chars``."""
@@ -28,6 +31,22 @@ def id_and_text(documents: DataFrame) -> DataFrame:
     )
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """From now on, let the session send rows to Python 6 MB at a time, unless it names a size.
+
+    Spark's default suits narrow rows. With texts, the buffers on both sides would take over a
+    hundred megabytes for each task, outside the heap. Results are lazy, so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+
+
+def texts_for_python(documents: DataFrame) -> DataFrame:
+    """:func:`id_and_text`, in a session with :func:`bound_batches`."""
+    bound_batches(documents.sparkSession)
+    return id_and_text(documents)
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` puts a document in ``fold``. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

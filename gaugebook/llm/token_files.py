@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugebook.llm.arrays import binary_array, runs, text_chunks
 from gaugebook.llm.shuffles import share
-from gaugebook.llm.tables import id_and_text, read_documents
+from gaugebook.llm.tables import read_documents, texts_for_python
 from gaugebook.llm.token_format import Block, TokenFile, bits_for, write_file
 from gaugebook.llm.tokenization import CHUNK_BYTES, DocumentEncoder, vocabulary_path
 from gaugebook.storage.filesystem import escape_glob, full_address
@@ -63,7 +63,7 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([{"file": name} | summary])
 
     in_order = (
-        id_and_text(documents)
+        texts_for_python(documents)
         .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "text")
     )

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from gaugebook.llm.arrays import binary_array, chunk_slices, flat_bytes, list_array
 
 ID_LISTS = pa.list_(pa.int32())
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 MEMO_BYTES = 40 << 20
 
 _LIBRARY_CALL_BYTES = 1 << 18

@@ -4,6 +4,9 @@ Exact copies are searched once, with their number. Each vector then visits the c
 compared exactly with their residents. Of two cells, only the lower one visits the other, so every
 link is met once. Crowded cells are cut into tiles of bounded size, and a tile emits each vector's
 number of links and a spanning forest, never its pairs.
+
+The vectors close to a cell's center are sure to be linked with one another, so they are counted
+instead of compared. That keeps the work on a large, tight group of near copies linear.
 """
 
 from collections.abc import Iterator
@@ -12,7 +15,7 @@ from math import isqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugebook.llm.arrays import whole_groups
@@ -95,7 +98,7 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(vectors: Vectors, settings: Settings) -> DataFrame:
-    """``node, parent, n_links``, for each vector and each tile in which it has a link."""
+    """``node, parent, n_links``: a spanning forest of the links, and partial counts of them."""
     n_vectors, dimension = vectors.table.count(), vectors.dimension
     schema = "node long, parent long, n_links long"
     if not n_vectors:
@@ -109,56 +112,81 @@ def _links(vectors: Vectors, settings: Settings) -> DataFrame:
             found = [_verify_tile(rows[tile], dimension, settings.threshold) for tile in tiles]
             yield pa.concat_batches(found)
 
-    tiles = _tiles(scratch_table(_visits(vectors, index)), settings.slice_rows)
-    placed = tiles.join(vectors.table, "vec_id").repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return scratch_table(placed.mapInArrow(verify, schema))
+    visits = scratch_table(_visits(vectors, index, settings.threshold))
+    placed = _tiles(visits, settings.slice_rows).join(vectors.table, "vec_id")
+    compared = placed.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, schema)
+    return scratch_table(compared.unionByName(_central_links(visits.where("central"))))
 
 
-def _visits(vectors: Vectors, index: MultiIndex) -> DataFrame:
-    """``vec_id, cell, role``. In its own cell, a vector is both a resident and a visitor."""
+def _visits(vectors: Vectors, index: MultiIndex, threshold: float) -> DataFrame:
+    """``vec_id, copies, cell, central, role``. In its own cell, a vector has two roles."""
     shared, dimension = share(vectors.table.sparkSession, index), vectors.dimension
 
+    def visit_cells(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        units = unit_rows(as_matrix(block["embedding"], dimension))
+        row, cell = shared.value.visits(units)
+        parts = np.array_split(np.arange(len(row)), len(row) // _ROWS_AT_ONCE + 1)
+        central = [shared.value.is_central(units[row[p]], cell[p], threshold) for p in parts]
+        columns = {name: block[name].take(row) for name in ("vec_id", "copies")}
+        visits = pa.record_batch(columns | {"cell": cell, "central": np.concatenate(central)})
+        at_home, higher = cell == cell[row], cell > cell[row]
+        roles = {_RESIDENT: at_home, _VISITOR_AT_HOME: at_home, _VISITOR: higher}
+        for role, chosen in roles.items():
+            yield visits.filter(chosen).append_column("role", pa.repeat(role, chosen.sum()))
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _ROWS_AT_ONCE):
-                block = batch[first : first + _ROWS_AT_ONCE]
-                row, cell = shared.value.visits(unit_rows(as_matrix(block["embedding"], dimension)))
-                at_home, higher = cell == cell[row], cell > cell[row]
-                roles = {_RESIDENT: at_home, _VISITOR_AT_HOME: at_home, _VISITOR: higher}
-                for role, chosen in roles.items():
-                    ids = block["vec_id"].take(row[chosen])
-                    yield pa.record_batch(
-                        {"vec_id": ids, "cell": cell[chosen], "role": np.full(len(ids), role)}
-                    )
+                yield from visit_cells(batch[first : first + _ROWS_AT_ONCE])
 
-    return vectors.table.mapInArrow(visit, "vec_id long, cell long, role long")
+    schema = "vec_id long, copies long, cell long, central boolean, role long"
+    return vectors.table.mapInArrow(visit, schema)
 
 
-def _tiles(visits: DataFrame, slice_rows: int) -> DataFrame:
-    """Slice each cell's residents and visitors, and pair every slice with all of the other side."""
-    resides = F.col("role") == _RESIDENT
-    crowded = (
-        visits.groupBy("cell")
+def _central_links(central: DataFrame) -> DataFrame:
+    """The links between each cell's central residents and central visitors, by their numbers."""
+    role, copies = F.col("role"), F.col("copies")
+    cells = (
+        central.groupBy("cell")
         .agg(
-            F.ceil(F.count_if(resides) / slice_rows).alias("resident_slices"),
-            F.ceil(F.count_if(~resides) / slice_rows).alias("visitor_slices"),
+            F.min(F.when(role == _RESIDENT, F.col("vec_id"))).alias("parent"),
+            F.sum(F.when(role == _RESIDENT, copies)).alias("residents"),
+            F.sum(F.when(role != _RESIDENT, copies)).alias("visitors"),
         )
-        .where("visitor_slices > 1")
+        .dropna()
     )
+    n_links = F.when(role == _RESIDENT, F.col("visitors") - copies).otherwise(F.col("residents"))
+    members = lookup_join(central.where(role != _VISITOR_AT_HOME), scratch_table(cells), ["cell"])
+    return members.select(F.col("vec_id").alias("node"), "parent", n_links.alias("n_links"))
 
-    def slices(count: str, on_this_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("cell", "vec_id"), F.col(count)))
-        every = F.sequence(F.lit(0), F.col(count) - 1)
-        return F.explode(F.when(on_this_side, own).otherwise(every))
 
-    return (
-        lookup_join(visits, scratch_table(crowded), ["cell"], "left")
-        .fillna({"resident_slices": 1, "visitor_slices": 1})
-        .where("resident_slices > 0")
-        .withColumn("resident_slice", slices("resident_slices", resides))
-        .withColumn("visitor_slice", slices("visitor_slices", ~resides))
-        .select("vec_id", "role", *_TILE)
+def _tiles(visits: DataFrame, slice_rows: int) -> DataFrame:
+    """Pair every slice of a cell's residents with every slice of its visitors.
+
+    On each side the central rows fill the last slices, and two such slices are not paired.
+    """
+    resides, central = F.col("role") == _RESIDENT, F.col("central")
+    sides = {"resident": resides, "visitor": ~resides}
+    slice_counts = [
+        F.ceil(F.count_if(on_side & in_part) / slice_rows).alias(f"{part}_{side}s")
+        for side, on_side in sides.items()
+        for part, in_part in {"outer": ~central, "central": central}.items()
+    ]
+    sliced = visits.groupBy("cell").agg(*slice_counts)
+    tiles = lookup_join(
+        visits,
+        scratch_table(sliced.where("outer_visitors > 1 OR central_visitors > 0")),
+        ["cell"],
+        "left",
     )
+    draw = F.xxhash64("cell", "vec_id")
+    for side, on_side in sides.items():
+        outer, inner = F.greatest(f"outer_{side}s", F.lit(1)), F.zeroifnull(f"central_{side}s")
+        own = F.when(central, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        partners = F.sequence(F.lit(0), F.when(central, outer).otherwise(outer + inner) - 1)
+        slices = F.when(on_side, F.array(own)).otherwise(partners)
+        tiles = tiles.withColumn(f"{side}_slice", F.explode(slices))
+    return tiles.select("vec_id", "role", *_TILE)
 
 
 def _verify_tile(rows: pa.RecordBatch, dimension: int, threshold: float) -> pa.RecordBatch:

@@ -1,8 +1,8 @@
 """An inverted multi-index over unit vectors (Babenko and Lempitsky, 2012).
 
 Each half of a vector has a codebook of its own, and the pairs of codes form a grid of cells. A
-vector lives in its nearest cell, and looks for neighbors in the cells that are at most ``margin``
-further away in squared distance.
+vector lives in its nearest cell, and looks for neighbors in the cells whose borders lie within
+``margin`` of it, summed over the two halves.
 """
 
 from dataclasses import dataclass, replace
@@ -16,6 +16,7 @@ _KMEANS_ROUNDS = 8
 _TRIAL_PAIRS = 20_000
 _BRUTE_FORCE_QUERIES = 500
 _ROWS_AT_ONCE = 1024
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -66,10 +67,29 @@ class MultiIndex:
             frontier[rows, i] = first[rows, i] + second[rows, j + 1]
         return tuple(map(np.concatenate, zip(*visited)))
 
+    def is_central(self, units: np.ndarray, cells: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether each vector is within half the threshold's angle of the center of its cell.
+
+        By the triangle inequality, any two such vectors have a cosine above the threshold.
+        """
+        codes = divmod(cells, len(self.codebooks[1]))
+        centers = np.hstack([codebook[code] for codebook, code in zip(self.codebooks, codes)])
+        least_cosine = np.sqrt((1 + threshold) / 2) + _ROUNDING
+        return (units * centers).sum(axis=1) > least_cosine * np.linalg.norm(centers, axis=1)
+
     def _gaps(self, units: np.ndarray) -> list[np.ndarray]:
-        """For each half, how much further each code is than the nearest."""
-        distances = map(_distances, _halves(units), self.codebooks)
-        return [each - each.min(axis=1, keepdims=True) for each in distances]
+        """For each half, the distance to the plane between its nearest code and each other one.
+
+        That is how far a neighbor must lie to get the other code, however far off that code is.
+        """
+        gaps = []
+        for half, codebook in zip(_halves(units), self.codebooks):
+            distances = _distances(half, codebook)
+            own = codebook[distances.argmin(axis=1)]
+            apart = _distances(own, codebook) + (own**2).sum(axis=1, keepdims=True)
+            further = distances - distances.min(axis=1, keepdims=True)
+            gaps.append(further / (2 * np.sqrt(np.maximum(apart, np.finfo(float).eps))))
+        return gaps
 
     def _codes(self, units: np.ndarray) -> list[np.ndarray]:
         return list(map(_nearest, _halves(units), self.codebooks))
@@ -85,12 +105,14 @@ class MultiIndex:
     def _margins_at_threshold(
         self, sample: np.ndarray, threshold: float, random: np.random.Generator
     ) -> np.ndarray:
-        """Each made partner leans toward another vector, so it varies the way the data does."""
+        """Partners are made by normal noise that has the covariance of the sample."""
+        variances, axes = np.linalg.eigh(np.cov(sample.T, ddof=0))
+        spread = np.sqrt(np.abs(variances) + np.finfo(float).eps)[:, None] * axes.T
         margins = []
         for _ in range(0, _TRIAL_PAIRS, _ROWS_AT_ONCE):
-            origins, others = sample[random.integers(len(sample), size=(2, _ROWS_AT_ONCE))]
-            others += random.normal(0, 1e-4, others.shape)
-            sideways = unit_rows(others - origins * (others * origins).sum(axis=1, keepdims=True))
+            origins = sample[random.integers(len(sample), size=_ROWS_AT_ONCE)]
+            noise = random.normal(size=origins.shape) @ spread
+            sideways = unit_rows(noise - origins * (noise * origins).sum(axis=1, keepdims=True))
             codes = self._codes(threshold * origins + np.sqrt(1 - threshold**2) * sideways)
             rows = np.arange(_ROWS_AT_ONCE)
             margins.append(sum(gap[rows, code] for gap, code in zip(self._gaps(origins), codes)))

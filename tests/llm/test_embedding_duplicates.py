@@ -15,14 +15,17 @@ from tests.support import assert_same_rows
 def test_cells_are_visited_nearest_first_and_up_to_the_margin():
     rng = np.random.default_rng(0)
     index = MultiIndex((rng.normal(0, 0.3, (6, 3)), rng.normal(0, 0.3, (5, 2))), margin=0.6)
-    centers = np.array([[*a, *b] for a in index.codebooks[0] for b in index.codebooks[1]])
     units = unit_rows(rng.normal(size=(50, 5)))
 
+    def to_borders(point, codebook):
+        own = min(codebook, key=lambda code: math.dist(code, point))
+        return [((own + c) / 2 - point) @ (c - own) / (math.dist(c, own) or 1) for c in codebook]
+
     rows, cells = index.visits(units)
 
     for row, unit in enumerate(units):
-        distances = ((centers - unit) ** 2).sum(axis=1)
-        within = (distances <= distances.min() + index.margin).sum()
+        distances = np.add.outer(*map(to_borders, (unit[:3], unit[3:]), index.codebooks)).ravel()
+        within = (distances <= index.margin).sum()
         assert list(cells[rows == row]) == list(np.argsort(distances)[:within])
 
 
@@ -40,12 +43,29 @@ def test_unseen_pairs_at_the_threshold_are_found_as_often_as_asked(recall):
     assert len(rows) / len(origins) < 0.15 * 24**2
 
 
+def test_most_of_a_tight_group_is_central_and_all_central_vectors_are_linked():
+    rng = np.random.default_rng(3)
+    group = rng.normal(size=32) + rng.normal(0, 0.12, (500, 32))
+    units = unit_rows(np.vstack([group, rng.normal(size=(1000, 32))]))
+    index = MultiIndex.fit(units, n_codes=16, threshold=0.95, recall=0.99)
+
+    rows, cells = index.visits(units)
+    central = index.is_central(units[rows], cells, 0.95)
+
+    assert central[: len(group)].mean() > 0.8
+    for cell in set(cells[central]):
+        members = units[rows[central & (cells == cell)]]
+        assert (members @ members.T).min() > 0.95
+
+
 def test_groups_and_link_counts_equal_brute_force(spark, as_if_huge):
     rng = np.random.default_rng(2)
     scattered = rng.normal(size=(150, 16))
     arc = [[math.cos(step / 4), math.sin(step / 4), *[0] * 14] for step in range(12)]
     crowd = scattered[0] + rng.normal(0, 0.2, (70, 16))
-    vectors = np.vstack([scattered, arc, crowd, [scattered[1]] * 110, scattered[1:3] * 7])
+    tight = scattered[3] + rng.normal(0, 0.12, (200, 16))
+    copies = [*[scattered[1]] * 110, *tight[:20], *scattered[1:3] * 7]
+    vectors = np.vstack([scattered, arc, crowd, tight, copies])
     vectors = rng.permutation(vectors).astype(np.float32)
     unusable = [None, [], [0.0] * 16, [0.0] * 16, [1.0] * 3, [1.0] * 3]
     unusable += [[bad, *[1.0] * 15] for bad in (None, math.nan, math.inf, -math.inf)] * 2

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugebook.operators.joins import join_strategy, lookup_join
-from gaugebook.operators.reshape import empty_table, union_all
+from gaugebook.operators.joins import join_strategy
+from gaugebook.operators.reshape import empty_table
 from gaugebook.schemas import conform, enforce
 from gaugebook.storage import filesystem
 from gaugebook.workspace import default_settings, materialize
@@ -220,9 +220,11 @@ class KeyedStore(TableStore):
         """The current rows of the keys in ``wanted``. Other rows are dropped as they are read."""
         keys = materialize(wanted.select(*self.keys).distinct())
         join = join_strategy(keys)
-        return self._current_rows(
+        tables = self._current_rows(
             list(self.schemas), self.commits(), lambda rows: join(rows, keys, self.keys, "semi")
         )
+        # What is left would otherwise keep a partition for every file of the store.
+        return {name: rows.hint("rebalance") for name, rows in tables.items()}
 
     def _current_rows(
         self,
@@ -234,20 +236,24 @@ class KeyedStore(TableStore):
         if len(commits) < 2:
             return {name: narrow(self._read(name, commits)) for name in names}
 
-        def stacked(name: str, start: int) -> DataFrame:
-            layers = enumerate(commits[start:], start)
-            return narrow(
-                union_all(self._read(name, [c]).withColumn("layer", F.lit(n)) for n, c in layers)
-            )
+        # All changes are read in one scan. A file lies three levels below its commit's number.
+        commit_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 1)
+
+        def changes(name: str) -> DataFrame:
+            return self._read(name, commits[1:]).withColumn("change", commit_name)
+
+        def with_base(name: str) -> DataFrame:
+            return changes(name).unionByName(self._read(name, commits[:1]), True)
 
         changed_keys = materialize(
-            stacked(next(iter(self.schemas)), start=1)
+            narrow(changes(next(iter(self.schemas))))
             .groupBy(*self.keys)
-            .agg(F.max("layer").alias("newest_layer"))
+            .agg(F.max("change").alias("newest_change"))
         )
+        join = join_strategy(changed_keys)
         return {
-            name: lookup_join(stacked(name, start=0), changed_keys, self.keys, "left")
-            .where(F.col("layer") == F.coalesce("newest_layer", F.lit(0)))
+            name: join(narrow(with_base(name)), changed_keys, self.keys, "left")
+            .where(F.equal_null("change", "newest_change"))
             .select(*self.schemas[name].names)
             for name in names
         }

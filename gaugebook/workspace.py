@@ -43,7 +43,7 @@ def materialize(table: DataFrame) -> DataFrame:
     copy survives the loss of executors. Within :func:`short_lived_results`, it is cached instead.
     """
     if (caches := _short_lived.get()) is not None:
-        return caches.enter_context(cached(table))
+        return _as_leaf(caches.enter_context(cached(table)))
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
@@ -97,3 +97,12 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
     finally:
         for key in left_open:
             spark.conf.unset(key)
+
+
+def _as_leaf(table: DataFrame) -> DataFrame:
+    """The same rows and lineage under a plan of one node.
+
+    A cache keeps its whole plan, which every query on it and every cache of those would repeat.
+    """
+    spark, frame = table.sparkSession, table._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), spark)

@@ -2,7 +2,8 @@
 
 It is the composition of three machines:
 
-- the normalizer, which writes the leading space and reads the space mark as a space;
+- the normalizer of :mod:`~gaugebook.llm.piece_normalizer`, which rewrites characters and spaces.
+  It has one path for any input, so it is applied first;
 - the lexicon, a trie that writes a piece whenever it returns to its root, with a fallback arc that
   writes the bytes of any character outside the vocabulary;
 - for a byte-pair model, a filter whose state is the last piece. Its arc to a piece has infinite

@@ -18,11 +18,13 @@ from sentencepiece import sentencepiece_model_pb2
 from gaugebook.llm.arrays import (
     binary_array,
     chunk_slices,
+    expand,
     flat_bytes,
     offsets_of,
     runs,
     text_chunks,
 )
+from gaugebook.llm.piece_normalizer import SPACE_MARK, Normalizer
 from gaugebook.llm.piece_transducer import PieceTransducer
 from gaugebook.llm.shuffles import share
 from gaugebook.llm.tables import read_documents, texts_for_python
@@ -30,7 +32,6 @@ from gaugebook.llm.tokenization import CHUNK_BYTES, ID_LISTS, WordMemo, vocabula
 
 MODEL = "piece_bpe_32k.model"
 
-_SPACE_MARK = "\u2581"
 _LATTICE_BYTES = 1 << 20
 _DECODED_IDS = 1 << 20
 
@@ -38,8 +39,8 @@ _DECODED_IDS = 1 << 20
 class PieceCodec:
     """Encodes and decodes as the ``sentencepiece`` library does with the model at ``path``.
 
-    It takes byte-pair and unigram models with byte fallback, whose normalizer keeps all characters
-    and spaces. Any other model raises ``ValueError``.
+    It takes byte-pair and unigram models with byte fallback, whatever their normalizer rewrites.
+    A model with a feature that would give other ids or texts here raises ``ValueError``.
     """
 
     def __init__(self, path: str | Path):
@@ -47,7 +48,10 @@ class PieceCodec:
         _check_supported(model)
         kinds = sentencepiece_model_pb2.ModelProto.SentencePiece
         self._byte_pair = model.trainer_spec.model_type == model.trainer_spec.BPE
-        self._adds_space = model.normalizer_spec.add_dummy_prefix
+        spec = model.normalizer_spec
+        self._normalizer = Normalizer(
+            spec.precompiled_charsmap, spec.add_dummy_prefix, spec.remove_extra_whitespaces
+        )
         self._unknown_id = model.trainer_spec.unk_id
         self._scores = np.array([entry.score for entry in model.pieces])
         self._pieces: dict[int, str] = {}
@@ -55,24 +59,23 @@ class PieceCodec:
         surfaces = [b""] * len(model.pieces)
         for number, entry in enumerate(model.pieces):
             if entry.type == kinds.NORMAL:
-                self._pieces[number] = entry.piece.replace(_SPACE_MARK, " ")
+                self._pieces[number] = entry.piece.replace(SPACE_MARK, " ")
                 surfaces[number] = self._pieces[number].encode()
             elif entry.type == kinds.BYTE:
                 surfaces[number] = bytes([int(entry.piece.strip("<>"), 16)])
                 self._byte_ids[surfaces[number][0]] = number
             elif entry.type == kinds.UNKNOWN:
                 surfaces[number] = model.trainer_spec.unk_surface.encode()
+        drops_space = spec.add_dummy_prefix or spec.remove_extra_whitespaces
         # The second half spells each id as the first of a text, without the space that was added.
         self._surfaces = surfaces + [
-            surface.removeprefix(b" ") if self._adds_space and number in self._pieces else surface
+            surface.removeprefix(b" ") if drops_space and number in self._pieces else surface
             for number, surface in enumerate(surfaces)
         ]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        texts = pc.replace_substring(texts.cast(pa.string()), _SPACE_MARK, " ")
-        if self._adds_space:
-            texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+        texts = self._normalizer.normalize(texts)
         return self._memo.encode(texts) if self._memo else self._transduce(texts)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
@@ -80,10 +83,14 @@ class PieceCodec:
         offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         ids = id_lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._scores)), ids, self._unknown_id)
-        is_visible = pc.binary_length(self._surface_array).to_numpy()[ids] > 0
-        visible = np.append(np.flatnonzero(is_visible), len(ids))
-        firsts = visible[np.searchsorted(visible, offsets[:-1])]
-        ids[firsts[firsts < offsets[1:]]] += len(self._scores)
+        writes, writes_first = pc.binary_length(self._surface_array).to_numpy().reshape(2, -1) > 0
+        is_visible = writes[ids]
+        # A model that trims spaces drops one from every piece until the text has begun.
+        begins = writes_first[ids] if self._normalizer.trims_spaces else is_visible
+        beginnings = np.append(np.flatnonzero(begins), len(ids))
+        firsts = beginnings[np.searchsorted(beginnings, offsets[:-1])]
+        row, place = expand(np.minimum(firsts + 1, offsets[1:]) - offsets[:-1])
+        ids[offsets[row] + place] += len(self._scores)
         data, piece_offsets = flat_bytes(self._surface_array.take(ids))
         # Fallback bytes do not combine into a character across a control id.
         cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
@@ -114,7 +121,7 @@ def encode_documents(documents: DataFrame, codec: PieceCodec) -> DataFrame:
     """``doc_id, ids, lossless`` for every row, even if its id is null or repeats.
 
     A null or empty text has no ids. ``lossless`` says whether the ids decode to the very text.
-    They do unless it holds the space mark U+2581, which SentencePiece reads as a space.
+    They do unless the model's normalizer changes it; every model reads U+2581 as a space.
     """
     shared = share(documents.sparkSession, codec)
 
@@ -158,8 +165,7 @@ def _check_supported(model: "sentencepiece_model_pb2.ModelProto") -> None:
     obstacles = {
         "is not byte-pair or unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
         "has no byte fallback": not trainer.byte_fallback,
-        "rewrites characters": bool(normalizer.precompiled_charsmap),
-        "removes spaces": normalizer.remove_extra_whitespaces,
+        "rewrites decoded text": bool(model.denormalizer_spec.precompiled_charsmap),
         "marks spaces unusually": trainer.treat_whitespace_as_suffix
         or not normalizer.escape_whitespaces,
         "has user-defined or unused pieces": any(

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
 from gaugebook.llm.sentence_pieces import (
     MODEL,
@@ -20,6 +20,9 @@ from gaugebook.llm.tokenization import ID_LISTS
 from tests.llm.corpus import documents, odd_rows, prose, sample_texts, tricky_texts
 from tests.support import assert_same_rows, table
 
+# Characters that rules expand, delete, turn into spaces, or compose with their neighbors.
+REWRITTEN = " aAe▁ﬁ½㍿ｶﾞ¨\t\x00\x01\u00a0\u200b\u0301\u0302\u0308\u0323\u0344\u1100\u1161\u11a8"
+
 
 @pytest.fixture(scope="module")
 def codec(tokenizer_dir):
@@ -36,6 +39,28 @@ def model(tokenizer_dir):
     return sentencepiece_model_pb2.ModelProto.FromString((tokenizer_dir / MODEL).read_bytes())
 
 
+@pytest.fixture(
+    scope="module",
+    params=[
+        ("nmt_nfkc", True, True),
+        ("nmt_nfkc", True, False),
+        ("nfkc_cf", False, True),
+        ("identity", True, True),
+    ],
+    ids=str,
+)
+def normalizing(request, tokenizer_dir, tmp_path_factory):
+    """The path of the model with another normalizer, a codec for it, and the library's."""
+    model = sentencepiece_model_pb2.ModelProto.FromString((tokenizer_dir / MODEL).read_bytes())
+    spec = model.normalizer_spec
+    rules, spec.add_dummy_prefix, spec.remove_extra_whitespaces = request.param
+    built_in = model.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    spec.precompiled_charsmap = built_in.normalizer_spec.precompiled_charsmap
+    path = tmp_path_factory.mktemp("normalizing") / MODEL
+    path.write_bytes(model.SerializeToString())
+    return path, PieceCodec(path), SentencePieceProcessor(model_file=str(path))
+
+
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(tricky_texts | st.text(" a-=*▁", max_size=60), min_size=1))
 def test_the_shortest_path_is_the_byte_pair_encoding(codec, library, texts):
@@ -77,10 +102,34 @@ def test_scores_alone_decide_in_a_unigram_model(model, tmp_path):
     assert list(map(sorted, found)) == list(map(sorted, expected))
 
 
+@settings(deadline=None, max_examples=150)
+@given(texts=st.lists(tricky_texts | st.text(REWRITTEN, max_size=30), min_size=1))
+def test_characters_and_spaces_are_normalized_as_in_the_library(normalizing, texts):
+    _, codec, library = normalizing
+    assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text) for text in texts]
+
+
+def test_leading_spaces_decode_as_the_normalizer_asks(normalizing):
+    _, codec, library = normalizing
+    ids = library.piece_to_id(["<unk>", "<s>", "▁", "▁▁", "▁the", "a", "<0x20>", "<0xE2>"])
+    id_lists = [list(mix) for size in range(5) for mix in itertools.product(ids, repeat=size)]
+    decoded = codec.decode(pa.array(id_lists, ID_LISTS))
+    assert decoded.to_pylist() == [library.decode(mix) for mix in id_lists]
+
+
+def test_a_text_that_the_normalizer_changes_is_not_lossless(spark, normalizing):
+    path, _, library = normalizing
+    rows = odd_rows("ﬁve  ½ " * 20_000)
+    encoded = [(doc_id, text or "", library.encode(text or "")) for doc_id, text in rows]
+    expected = [(doc_id, ids, library.decode(ids) == text) for doc_id, text, ids in encoded]
+    assert {lossless for *_, lossless in expected} == {True, False}
+    assert_same_rows(encode_documents(documents(spark, rows), PieceCodec(path)), expected)
+
+
 def test_a_model_that_would_encode_differently_is_refused(model, tmp_path):
-    model.normalizer_spec.remove_extra_whitespaces = True
+    model.trainer_spec.treat_whitespace_as_suffix = True
     (tmp_path / MODEL).write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="removes spaces"):
+    with pytest.raises(ValueError, match="marks spaces unusually"):
         PieceCodec(tmp_path / MODEL)
 
 

@@ -63,8 +63,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     with one of the two new names. A length outside 1 to ``capacity`` raises ``ValueError``.
     """
     order = ["length", "doc_id", "piece"]
+    # A stored serial number lets the ranges split even a mass of equal pieces.
+    serial = F.monotonically_increasing_id().alias("serial")
     stored = scratch_table(
-        pieces.drop("sequence_id", "offset").select(*order, F.struct("*").alias("row"))
+        pieces.drop("sequence_id", "offset").select(*order, serial, F.struct("*").alias("row"))
     )
     valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid_length).count().collect())
@@ -79,8 +81,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         sequence = first_sequence[run] + positions.to_numpy() - first_position[run]
         return pa.StructArray.from_arrays([sequence, offset[run]], ["sequence_id", "offset"])
 
-    placed = with_positions(stored, order).select("row", slot_at("position").alias("slot"))
-    return placed.select("row.*", "slot.*")
+    numbered = with_positions(stored, [*order, "serial"])
+    return numbered.select("row", slot_at("position").alias("slot")).select("row.*", "slot.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ def write_token_files(
     """Encode all documents into ``folder``, in ascending order of ``doc_id``.
 
     A null or empty text is stored as the end id alone. Every row is a document: null ids come
-    first, and rows with the same id in order of their text. ``folder`` must not hold a corpus yet,
-    and PyArrow on the executors must be able to reach it. There is about one file for each shuffle
-    partition.
+    first, and rows with the same id in order of their text's hash. ``folder`` must not hold a
+    corpus yet, and PyArrow on the executors must be able to reach it. There is about one file for
+    each shuffle partition, and the rows of a very common id are split over several.
     """
     spark = documents.sparkSession
     shared, address = share(spark, encoder), full_address(spark, folder)
@@ -62,10 +62,13 @@ def write_token_files(
             summary = write_file(file, blocks(chain([first], batches)), bits)
         yield pa.RecordBatch.from_pylist([{"file": name} | summary])
 
+    ties = {"text_hash": F.xxhash64("text"), "input_part": F.spark_partition_id()}
     in_order = (
         texts_for_python(documents)
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        .withColumns(ties)
+        .repartitionByRange("doc_id", *ties)
+        .sortWithinPartitions("doc_id", "text_hash")
+        .drop(*ties)
     )
     manifest = in_order.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id())
     manifest.write.parquet(f"{unquote(address)}/manifest")

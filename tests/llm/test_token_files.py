@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from gaugebook.llm.token_files import (
     export_token_files,
     read_document,
+    read_manifest,
     read_token_files,
     write_token_files,
 )
@@ -73,6 +74,17 @@ def test_odd_rows_come_back_in_order_from_several_files(spark, tmp_path, vocabul
         TokenFile(io.BytesIO((folder / "tokens-lost.bin").read_bytes()))
 
 
+def test_the_rows_of_one_id_are_split_over_files(spark, tmp_path, vocabulary):
+    copies = spark.range(400, numPartitions=8).selectExpr("7L AS doc_id", "'a b' AS text")
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        write_token_files(copies, DocumentEncoder(vocabulary, 1), str(tmp_path))
+
+    expected = with_starts([(7, "a b")] * 400, library_encoder(vocabulary, 1))
+    found = read_token_files(spark, str(tmp_path))
+    assert_same_rows(found, [(doc_id, start, id_bytes(ids)) for doc_id, start, ids in expected])
+    assert_same_rows(read_manifest(spark, str(tmp_path)).select("n_docs"), [(200,), (200,)])
+
+
 def test_an_empty_corpus_has_no_files(spark, tmp_path, vocabulary):
     write_token_files(documents(spark, []), DocumentEncoder(vocabulary, 1), str(tmp_path))
     assert not list(tmp_path.glob("*.bin")) and read_token_files(spark, str(tmp_path)).isEmpty()

@@ -64,6 +64,7 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
     """
     texts = texts_for_python(documents)
     sketches = scratch_table(_sketch(texts, settings))
+    texts = _without_repeated_rows(texts, sketches)
     members = _sliced(scratch_table(_neighborhoods(sketches)), ["pivot"], settings)
     is_crowded = F.col("slices") > settings.max_paired_slices
     tiles = _paired_tiles(members.where(~is_crowded), F.col("slices"))
@@ -119,6 +120,19 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, bands array<long>")
 
 
+def _without_repeated_rows(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Slices count ids, so a row that came a million times would swell every tile it is in.
+
+    Only the texts of repeated ids are shuffled, after each task has dropped its own repeats.
+    """
+    counts = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = scratch_table(counts.where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    once_each = scratch_table(join_ids(texts, repeated, "left_semi").distinct())
+    return join_ids(texts, repeated, "left_anti").unionByName(once_each)
+
+
 def _neighborhoods(sketches: DataFrame) -> DataFrame:
     """``pivot, doc_id, n_shingles`` for the documents that share a bucket with another."""
     banded = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).select(

@@ -99,6 +99,15 @@ def test_no_link_is_lost_in_crowded_buckets(spark, as_if_huge):
         assert_same_rows(found, brute_force_groups(rows, Fraction(8, 10)))
 
 
+def test_a_row_repeated_many_times_is_verified_once(spark):
+    # In one tile, these copies would need a matrix of overlaps of 320 GB.
+    copies = spark.range(200_000, numPartitions=2).selectExpr("7L AS doc_id", "'a b c' AS text")
+    others = documents(spark, [(3, "A b c"), (7, "d e"), (9, "d e"), (11, "f")])
+    found = near_duplicate_groups(copies.union(others.select("doc_id", "text")))
+    expected = [(3, 3, 1), (7, 3, 200_001), (9, 3, 1), (11, 11, 1)]
+    assert_same_rows(found.groupBy("doc_id", "component_id").count(), expected)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, None), (None, "a b"), (6, "c")]
     table = documents(spark, rows).select("kept", "text", "doc_id")

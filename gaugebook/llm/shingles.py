@@ -67,7 +67,7 @@ def similarity_sketches(sets: ShingleSets, size: int) -> np.ndarray:
     """
     sketches = np.full((len(sets.sizes), size), _UNFILLED)
     rows, shingles = np.flatnonzero(sets.sizes), sets.shingles
-    sizes = sets.sizes[rows]
+    sizes, thrown = sets.sizes[rows], 0
     for round_, seed in enumerate(np.arange(2 * size, dtype=np.uint64) * _GOLDEN):
         if not len(rows):
             break
@@ -75,8 +75,10 @@ def similarity_sketches(sets: ShingleSets, size: int) -> np.ndarray:
         bins = ((hashes >> 32) * size >> 32).view(np.int64) if round_ < size else round_ - size
         values = hashes & ((1 << _FRACTION_BITS) - 1) | round_ << _FRACTION_BITS
         np.minimum.at(sketches.ravel(), np.repeat(rows * size, sizes) + bins, values)
-        stays = (sketches[rows] == _UNFILLED).any(axis=1)
-        rows, shingles, sizes = rows[stays], shingles[np.repeat(stays, sizes)], sizes[stays]
+        # Further rounds never change a full sketch, and cost tiny sets less than reading every bin.
+        if (thrown := thrown + len(shingles)) >= len(rows) * size // 2:
+            stays, thrown = (sketches[rows] == _UNFILLED).any(axis=1), 0
+            rows, shingles, sizes = rows[stays], shingles[np.repeat(stays, sizes)], sizes[stays]
     return sketches
 
 

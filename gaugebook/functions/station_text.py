@@ -77,9 +77,10 @@ def tokens(column: str) -> Column:
     return F.split(F.expr(f"nullif(trim(TRAILING ',' FROM {unflagged}), '')"), ",")
 
 
-def token_number(token: Column, kind: DataType) -> Column:
-    """The token as a number of type ``kind``, or null if it is not one.
+def token_number(token: str, kind: DataType) -> Column:
+    """The token, a column or SQL expression, as a number of type ``kind``; null if it is not one.
 
     The missing token reads as the missing-value code.
     """
-    return F.when(token == MISSING_TOKEN, MISSING_CODE).otherwise(token.try_cast(kind))
+    number = f"try_cast({token} AS {kind.simpleString()})"
+    return F.expr(f"CASE WHEN {token} = '{MISSING_TOKEN}' THEN {MISSING_CODE} ELSE {number} END")

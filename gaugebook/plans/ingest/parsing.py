@@ -5,8 +5,6 @@ be much larger than an ordinary input partition. Files of any greater length arr
 lines instead, and are parsed without ever being put back together.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -98,29 +96,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     result far smaller than the text.
     """
     tokenized = with_columns_once(lines, tokens=station_text.tokens("line"))
-    token = {name: F.get("tokens", position) for position, name in enumerate(LINE_VALUES)}
+    token = {name: f"get(tokens, {position})" for position, name in enumerate(LINE_VALUES)}
     typed = with_columns_once(
         tokenized,
         **{f.name: station_text.token_number(token[f.name], f.dataType) for f in LINE_FIELDS},
     )
 
-    is_bad = (F.col("year") == MISSING_CODE) | (F.col("month") == MISSING_CODE)
+    faults = [f"year = {MISSING_CODE}", f"month = {MISSING_CODE}"]
     for field in LINE_FIELDS:
-        is_bad |= F.isnull(field.name) & F.isnotnull(token[field.name])
+        faults.append(f"{field.name} IS NULL AND {token[field.name]} IS NOT NULL")
         if field.dataType == DoubleType():
-            is_bad |= F.abs(field.name) >= math.inf
-    reason = (
-        F.when(F.isnull("line"), None)
-        .when(F.isnull(token["rain"]), TOO_FEW_FIELDS)
-        .when(is_bad, BAD_NUMBER)
-    )
-    evidence = {"line": F.col("line"), "year_token": token["year"], "month_token": token["month"]}
+            faults.append(f"abs({field.name}) >= double('infinity')")
+    reason = f"""CASE
+        WHEN line IS NULL THEN NULL
+        WHEN {token["rain"]} IS NULL THEN '{TOO_FEW_FIELDS}'
+        WHEN {" OR ".join(faults)} THEN '{BAD_NUMBER}'
+    END"""
+    evidence = {"line": "line", "year_token": token["year"], "month_token": token["month"]}
+    kept = {name: f"nullif({name}, {MISSING_CODE})" for name in LINE_VALUES}
+    kept |= {name: f"if(reason IS NULL, NULL, {value})" for name, value in evidence.items()}
     return (
-        typed.withColumn("reason", reason)
-        .withColumns(
-            {name: F.nullif(name, F.lit(MISSING_CODE)) for name in LINE_VALUES}
-            | {name: F.when(F.isnotnull("reason"), value) for name, value in evidence.items()}
-        )
+        typed.withColumn("reason", F.expr(reason))
+        .withColumns({name: F.expr(value) for name, value in kept.items()})
         .drop("tokens")
     )
 

@@ -7,7 +7,7 @@ reports run on a complete load or not at all.
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructType
 
@@ -16,7 +16,7 @@ from gaugebook.operators.reshape import fan_out, union_all
 from gaugebook.plans.ingest.parsing import NO_TEXT_ERROR, is_accepted, is_readable, parse_downloads
 from gaugebook.registry import job
 from gaugebook.schemas import DOWNLOADS, LOAD_STATUS, required
-from gaugebook.sources.tables import read_for_parsing, read_table
+from gaugebook.sources.tables import read_for_parsing, read_table, spread_over_cores
 from gaugebook.storage.stores import TableStore
 from gaugebook.workspace import materialize, run_folder
 
@@ -44,26 +44,33 @@ class IncompleteLoadError(RuntimeError):
         super().__init__(f"{failed.count()} station(s) did not load, starting with: {reasons}")
 
 
-def catalog_downloads(catalog: DataFrame, *downloads: DataFrame) -> DataFrame:
+def catalog_downloads(catalog: DataFrame, *downloads: DataFrame, spread: bool = False) -> DataFrame:
     """Exactly one row for each catalog station: its first readable download, or its last error.
 
     A station that was never downloaded has neither text nor error. The choice is made on the
     names alone, and the texts are then filtered where they lie. Every table holds a station at
     most once, so there are no hot keys.
+
+    With ``spread``, a first download too small to keep the cores busy is dealt out for parsing,
+    after the choice has been made.
     """
     attempts = union_all(
         table.select("station", F.lit(number).alias("source"), is_readable().alias("ok"), "error")
         for number, table in enumerate(downloads)
     )
-    outcomes = attempts.groupBy("station").agg(
-        F.collect_list(F.when(F.col("ok"), F.col("source"))).alias("readable_in"),
-        F.max_by("error", "source").alias("error"),
-    )
+    # The catalog's rows are those without a source, so one aggregation also does the join.
     stations = materialize(
-        catalog.select("station", F.lit(True).alias("listed"))
-        .join(outcomes, "station", "full")
-        .withColumn("chosen", F.when(F.col("listed"), F.array_min("readable_in")))
+        attempts.unionByName(catalog.select("station"), allowMissingColumns=True)
+        .groupBy("station")
+        .agg(
+            F.expr("bool_or(source IS NULL) AS listed"),
+            F.expr("collect_list(if(ok, source, NULL)) AS readable_in"),
+            F.expr("max_by(error, source) AS error"),
+        )
+        .withColumn("chosen", F.expr("if(listed, array_min(readable_in), NULL)"))
     )
+    if spread:
+        downloads = (spread_over_cores(downloads[0]), *downloads[1:])
     failed = stations.where("listed AND chosen IS NULL").withColumn("text", F.lit(None))
     parts = [*_chosen_texts(downloads, stations), failed]
     return union_all(part.select(*DOWNLOADS.names) for part in parts)
@@ -77,14 +84,15 @@ def _chosen_texts(downloads: Sequence[DataFrame], stations: DataFrame) -> Iterat
     """
     sides = []
     for number in range(len(downloads)):
-        wanted = F.col("chosen").eqNullSafe(number)
-        sides.append({"semi": wanted, "anti": F.array_contains("readable_in", number) & ~wanted})
-    name_bytes = F.octet_length("station") + _BYTES_PER_ROW
+        wanted = f"chosen <=> {number}"
+        unwanted = f"array_contains(readable_in, {number}) AND NOT {wanted}"
+        sides.append({"semi": wanted, "anti": unwanted})
+
+    def name_bytes(rows: str) -> Column:
+        return F.expr(f"sum(octet_length(station) + {_BYTES_PER_ROW}) FILTER (WHERE {rows})")
+
     sizes = stations.agg(
-        *[
-            F.struct(*[F.sum(F.when(rows, name_bytes)).alias(how) for how, rows in both.items()])
-            for both in sides
-        ]
+        *[F.struct(*[name_bytes(rows).alias(how) for how, rows in both.items()]) for both in sides]
     ).first()
     limit = ARCHIVE_ALLOWANCE * broadcast_limit(stations.sparkSession)
     for table, both, size in zip(downloads, sides, sizes):

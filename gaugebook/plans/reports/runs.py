@@ -19,12 +19,7 @@ from gaugebook.plans.reports.report_set import (
     standard_reports,
 )
 from gaugebook.registry import job
-from gaugebook.sources.tables import (
-    read_checked_table,
-    read_for_parsing,
-    read_observations,
-    read_table,
-)
+from gaugebook.sources.tables import read_checked_table, read_observations, read_table
 from gaugebook.storage.stores import TableStore
 from gaugebook.workspace import run_folder
 
@@ -51,7 +46,8 @@ def load_and_report(catalog: DataFrame, *downloads: DataFrame, path: str) -> Tab
     ``<path>/reports`` only if every station loaded; otherwise :class:`IncompleteLoadError` is
     raised and earlier reports stay as they are.
     """
-    load = load_downloads(catalog_downloads(catalog, *downloads), f"{path}/load").read_all()
+    chosen = catalog_downloads(catalog, *downloads, spread=True)
+    load = load_downloads(chosen, f"{path}/load").read_all()
     require_all_loaded(load["status"])
     return publish_reports(load["records"], f"{path}/reports")
 
@@ -64,7 +60,7 @@ def station_report_run(
     try:
         reports = load_and_report(
             read_table(spark, data_dir, "station_catalog"),
-            read_for_parsing(spark, data_dir, "station_files"),
+            read_table(spark, data_dir, "station_files"),
             read_table(spark, data_dir, "station_refetches"),
             path=output_dir or run_folder(spark, "report-run"),
         ).read_all()

@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import MONTHS_PER_YEAR
+from gaugebook.functions.months import MONTHS_PER_YEAR, each_month
 from gaugebook.functions.readings import midpoint_temp, readings
-from gaugebook.functions.vectors import elementwise
+from gaugebook.functions.vectors import array_sum, elementwise
+from gaugebook.operators.joins import ARCHIVE_ALLOWANCE, broadcast_join, fits_broadcast
 from gaugebook.operators.reshape import fan_out
-from gaugebook.operators.year_grid import grid_months, year_grid
+from gaugebook.operators.year_grid import year_grid
 from gaugebook.plans.climate.normals import BASE_PERIOD, MIN_YEARS_FOR_DEPARTURES
 from gaugebook.plans.upkeep.corrections import latest_issues
 from gaugebook.registry import job
 from gaugebook.schemas import STATION_MONTH
+from gaugebook.sizing import tasks_sized_for
 from gaugebook.sources.tables import read_observations, read_table
 from gaugebook.storage.stores import publish
-from gaugebook.workspace import materialize, run_folder
+from gaugebook.workspace import materialize, run_folder, scratch_table
 
 BULLETIN_MEASURES = ("rain", "sun", "temp")
 # Means this close differ only by the order in which their rows were summed, and count as tied.
@@ -34,15 +36,9 @@ def bulletin(
     1 is a record, new or equalled. The history counts as corrected by the updates.
     """
     year, value = F.col("year"), F.col("value")
-    in_period = F.when(year.between(*period), value)
-    series = (
-        _corrected_months(observations, updates)
-        .groupBy("station", "month", "measure")
-        .agg(
-            F.when(F.count(in_period) >= min_years, F.avg(in_period)).alias("normal"),
-            F.collect_list(F.struct("year", "value", "is_updated")).alias("years"),
-        )
-    )
+    base = F.filter("years", lambda each: each["year"].between(*period))["value"]
+    normal = F.when(F.size(base) >= min_years, F.try_divide(array_sum(base), F.size(base)))
+    series = _updated_series(_corrected_grid(observations, updates)).withColumn("normal", normal)
     earlier = F.filter("years", lambda other: other["year"] < year)["value"]
     higher = F.filter(earlier, lambda other: other - value > TIE_TOLERANCE)
     lower = F.filter(earlier, lambda other: value - other > TIE_TOLERANCE)
@@ -58,30 +54,57 @@ def bulletin(
     )
 
 
-def _corrected_months(observations: DataFrame, updates: DataFrame) -> DataFrame:
-    """``station, year, month, is_updated, measure, value`` for the stations that have updates."""
+def _corrected_grid(observations: DataFrame, updates: DataFrame) -> DataFrame:
+    """The year grid of the measures with the updates applied, and a mask of the months ``updated``.
+
+    Stations without updates are left out only if that takes no shuffle of the archive.
+    """
     values = {"temp": midpoint_temp(), **readings("rain", "sun")}
-    issued = materialize(year_grid(latest_issues(updates), "avg", **values))
-    stations = issued.select("station").distinct()
-    archived = year_grid(observations, "avg", **values).join(stations, "station")
+    issued = scratch_table(year_grid(latest_issues(updates), "avg", **values))
+    stations = materialize(issued.select("station").distinct())
+    if fits_broadcast(stations, ARCHIVE_ALLOWANCE):
+        observations = broadcast_join(observations, stations, ["station"], "left_semi")
+    archived = year_grid(observations.where(F.isnotnull("station")), "avg", **values)
 
     def corrected(name: str) -> Column:
         new, old = f"issued.{name}[{{i}}]", f"archived.{name}[{{i}}]"
         month = f"if(getbit(issued.present, {{i}}) = 1, {new}, {old})"
         return elementwise(month, MONTHS_PER_YEAR).alias(name)
 
-    years = (
+    updated = F.col("issued.present").alias("updated")
+    return (
         archived.alias("archived")
-        .join(issued.alias("issued"), ["station", "year"], "full")
-        .select("station", "year", "issued.present", *map(corrected, BULLETIN_MEASURES))
-        .repartition("station")
+        .join(issued.alias("issued").hint("shuffle_hash"), ["station", "year"], "full")
+        .select("station", "year", updated, *map(corrected, BULLETIN_MEASURES))
     )
-    months = grid_months(years, ["station", "year", "present"], BULLETIN_MEASURES)
-    return fan_out(
-        months.withColumn("is_updated", F.expr("getbit(present, month - 1) <=> 1")),
-        [*STATION_MONTH, "is_updated"],
-        ({"measure": F.lit(name), "value": F.col(name)} for name in BULLETIN_MEASURES),
-    ).where(F.isnotnull("value"))
+
+
+def _updated_series(grid: DataFrame) -> DataFrame:
+    """``station, month, measure, years`` for each calendar month in which a station has an update.
+
+    ``years`` lists ``year, value, is_updated`` for those with a value. A station's years are
+    gathered while still packed: as a row for each month and measure, they are 36 times as many
+    rows to sort.
+    """
+
+    def years_of(measure: str) -> Column:
+        is_updated = "getbit(y.updated, month - 1) <=> 1 AS is_updated"
+        entry = f"struct(y.year AS year, y.{measure}[month - 1] AS value, {is_updated})"
+        return F.expr(f"filter(transform(packed, y -> {entry}), y -> y.value IS NOT NULL)")
+
+    months = (
+        grid.repartition("station")
+        .groupBy("station")
+        .agg(
+            F.bit_or("updated").alias("ever_updated"),
+            F.collect_list(F.struct("year", "updated", *BULLETIN_MEASURES)).alias("packed"),
+        )
+        .withColumn("packed", F.sort_array("packed"))
+        .withColumn("month", each_month())
+        .where("getbit(ever_updated, month - 1) = 1")
+    )
+    measures = ({"measure": F.lit(name), "years": years_of(name)} for name in BULLETIN_MEASURES)
+    return fan_out(months, ["station", "month"], measures)
 
 
 @job
@@ -89,7 +112,8 @@ def monthly_climate_bulletin(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each reported month's departure from normal and its rank among earlier years."""
-    rows = bulletin(
-        read_observations(spark, data_dir), read_table(spark, data_dir, "observation_updates")
-    )
-    return publish({"bulletin": rows}, output_dir or run_folder(spark, "bulletin")).read("bulletin")
+    observations = read_observations(spark, data_dir)
+    updates = read_table(spark, data_dir, "observation_updates")
+    path = output_dir or run_folder(spark, "bulletin")
+    with tasks_sized_for(observations, updates):
+        return publish({"bulletin": bulletin(observations, updates)}, path).read("bulletin")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugebook.functions.readings import is_reading, readings
 from gaugebook.registry import job
 from gaugebook.schemas import RAIN_AND_SUN, RECORD_COLUMNS, STATION_MONTH
+from gaugebook.sizing import session_sized_for
 from gaugebook.sources.tables import read_observations
 
 
@@ -41,6 +42,11 @@ def repeated_months(observations: DataFrame) -> DataFrame:
     )
 
 
+def _read_for_counting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive, in enough tasks that each can hold all its distinct records in memory."""
+    return read_observations(session_sized_for(read_observations(spark, data_dir)), data_dir)
+
+
 @job
 def missing_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with nulls for the missing-value code, so that it cannot distort statistics."""
@@ -56,10 +62,10 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive without repeated rows, noting how often each one came."""
-    return count_copies(read_observations(spark, data_dir))
+    return count_copies(_read_for_counting(spark, data_dir))
 
 
 @job
 def conflicting_station_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station-months recorded more than once, telling plain repeats from contradictions."""
-    return repeated_months(read_observations(spark, data_dir))
+    return repeated_months(_read_for_counting(spark, data_dir))

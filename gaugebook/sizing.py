@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.gaugebook.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -38,6 +38,21 @@ def tasks_sized_for(*tables: DataFrame) -> Iterator[None]:
                 conf.set(key, value)
 
 
+def session_sized_for(*tables: DataFrame) -> SparkSession:
+    """Like :func:`tasks_sized_for`, for a result that is computed only when its reader asks.
+
+    This is the tables' own session if that has enough tasks. Otherwise it is a new one with the
+    same settings but more tasks, which has temporary views of its own.
+    """
+    spark, settings = tables[0].sparkSession, _raised_settings(*tables)
+    if not settings:
+        return spark
+    sized = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - sized.conf.getAll.items():
+        sized.conf.set(key, value)
+    return sized
+
+
 def _raised_settings(*tables: DataFrame) -> dict[str, str]:
     """New values for those of the session's task counts that are too low for ``tables``."""
     spark = tables[0].sparkSession

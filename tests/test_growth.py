@@ -3,6 +3,9 @@
 import re
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from gaugebook.registry import all_jobs
 from gaugebook.sizing import ROWS_PER_TASK_SETTING
 from gaugebook.sources.tables import TABLE_SCHEMAS
@@ -39,3 +42,15 @@ def test_the_bulletin_gathers_packed_years_in_enough_tasks(spark, tmp_path, eith
     assert not re.search(r"Keys \[\d+\]: .*measure#", "".join(plans))
     assert set(re.findall(r"hashpartitioning\(.*?, (\d+)\)", "".join(plans))) == {"13"}
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize("stations", [20, 60])
+@pytest.mark.parametrize("name", ["distinct_observations", "conflicting_station_months"])
+def test_no_task_counts_more_records_in_a_larger_archive(spark, tmp_path, name, stations):
+    data_dir = write_tables(tmp_path, observations=rainy_decades(stations) * 2)
+    with settings(spark, SMALL_TASKS):
+        before = spark.conf.getAll
+        found = all_jobs()[name](spark, data_dir)
+        sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert spark.conf.getAll == before
+    assert sum(sizes) == stations * 120 and max(sizes) <= 100

@@ -114,6 +114,12 @@ def salt_hot_keys(
     return salted_rows, copied_lookup
 
 
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that one task can take whole, and the rows of the hot keys."""
+    hot = materialize(_hot_keys(rows, keys))
+    return broadcast_join(rows, hot, keys, "anti"), broadcast_join(rows, hot, keys, "semi")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that need more than one slice, estimated from a sample.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType
 
 from gaugebook.functions.months import is_calendar_month
 from gaugebook.functions.readings import readings
+from gaugebook.operators.joins import split_hot_keys
 from gaugebook.operators.reshape import union_all
 from gaugebook.plans.ingest.parsing import (
     data_lines,
@@ -27,6 +28,7 @@ from gaugebook.schemas import (
     STATION_MONTH,
     extended,
 )
+from gaugebook.sizing import tasks_sized_for
 from gaugebook.sources.tables import read_for_parsing, read_observations, read_table
 from gaugebook.storage.stores import TableStore
 from gaugebook.workspace import run_folder, scratch_table
@@ -56,7 +58,8 @@ def consolidate(
         parse_lines(union_all(rows.withColumn("source", F.lit(s)) for s, rows in texts.items()))
     )
     fullness = sum(F.isnotnull(measure).cast("bigint") for measure in MEASURES)
-    issues = updates.distinct()
+    with tasks_sized_for(updates):
+        issues = scratch_table(updates.distinct())
     candidates = union_all(
         [
             _candidates(archive, F.lit("archive"), fullness),
@@ -65,13 +68,14 @@ def consolidate(
         ]
     )
     store = TableStore(archive.sparkSession, path, CONSOLIDATED_TABLES)
-    store.overwrite(
-        {
-            "archive": _winners(candidates.where(is_calendar_month())),
-            "set_aside": candidates.where(~is_calendar_month()).hint("rebalance"),
-            "rejects": parsed.where(~is_accepted()).hint("rebalance"),
-        }
-    )
+    with tasks_sized_for(archive, parsed, updates):
+        store.overwrite(
+            {
+                "archive": _winners(candidates.where(is_calendar_month())),
+                "set_aside": candidates.where(~is_calendar_month()).hint("rebalance"),
+                "rejects": parsed.where(~is_accepted()).hint("rebalance"),
+            }
+        )
     return store
 
 
@@ -87,7 +91,16 @@ def _candidates(
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
-    """An aggregation, so that the many candidates of a pooled name combine before the shuffle."""
+    """The best candidate of each station-month.
+
+    Most months have a single candidate, which is half the size of a partial result. So ordinary
+    stations are shuffled as they are, and only the many candidates of a pooled name combine first.
+    """
+    ordinary, pooled = split_hot_keys(candidates, ["station"])
+    return union_all(map(_best_of_each_month, [ordinary.repartition("station"), pooled]))
+
+
+def _best_of_each_month(candidates: DataFrame) -> DataFrame:
     trust = F.array_position(F.lit(list(SOURCES)), F.col("source"))
     ranked = F.struct(trust.alias("trust"), "issued_at", "order", *MEASURES, "source")
     values = F.struct(*MEASURES)

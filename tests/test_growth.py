@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
 from gaugebook.registry import all_jobs
 from gaugebook.sizing import ROWS_PER_TASK_SETTING
 from gaugebook.sources.tables import TABLE_SCHEMAS
@@ -54,3 +55,17 @@ def test_no_task_counts_more_records_in_a_larger_archive(spark, tmp_path, name,
         sizes = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
         assert spark.conf.getAll == before
     assert sum(sizes) == stations * 120 and max(sizes) <= 100
+
+
+def test_only_a_pooled_name_is_consolidated_from_partial_results(spark, tmp_path):
+    ordinary = rainy_decades(5)
+    pooled = [record("pooled", 2000, n % 12 + 1, rain=float(n // 12)) for n in range(2400)]
+    data_dir = write_tables(tmp_path, observations=ordinary + pooled)
+
+    with settings(spark, {**SMALL_TASKS, ROWS_PER_SLICE_SETTING: 600}):
+        found = all_jobs()["consolidate_station_archive"](spark, data_dir)
+
+    wettest = [(*record("pooled", 2000, m, rain=199.0), "archive", 200, True) for m in range(1, 13)]
+    assert_same_rows(found, [(*row, "archive", 1, False) for row in ordinary] + wettest)
+    files = found.select("station", F.input_file_name()).distinct().groupBy("station").count()
+    assert_same_rows(files.where("count > 1").select("station"), [("pooled",)])

@@ -1,6 +1,7 @@
 """Comparing a series with a few partner series, to find its steps and to fill its holes.
 
-A series is a struct of ascending integer ``times`` and their ``values``, which may be null. Spark
+A series is a struct of ``values``, which may be null, and ascending integer ``starts``. The values
+come in blocks of one length, such as years, each at consecutive times from its start on. Spark
 brings each series together with an array of its partners; the work on that one small matrix is
 then a few array operations. The functions are marked as not deterministic only so that the
 optimizer does not run them again for each filter on their result.
@@ -111,17 +112,22 @@ def estimates_at(times: Column, series: Column, partners: Column, min_partners:
 
 def _align(own: pa.StructScalar, partners: pa.ListScalar) -> tuple[np.ndarray, ...]:
     """A series' times and values, and a row of each partner's values at those times."""
-    times = own["times"].values.to_numpy()
-    return times, own["values"].values.to_numpy(zero_copy_only=False), _values_at(times, partners)
+    times, values = _unpack(own["starts"].values, own["values"].values)
+    return times, values, _values_at(times, partners)
+
+
+def _unpack(starts: pa.Array, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The time of each value, and the values with NaN for null."""
+    block = np.arange(len(values) // max(len(starts), 1))
+    return (starts.to_numpy()[:, None] + block).ravel(), values.to_numpy(zero_copy_only=False)
 
 
 def _values_at(times: np.ndarray, partners: pa.ListScalar) -> np.ndarray:
     """A row for each partner, with its values at the ascending ``times``, or NaN."""
-    time_lists, value_lists = partners.values.flatten()
-    their_times = time_lists.flatten().to_numpy()
-    their_values = value_lists.flatten().to_numpy(zero_copy_only=False)
+    start_lists, value_lists = partners.values.flatten()
+    their_times, their_values = _unpack(start_lists.flatten(), value_lists.flatten())
 
-    rows, columns = time_lists.value_parent_indices().to_numpy(), times.searchsorted(their_times)
+    rows, columns = value_lists.value_parent_indices().to_numpy(), times.searchsorted(their_times)
     is_shared = times.searchsorted(their_times, side="right") > columns
     theirs = np.full((len(partners), len(times)), np.nan)
     theirs[rows[is_shared], columns[is_shared]] = their_values[is_shared]

@@ -10,15 +10,22 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.functions.months import month_index, month_of, year_of
+from gaugebook.functions.months import MONTHS_PER_YEAR, month_index, month_of, year_of
 from gaugebook.functions.vectors import array_sum
-from gaugebook.operators.joins import join_strategy, lookup_join
+from gaugebook.operators.joins import (
+    ARCHIVE_ALLOWANCE,
+    broadcast_join,
+    fits_broadcast,
+    join_strategy,
+    lookup_join,
+)
 from gaugebook.operators.partner_series import StepTest
 from gaugebook.operators.year_grid import grid_months, temp_grid
 from gaugebook.plans.models.partners import departure_series, partner_pairs, with_partner_series
 from gaugebook.registry import job
+from gaugebook.sizing import tasks_sized_for
 from gaugebook.sources.tables import read_observations
-from gaugebook.workspace import materialize, scratch_table
+from gaugebook.workspace import scratch_table
 
 logger = logging.getLogger(__name__)
 
@@ -40,11 +47,11 @@ def find_breaks(
     join = join_strategy(series)
     steps = test.steps(F.col("series"), F.col("partner_series"))
 
-    def compare(chosen_pairs: DataFrame, partner_series: DataFrame) -> DataFrame:
-        stations = with_partner_series(series, chosen_pairs, partner_series, join)
+    def compare(own: DataFrame, chosen_pairs: DataFrame, theirs: DataFrame) -> DataFrame:
+        stations = with_partner_series(own, chosen_pairs, theirs, join)
         return stations.select("station", steps.alias("breaks")).where(F.isnotnull("breaks"))
 
-    found = scratch_table(compare(pairs, series).withColumn("most_before", F.lit(0)))
+    found = scratch_table(compare(series, pairs, series).withColumn("most_before", F.lit(0)))
     has_news = F.size("breaks") > F.col("most_before")
     passes = 1
     while unsettled := found.where(has_news).count():
@@ -52,8 +59,10 @@ def find_breaks(
             logger.warning("%d station(s) still showed new jumps in pass %d", unsettled, passes)
             break
         jumpy = found.where(has_news).selectExpr("station AS partner")
-        disturbed = join(pairs, jumpy, ["partner"], "left_semi").select("station")
-        again = compare(pairs.join(disturbed, "station", "left_semi"), _corrected(series, found))
+        disturbed = lookup_join(pairs, jumpy, ["partner"], "left_semi").select("station")
+        chosen = scratch_table(pairs.join(disturbed, "station", "left_semi"))
+        own, theirs = _series_for(chosen, series)
+        again = compare(own, chosen, _corrected(theirs, found))
         found = scratch_table(
             found.join(again.withColumnRenamed("breaks", "anew"), "station", "left").select(
                 "station",
@@ -82,7 +91,7 @@ def homogenized_temps(observations: DataFrame, test: StepTest = StepTest()) -> D
     Earlier months are moved to the level of the latest, so new observations need no adjustment.
     Stations too short or too isolated to be ``tested`` are left as they are.
     """
-    grid = materialize(temp_grid(observations))
+    grid = scratch_table(temp_grid(observations))
     years = lookup_join(grid, find_breaks(grid, test), ["station"], "left")
     return (
         grid_months(years, ["station", "year", "breaks"], ["temp"])
@@ -93,9 +102,29 @@ def homogenized_temps(observations: DataFrame, test: StepTest = StepTest()) -> D
     )
 
 
+def _series_for(pairs: DataFrame, series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The series of at least the stations of ``pairs``, and those of at least their partners.
+
+    Late passes concern few stations, so the other series are dropped before they are shuffled.
+    """
+    if not fits_broadcast(pairs, ARCHIVE_ALLOWANCE):
+        return series, series
+
+    def named_as(role: str) -> DataFrame:
+        names = pairs.select(F.col(role).alias("station")).distinct()
+        return broadcast_join(series, names, ["station"], "left_semi")
+
+    return named_as("station"), named_as("partner")
+
+
 def _corrected(series: DataFrame, breaks: DataFrame) -> DataFrame:
     own = F.col("series")
-    values = F.zip_with(own["times"], own["values"], lambda at, value: value + _adjustment(at))
+
+    def adjusted(value: Column, position: Column) -> Column:
+        january = F.get(own["starts"], year_of(position))
+        return value + _adjustment(january + position % MONTHS_PER_YEAR)
+
+    values = F.transform(own["values"], adjusted)
     corrected = own.withField("values", values.cast("array<float>"))
     return series.join(breaks, "station", "left").select(
         "station", F.when(F.size("breaks") > 0, corrected).otherwise(own).alias("series")
@@ -111,7 +140,9 @@ def _adjustment(at: Column) -> Column:
 @job
 def homogenize_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly temperatures corrected for the jumps that moves and new instruments cause."""
-    return homogenized_temps(read_observations(spark, data_dir))
+    observations = read_observations(spark, data_dir)
+    with tasks_sized_for(observations):
+        return homogenized_temps(observations)
 
 
 @job

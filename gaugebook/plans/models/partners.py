@@ -28,14 +28,14 @@ def departure_series(grid: DataFrame) -> DataFrame:
     """One row for each station of a ``temp_grid`` that has a few years and all calendar months.
 
     ``cycle`` holds its usual, median, temperature for each calendar month. ``series`` holds the
-    month indexes of its years as ``times``, and the departures from the usual as ``values``. A
-    station's lists are bounded by the calendar, however many rows it has.
+    month index of each year's January as ``starts``, and twelve departures from the usual for each
+    as ``values``. A station's lists are bounded by the calendar, however many rows it has.
     """
-    month_indexes = elementwise(f"bigint(year) * {MONTHS_PER_YEAR} + {{i}}", MONTHS_PER_YEAR)
+    january = F.col("year").cast("bigint") * MONTHS_PER_YEAR
     stations = (
         grid.repartition("station")
         .groupBy("station")
-        .agg(F.collect_list(F.struct("year", month_indexes.alias("times"), "temp")).alias("years"))
+        .agg(F.collect_list(F.struct(january.alias("start"), "temp")).alias("years"))
         .where(F.size("years") >= MIN_YEARS)
     )
     by_month = elementwise("array_compact(transform(years, y -> y.temp[{i}]))", MONTHS_PER_YEAR)
@@ -45,7 +45,7 @@ def departure_series(grid: DataFrame) -> DataFrame:
         return F.when(is_plausible(temp, usual), temp - usual).cast("float")
 
     values = F.transform("years.temp", lambda temps: F.zip_with(temps, "cycle", departure))
-    series = F.struct(F.flatten("years.times").alias("times"), F.flatten(values).alias("values"))
+    series = F.struct(F.col("years.start").alias("starts"), F.flatten(values).alias("values"))
     return scratch_table(
         with_columns_once(stations.withColumn("years", F.sort_array("years")), cycle=cycle)
         .where(F.forall("cycle", F.isnotnull))
@@ -60,7 +60,8 @@ def partner_pairs(
 
     The search is exact, so the partners do not depend on how many boxes it takes.
     """
-    period = [end("series.times") / _MONTHS_PER_DEGREE for end in (F.array_min, F.array_max)]
+    first, last = F.array_min("series.starts"), F.array_max("series.starts") + MONTHS_PER_YEAR - 1
+    period = [first / _MONTHS_PER_DEGREE, last / _MONTHS_PER_DEGREE]
     vector = F.concat(harmonics(F.col("cycle")), F.array(*period))
     points = materialize(series.select(F.col("station").alias("id"), vector.alias("vector")))
     dimensions = MONTHS_PER_YEAR + len(period)

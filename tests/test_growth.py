@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
+from gaugebook.operators.year_grid import temp_grid
+from gaugebook.plans.models import homogenization, partners
 from gaugebook.registry import all_jobs
+from gaugebook.schemas import OBSERVATIONS
 from gaugebook.sizing import ROWS_PER_TASK_SETTING
 from gaugebook.sources.tables import TABLE_SCHEMAS
-from tests.support import assert_same_rows, executed_plans, record, settings, write_table
+from tests.support import assert_same_rows, executed_plans, record, settings, table, write_table
 
 SMALL_TASKS = {ROWS_PER_TASK_SETTING: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -69,3 +72,25 @@ def test_only_a_pooled_name_is_consolidated_from_partial_results(spark, tmp_path
     assert_same_rows(found, [(*row, "archive", 1, False) for row in ordinary] + wettest)
     files = found.select("station", F.input_file_name()).distinct().groupBy("station").count()
     assert_same_rows(files.where("count > 1").select("station"), [("pooled",)])
+
+
+def test_later_passes_move_only_the_series_near_a_jump(spark, monkeypatch):
+    rows = [
+        record(f"{region}{n}", year, month, temp + n / 10 + jump, temp + n / 10 + jump)
+        for region, temp in (("cold", 0), ("warm", 30))
+        for n in range(8)
+        for year in range(2000, 2010)
+        for month in range(1, 13)
+        for jump in [2 * (region == "cold" and n == 0 and year >= 2005)]
+    ]
+    moved = []
+
+    def counted(own, pairs, theirs, join):
+        moved.append((own.count(), theirs.count(), [len(part) for part in theirs.first().series]))
+        return partners.with_partner_series(own, pairs, theirs, join)
+
+    monkeypatch.setattr(homogenization, "with_partner_series", counted)
+    breaks = homogenization.find_breaks(temp_grid(table(spark, rows, OBSERVATIONS)))
+
+    assert_same_rows(homogenization.list_breaks(breaks).drop("score"), [("cold0", 2005, 1, 2.0)])
+    assert moved == [(16, 16, [10, 120]), (7, 8, [10, 120])]

@@ -15,8 +15,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugebook.functions.vectors import dot, elementwise, squared_distance
+from gaugebook.functions.vectors import dot, elementwise, squared_distance, sum_over
 from gaugebook.operators.joins import SALT, Join, join_strategy, lookup_join, salt_hot_keys
+from gaugebook.operators.reshape import union_all, with_columns_once
 from gaugebook.workspace import materialize, scratch_table
 
 # Tasks receive this module's code with their closure, so executors need not have it installed.
@@ -52,9 +53,9 @@ def nearest_neighbors(
     at_home = materialize(_search(askers, boxed, ["box"], wanted))
     found = at_home.select("vector", "found")
     if levels:
-        visits = _other_boxes_in_reach(at_home, levels, wanted, slack)
+        visits = _other_boxes_in_reach(at_home, levels, dimensions, wanted, slack)
         elsewhere = _search(*salt_hot_keys(visits, boxed, ["box"]), ["box", SALT], wanted)
-        found = _closest(found.unionByName(elsewhere.select("vector", "found")), wanted)
+        found = _closest(found.unionByName(_contenders(elsewhere)), wanted)
 
     others = F.filter("found", lambda other: other["neighbor"] != F.col("id"))
     return (
@@ -106,35 +107,54 @@ def _cut_into_boxes(
 
 
 def _other_boxes_in_reach(
-    at_home: DataFrame, levels: Sequence[tuple[DataFrame, Join]], wanted: int, slack: float
+    at_home: DataFrame,
+    levels: Sequence[tuple[DataFrame, Join]],
+    dimensions: int,
+    wanted: int,
+    slack: float,
 ) -> DataFrame:
-    """``box, vector`` for every box but its own that could hold a closer neighbor of a vector."""
+    """``box, vector`` for every box but its own that could hold a closer neighbor of a vector.
+
+    ``to_beat`` is the distance of the farthest point found at home, or null if there were too few.
+    """
     farthest_found = F.get(F.sort_array("found"), wanted - 1)["distance"]
-    visits = at_home.select(
+    visits = with_columns_once(at_home, to_beat=farthest_found).select(
         "vector",
+        "to_beat",
         F.col("box").alias("home"),
-        F.least("reach", farthest_found / slack).alias("reach"),
+        F.least("reach", F.col("to_beat") / slack).alias("reach"),
         _root_box().alias("box"),
         F.col("vector").alias("nearest_spot"),
     )
     low, high = F.get("cuts", F.col("part") - 1), F.get("cuts", "part")
-
-    def into_part(coordinate: Column, axis: Column) -> Column:
-        clamped = F.least(F.greatest(coordinate, low), high)
-        return F.when(axis == F.col("axis"), clamped).otherwise(coordinate)
-
+    clamped = F.least(F.greatest(F.get("nearest_spot", "axis"), low), high)
+    into_part = elementwise("if(axis = {i}, clamped, get(nearest_spot, {i}))", dimensions)
     parts = F.when(F.isnotnull("cuts"), F.sequence(F.lit(0), F.lit(len(_CUT_SIGMAS))))
-    gap = F.sqrt(squared_distance(F.col("vector"), F.col("nearest_spot")))
+    gap = F.sqrt(sum_over("pow(get(vector, {i}) - get(spot, {i}), 2)", dimensions))
+
+    columns, arrived = visits.columns, []
     for cut_boxes, join in levels:
-        visits = materialize(
-            join(visits, cut_boxes, ["box"], "left")
-            .withColumn("part", F.explode_outer(parts))
-            .withColumn("box", _sub_box(F.col("part")))
-            .withColumn("nearest_spot", F.transform("nearest_spot", into_part))
+        split = join(visits, cut_boxes, ["box"], "left").withColumn("part", F.explode_outer(parts))
+        descended = materialize(
+            with_columns_once(with_columns_once(split, clamped=clamped), spot=into_part)
             .where(gap <= F.col("reach"))
-            .select(*visits.columns)
+            .withColumns({"box": _sub_box(F.col("part")), "nearest_spot": F.col("spot")})
+            .select(*columns, F.isnotnull("cuts").alias("was_cut"))
         )
-    return visits.where(F.col("box") != F.col("home")).select("box", "vector")
+        arrived.append(descended.where(~F.col("was_cut")).select(*columns))
+        visits = descended.where("was_cut").select(*columns)
+    return (
+        union_all([*arrived, visits])
+        .where(F.col("box") != F.col("home"))
+        .select("box", "vector", "to_beat")
+    )
+
+
+def _contenders(elsewhere: DataFrame) -> DataFrame:
+    """``vector, found`` without the points, by far the most, that lose to all those at home."""
+    to_beat = F.col("to_beat")
+    near = F.filter("found", lambda point: F.isnull(to_beat) | (point["distance"] <= to_beat))
+    return elsewhere.select("vector", near.alias("found"))
 
 
 def _root_box() -> Column:

@@ -75,7 +75,11 @@ class StepTest:
         return found or None
 
     def _measure(self, differences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For a step at each time, the median shift and score, or NaN with too few partners."""
+        """For a step at each time, the median shift and score, or NaN with too few partners.
+
+        A median reaches ``min_score`` only if half of the partners do. That is rare, and at all
+        other times both are given as 0, which spares the sorting.
+        """
         is_known = ~np.isnan(differences)
         count_before, count_after = _window_sums(is_known, self.window)
         sum_before, sum_after = _window_sums(np.where(is_known, differences, 0), self.window)
@@ -86,7 +90,14 @@ class StepTest:
         sigma = np.maximum(mean_change * _SIGMA_PER_MEAN_CHANGE, self.least_sigma)
         shift = sum_after / count_after - sum_before / count_before
         score = shift / (sigma[:, None] * np.sqrt(1 / count_before + 1 / count_after))
-        return _median(shift, self.min_partners), np.abs(_median(score, self.min_partners))
+
+        known, convinced = (~np.isnan(score)).sum(0), (np.abs(score) >= self.min_score).sum(0)
+        medians = np.zeros((2, len(known)))
+        medians[:, known < max(self.min_partners, 1)] = np.nan
+        if (is_likely := (2 * convinced >= known) & (known >= self.min_partners)).any():
+            for median, values in zip(medians, (shift, score)):
+                median[is_likely] = _median(values[:, is_likely], self.min_partners)
+        return medians[0], np.abs(medians[1])
 
 
 def estimates_at(times: Column, series: Column, partners: Column, min_partners: int) -> Column:
@@ -142,8 +153,10 @@ def _row_means(values: np.ndarray) -> np.ndarray:
 
 def _window_sums(values: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Along each row, the sums of the ``window`` values before each position and from it on."""
-    margin = np.zeros((len(values), window + 1))
-    running = np.hstack([margin, values, margin[:, 2:]]).cumsum(axis=1)
+    last = window + values.shape[1]
+    running = np.zeros((len(values), last + window))
+    running[:, window + 1 : last + 1] = values.cumsum(axis=1)
+    running[:, last + 1 :] = running[:, last, None]
     sums = running[:, window:] - running[:, :-window]
     return sums[:, :-window].copy(), sums[:, window:]
 

@@ -148,4 +148,6 @@ def homogenize_temp_series(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def temp_series_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month and size of each temperature jump, to check against station histories."""
-    return list_breaks(find_breaks(temp_grid(read_observations(spark, data_dir))))
+    observations = read_observations(spark, data_dir)
+    with tasks_sized_for(observations):
+        return list_breaks(find_breaks(temp_grid(observations)))

@@ -1,11 +1,13 @@
 """The work of one task, and the data that a job moves, as the archive grows."""
 
+import math
 import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugebook.operators import neighbors
 from gaugebook.operators.joins import ROWS_PER_SLICE_SETTING
 from gaugebook.operators.year_grid import temp_grid
 from gaugebook.plans.models import homogenization, partners
@@ -94,3 +96,23 @@ def test_later_passes_move_only_the_series_near_a_jump(spark, monkeypatch):
 
     assert_same_rows(homogenization.list_breaks(breaks).drop("score"), [("cold0", 2005, 1, 2.0)])
     assert moved == [(16, 16, [10, 120]), (7, 8, [10, 120])]
+
+
+def test_only_points_that_can_win_are_ranked_and_ties_are_kept(spark, monkeypatch):
+    spots = [[float(n // 12), float(n % 12)] for n in range(144)]
+    ranked, closest = [], neighbors._closest
+
+    def counted(found, wanted):
+        ranked.append(found.select(F.explode("found")).count())
+        return closest(found, wanted)
+
+    def nearest(n):
+        others = sorted((math.dist(spots[n], spot), other) for other, spot in enumerate(spots))
+        return [(n, place, other, far) for place, (far, other) in enumerate(others[1:4], 1)]
+
+    monkeypatch.setattr(neighbors, "_closest", counted)
+    points = table(spark, enumerate(spots), "id int, vector array<double>")
+    found = neighbors.nearest_neighbors(points, dimensions=2, k=3, box_size=16)
+
+    assert_same_rows(found, [row for n in range(len(spots)) for row in nearest(n)])
+    assert ranked[0] <= 7 * len(spots)

@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugebook.llm.arrays import matrix_rows, text_chunks, whole_groups
+from gaugebook.llm.arrays import flat_values, list_array, matrix_rows, text_chunks, whole_groups
 from gaugebook.llm.links import LINKS, linked_groups, smallest_reachable, spanning_links
 from gaugebook.llm.shingles import (
     CHUNK_BYTES,
+    ShingleSets,
     band_keys,
     band_width,
     shingle_sets,
     similar_pairs,
     similarity_sketches,
 )
-from gaugebook.llm.shuffles import join_ids
+from gaugebook.llm.shuffles import Store, id_store, join_ids
 from gaugebook.llm.tables import read_documents, texts_for_python
 from gaugebook.operators.joins import lookup_join
 from gaugebook.workspace import scratch_table
@@ -64,15 +65,17 @@ def near_duplicate_groups(documents: DataFrame, settings: Settings = Settings())
     """
     texts = texts_for_python(documents)
     sketches = scratch_table(_sketch(texts, settings))
-    texts = _without_repeated_rows(texts, sketches)
-    members = _sliced(scratch_table(_neighborhoods(sketches)), ["pivot"], settings)
+    store = id_store(sketches)
+    texts = _without_repeated_rows(texts, sketches, store)
+    members = _sliced(store(_neighborhoods(sketches, store)), ["pivot"], settings, store)
     is_crowded = F.col("slices") > settings.max_paired_slices
+    crowded = members.where(is_crowded)
     tiles = _paired_tiles(members.where(~is_crowded), F.col("slices"))
-    links = _verify(texts, tiles.unionByName(_pivot_tiles(members.where(is_crowded))), settings)
+    links = store(_verify(texts, tiles.unionByName(_pivot_tiles(crowded)), settings))
     groups = linked_groups(links, "doc_id")
-    if not members.where(is_crowded).isEmpty():
-        tiles = _bridging_tiles(texts, members.where(is_crowded), groups, settings)
-        groups = linked_groups(links.unionByName(_verify(texts, tiles, settings)), "doc_id")
+    if not crowded.isEmpty():
+        tiles = _bridging_tiles(texts, crowded, groups, settings, store)
+        groups = linked_groups(links.unionByName(store(_verify(texts, tiles, settings))), "doc_id")
 
     component = F.coalesce("component_id", "doc_id")
     return sketches.join(groups, "doc_id", "left").select(
@@ -88,9 +91,10 @@ def drop_near_duplicates(documents: DataFrame, settings: Settings = Settings())
 
     Of several rows with the same id, any one stays.
     """
-    exceptions = scratch_table(
-        near_duplicate_groups(documents, settings)
-        .groupBy("doc_id", "kept")
+    groups = near_duplicate_groups(documents, settings)
+    store = id_store(groups)
+    exceptions = store(
+        groups.groupBy("doc_id", "kept")
         .count()
         .where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("count") > 1)))
     )
@@ -120,25 +124,25 @@ def _sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, bands array<long>")
 
 
-def _without_repeated_rows(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def _without_repeated_rows(texts: DataFrame, sketches: DataFrame, store: Store) -> DataFrame:
     """Slices count ids, so a row that came a million times would swell every tile it is in.
 
     Only the texts of repeated ids are shuffled, after each task has dropped its own repeats.
     """
     counts = sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
-    repeated = scratch_table(counts.where("count > 1").select("doc_id"))
+    repeated = store(counts.where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return texts
     once_each = scratch_table(join_ids(texts, repeated, "left_semi").distinct())
     return join_ids(texts, repeated, "left_anti").unionByName(once_each)
 
 
-def _neighborhoods(sketches: DataFrame) -> DataFrame:
+def _neighborhoods(sketches: DataFrame, store: Store) -> DataFrame:
     """``pivot, doc_id, n_shingles`` for the documents that share a bucket with another."""
     banded = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)).select(
         "doc_id", "n_shingles", F.explode("bands").alias("band")
     )
-    pivots = scratch_table(
+    pivots = store(
         banded.groupBy("band")
         .agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
         .where(F.col("pivot") < F.col("last"))
@@ -147,13 +151,15 @@ def _neighborhoods(sketches: DataFrame) -> DataFrame:
     return lookup_join(banded, pivots, ["band"]).drop("band").distinct()
 
 
-def _sliced(members: DataFrame, group: Sequence[str], settings: Settings) -> DataFrame:
+def _sliced(
+    members: DataFrame, group: Sequence[str], settings: Settings, store: Store
+) -> DataFrame:
     """Add the number of ``slices`` of each member's group, and the ``slice`` it falls in."""
     slices = F.greatest(
         F.ceil(F.count("*") / settings.slice_documents),
         F.ceil(F.sum("n_shingles") / settings.slice_shingles),
     )
-    large = scratch_table(members.groupBy(*group).agg(slices.alias("slices")).where("slices > 1"))
+    large = store(members.groupBy(*group).agg(slices.alias("slices")).where("slices > 1"))
     return (
         lookup_join(members, large, group, "left")
         .fillna({"slices": 1})
@@ -185,7 +191,7 @@ def _pivot_tiles(members: DataFrame) -> DataFrame:
 
 
 def _bridging_tiles(
-    texts: DataFrame, crowded: DataFrame, groups: DataFrame, settings: Settings
+    texts: DataFrame, crowded: DataFrame, groups: DataFrame, settings: Settings, store: Store
 ) -> DataFrame:
     """Tiles that hold every pair in a crowded neighborhood that might join two of ``groups``.
 
@@ -194,16 +200,16 @@ def _bridging_tiles(
     labelled = crowded.join(groups, "doc_id", "left").select(
         "pivot", "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component")
     )
-    mixed = _in_mixed_neighborhoods(labelled)
-    hopeful = mixed.join(_may_link_outward(texts, mixed, settings), "doc_id", "left_semi")
-    sides = _in_mixed_neighborhoods(hopeful.drop("is_stray"))
-    members = scratch_table(_sliced(sides, ["pivot", "is_stray"], settings))
+    mixed = _in_mixed_neighborhoods(labelled, store)
+    hopeful = mixed.join(_may_link_outward(texts, mixed, settings, store), "doc_id", "left_semi")
+    sides = _in_mixed_neighborhoods(hopeful.drop("is_stray"), store)
+    members = store(_sliced(sides, ["pivot", "is_stray"], settings, store))
     is_stray = F.col("is_stray")
     totals = members.groupBy("pivot").agg(
         F.max(F.when(is_stray, F.col("slices"))).alias("stray_slices"),
         F.max(F.when(~is_stray, F.col("slices"))).alias("main_slices"),
     )
-    strays_first = lookup_join(members, scratch_table(totals), ["pivot"]).withColumns(
+    strays_first = lookup_join(members, store(totals), ["pivot"]).withColumns(
         {
             "slice": F.col("slice") + F.when(is_stray, 0).otherwise(F.col("stray_slices")),
             "slices": F.col("stray_slices") + F.col("main_slices"),
@@ -212,9 +218,9 @@ def _bridging_tiles(
     return _paired_tiles(strays_first, F.col("stray_slices"))
 
 
-def _in_mixed_neighborhoods(members: DataFrame) -> DataFrame:
+def _in_mixed_neighborhoods(members: DataFrame, store: Store) -> DataFrame:
     """The members of neighborhoods with several components; ``is_stray`` if not in the largest."""
-    members = scratch_table(members)
+    members = store(members)
     mixed = (
         members.groupBy("pivot", "component")
         .count()
@@ -223,11 +229,13 @@ def _in_mixed_neighborhoods(members: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("pivot", F.col("largest.component").alias("main"))
     )
-    joined = lookup_join(members, scratch_table(mixed), ["pivot"])
+    joined = lookup_join(members, store(mixed), ["pivot"])
     return joined.withColumn("is_stray", F.col("component") != F.col("main")).drop("main")
 
 
-def _may_link_outward(texts: DataFrame, members: DataFrame, settings: Settings) -> DataFrame:
+def _may_link_outward(
+    texts: DataFrame, members: DataFrame, settings: Settings, store: Store
+) -> DataFrame:
     """The members with enough shingles that also occur in other components to reach the threshold.
 
     This rules out, in linear time, documents that crowd a bucket only through a shared passage.
@@ -240,7 +248,7 @@ def _may_link_outward(texts: DataFrame, members: DataFrame, settings: Settings)
             rows = owners.take(np.repeat(np.arange(len(chunk)), sets.sizes))
             yield rows.append_column("shingle", pa.array(sets.shingles.view(np.int64)))
 
-    labels = scratch_table(members.select("doc_id", "component").distinct())
+    labels = store(members.select("doc_id", "component").distinct())
     shingles = scratch_table(
         join_ids(texts, labels, "inner").mapInArrow(
             list_shingles, "doc_id long, component long, size long, shingle long"
@@ -262,12 +270,21 @@ def _may_link_outward(texts: DataFrame, members: DataFrame, settings: Settings)
 
 
 def _verify(texts: DataFrame, tiles: DataFrame, settings: Settings) -> DataFrame:
-    """Stored links that connect all the documents that are similar within a tile."""
+    """Links that connect all the documents that are similar within a tile.
+
+    Slices bound the distinct shingles of a tile, but not the length of its texts. So a text is
+    dropped as soon as it is shingled, and only the sets wait for the rest of their tile.
+    """
     threshold = Fraction(settings.threshold).limit_denominator()
 
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            sets = shingle_sets(chunk["text"], settings.shingle_words)
+            yield chunk.drop_columns("text").append_column("shingles", list_array(*sets))
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, tile_rows in whole_groups(text_chunks(batches, CHUNK_BYTES), _TILE):
-            sets = shingle_sets(rows["text"], settings.shingle_words)
+        for rows, tile_rows in whole_groups(shingled(batches), _TILE):
+            sets = ShingleSets(*flat_values(rows["shingles"]))
             roots = np.arange(len(rows))
             for tile in tile_rows:
                 pairs = similar_pairs(sets.of(tile), threshold)
@@ -277,4 +294,4 @@ def _verify(texts: DataFrame, tiles: DataFrame, settings: Settings) -> DataFrame
 
     placed = join_ids(texts, scratch_table(tiles), "inner")
     in_tiles = placed.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return scratch_table(in_tiles.mapInArrow(link, LINKS))
+    return in_tiles.mapInArrow(link, LINKS)

@@ -14,8 +14,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 from gaugebook.llm.arrays import matrix_rows, offsets_of
 from gaugebook.workspace import scratch_table
 
+Store = Callable[[DataFrame], DataFrame]
+
 BROADCAST_IDS_SETTING = "spark.gaugebook.maxBroadcastIds"
 DEFAULT_BROADCAST_IDS = 4_000_000
+DOCUMENTS_PER_FILE = 100_000
 
 _VALUES_PER_ROW = 32
 
@@ -46,6 +49,16 @@ def join_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return documents.join(ids.hint("broadcast" if fits else "shuffle_hash"), "doc_id", how)
 
 
+def id_store(documents: DataFrame) -> Store:
+    """How to store tables with a few numbers for each of ``documents``, which are counted once.
+
+    The number of files follows the documents, not the tasks that made the rows. Those would each
+    write a few kilobytes, and without its native library Hadoop starts processes for every file.
+    """
+    files = documents.count() // DOCUMENTS_PER_FILE + 1
+    return lambda ids: scratch_table(ids.repartition(files))
+
+
 def with_positions(
     rows: DataFrame, order: Sequence[str], counted: Column | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
+from gaugebook.llm.arrays import whole_groups
 from gaugebook.llm.near_duplicates import (
     Settings,
     drop_near_duplicates,
@@ -19,7 +20,7 @@ from gaugebook.llm.near_duplicates import (
     near_duplicate_groups,
 )
 from gaugebook.llm.shingles import band_width, shingle_sets, similar_pairs, similarity_sketches
-from gaugebook.llm.shuffles import BROADCAST_IDS_SETTING
+from gaugebook.llm.shuffles import BROADCAST_IDS_SETTING, DOCUMENTS_PER_FILE, id_store
 from gaugebook.llm.sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.corpus import components, documents, odd_rows, tricky_texts
 from tests.support import assert_same_rows, database, settings
@@ -108,6 +109,40 @@ def test_a_row_repeated_many_times_is_verified_once(spark):
     assert_same_rows(found.groupBy("doc_id", "component_id").count(), expected)
 
 
+def test_a_tile_of_long_texts_with_few_shingles_stays_small(spark, monkeypatch):
+    def small_groups(batches, keys):
+        for rows, groups in whole_groups(batches, keys):
+            if rows.nbytes > 1 << 20:
+                raise MemoryError(f"A task holds {rows.nbytes} bytes of a tile")
+            yield rows, groups
+
+    monkeypatch.setattr("gaugebook.llm.near_duplicates.whole_groups", small_groups)
+    texts = spark.range(40, numPartitions=2).selectExpr(
+        "id AS doc_id", f"concat(repeat('{words(0, 50)} ', 2000), id) AS text"
+    )
+    expected = [(doc_id, 51, 0, doc_id == 0) for doc_id in range(40)]
+    assert_same_rows(near_duplicate_groups(texts), expected)
+
+
+def test_many_tasks_do_not_make_many_files_of_a_few_ids(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("gaugebook.workspace.shared_folder", lambda _: str(tmp_path))
+    rows = [(doc_id, words(0, 8, f"pair{doc_id // 2}x")) for doc_id in range(200)]
+    many_tasks = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, many_tasks):
+        kept = drop_near_duplicates(documents(spark, rows).select("doc_id", "text"))
+        assert_same_rows(kept, rows[::2])
+    assert max(len(list(table.glob("*.parquet"))) for table in tmp_path.glob("scratch-*")) <= 2
+
+
+def test_files_of_ids_grow_in_number_with_the_documents(spark):
+    ids = spark.range(DOCUMENTS_PER_FILE * 5 // 2, numPartitions=8)
+    stored = id_store(ids)(ids)
+    assert (len(stored.inputFiles()), stored.count()) == (3, ids.count())
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rows = [(3, "a b"), (2, "A  b"), (2, "A  b"), (4, None), (5, None), (None, "a b"), (6, "c")]
     table = documents(spark, rows).select("kept", "text", "doc_id")
